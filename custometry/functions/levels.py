@@ -1,6 +1,7 @@
 """Names and fitted effects for the levels of categorical columns."""
 
 import json
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,9 +12,10 @@ def level_name(factor: str) -> Column:
     return F.coalesce(F.concat(F.lit(f"{factor}="), F.col(factor).cast("string")), F.lit(f"{factor} is null"))
 
 
-def effect_of(factor: str, effects: dict[str, float]) -> Column:
-    """The effect listed for a row's level of `factor`; 0 for a level that has none."""
-    if not effects:
-        return F.lit(0.0)
-    table = F.from_json(F.lit(json.dumps(effects)), "map<string,double>")
-    return F.coalesce(table[level_name(factor)], F.lit(0.0))
+def effect_of(factor: str, effects: Mapping[str, float]) -> Column:
+    """The effect listed under the `level_name` of a row's level; 0 for a level that has none."""
+    prefix, level = f"{factor}=", F.col(factor).cast("string")
+    by_level = {name.removeprefix(prefix): effect for name, effect in effects.items() if name.startswith(prefix)}
+    # One literal, which Spark parses once, in place of an expression per level.
+    table = F.from_json(F.lit(json.dumps(by_level)), "map<string,double>")
+    return F.when(level.isNull(), effects.get(f"{factor} is null", 0.0)).otherwise(F.coalesce(table[level], F.lit(0.0)))

@@ -73,8 +73,8 @@ class LogisticModel:
         """The score as an expression over the feature columns, so scoring needs no model object."""
         slopes = dict(zip(self.design.terms, self.coefficients[1:]))
         log_odds = F.lit(self.coefficients[0])
-        for factor, names in self.design.levels.items():
-            log_odds += effect_of(factor, {name: slopes[name] for name in names})
+        for factor in self.design.levels:
+            log_odds += effect_of(factor, slopes)
         for name in self.design.numeric:
             log_odds += F.col(name) * slopes[name]
         return 1.0 / (1.0 + F.exp(-log_odds))

@@ -1,14 +1,13 @@
 """Least squares on categorical attributes, for many groups and targets in one pass.
 
-With one effect per level, the normal equations consist of counts and sums per pair of levels.
-Spark adds those up; what is left to solve has the size of the model, not of the data. Unlike an
-iterative solver, the result stays exact when levels are redundant.
+With one effect per level, a fit depends only on the count, mean and variance within each cell
+of levels. Spark computes those; what is left to solve has the size of the model, not of the
+data. Unlike an iterative solver, the result stays exact when levels are redundant.
 """
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 from custometry.execution import collect_bounded
 from custometry.functions.levels import effect_of, level_name
 
-MAX_LEVEL_PAIRS = 500_000
+MAX_CELLS = 500_000
 MAX_LEVELS = 4096
 
 
@@ -38,54 +37,42 @@ class EffectsModel:
         return sum((effect_of(factor, self.effects) for factor in self.factors), F.lit(self.intercept))
 
 
-def _solve(group: str, target: str, factors: Sequence[str], pairs: Sequence[Row]) -> EffectsModel:
-    (whole,) = (pair for pair in pairs if pair.a is None)
-    levels = sorted((pair for pair in pairs if pair.a is not None and pair.a == pair.b), key=lambda pair: pair.a)
-    if len(levels) > MAX_LEVELS:
-        raise ValueError(f"{group} has {len(levels):,} levels; at most {MAX_LEVELS:,} can be fitted.")
-    position = {level.a: i for i, level in enumerate(levels)}
-    gram = np.zeros((len(levels), len(levels)))
-    for pair in pairs:
-        if pair.a is not None:
-            gram[position[pair.a], position[pair.b]] = gram[position[pair.b], position[pair.a]] = pair.n
+def _mean(y: Column) -> Column:
+    """The mean, kept within the values' range so that equal values have exactly their own."""
+    return F.least(F.greatest(F.avg(y), F.min(y)), F.max(y))
 
-    mean, variance = whole[target].mean, whole[target].variance
-    moments = np.array([level.n * (level[target].mean - mean) for level in levels])
+
+def _solve(group: str, target: str, factors: Sequence[str], cells: Sequence[Row]) -> EffectsModel:
+    position = {name: i for i, name in enumerate(sorted({name for cell in cells for name in cell.levels}))}
+    if len(position) > MAX_LEVELS:
+        raise ValueError(f"{group} has {len(position):,} levels; at most {MAX_LEVELS:,} can be fitted.")
+    levels = np.array([[position[name] for name in cell.levels] for cell in cells])
+    n, means, within = np.array([(cell.n, *cell[target]) for cell in cells]).T
+    mean = means[0] + np.average(means - means[0], weights=n)
+    centred = means - mean
+
+    gram, moments = np.zeros((len(position), len(position))), np.zeros(len(position))
+    np.add.at(gram, (levels[:, :, None], levels[:, None, :]), n[:, None, None])
+    np.add.at(moments, levels, (n * centred)[:, None])
     # Scaling to a unit diagonal keeps a level of one row apart from a redundant one.
     scale = np.sqrt(np.diag(gram))
     effects = np.linalg.lstsq(gram / np.outer(scale, scale), moments / scale, rcond=1e-13)[0] / scale
-    r_squared = min(1.0, float(effects @ moments) / (whole.n * variance)) if variance > 0 else None
-    return EffectsModel(group, target, whole.n, r_squared, mean, dict(zip(position, effects.tolist())), factors)
+
+    total = n @ (within + centred**2)
+    residual = n @ (within + (centred - effects[levels].sum(axis=1)) ** 2)
+    r_squared = float(1 - residual / total) if total > 0 else None
+    named = dict(zip(position, effects.tolist()))
+    return EffectsModel(group, target, int(n.sum()), r_squared, float(mean), named, factors)
 
 
 def fit_effects(df: DataFrame, group: str, factors: Sequence[str], targets: Mapping[str, Column]) -> list[EffectsModel]:
     """One unpenalised model per value of `group` and named non-null target. Null is a level."""
-    no_level = F.lit(None).cast("string")
-    entries = [F.struct(no_level.alias("a"), no_level.alias("b"))] + [
-        F.struct(level_name(a).alias("a"), level_name(b).alias("b")) for a, b in combinations_with_replacement(factors, 2)
-    ]
     cells = df.groupBy(group, *factors).agg(
+        F.array(*map(level_name, factors)).alias("levels"),
         F.count("*").alias("n"),
-        *(
-            F.struct(F.avg(y).alias("mean"), F.var_pop(y).alias("within"), F.min(y).alias("low"), F.max(y).alias("high")).alias(name)
-            for name, y in targets.items()
-        ),
-    )
-    n = F.col("n")
-
-    def pooled(name: str) -> Column:
-        cell = F.col(name)
-        mean = F.sum(n * cell["mean"]) / F.sum(n)
-        variance = F.sum(n * (cell["within"] + cell["mean"] ** 2)) / F.sum(n) - mean**2
-        is_constant = F.min(cell["low"]) == F.max(cell["high"])
-        return F.struct(mean.alias("mean"), F.when(is_constant, 0.0).otherwise(variance).alias("variance")).alias(name)
-
-    sums = (
-        cells.select(group, "n", *targets, F.inline(F.array(*entries)))
-        .groupBy(group, "a", "b")
-        .agg(F.sum(n).alias("n"), *map(pooled, targets))
+        *(F.array(_mean(y), F.var_pop(y)).alias(name) for name, y in targets.items()),
     )
     per_group = defaultdict(list)
-    for pair in collect_bounded(sums, MAX_LEVEL_PAIRS, "pairs of levels to fit"):
-        per_group[pair[group]].append(pair)
+    for cell in sorted(collect_bounded(cells, MAX_CELLS, "cells of levels to fit"), key=lambda cell: cell.levels):
+        per_group[cell[group]].append(cell)
     return [_solve(name, target, factors, per_group[name]) for name in sorted(per_group) for target in targets]

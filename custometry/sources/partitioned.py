@@ -27,6 +27,8 @@ class PartitionedTable:
         self.schema = schema
         self._partition = partition
         self._version, pointer = latest_pointer(spark, path)
+        if pointer.get("kept_by", partition) != partition:
+            raise ValueError(f"{path} is kept by {pointer['kept_by']}, not by {partition}.")
         self._folders: dict[str, str | None] = pointer.get("partitions", {})
         self.last_batch: int = pointer.get("last_batch", -1)
 
@@ -63,5 +65,6 @@ class PartitionedTable:
         }
         folders = {**self._folders, **dict.fromkeys(map(str, partitions)), **written}
         last_batch = self.last_batch if batch_id is None else batch_id
-        write_pointer(self.spark, self.path, self._version + 1, {"partitions": folders, "last_batch": last_batch})
+        pointer = {"kept_by": self._partition, "partitions": folders, "last_batch": last_batch}
+        write_pointer(self.spark, self.path, self._version + 1, pointer)
         self._version, self._folders, self.last_batch = self._version + 1, folders, last_batch
