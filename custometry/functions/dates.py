@@ -29,9 +29,12 @@ def month_of(moment: Column | str) -> Column:
     return F.trunc(day_of(moment), "month")
 
 
-def hour_of(moment: Column | str) -> Column:
-    """The start of the clock hour. `date_trunc` would shift hours that daylight saving skips."""
-    return day_of(moment).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(moment))
+def hour_of(moment: str) -> Column:
+    """The start of the clock hour, for rows that have a time.
+
+    `date_trunc` would go through the session's zone, and shift an hour that daylight saving skips.
+    """
+    return F.window(moment, "1 hour")["start"]
 
 
 def in_period(day: Column | str, start: date, end: date) -> Column:

@@ -69,4 +69,4 @@ def beyond_tolerance(value: Value, base: Value, tolerance: float) -> Column:
 def share_rounded_up(count: Value, share: float | Fraction) -> Column:
     """The smallest whole number that is at least `share` of a non-negative count."""
     part = as_fraction(share)
-    return quotient(exact(count) * part.numerator + (part.denominator - 1), part.denominator)
+    return quotient(as_column(count).cast("bigint") * part.numerator + (part.denominator - 1), part.denominator)

@@ -28,6 +28,12 @@ def two_sided_p(z: Column | str) -> Column:
     return F.when(size > _NORMAL_REACH, 0.0).when(size.isNotNull(), F.greatest(1.0 - inside, F.lit(0.0)))
 
 
+def bounded_mean(value: Column, weight: Column | None = None) -> Column:
+    """Aggregate: the mean, kept within the values' range so that equal values have exactly their own."""
+    mean = F.avg(value) if weight is None else F.sum(weight * value) / F.sum(weight)
+    return F.least(F.greatest(mean, F.min(value)), F.max(value))
+
+
 def commonest(value: Column | str, count: Column | str) -> Column:
     """Aggregate over one row per value: the non-null value with the highest count, lowest on ties."""
     value = as_column(value)

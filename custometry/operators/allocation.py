@@ -31,9 +31,15 @@ def allocate_amounts(lines: DataFrame, keep: Sequence[str]) -> DataFrame:
     def numbered(share: Column, index: Column) -> Column:
         return F.struct((index + 1).alias("no"), _hundredths(share["weight"]).alias("weight"))
 
+    def divided(share: Column, due: Column, weights: Column) -> Column:
+        claim = (-(due % weights)).cast(_WIDE)
+        return F.struct(claim.alias("claim"), share["no"].alias("no"), quotient(due, weights).alias("cents"))
+
     def rounded_down(share: Column) -> Column:
-        due = cents.cast(_WIDE) * share["weight"]
-        return F.struct((-(due % whole)).alias("claim"), share["no"].alias("no"), quotient(due, whole).alias("cents"))
+        """Decimal division is slow, so it is kept for products that do not fit a long."""
+        due, weights = F.try_multiply(cents, share["weight"]), F.col("_narrow_weight")
+        in_decimals = divided(share, cents.cast(_WIDE) * share["weight"], whole)
+        return F.when(due.isNotNull() & weights.isNotNull(), divided(share, due, weights)).otherwise(in_decimals)
 
     def topped_up(part: Column, place: Column) -> Column:
         return F.struct(part["no"].alias("no"), (part["cents"] + flag(place < F.col("_spare"))).alias("cents"))
@@ -43,6 +49,7 @@ def allocate_amounts(lines: DataFrame, keep: Sequence[str]) -> DataFrame:
         lines.withColumn("_cents", _hundredths(F.abs("net_amount")))
         .withColumn("_usable", F.filter(F.transform("shares", numbered), lambda share: share["weight"] > 0))
         .withColumn("_weight", _sum_of(F.col("_usable.weight"), _WIDE))
+        .withColumn("_narrow_weight", whole.try_cast("bigint"))
         .withColumn("_parts", F.sort_array(F.transform("_usable", rounded_down)))
         .withColumn("_spare", cents - _sum_of(F.col("_parts.cents")))
         .withColumn("_parts", F.when(F.col("_spare") < F.size("_parts"), F.transform("_parts", topped_up)))
@@ -52,7 +59,8 @@ def allocate_amounts(lines: DataFrame, keep: Sequence[str]) -> DataFrame:
     conserved = F.when(_sum_of(F.col("_parts.cents")) == cents, F.col("_parts")).otherwise(F.raise_error(complaint))
 
     part = F.col("_part")
-    share, signed = F.get("shares", part["no"] - 1), F.when(F.col("net_amount") < 0, -part["cents"]).otherwise(part["cents"])
+    share = F.get("shares", part["no"] - 1)
+    signed = F.when(F.col("net_amount") < 0, -part["cents"]).otherwise(part["cents"])
     return split.withColumn("_part", F.explode_outer(conserved)).select(
         *keep,
         part["no"].alias("share_no"),

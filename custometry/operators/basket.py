@@ -14,6 +14,8 @@ from custometry.operators.clustering import cluster_points
 from custometry.operators.cooccurrence import co_occurrences
 
 MAX_PERSONA_TRAITS = 100_000
+# Sets a layer apart from the product name that follows it.
+_LAYER_END = "\t"
 
 
 def customer_baskets(holdings: DataFrame) -> DataFrame:
@@ -21,9 +23,12 @@ def customer_baskets(holdings: DataFrame) -> DataFrame:
     return holdings.groupBy("customer_id").agg(F.sort_array(F.collect_set("product")).alias("basket"))
 
 
-def _distinct_baskets(holdings: DataFrame) -> tuple[DataFrame, int]:
-    """Each basket that occurs with its `n_customers`, and the number of all customers."""
-    baskets = customer_baskets(holdings).groupBy("basket").agg(F.count("*").alias("n_customers"))
+def _distinct_baskets(holdings: DataFrame) -> DataFrame:
+    """Each basket that occurs, with its `n_customers`."""
+    return customer_baskets(holdings).groupBy("basket").agg(F.count("*").alias("n_customers"))
+
+
+def _with_total(baskets: DataFrame) -> tuple[DataFrame, int]:
     baskets, totals = measure(baskets, customers=or_zero(F.sum("n_customers")))
     return baskets, totals["customers"]
 
@@ -33,7 +38,7 @@ def basket_rules(holdings: DataFrame, min_pair_count: int) -> DataFrame:
 
     Support counts everyone who holds both, whatever else they hold; see `exact_baskets`.
     """
-    baskets, customers = _distinct_baskets(holdings)
+    baskets, customers = _with_total(_distinct_baskets(holdings))
     together = materialize(co_occurrences(baskets, "basket", "n_customers"))
     holders = together.filter(F.col("a") == F.col("b"))
     return (
@@ -55,15 +60,13 @@ def basket_rules(holdings: DataFrame, min_pair_count: int) -> DataFrame:
 
 def exact_baskets(holdings: DataFrame) -> DataFrame:
     """How many customers hold precisely each combination of products, and nothing else."""
-    baskets, customers = _distinct_baskets(holdings)
-    # Names that contain the separator can make two baskets read alike; they share a row.
-    named = baskets.groupBy(
+    named = customer_baskets(holdings).groupBy(
         F.lit("EXACT_BASKET").alias("semantics"),
         F.size("basket").alias("basket_size"),
         F.array_join("basket", " + ").alias("exact_basket"),
     )
-    n = F.sum("n_customers")
-    return named.agg(n.alias("n_customers"), rounded_pct(n, customers, 2).alias("pct_of_customers"))
+    baskets, customers = _with_total(named.agg(F.count("*").alias("n_customers")))
+    return baskets.withColumn("pct_of_customers", rounded_pct("n_customers", customers, 2))
 
 
 def portfolio_sizes(holdings: DataFrame) -> DataFrame:
@@ -81,23 +84,20 @@ def portfolio_sizes(holdings: DataFrame) -> DataFrame:
 
 def cross_layer_attach(holdings: DataFrame, bridges: Sequence[tuple[str, str]]) -> DataFrame:
     """For each (left, right) pair of layers, the share of a left product's holders who hold a right one."""
-    layer = F.col("product_layer")
-    member = F.to_json(F.struct(layer.alias("layer"), "product"))
-    baskets, _ = _distinct_baskets(holdings.select("customer_id", member.alias("product")))
-    cells = co_occurrences(baskets, "basket", "n_customers", right="basket")
-    together = materialize(
-        cells.select("n", *(F.from_json(side, "layer string, product string").alias(side) for side in ("a", "b")))
-    )
+    layered = holdings.withColumn("product", F.concat_ws(_LAYER_END, "product_layer", "product"))
+    together = materialize(co_occurrences(_distinct_baskets(layered), "basket", "n_customers"))
     holders = together.filter(F.col("a") == F.col("b")).select("a", F.col("n").alias("n_left"))
-    bridged = F.array("a.layer", "b.layer").isin([F.lit(list(bridge)) for bridge in bridges])
+    left, right = (F.split(side, _LAYER_END, 2) for side in ("a", "b"))
     return (
-        together.filter(bridged)
+        together.union(together.select("b", "a", "n"))
+        .filter(F.col("a") != F.col("b"))
+        .filter(F.concat_ws(_LAYER_END, left[0], right[0]).isin(*map(_LAYER_END.join, bridges)))
         .join(holders, "a")
         .select(
-            F.col("a.layer").alias("left_layer"),
-            F.col("b.layer").alias("right_layer"),
-            F.col("a.product").alias("left_product"),
-            F.col("b.product").alias("right_product"),
+            left[0].alias("left_layer"),
+            right[0].alias("right_layer"),
+            left[1].alias("left_product"),
+            right[1].alias("right_product"),
             "n_left",
             F.col("n").alias("n_both"),
             ratio("n", "n_left").alias("attach_rate"),

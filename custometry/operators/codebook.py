@@ -8,7 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from custometry.execution import collect_bounded, materialize
+from custometry.execution import collect_bounded, materialize, small_side
 from custometry.functions.levels import level_name
 from custometry.functions.numeric import flag, or_zero, quotient, ratio, rounded_pct
 from custometry.functions.stats import commonest
@@ -93,7 +93,7 @@ def class_mapping(durations: DataFrame, codebook: DataFrame) -> DataFrame:
 def remap_codes(records: DataFrame, mapping: DataFrame) -> DataFrame:
     """Every record with the `new_class` of its type."""
     classes = mapping.filter(F.col("new_class") != UNMAPPED).select(TYPE, "new_class")
-    return records.join(classes, TYPE, "left").fillna({"new_class": UNMAPPED})
+    return records.join(small_side(classes), TYPE, "left").fillna({"new_class": UNMAPPED})
 
 
 def duration_tiers(durations: DataFrame, tiers: int = 3) -> DataFrame:

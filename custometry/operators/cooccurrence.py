@@ -12,44 +12,34 @@ from pyspark.sql import functions as F
 MAX_BLOCK_CELLS = 4_000_000
 
 
-def co_occurrences(
-    sets: DataFrame, left: str, weight: str, right: str | None = None, max_block_cells: int = MAX_BLOCK_CELLS
-) -> DataFrame:
-    """Rows of `a`, `b` and `n`: the summed weight of the rows that have a in `left` and b in `right`.
+def co_occurrences(sets: DataFrame, members: str, weight: str, max_block_cells: int = MAX_BLOCK_CELLS) -> DataFrame:
+    """Rows of `a`, `b` and `n`: the summed weight of the rows whose array of distinct strings has both.
 
-    Both columns are arrays of distinct strings. Without `right`, a set meets itself and each
-    pair comes once, with `a <= b`; where they are equal, `n` is that member's own count.
+    Each pair comes once, with `a <= b`; where they are equal, `n` is that member's own count.
 
-    The counts are the matrix product L'WR of the rows' 0/1 indicators. Each task multiplies its
+    The counts are the matrix product X'WX of the rows' 0/1 indicators. Each task multiplies its
     own rows and emits only the cells of that product, so a wide set never becomes a row per
     pair, and the shuffle grows with the number of members instead of the number of sets.
     """
-    symmetric = right is None
-
-    def indicators(lists: pa.ListArray, members: pa.Array) -> np.ndarray:
-        matrix = np.zeros((len(lists), len(members)))
-        rows = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy())
-        matrix[rows, pc.index_in(lists.flatten(), members).to_numpy()] = 1.0
-        return matrix
 
+    # Nested functions travel to the executors by value, so those need not have this package.
     def multiply(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        lefts, rights = batch["left"], batch["left" if symmetric else "right"]
-        a, b = lefts.flatten().unique().sort(), rights.flatten().unique().sort()
-        if len(batch) > 1 and max(len(a) * len(b), len(batch) * max(len(a), len(b))) > max_block_cells:
+        entries = batch[members].flatten()
+        names = entries.unique().sort()
+        if len(batch) > 1 and len(names) * max(len(names), len(batch)) > max_block_cells:
             yield from multiply(batch.slice(0, len(batch) // 2))
             yield from multiply(batch.slice(len(batch) // 2))
             return
-        product = (indicators(lefts, a).T * batch["weight"].to_numpy()) @ indicators(rights, b)
-        i, j = np.nonzero(np.triu(product) if symmetric else product)
-        yield pa.record_batch({"a": a.take(i), "b": b.take(j), "n": product[i, j].astype(np.int64)})
+        indicators = np.zeros((len(batch), len(names)))
+        rows = np.repeat(np.arange(len(batch)), pc.list_value_length(batch[members]).to_numpy())
+        indicators[rows, pc.index_in(entries, names).to_numpy()] = 1.0
+        product = (indicators.T * batch[weight].to_numpy()) @ indicators
+        a, b = np.nonzero(np.triu(product))
+        yield pa.record_batch({"a": names.take(a), "b": names.take(b), "n": product[a, b].astype(np.int64)})
 
     def multiply_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from multiply(batch)
 
-    sides = {"left": left} if symmetric else {"left": left, "right": right}
-    rows = sets.select(F.col(weight).alias("weight"), *(F.col(name).alias(side) for side, name in sides.items()))
-    for side in sides:
-        rows = rows.filter(F.size(side) > 0)
-    cells = rows.mapInArrow(multiply_all, "a string, b string, n bigint")
-    return cells.groupBy("a", "b").agg(F.sum("n").alias("n"))
+    filled = sets.select(members, weight).filter(F.size(members) > 0)
+    return filled.mapInArrow(multiply_all, "a string, b string, n bigint").groupBy("a", "b").agg(F.sum("n").alias("n"))

@@ -72,16 +72,16 @@ def active_population(entities: DataFrame, excluded: DataFrame, freeze_date: dat
     return active.join(excluded, "entity_id", "left_anti")
 
 
-def resolve_territory(municipalities: DataFrame, districts: DataFrame) -> DataFrame:
-    """Each `municipality_id` with its `district_code` and that district's sales `territory_id`."""
-    return municipalities.join(districts, "district_code", "left")
-
+def resolve_territory(
+    entities: DataFrame, municipalities: DataFrame, districts: DataFrame, keep_unmapped: bool = False
+) -> DataFrame:
+    """Add the `district_code` of an entity's municipality, and that district's sales `territory_id`.
 
-def with_territory(entities: DataFrame, territories: DataFrame, keep_unmapped: bool = False) -> DataFrame:
-    """Add district and territory. Entities that have no territory are dropped unless kept."""
-    if keep_unmapped:
-        return entities.join(territories, "municipality_id", "left")
-    return entities.join(territories.filter(F.col("territory_id").isNotNull()), "municipality_id")
+    Entities without a territory are dropped unless kept. The two lists are joined one after the
+    other, because Spark knows the size of each and would not know that of their join.
+    """
+    located = entities.join(municipalities, "municipality_id", "left").join(districts, "district_code", "left")
+    return located if keep_unmapped else located.filter(F.col("territory_id").isNotNull())
 
 
 def _contacts_at(activities: DataFrame, freeze_dates: Sequence[date]) -> DataFrame:

@@ -12,13 +12,14 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from custometry.execution import broadcast_if_small, counted, lookup, materialize
-from custometry.functions.numeric import as_column, as_fraction, or_zero, quotient
+from custometry.execution import broadcast_if_small, counted, lookup, materialize, small_side
+from custometry.functions.numeric import as_column, as_fraction, or_zero, quotient, share_rounded_up
 
 GROUP_ROWS_SETTING = "spark.custometry.maxGroupRows"
 DEFAULT_GROUP_ROWS = 500_000
 
 Order = Sequence[Column | str]
+_SKETCH_ACCURACY = 200
 _SLICE, _PIECE, _POSITION = "_slice", "_piece", "_position"
 
 
@@ -114,3 +115,18 @@ def cumulative_histogram(df: DataFrame, by: Sequence[str], value: str) -> DataFr
     """One row per group and non-null value with `n`, `n_before` and `n_total`, for `quantile_of`."""
     counts = df.filter(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count("*").alias("n"))
     return running_totals(counts, by, [value], ["n"])
+
+
+def top_share(df: DataFrame, by: Sequence[str], score: str, key: str, share: float, rank: str, size: str) -> DataFrame:
+    """The `share` of each group, rounded up, with the highest non-null `score`; ties go to the lower `key`.
+
+    Adds the exact `rank` and the whole group's `size`. A quantile sketch, whose error in rank is
+    bounded, first gives a score that all of these rows are sure to reach, so the others are never
+    shuffled. `by` names at least one column. `df` is read several times and should be materialized.
+    """
+    safe_quantile = max(0.0, 1 - share - 2 / _SKETCH_ACCURACY)
+    floor = F.percentile_approx(score, safe_quantile, _SKETCH_ACCURACY).alias("_floor")
+    floors = small_side(df.groupBy(*by).agg(F.count("*").alias(size), floor))
+    contenders = lookup(df, floors, by, "inner").filter(F.col(score) >= F.col("_floor")).drop("_floor")
+    in_order = ranked(contenders, by, [F.desc(score), key], rank)
+    return in_order.filter(F.col(rank) <= share_rounded_up(size, share))

@@ -4,13 +4,15 @@ A price cut and larger requests can cancel out in total cost, so the two are alw
 separately. Every window here runs over a service's hours, never over its transactions.
 """
 
+import operator
 import sys
 from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from custometry.execution import broadcast_if_small, counted
+from custometry.execution import materialize, small_side, stack
 from custometry.functions.dates import hour_of, instant
 from custometry.functions.numeric import beyond_tolerance, exact, ratio, rounded_ratio
 from custometry.functions.stats import commonest
@@ -18,6 +20,7 @@ from custometry.operators.audits import contradicts
 
 MIN_TRANSACTIONS = 5
 STEP_THRESHOLD = 0.10
+MAX_NAMED_SPANS = 50
 SERVICE = "service_key"
 LEVEL_SCHEMA = (
     "service_key string, hour_start timestamp_ntz, tx_count bigint, priced_count bigint, "
@@ -107,52 +110,73 @@ def step_report(steps: DataFrame) -> DataFrame:
     )
 
 
-def _side_totals(transactions: DataFrame, is_before: Column, keys: list[str]) -> DataFrame:
+def _side_totals(charges: DataFrame, is_before: Column, keys: list[str], count: Column | int = 1) -> DataFrame:
     """Per key, `tx_`, `units_` and `charged_` totals `before` and `after` a boundary."""
     totals = []
     for side, condition in {"before": is_before, "after": ~is_before}.items():
         totals += [
-            F.count_if(condition).alias(f"tx_{side}"),
+            F.sum(F.when(condition, count).otherwise(0)).alias(f"tx_{side}"),
             F.sum(F.when(condition, F.col("metered_units"))).alias(f"units_{side}"),
             F.sum(F.when(condition, F.col("charged_amount"))).alias(f"charged_{side}"),
         ]
-    return transactions.groupBy(*keys).agg(*totals)
+    return charges.groupBy(*keys).agg(*totals)
 
 
 def _per_side(top: str, bottom: str) -> tuple[Column, Column]:
     return ratio(f"{top}_before", f"{bottom}_before"), ratio(f"{top}_after", f"{bottom}_after")
 
 
-def locate_price_change(
-    transactions: DataFrame, min_transactions: int = MIN_TRANSACTIONS, threshold: float = STEP_THRESHOLD
-) -> DataFrame:
-    """For each service whose hourly price stepped, its largest step traced to a single transaction.
-
-    `effective_ts` is the first charge within the two hours that is nearer the new price than
-    the old. Mean units and cost on either side show whether request size hid the change.
-    """
-    steps = price_volume_steps(price_levels(transactions), min_transactions, threshold).filter("price_moved")
+def _largest_steps(steps: DataFrame) -> DataFrame:
+    """Per service whose price moved: `start`, `end`, `old_price` and `new_price` of its largest step."""
     step = F.struct(
+        # Rounded, so that steps of the same size tie and the earlier one is taken.
         -F.round(F.abs(F.col("price_ratio") - 1), 12),
         F.col("prev_hour").alias("start"),
         (F.col("hour_start") + F.expr("interval 1 hour")).alias("end"),
         F.col("prev_price").alias("old_price"),
         F.col("unit_price").alias("new_price"),
     )
-    largest, n_changes = counted(steps.groupBy(SERVICE).agg(F.min(step).alias("step")).select(SERVICE, "step.*"))
+    largest = steps.filter("price_moved").groupBy(SERVICE).agg(F.min(step).alias("step"))
+    return largest.select(SERVICE, "step.start", "step.end", "step.old_price", "step.new_price")
 
-    way_covered = (F.col("implied_price") - F.col("old_price")) / (F.col("new_price") - F.col("old_price"))
+
+def _around_steps(transactions: DataFrame, steps: DataFrame) -> DataFrame:
+    """Skip what lies outside all the steps' hours, if they are few enough to name to the scan."""
+    spans = steps.select("start", "end").limit(MAX_NAMED_SPANS + 1).collect()
+    if len(spans) > MAX_NAMED_SPANS:
+        return transactions
+    within = (F.col("event_ts").between(instant(start), instant(end)) for start, end in spans)
+    return transactions.filter(reduce(operator.or_, within, F.lit(False)))
+
+
+def locate_price_change(
+    transactions: DataFrame, min_transactions: int = MIN_TRANSACTIONS, threshold: float = STEP_THRESHOLD
+) -> DataFrame:
+    """For each service whose hourly price stepped, its largest step traced to a single transaction.
+
+    `effective_ts` is the first charge within the two hours that is nearer the new price than
+    the old. Mean units and cost on either side show whether request size hid the change. Only
+    the hours of a step are read a second time; for all others the hourly sums are enough.
+    """
+    levels = materialize(price_levels(transactions))
+    steps = small_side(_largest_steps(price_volume_steps(levels, min_transactions, threshold)))
     moment = F.col("event_ts")
-    changes = (
-        transactions.join(broadcast_if_small(largest, n_changes), SERVICE)
-        .filter((moment >= F.col("start")) & (moment < F.col("end")) & (way_covered > 0.5 + 1e-12))
-        .groupBy(SERVICE, "old_price", "new_price")
-        .agg(F.min(moment).alias("effective_ts"))
+    during_step = (moment >= F.col("start")) & (moment < F.col("end"))
+    singles = _around_steps(transactions, steps).join(steps, SERVICE).filter(during_step)
+
+    way_covered = (F.col("implied_price") - F.col("old_price")) / (F.col("new_price") - F.col("old_price"))
+    changes = singles.filter(way_covered > 0.5 + 1e-12).groupBy(steps.columns).agg(F.min(moment).alias("effective_ts"))
+    changes = small_side(changes)
+
+    as_charges = {"hour_start": "event_ts", "units_sum": "metered_units", "total_charged": "charged_amount"}
+    hours = levels.withColumnsRenamed(as_charges).join(steps, SERVICE).filter(~during_step)
+    charges = stack(
+        rows.select(SERVICE, "tx_count", *as_charges.values())
+        for rows in (hours, singles.withColumn("tx_count", F.lit(1)))
     )
     keys = [SERVICE, "effective_ts", "old_price", "new_price"]
     (units_before, units_after), (cost_before, cost_after) = _per_side("units", "tx"), _per_side("charged", "tx")
-    around = transactions.join(broadcast_if_small(changes, n_changes), SERVICE)
-    return _side_totals(around, moment < F.col("effective_ts"), keys).select(
+    return _side_totals(charges.join(changes, SERVICE), moment < F.col("effective_ts"), keys, F.col("tx_count")).select(
         *keys,
         units_before.alias("units_before"),
         units_after.alias("units_after"),

@@ -40,11 +40,12 @@ def each_line_once(lines: DataFrame, *columns: str) -> DataFrame:
     return lines.select("document_id", "line_no", *columns).distinct()
 
 
-def _monthly(lines: DataFrame, dated_by: str, start: date, rows: str, amounts: Mapping[str, str]) -> DataFrame:
-    return (
-        lines.filter(F.col(dated_by) >= start)
-        .groupBy(month_of(dated_by).alias("period"))
-        .agg(F.count("*").alias(rows), *(F.sum(column).cast(MONEY_TOTAL).alias(name) for name, column in amounts.items()))
+def _dated(lines: DataFrame, dated_by: str, start: date, layer: str, amounts: Mapping[str, str]) -> DataFrame:
+    """A layer's lines with their `period`, and with a count and amounts in columns that are that layer's alone."""
+    return lines.filter(F.col(dated_by) >= start).select(
+        month_of(dated_by).alias("period"),
+        F.lit(1).alias(f"{layer}_rows"),
+        *(F.col(column).alias(f"{layer}_{name}") for name, column in amounts.items()),
     )
 
 
@@ -55,17 +56,20 @@ def reconcile_periods(ledger: Ledger, period_start: date, tolerance: float = TOL
     with `comparable` false. Staging's gross column stands beside its net one because the two
     are easily mistaken for each other.
     """
-    staging_amounts = {"staging_amount": "net_amount", "staging_alt_amount": "gross_amount_before_tax"}
-    source = _monthly(ledger.revenue, "document_date", period_start, "source_rows", {"source_amount": "net_amount"})
-    staging = _monthly(ledger.staging, "settlement_date", period_start, "staging_rows", staging_amounts)
-    mart = _monthly(ledger.mart, "reporting_date", period_start, "mart_rows", {"mart_amount": "reported_amount"})
+    net, gross = {"amount": "net_amount"}, {"alt_amount": "gross_amount_before_tax"}
+    source = _dated(ledger.revenue, "document_date", period_start, "source", net)
+    staging = _dated(ledger.staging, "settlement_date", period_start, "staging", net | gross)
+    mart = _dated(ledger.mart, "reporting_date", period_start, "mart", {"amount": "reported_amount"})
+    lines = source.unionByName(staging, allowMissingColumns=True).unionByName(mart, allowMissingColumns=True)
+    months = lines.groupBy("period").agg(*(F.sum(name).alias(name) for name in lines.columns if name != "period"))
 
     comparable = F.col("mart_amount").isNotNull() & F.coalesce(F.col("source_amount") != 0, F.lit(False))
     disagrees = comparable & beyond_tolerance("mart_amount", "source_amount", tolerance)
-    return source.join(staging, "period", "left").join(mart, "period", "left").select(
+    return months.filter(F.col("source_rows").isNotNull()).select(
         "period",
         "source_amount",
-        *staging_amounts,
+        "staging_amount",
+        "staging_alt_amount",
         "mart_amount",
         rounded_pct("staging_amount", "source_amount", 2).alias("staging_pct_of_source"),
         rounded_pct("mart_amount", "source_amount", 2).alias("mart_pct_of_source"),

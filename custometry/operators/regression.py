@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from custometry.execution import collect_bounded
 from custometry.functions.levels import effect_of, level_name
+from custometry.functions.stats import bounded_mean
 
 MAX_CELLS = 500_000
 MAX_LEVELS = 4096
@@ -37,11 +38,6 @@ class EffectsModel:
         return sum((effect_of(factor, self.effects) for factor in self.factors), F.lit(self.intercept))
 
 
-def _mean(y: Column) -> Column:
-    """The mean, kept within the values' range so that equal values have exactly their own."""
-    return F.least(F.greatest(F.avg(y), F.min(y)), F.max(y))
-
-
 def _solve(group: str, target: str, factors: Sequence[str], cells: Sequence[Row]) -> EffectsModel:
     position = {name: i for i, name in enumerate(sorted({name for cell in cells for name in cell.levels}))}
     if len(position) > MAX_LEVELS:
@@ -70,7 +66,7 @@ def fit_effects(df: DataFrame, group: str, factors: Sequence[str], targets: Mapp
     cells = df.groupBy(group, *factors).agg(
         F.array(*map(level_name, factors)).alias("levels"),
         F.count("*").alias("n"),
-        *(F.array(_mean(y), F.var_pop(y)).alias(name) for name, y in targets.items()),
+        *(F.array(bounded_mean(y), F.var_pop(y)).alias(name) for name, y in targets.items()),
     )
     per_group = defaultdict(list)
     for cell in sorted(collect_bounded(cells, MAX_CELLS, "cells of levels to fit"), key=lambda cell: cell.levels):

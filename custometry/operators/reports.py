@@ -18,23 +18,23 @@ from custometry.sources.schemas import MONEY_TOTAL
 ISSUE = ["report", "week_start"]
 
 
-def dated_files(file_lines: DataFrame) -> DataFrame:
-    """The lines of files whose name holds a valid date, with that date as `week_start`."""
-    return file_lines.withColumn("week_start", date_in_name("file_name")).filter(F.col("week_start").isNotNull())
-
-
 def named_cells(lines: DataFrame) -> DataFrame:
     """One row per line and header, with `metric_key` and the `metric_value` beneath it."""
     cells = lines.select("*", F.posexplode("headers").alias("_position", "metric_key"))
-    return cells.withColumn("metric_value", F.get("metric_values", "_position")).drop("_position", "headers", "metric_values")
+    valued = cells.withColumn("metric_value", F.get("metric_values", "_position"))
+    return valued.drop("_position", "headers", "metric_values")
 
 
 def metric_totals(lines: DataFrame) -> DataFrame:
-    """Per report, week and header of `dated_files`: its lines, empty cells and total."""
-    return named_cells(lines).groupBy(*ISSUE, "metric_key").agg(
-        F.count("*").alias("n_lines"),
-        F.count_if(F.col("metric_value").isNull()).alias("n_empty"),
-        F.sum("metric_value").cast(MONEY_TOTAL).alias("total"),
+    """Per report, known week and header: its lines, empty cells and total."""
+    return (
+        named_cells(lines.filter(F.col("week_start").isNotNull()))
+        .groupBy(*ISSUE, "metric_key")
+        .agg(
+            F.count("*").alias("n_lines"),
+            F.count_if(F.col("metric_value").isNull()).alias("n_empty"),
+            F.sum("metric_value").cast(MONEY_TOTAL).alias("total"),
+        )
     )
 
 
@@ -133,14 +133,10 @@ def compare_cells(
 
 def compare_reports(file_lines: DataFrame, left: str, right: str, tolerance: Decimal = Decimal("0.01")) -> DataFrame:
     """`compare_cells` by week, customer and header, for the headers both reports carry that week."""
-    report = F.col("report")
-    lines = file_lines.filter(report.isin(left, right) & F.col("customer_id").isNotNull())
-    shared = (
-        file_list(lines, "headers")
-        .select(*ISSUE, F.explode(F.array_compact("headers")).alias("metric_key"))
-        .groupBy("week_start", "metric_key")
-        .agg((F.max(report == left) & F.max(report == right)).alias("in_both"))
-        .filter("in_both")
-    )
-    cells = lookup(named_cells(dated_files(lines)), small_side(shared), ["week_start", "metric_key"], "left_semi")
+    report, column, compared = F.col("report"), ["report", "file_name", "metric_key"], ["week_start", "metric_key"]
+    lines = file_lines.filter(report.isin(left, right) & F.col("customer_id").isNotNull()).drop("week_start")
+    headers = file_list(lines, "headers").withColumn("metric_key", F.explode("headers"))
+    shared = headers.groupBy(*compared).agg((F.min(report) != F.max(report)).alias("in_both")).filter("in_both")
+    wanted = lookup(headers, shared, compared, "left_semi").select(*column, "week_start").distinct()
+    cells = named_cells(lines).join(small_side(wanted), column)
     return compare_cells(cells, report == left, ["week_start", "customer_id", "metric_key"], "metric_value", tolerance)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from custometry.execution import local_frame, measure
 from custometry.functions.numeric import exact, or_zero, quotient, ratio, rounded_pct
+from custometry.functions.stats import bounded_mean
 from custometry.operators.contingency import chi_square
 
 EVENTS_PER_PARAMETER = 10
@@ -78,12 +79,18 @@ def inflation_table(spark: SparkSession, names: Sequence[str], covariance: np.nd
 def variance_inflation(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """How far each numeric column is explained by the others, over the rows that have them all.
 
-    One pass yields the covariance matrix, whose size depends only on the number of columns.
+    Equal rows are merged first. What comes back from Spark is the covariance matrix, whose size
+    depends only on the number of columns.
     """
-    upper = np.triu_indices(len(columns))
-    moments = df.dropna(subset=list(columns)).agg(*(F.covar_pop(columns[i], columns[j]) for i, j in zip(*upper)))
+    n = F.col("_rows")
+    profiles, means = measure(
+        df.dropna(subset=list(columns)).groupBy(*columns).agg(F.count("*").cast("double").alias("_rows")),
+        **{name: or_zero(bounded_mean(F.col(name), n)) for name in columns},
+    )
+    centred, upper = [F.col(name) - means[name] for name in columns], np.triu_indices(len(columns))
+    moments = profiles.agg(*(or_zero(F.sum(n * centred[i] * centred[j]) / F.sum(n)) for i, j in zip(*upper)))
     covariance = np.zeros((len(columns), len(columns)))
-    covariance[upper] = covariance.T[upper] = [value or 0.0 for value in moments.first()]
+    covariance[upper] = covariance.T[upper] = list(moments.first())
     return inflation_table(df.sparkSession, columns, covariance)
 
 

@@ -6,11 +6,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from custometry.execution import measure
+from custometry.execution import materialize, measure
 from custometry.functions.dates import day_of, instant
-from custometry.functions.numeric import exact, or_zero, quotient, ratio, rounded_ratio, share_rounded_up
+from custometry.functions.numeric import exact, or_zero, quotient, ratio, rounded_ratio
 from custometry.functions.stats import two_sided_p
-from custometry.operators.ordering import cumulative_histogram, quantile_of, ranked, running_totals
+from custometry.operators.ordering import cumulative_histogram, quantile_of, ranked, running_totals, top_share
 
 SCORE = "propensity_score"
 
@@ -118,11 +118,11 @@ def segment_profile(
 
 
 def whitespace(
-    prospects: DataFrame, activities: DataFrame, as_of: date, top_share: float = 0.1, dormant_days: int = 730
+    prospects: DataFrame, activities: DataFrame, as_of: date, best_share: float = 0.1, dormant_days: int = 730
 ) -> DataFrame:
-    """The best-scored share of the prospects, classed by how much sales has worked them."""
-    in_order = rank_by_score(prospects.select("entity_id", SCORE), size="n_prospects")
-    best = in_order.filter(F.col("call_rank") <= share_rounded_up("n_prospects", top_share))
+    """The best-scored share of one family's prospects, classed by how much sales has worked them."""
+    prospects = materialize(prospects.select("product_family", "entity_id", SCORE))
+    best = top_share(prospects, ["product_family"], SCORE, "entity_id", best_share, "call_rank", "n_prospects")
     contacts = (
         activities.filter(F.col("activity_ts") < instant(as_of))
         .groupBy(F.col("account_id").alias("entity_id"))

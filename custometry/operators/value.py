@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custometry.execution import local_frame, materialize
-from custometry.functions.numeric import or_zero, ratio, share_rounded_up
-from custometry.operators.ordering import cumulative_histogram, quantile_of, ranked
+from custometry.functions.numeric import or_zero, ratio
+from custometry.operators.ordering import cumulative_histogram, quantile_of, top_share
 from custometry.operators.regression import EffectsModel, fit_effects
 from custometry.sources.schemas import MONEY_TOTAL
 
@@ -90,24 +90,20 @@ def predicted_value(models: Sequence[EffectsModel]) -> Column:
 
 
 def compare_rankings(
-    holdout: DataFrame, rankings: Mapping[str, Column], realised: str, by: Sequence[str], top_share: float = 0.1
+    holdout: DataFrame, rankings: Mapping[str, Column], realised: str, by: Sequence[str], call_share: float = 0.1
 ) -> DataFrame:
     """Per group, the realised value that each ranking captures with the same number of calls.
 
     Gives `n_holdout`, `n_calls` and a column `value_by_<name>` for each named score.
     """
-    scores = [F.struct(F.lit(name).alias("ranking"), score.alias("score")) for name, score in rankings.items()]
-    candidates = holdout.select(*by, "entity_id", realised, F.inline(F.array(*scores)))
-    in_order = ranked(candidates, [*by, "ranking"], [F.desc("score"), "entity_id"], "rank", "size")
-    return (
-        in_order.filter(F.col("rank") <= share_rounded_up("size", top_share))
-        .groupBy(*by)
-        .agg(
-            F.max("size").alias("n_holdout"),
-            F.max("rank").alias("n_calls"),
-            *(
-                or_zero(F.sum(F.when(F.col("ranking") == name, F.col(realised)))).cast(MONEY_TOTAL).alias(f"value_by_{name}")
-                for name in rankings
-            ),
-        )
-    )
+    kept = [*by, "entity_id", realised]
+    scored = materialize(holdout.select(*kept, *(score.alias(name) for name, score in rankings.items())))
+    candidates = scored.unpivot(kept, list(rankings), "ranking", "score")
+    called = top_share(candidates, [*by, "ranking"], "score", "entity_id", call_share, "rank", "size")
+
+    def captured(name: str) -> Column:
+        total = or_zero(F.sum(F.when(F.col("ranking") == name, F.col(realised))))
+        return total.cast(MONEY_TOTAL).alias(f"value_by_{name}")
+
+    sizes = F.max("size").alias("n_holdout"), F.max("rank").alias("n_calls")
+    return called.groupBy(*by).agg(*sizes, *map(captured, rankings))

@@ -27,6 +27,10 @@ def feature_table(spark: SparkSession, out_dir: str | None, product_family: str)
     return PartitionedTable(spark, folder, FEATURE_SCHEMA, "freeze_date")
 
 
+def _store_snapshots(table: PartitionedTable, extract: Extract, product_family: str, dates: Sequence[date]) -> None:
+    table.replace(inputs.feature_snapshots(extract, product_family, dates), dates)
+
+
 def propensity_feature_table(
     spark: SparkSession,
     data_dir: str,
@@ -41,7 +45,7 @@ def propensity_feature_table(
     rerun replaces the snapshot of its own date and no other. Returns the stored snapshot.
     """
     table = feature_table(spark, out_dir, product_family)
-    table.replace(inputs.feature_snapshots(Extract(spark, data_dir), product_family, [freeze_date]), [freeze_date])
+    _store_snapshots(table, Extract(spark, data_dir), product_family, [freeze_date])
     return table.read([freeze_date])
 
 
@@ -63,7 +67,7 @@ def feature_snapshot_backfill(
     missing = sorted({day for day in freeze_dates if str(day) not in table.partitions})
     log.info("Snapshots to build: %s", ", ".join(map(str, missing)) or "none")
     if missing:
-        table.replace(inputs.feature_snapshots(Extract(spark, data_dir), product_family, missing), missing)
+        _store_snapshots(table, Extract(spark, data_dir), product_family, missing)
     return table.read(sorted(set(freeze_dates))).select(
         "freeze_date", "entity_id", "contact_count", "days_since_first_contact", "other_products_owned", "is_converted"
     )

@@ -7,27 +7,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from custometry.operators.conversion import earliest_conversion, gather_evidence
-from custometry.operators.features import active_population, build_features, resolve_territory, with_territory
+from custometry.operators.features import active_population, build_features, resolve_territory
 from custometry.sources.extract import Extract
 
 
-def territories(extract: Extract) -> DataFrame:
-    """Each municipality's district, and the sales branch of that district as `territory_id`."""
-    return resolve_territory(
-        extract.book("municipality", "municipality_id", "district_code"),
-        extract.book("district", "district_code", "territory_id"),
-    )
-
-
-def located_entities(extract: Extract) -> DataFrame:
-    """The whole register with district and territory, null where they are unknown."""
-    return with_territory(extract["register_entities"], territories(extract), keep_unmapped=True)
+def located_entities(extract: Extract, keep_unmapped: bool = True) -> DataFrame:
+    """The register with each entity's district and sales territory."""
+    municipalities = extract.book("municipality", "municipality_id", "district_code")
+    districts = extract.book("district", "district_code", "territory_id")
+    return resolve_territory(extract["register_entities"], municipalities, districts, keep_unmapped)
 
 
 def population(extract: Extract, freeze_date: date) -> DataFrame:
     """The addressable market at a freeze: active, registered, not internal, and in some territory."""
     excluded = extract["crm_accounts"].filter("is_excluded").select(F.col("account_id").alias("entity_id"))
-    return with_territory(active_population(extract["register_entities"], excluded, freeze_date), territories(extract))
+    return active_population(located_entities(extract, keep_unmapped=False), excluded, freeze_date)
 
 
 def feature_snapshots(extract: Extract, product_family: str, freeze_dates: Sequence[date]) -> DataFrame:

@@ -17,10 +17,10 @@ from custometry.sources.extract import Extract
 SNAPSHOT = ["freeze_date", "product_family"]
 
 
-def _scores_with_wins(extract: Extract) -> DataFrame:
-    """Usable scores with `won_on` of their family, and `is_converted` if that was before their freeze."""
-    scores = validation.usable_scores(extract["legacy_scores"])
-    with_wins = scores.join(first_wins(extract["order_lines"]), ["entity_id", "product_family"], "left")
+def _with_wins(scores: DataFrame, extract: Extract) -> DataFrame:
+    """The usable scores with `won_on` of their family, and `is_converted` if that was before their freeze."""
+    wins = first_wins(extract["order_lines"])
+    with_wins = validation.usable_scores(scores).join(wins, ["entity_id", "product_family"], "left")
     return with_wins.withColumn("is_converted", flag(F.col("won_on") < F.col("freeze_date")))
 
 
@@ -36,7 +36,7 @@ def _still_active(scores: DataFrame, extract: Extract) -> DataFrame:
 def scored_register_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all scored, active non-customers exactly, for each product and snapshot."""
     extract = Extract(spark, data_dir)
-    prospects = _still_active(_scores_with_wins(extract), extract).filter(F.col("is_converted") == 0)
+    prospects = _with_wins(_still_active(extract["legacy_scores"], extract), extract).filter(F.col("is_converted") == 0)
     return validation.rank_by_score(prospects.select(*SNAPSHOT, "entity_id", SCORE), SNAPSHOT)
 
 
@@ -44,7 +44,8 @@ def holdout_auc(
     spark: SparkSession, data_dir: str, *, freeze_date: date = FREEZE, eval_end: date = EVAL_END
 ) -> DataFrame:
     """Measure exactly, per product, how well the stored scores told later buyers from the rest."""
-    scores = _scores_with_wins(Extract(spark, data_dir))
+    extract = Extract(spark, data_dir)
+    scores = _with_wins(extract["legacy_scores"], extract)
     holdout = scores.filter((F.col("freeze_date") == freeze_date) & (F.col("is_converted") == 0))
     bought = flag(F.col("won_on") < eval_end)
     return validation.roc_auc(holdout, bought, 1 - bought, ["product_family"])
@@ -67,7 +68,8 @@ def calibration_deciles(
 
 def score_distribution_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that known customers score high: count, mean and exact quartiles for them and for the others."""
-    return validation.score_distribution(_scores_with_wins(Extract(spark, data_dir)), [*SNAPSHOT, "is_converted"])
+    extract = Extract(spark, data_dir)
+    return validation.score_distribution(_with_wins(extract["legacy_scores"], extract), [*SNAPSHOT, "is_converted"])
 
 
 def prospect_whitespace(

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from custometry.functions.dates import instant
 from custometry.functions.numeric import flag, rounded_ratio
+from custometry.functions.text import date_in_name
 from custometry.operators import drift, reports
 from custometry.operators.checks import run_checks
 from custometry.plans.defaults import REPORT_WEEK, USAGE_START
 from custometry.sources.extract import Extract
-from custometry.sources.report_files import read_report_files
+from custometry.sources.report_files import ReportFolder
 from custometry.sources.schemas import MONEY_TOTAL
 
 log = logging.getLogger(__name__)
@@ -117,10 +118,10 @@ def report_folder_totals(spark: SparkSession, report_dir: str) -> DataFrame:
     Files whose name holds no valid date belong to no week. They stay out of the totals, and each
     is logged so that somebody can rename it.
     """
-    lines = read_report_files(spark, report_dir)
-    for file in reports.undated_files(lines).toLocalIterator():
+    folder = ReportFolder(spark, report_dir)
+    for file in reports.undated_files(folder.files).toLocalIterator():
         log.warning("Left out, as its name has no valid date: %s of report %s", file.file_name, file.report)
-    return reports.metric_totals(reports.dated_files(lines))
+    return reports.metric_totals(folder.lines(week_start=date_in_name("file_name")))
 
 
 def _findings(rows: DataFrame, subject: Column | str, findings: Column) -> DataFrame:

@@ -2,34 +2,45 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from custometry.sources.schemas import TABLES, require_columns
+from custometry.sources.storage import last_change
 
+# Finding a table's schema takes a Spark job, so it is remembered for as long as the table is unchanged.
+_checked_schemas: dict[str, tuple[tuple[int, int], StructType]] = {}
 
-class Extract:
-    """The tables in `data_dir`, each a file or folder called `<name>.parquet`.
 
-    `extract["order_lines"]` opens a table on first use and checks its columns and types, so a
-    changed export stops a job before any work is done instead of turning into nulls.
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The file or folder `<name>.parquet`, once its columns and types have been checked.
+
+    A changed export thus stops a job before any work is done, instead of turning into nulls.
     """
+    path = f"{str(data_dir).rstrip('/')}/{name}.parquet"
+    version = last_change(spark, path)
+    checked_version, schema = _checked_schemas.get(path, (None, None))
+    if version and version == checked_version:
+        return spark.read.schema(schema).parquet(path)
+    table = require_columns(spark.read.parquet(path), TABLES[name], name)
+    if version:
+        _checked_schemas[path] = version, table.schema
+    return table
+
+
+class Extract:
+    """The tables in `data_dir`. `extract["order_lines"]` opens one with `read_table` on first use."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
-        self.data_dir = str(data_dir).rstrip("/")
+        self.data_dir = data_dir
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            table = self.spark.read.parquet(f"{self.data_dir}/{name}.parquet")
-            self._opened[name] = require_columns(table, TABLES[name], name)
+            self._opened[name] = read_table(self.spark, self.data_dir, name)
         return self._opened[name]
 
     def book(self, book: str, code_as: str, value_as: str, value: str = "code_value") -> DataFrame:
         """One lookup list of `codebooks` as two columns, one row per code."""
         entries = self["codebooks"].filter(F.col("book") == book)
         return entries.select(F.col("code").alias(code_as), F.col(value).alias(value_as))
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One checked table, for jobs that need no other."""
-    return Extract(spark, data_dir)[name]

@@ -42,6 +42,12 @@ class PartitionedTable:
         """The names of the stored partitions, empty ones included."""
         return sorted(self._folders)
 
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether a stream's batch is already in the table. Only the last one can come again."""
+        if batch_id < self.last_batch:
+            raise RuntimeError(f"{self.path} holds batch {self.last_batch}, but the stream is back at {batch_id}.")
+        return batch_id == self.last_batch
+
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """The current rows, of all partitions or of the given ones only."""
         names = self.partitions if partitions is None else map(str, partitions)
@@ -50,13 +56,18 @@ class PartitionedTable:
             return local_frame(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
-    def replace(self, rows: DataFrame, partitions: Iterable = (), batch_id: int | None = None) -> None:
+    def replace(
+        self, rows: DataFrame, partitions: Iterable = (), batch_id: int | None = None, regroup: bool = False
+    ) -> None:
         """Replace every partition that `rows` has rows for, and empty the rest of `partitions`.
 
         `batch_id` is recorded in the same step, so that a stream can tell a replayed batch.
+        `regroup` spends a shuffle on keeping the files few, which pays where a write spans many
+        partitions.
         """
         run_id = new_run_id()
-        laid_out = rows.withColumn(_PART, self.partition).hint("rebalance", _PART)
+        named = rows.withColumn(_PART, self.partition)
+        laid_out = named.hint("rebalance", _PART) if regroup else named
         laid_out.write.partitionBy(_PART).parquet(f"{self.path}/{run_id}")
         written = {
             name.removeprefix(f"{_PART}="): f"{run_id}/{name}"

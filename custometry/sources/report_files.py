@@ -21,54 +21,71 @@ def _name_in(segment: Column, key: str) -> Column:
     return F.when(name.startswith(f"{key}="), _decoded(F.substr(name, F.lit(len(key) + 2)))).otherwise(name)
 
 
+def _fail(*complaint: Column | str) -> Column:
+    return F.raise_error(F.concat(*map(F.lit, complaint), F.lit(" in "), F.col("path")))
+
+
 def _parsed(cell: Column, kind: str) -> Column:
-    complaint = F.concat(F.lit("'"), cell, F.lit(f"' is no {kind} in "), F.col("path"))
-    return F.when(cell.isNotNull(), F.coalesce(cell.try_cast(kind), F.raise_error(complaint)))
+    return F.when(cell.isNotNull(), F.coalesce(cell.try_cast(kind), _fail("'", cell, f"' is no {kind}")))
 
 
-def _split_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line as `path`, `first_cell` and further `cells`, padded to the widest line of any file."""
-    commas, quotes = F.regexp_count("value", F.lit(",")), F.regexp_count("value", F.lit('"'))
-    width, open_quote = spark.read.text(folder, recursiveFileLookup=True).agg(F.max(commas), F.max(quotes % 2)).first()
-    cells = [f"cell_{i}" for i in range(width or 1)]
+def _split_lines(spark: SparkSession, folder: str) -> tuple[DataFrame, list[str]]:
+    """Every line as `path`, `first_cell` and further cells, one more than any header names; and their names."""
+    text, commas = spark.read.text(folder, recursiveFileLookup=True), F.max(F.regexp_count("value", F.lit(",")))
+    open_quote = F.max(F.regexp_count("value", F.lit('"')) % 2)
+    width, spans_lines = text.filter(F.col("value").contains(KEY_HEADER)).agg(commas, open_quote).first()
+    if spans_lines:
+        (width,) = text.agg(commas).first()
+    cells = [f"cell_{i}" for i in range((width or 0) + 1)]
     lines = spark.read.csv(
         folder,
         schema=", ".join(f"{name} string" for name in ["first_cell", *cells]),
         escape='"',
-        # Only a line break within quotes needs this, and it keeps Spark from splitting a file.
-        multiLine=bool(open_quote),
+        # Only a line break within a header needs this, and it keeps Spark from splitting a file.
+        multiLine=bool(spans_lines),
         recursiveFileLookup=True,
     )
-    return lines.select(F.col("_metadata.file_path").alias("path"), "first_cell", F.array(*cells).alias("cells"))
+    return lines.withColumn("path", F.col("_metadata.file_path")), cells
 
 
-def read_report_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Read `<folder>/<report>/<file name>` into `report`, `file_name`, `customer_id`, `headers`, `metric_values`.
+class ReportFolder:
+    """The reports in `<folder>/<report>/<file name>`, each a CSV file or a folder of them.
 
-    A report file is a CSV file, or a folder of them, with a header line that starts with
-    `customer_id`. Spark's own header option would apply one file's columns to all, by position;
-    here every line gets the headers of its own file. Ids are read as whole numbers and metrics as
-    money, and a cell that is neither stops the job instead of counting as empty.
+    A file's header line starts with `customer_id`. Spark's own header option would apply one
+    file's columns to all, by position; here every line gets the headers of its own file.
+    `files` has the `path`, `report`, `file_name` and `headers` of each.
     """
-    lines, is_header = _split_lines(spark, folder), F.col("first_cell").eqNullSafe(KEY_HEADER)
-    steps, depth = F.split("path", "/+"), url_depth(spark, folder)
-    last_named = F.array_max(F.transform("cells", lambda name, i: F.when(name.isNotNull(), i + 1).otherwise(0)))
-    files = lines.filter(is_header).select(
-        "path",
-        _name_in(steps[depth], "report").alias("report"),
-        _name_in(F.get(steps, depth + 1), "file_name").alias("file_name"),
-        F.slice("cells", 1, last_named).alias("headers"),
-    )
-    no_header = F.raise_error(F.concat(F.lit(f"No header line starting with {KEY_HEADER} in "), "path"))
-    values = F.transform(F.slice("cells", 1, F.size("headers")), lambda cell: _parsed(cell, MONEY))
-    return (
-        lines.filter(~is_header)
-        .join(small_side(files.distinct()), "path", "left")
-        .select(
-            "report",
-            F.when(F.col("headers").isNull(), no_header).otherwise(F.col("file_name")).alias("file_name"),
+
+    def __init__(self, spark: SparkSession, folder: str):
+        lines, self._cells = _split_lines(spark, folder)
+        is_header, names = F.col("first_cell").eqNullSafe(KEY_HEADER), F.array(*self._cells)
+        steps, depth = F.split("path", "/+"), url_depth(spark, folder)
+        last_named = F.array_max(F.transform(names, lambda name, i: F.when(name.isNotNull(), i + 1).otherwise(0)))
+        files = lines.filter(is_header).select(
+            "path",
+            _name_in(steps[depth], "report").alias("report"),
+            _name_in(F.get(steps, depth + 1), "file_name").alias("file_name"),
+            F.slice(names, 1, last_named).alias("headers"),
+        )
+        self.files = small_side(files.distinct())
+        self._body = lines.filter(~is_header)
+
+    def lines(self, **of_file: Column) -> DataFrame:
+        """Each line's `customer_id` and `metric_values`, with the columns of `files` and any derived from them.
+
+        Ids are read as whole numbers and metrics as money. A cell that is neither, or that has no
+        header, stops the job instead of counting as empty.
+        """
+        values, width = F.array(*(_parsed(F.col(cell), MONEY) for cell in self._cells)), F.size("headers")
+        filled = F.greatest(F.lit(0), *(F.when(F.col(cell).isNotNull(), i) for i, cell in enumerate(self._cells, 1)))
+        is_sound = (
+            F.when(F.col("headers").isNull(), _fail(f"No header line starting with {KEY_HEADER}"))
+            .when(filled > width, _fail("More cells than headers"))
+            .otherwise(True)
+        )
+        files = self.files.withColumns(of_file)
+        return self._body.join(files, "path", "left").select(
+            *(F.when(is_sound, F.col(name)).alias(name) for name in files.columns if name != "path"),
             _parsed(F.col("first_cell"), "bigint").alias(KEY_HEADER),
-            "headers",
-            values.alias("metric_values"),
+            F.slice(values, 1, width).alias("metric_values"),
         )
-    )

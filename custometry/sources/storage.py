@@ -55,6 +55,15 @@ def url_depth(spark: SparkSession, folder: str) -> int:
     return len(re.split("/+", system.makeQualified(location).toString().rstrip("/")))
 
 
+def last_change(spark: SparkSession, path: str) -> tuple[int, int] | None:
+    """The modification time and size of a file or folder; None if the file system cannot tell."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        return None
+    status = system.getFileStatus(location)
+    return (time, status.getLen()) if (time := status.getModificationTime()) else None
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if it does not exist."""
     system, location = _locate(spark, folder)

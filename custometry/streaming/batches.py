@@ -41,7 +41,7 @@ def merge_batch(
     `combine` reduces stored and new rows to one row per key. The table records the batch id in
     the same step as the rows, so a replayed batch is recognised and left out.
     """
-    if batch_id <= table.last_batch:
+    if table.has_batch(batch_id):
         return
     changes, found = measure(changes, partitions=F.collect_set(table.partition))
-    table.replace(combine(table.read(found["partitions"]).unionByName(changes)), batch_id=batch_id)
+    table.replace(combine(table.read(found["partitions"]).unionByName(changes)), batch_id=batch_id, regroup=True)

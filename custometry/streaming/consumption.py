@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from custometry.execution import materialize, measure
 from custometry.functions.dates import week_of
-from custometry.operators.usage import WEEKLY_KEYS, WEEKLY_SCHEMA, weekly_totals
+from custometry.operators.usage import WEEKLY_KEYS, WEEKLY_SCHEMA
 from custometry.sources.partitioned import PartitionedTable
 from custometry.sources.storage import list_names
 from custometry.streaming.batches import process_available
@@ -27,20 +27,21 @@ def track_weekly_consumption(arrivals: DataFrame, folder: str) -> DataFrame:
 
     def update(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        timed = batch.filter(F.col("event_ts").isNotNull())
-        events = timed.select("event_id", "event_ts", "customer_id", "product_key", "billable_units").distinct()
-        fresh, found = measure(events.withColumn("week", week_of("event_ts")), weeks=F.collect_set("week"))
+        timed = batch.filter(F.col("event_ts").isNotNull()).withColumn("week_start", week_of("event_ts"))
+        events = timed.select("event_id", *WEEKLY_KEYS, "billable_units").distinct()
+        fresh, found = measure(events, weeks=F.collect_set("week_start"), low=F.min("event_id"), high=F.max("event_id"))
         if list_names(spark, counted_ids):
-            known = spark.read.schema("event_id bigint, week date").parquet(counted_ids)
-            fresh = materialize(fresh.join(known.filter(F.col("week").isin(found["weeks"])), "event_id", "left_anti"))
+            known = spark.read.schema("event_id bigint, week_start date").parquet(counted_ids)
+            nearby = F.col("week_start").isin(found["weeks"]) & F.col("event_id").between(found["low"], found["high"])
+            fresh = materialize(fresh.join(known.filter(nearby), "event_id", "left_anti"))
 
         table = weekly_table(spark, folder)
-        if batch_id > table.last_batch:
-            old_and_new = table.read(found["weeks"]).unionByName(weekly_totals(fresh)).groupBy(*WEEKLY_KEYS)
+        if not table.has_batch(batch_id):
+            added = fresh.drop("event_id").withColumn("request_count", F.lit(1))
             sums = (F.sum(name).alias(name) for name in ("request_count", "billable_units"))
-            table.replace(old_and_new.agg(*sums), batch_id=batch_id)
-        ids = fresh.select("event_id", "week").hint("rebalance", "week")
-        ids.write.mode("append").partitionBy("week").parquet(counted_ids)
+            totals = table.read(found["weeks"]).unionByName(added).groupBy(*WEEKLY_KEYS).agg(*sums)
+            table.replace(totals, batch_id=batch_id)
+        fresh.select("event_id", "week_start").write.mode("append").partitionBy("week_start").parquet(counted_ids)
 
     process_available(arrivals, folder, update)
     return weekly_table(arrivals.sparkSession, folder).read()

@@ -52,6 +52,18 @@ def test_sequences_are_the_same_whether_or_not_a_group_is_split(request, session
     assert_rows(found.select("id", "rank", "next_id"), expected.collect())
 
 
+@pytest.mark.parametrize("share", [0.1, 0.5, 1.0])
+def test_the_top_share_is_exact_for_groups_of_every_size(strained, share):
+    sizes = strained.range(1, 131).union(strained.range(199, 203)).union(strained.range(120_000, 120_001))
+    members = sizes.select(F.col("id").alias("group"), F.explode(F.sequence(F.lit(1), "id")).alias("key"))
+    df = members.withColumn("score", F.xxhash64("group", "key") % 5000 / 7).repartition(7)
+    group = Window.partitionBy("group")
+    ranks = {"rank": F.row_number().over(group.orderBy(F.desc("score"), "key")), "size": F.count("*").over(group)}
+    expected = df.withColumns(ranks).filter(f"(rank - 1) * 10 < size * {round(share * 10)}")
+    found = ordering.top_share(df, ["group"], "score", "key", share, "rank", "size")
+    assert_rows(found.select(expected.columns), expected.collect())
+
+
 def test_quantiles_interpolate(strained, rows):
     shares = [0, 0.1, Fraction(1, 3), 0.99, 1]
     histogram = ordering.cumulative_histogram(local_frame(strained, rows, SCHEMA), ["group"], "id")

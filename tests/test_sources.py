@@ -53,7 +53,9 @@ def test_partitions_are_replaced_without_touching_a_stored_file(spark, tmp_path)
 
     reopened = PartitionedTable(spark, str(tmp_path), SCHEMA, "key")
     assert_rows(reopened.read(), [(1, "A"), (3, "c")])
-    assert (reopened.partitions, reopened.last_batch) == (["1", "2", "3"], 4)
+    assert (reopened.partitions, reopened.has_batch(4), reopened.has_batch(5)) == (["1", "2", "3"], True, False)
+    with pytest.raises(RuntimeError, match="back at 0"):
+        reopened.has_batch(0)
     assert before.items() <= files_under(tmp_path).items()
 
 

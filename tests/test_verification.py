@@ -8,7 +8,7 @@ from custometry.execution import local_frame
 from custometry.operators import checks
 from custometry.operators.drift import metric_drift
 from custometry.plans import verification
-from custometry.sources.report_files import read_report_files
+from custometry.sources.report_files import ReportFolder
 from tests.compare import assert_rows
 from tests.rows import day, files_under
 from tests.variants import rewrite
@@ -114,8 +114,16 @@ def test_csv_cells_are_matched_by_header_whatever_is_inserted(spark, tmp_path, c
 
 # Deliberately malformed files, made up for the test.
 @pytest.mark.parametrize(
-    ("content", "complaint"), [("customer_id,seats\n1,many\n", "'many' is no decimal"), ("1,2\n", "No header line")]
+    ("content", "complaint"),
+    [
+        ("customer_id,seats\n1,many\n", "'many' is no decimal"),
+        ("customer_id,seats\n1,2,3\n", "More cells than headers"),
+        ("1,2\n", "No header line"),
+    ],
 )
 def test_a_malformed_csv_file_stops_the_read(spark, tmp_path, content, complaint):
+    folder = write_files(tmp_path, {"r/r_2026-01-05.csv": content, "r/r_2026-01-12.csv": "customer_id,seats\n1,2\n"})
+    with pytest.raises(Exception, match=complaint):
+        ReportFolder(spark, folder).lines().collect()
     with pytest.raises(Exception, match=complaint):
-        read_report_files(spark, write_files(tmp_path, {"r/r_2026-01-05.csv": content})).collect()
+        verification.report_folder_totals(spark, folder).collect()
