@@ -78,7 +78,8 @@ def portfolio_sizes(holdings: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_customers"))
     )
     layer = Window.partitionBy("product_layer")
-    in_layer, at_least = F.sum("n_customers").over(layer), F.sum("n_customers").over(layer.orderBy(F.desc("basket_size")))
+    in_layer = F.sum("n_customers").over(layer)
+    at_least = F.sum("n_customers").over(layer.orderBy(F.desc("basket_size")))
     return sizes.withColumns({"share": ratio("n_customers", in_layer), "share_at_least": ratio(at_least, in_layer)})
 
 
@@ -105,6 +106,15 @@ def cross_layer_attach(holdings: DataFrame, bridges: Sequence[tuple[str, str]])
     )
 
 
+def _one_hot(kinds: DataFrame) -> DataFrame:
+    """Add `features`: a sparse 0/1 vector of each row's `marks`, with the entries in a fixed order."""
+    kinds = materialize(kinds)
+    found = collect_bounded(kinds.select(F.explode("marks")).distinct(), MAX_PERSONA_TRAITS, "products and traits")
+    if not found:
+        return kinds
+    return CountVectorizerModel.from_vocabulary(sorted(row[0] for row in found), "marks", "features").transform(kinds)
+
+
 def find_personas(
     holdings: DataFrame, firmographics: DataFrame, traits: Sequence[str], k: int, seed: int
 ) -> tuple[DataFrame, DataFrame]:
@@ -114,12 +124,11 @@ def find_personas(
     alike in all of these are clustered as one weighted point.
     """
     kind = ["basket", *traits]
-    customers = materialize(customer_baskets(holdings).join(firmographics.select("customer_id", *traits), "customer_id"))
-    marks = F.concat(F.transform("basket", lambda name: F.concat(F.lit("holds "), name)), F.array(*map(level_name, traits)))
-    kinds = materialize(customers.groupBy(*kind).agg(F.count("*").alias("weight")).withColumn("marks", marks))
-    found = collect_bounded(kinds.select(F.explode("marks")).distinct(), MAX_PERSONA_TRAITS, "products and trait levels")
-    if found:
-        kinds = CountVectorizerModel.from_vocabulary(sorted(row[0] for row in found), "marks", "features").transform(kinds)
+    described = customer_baskets(holdings).join(firmographics, "customer_id")
+    customers = materialize(described.select("customer_id", *kind))
+    products = F.transform("basket", lambda name: F.concat(F.lit("holds "), name))
+    marks = F.concat(products, F.array(*map(level_name, traits)))
+    kinds = _one_hot(customers.groupBy(*kind).agg(F.count("*").alias("weight")).withColumn("marks", marks))
     personas = cluster_points(kinds, kind, k, seed, cluster="persona_id").select(*kind, "weight", "persona_id")
 
     members = lookup(customers, personas.drop("weight"), kind, "inner").select(

@@ -32,8 +32,8 @@ def cluster_points(
 
     def fit(attempt: int) -> KMeansModel | None:
         start = "k-means||" if attempt < restarts else "random"
-        estimator = KMeans(k=k, weightCol="weight", seed=seed + attempt, initMode=start, maxIter=MAX_ITERATIONS, tol=1e-12)
-        model = estimator.fit(laid_out)
+        estimator = KMeans(k=k, weightCol="weight", initMode=start, maxIter=MAX_ITERATIONS, tol=1e-12)
+        model = estimator.setSeed(seed + attempt).fit(laid_out)
         return model if sum(size > 0 for size in model.summary.clusterSizes) == k else None
 
     for first in range(0, _ATTEMPTS * restarts, restarts):

@@ -42,12 +42,13 @@ def type_behaviour(durations: DataFrame, by: Sequence[str] = (TYPE,)) -> DataFra
     One pass counts the records by role, by team and by duration. Modes and exact percentiles
     then come from those counts, so a type with most of the records is no larger than another.
     """
-    facets = {"applied_by_role": "string", "team": "string", "duration_days": "int"}
-    one_facet_each = [
-        F.struct(*((F.col(name) if name == shown else F.lit(None)).cast(kind).alias(name) for name, kind in facets.items()))
-        for shown in facets
-    ]
-    counts = durations.select(*by, F.inline(F.array(*one_facet_each))).groupBy(*by, *facets).agg(F.count("*").alias("n"))
+    facets = ["applied_by_role", "team", "duration_days"]
+
+    def only(shown: str) -> Column:
+        return F.struct(*(F.when(F.lit(name == shown), F.col(name)).alias(name) for name in facets))
+
+    one_facet_each = durations.select(*by, F.inline(F.array(*map(only, facets))))
+    counts = one_facet_each.groupBy(*by, *facets).agg(F.count("*").alias("n"))
     days = F.percentile("duration_days", [0.5, 0.9], F.col("n"))
     return counts.groupBy(*by).agg(
         quotient(F.sum("n"), len(facets)).alias("record_count"),
@@ -147,7 +148,8 @@ def cluster_codes(
     shares = F.transform(behaviours, lambda name: ratio(or_zero(F.col("counts")[name]), "record_count"))
     types = types.select(TYPE, "record_count", shares.alias("shares"))
     points = types.groupBy("shares").agg(F.count("*").alias("weight")).withColumn("features", array_to_vector("shares"))
-    clustered = materialize(types.join(cluster_points(points, ["shares"], k, seed, restarts).select("shares", "cluster_id"), "shares"))
+    clusters = cluster_points(points, ["shares"], k, seed, restarts).select("shares", "cluster_id")
+    clustered = materialize(types.join(clusters, "shares"))
 
     entries = clustered.select(TYPE, "record_count", "cluster_id", F.posexplode("shares").alias("position", "share"))
     mean_share = F.avg("share").over(Window.partitionBy("cluster_id", "position"))

@@ -32,7 +32,7 @@ def metric_drift(
     sigmas: float = SIGMAS,
     baseline: Literal["all", "to_date", "prior"] = "all",
 ) -> DataFrame:
-    """Judge each period's `value` over the previous one against the series' usual such ratio.
+    """Hold each period's `value` over the previous one against the series' usual such ratio.
 
     Adds `prev_value`, `ratio`, `verdict` and, from the baseline, `n_previous`, `n_ratios` and
     `mean_ratio`. The baseline is all periods, those up to the one judged, or those before it. A
@@ -41,7 +41,8 @@ def metric_drift(
     """
     in_time = Window.partitionBy(*by).orderBy(period)
     history = in_time.rowsBetween(Window.unboundedPreceding, _BASELINE_ENDS[baseline])
-    steps = series.withColumn("prev_value", F.lag("value").over(in_time)).withColumn("ratio", ratio("value", "prev_value"))
+    lagged = series.withColumn("prev_value", F.lag("value").over(in_time))
+    steps = lagged.withColumn("ratio", ratio("value", "prev_value"))
     mean, deviation = F.avg("ratio").over(history), F.stddev_pop("ratio").over(history)
     unusual = (deviation > 0) & (F.abs(F.col("ratio") - mean) > deviation * sigmas * _ROUNDING_MARGIN)
     return steps.withColumns(

@@ -39,7 +39,8 @@ def active_holdings(
     products = catalogue.select("item_id", "product_layer", name_key("product_name").alias("product")).dropna()
     if layers is not None:
         products = products.filter(F.col("product_layer").isin(*layers))
-    return contracts_in_force(contracts, as_of).select("customer_id", "item_id").join(products, "item_id").drop("item_id")
+    held = contracts_in_force(contracts, as_of).join(products, "item_id")
+    return held.select("customer_id", "product_layer", "product")
 
 
 def holdings_matrix(holdings: DataFrame, products: Sequence[str], product: str = "product_family") -> DataFrame:

@@ -74,10 +74,10 @@ def build_timeline(contracts: DataFrame) -> DataFrame:
     negative for an overlap.
     """
     started = binding_contracts(contracts).filter(F.col("product_key").isNotNull() & F.col("valid_from").isNotNull())
-    in_order = sequenced(
-        started, ["customer_id", "product_key"], ["valid_from", "contract_id"], "sequence_no", {"next_start": "valid_from"}
+    timeline, order = ["customer_id", "product_key"], ["valid_from", "contract_id"]
+    return sequenced(started, timeline, order, "sequence_no", {"next_start": "valid_from"}).withColumns(
+        {"gap_days": F.datediff("next_start", "valid_to"), "open_ended": F.col("valid_to").isNull()}
     )
-    return in_order.withColumns({"gap_days": F.datediff("next_start", "valid_to"), "open_ended": F.col("valid_to").isNull()})
 
 
 def _days_around_end(ends: DataFrame, days: DataFrame, first: int, last: int, how: str = "inner") -> DataFrame:
@@ -128,7 +128,8 @@ def outcomes_by_offset(activities: DataFrame, contracts: DataFrame, first_bucket
         .agg(F.count("*").alias("contracts"))
     )
     pairs = _days_around_end(ends, contact_days, first_bucket * BUCKET_DAYS, (last_bucket + 1) * BUCKET_DAYS - 1)
-    n_pairs, accepted, refused = (F.sum(F.col(name) * F.col("contracts")) for name in ("n_pairs", "accepted", "refused"))
+    weight = F.col("contracts")
+    n_pairs, accepted, refused = (F.sum(F.col(name) * weight) for name in ("n_pairs", "accepted", "refused"))
     return pairs.groupBy(FAMILY, F.floor(F.col("offset") / BUCKET_DAYS).cast("int").alias("offset_bucket")).agg(
         n_pairs.alias("n_pairs"),
         F.count_distinct("customer_id").alias("n_customers"),
@@ -142,7 +143,7 @@ def outcomes_by_offset(activities: DataFrame, contracts: DataFrame, first_bucket
 def largest_breaks(outcomes: DataFrame, n_breaks: int = 2) -> DataFrame:
     """From `outcomes_by_offset`, the months at which each family's acceptance rate changes most."""
     in_time = Window.partitionBy(FAMILY).orderBy("offset_bucket")
-    before = F.col("before")
+    month, before = F.struct("offset_bucket", "accepted", "n_pairs", "accept_rate"), F.col("before")
     # One exact fraction, so that equal changes tie.
     change = ratio(
         exact("accepted") * before["n_pairs"] - exact(before["accepted"]) * F.col("n_pairs"),
@@ -150,7 +151,7 @@ def largest_breaks(outcomes: DataFrame, n_breaks: int = 2) -> DataFrame:
     )
     by_size = Window.partitionBy(FAMILY).orderBy(F.abs("rate_change").desc(), F.desc("offset_bucket"))
     return (
-        outcomes.withColumn("before", F.lag(F.struct("offset_bucket", "accepted", "n_pairs", "accept_rate")).over(in_time))
+        outcomes.withColumn("before", F.lag(month).over(in_time))
         .filter(before["offset_bucket"] == F.col("offset_bucket") - 1)
         .withColumn("rate_change", change)
         .select(
@@ -172,10 +173,8 @@ def transition_rates(timeline: DataFrame, items: DataFrame, as_of: date, grace_d
     later. A renewal brings an extra purchase if the customer first took some other product
     within the same distance of the end, either way.
     """
-    timeline = materialize(
-        timeline.select("customer_id", "product_key", "item_id", FAMILY, "valid_from", "valid_to", "sequence_no", "gap_days")
-    )
     gap, term = F.col("gap_days"), ["customer_id", "product_key", FAMILY, "valid_to"]
+    timeline = materialize(timeline.select(*term, "item_id", "valid_from", "sequence_no", gap))
     ends = (
         timeline.filter(F.datediff(F.lit(as_of), "valid_to") > grace_days)
         .join(items, "item_id", "left_semi")

@@ -128,4 +128,7 @@ def fit_logistic(encoded: DataFrame, design: Design, rows: int, events: int, rid
         errors = [None] * (len(design.terms) + 1)
     iterations = fitted.summary.numIterations
     coefficients = [fitted.intercept, *fitted.coefficients.toArray().tolist()]
+    if ridge:
+        # The last digits depend on the order of summation, and would reorder tied prospects from run to run.
+        coefficients = [round(value, 8) for value in coefficients]
     return LogisticModel(design, coefficients, errors, iterations < MAX_ITERATIONS and None not in errors, iterations)

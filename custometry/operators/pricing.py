@@ -225,18 +225,13 @@ def split_price_and_volume(transactions: DataFrame, boundary: date | datetime) -
 
     Prices are weighted by units here, so that the price and units ratios multiply to the cost ratio.
     """
-    measures = {
-        "price": _per_side("charged", "units"),
-        "units": _per_side("units", "tx"),
-        "cost": _per_side("charged", "tx"),
-    }
-    return _side_totals(transactions, F.col("event_ts") < instant(boundary), [SERVICE]).select(
-        SERVICE,
-        "tx_before",
-        "tx_after",
-        *(value.alias(f"{name}_{side}") for name, pair in measures.items() for side, value in zip(("before", "after"), pair)),
-        *(ratio(after, before).alias(f"{name}_ratio") for name, (before, after) in measures.items()),
-    )
+    levels, changes = [], []
+    for name, parts in {"price": ("charged", "units"), "units": ("units", "tx"), "cost": ("charged", "tx")}.items():
+        before, after = _per_side(*parts)
+        levels += [before.alias(f"{name}_before"), after.alias(f"{name}_after")]
+        changes.append(ratio(after, before).alias(f"{name}_ratio"))
+    services = _side_totals(transactions, F.col("event_ts") < instant(boundary), [SERVICE])
+    return services.select(SERVICE, "tx_before", "tx_after", *levels, *changes)
 
 
 def constant_mix_price(transactions: DataFrame, boundary: date | datetime) -> DataFrame:
@@ -254,7 +249,9 @@ def constant_mix_price(transactions: DataFrame, boundary: date | datetime) -> Da
 
 def misstated_services(events: DataFrame) -> DataFrame:
     """Per service, how often the log names another one, what that costs, and which one it names."""
-    claims = events.groupBy(SERVICE, "stated_service").agg(F.count("*").alias("n"), F.sum("charged_amount").alias("amount"))
+    claims = events.groupBy(SERVICE, "stated_service").agg(
+        F.count("*").alias("n"), F.sum("charged_amount").alias("amount")
+    )
     wrong = contradicts("stated_service", SERVICE)
     mismatches = F.sum(F.when(wrong, F.col("n")).otherwise(0))
     return claims.groupBy(SERVICE).agg(

@@ -181,7 +181,7 @@ def score_and_rank(model: LogisticModel, entities: DataFrame, label: str) -> Dat
     return rank_by_score(scored, [label]).withColumn("call_rank", F.when(F.col(label) == 0, F.col("call_rank")))
 
 
-def judge_model(
+def evaluate_model(
     training: TrainingCells, model: LogisticModel, fold_models: Mapping[int, LogisticModel] | None = None
 ) -> DataFrame:
     """`n_rows`, `positives` and `auc` under each `check_name`, all in one pass over the cells.
@@ -215,7 +215,7 @@ def judge_model(
 
 
 def validate_three_ways(training: TrainingCells, design: Design) -> tuple[LogisticModel, DataFrame]:
-    """Fit the design on all entities and without each fold; return the full model and `judge_model`."""
+    """Fit the design on all entities and without each fold; return the full model and `evaluate_model`."""
     folds = [fold for fold, rows in enumerate(training.fold_rows) if rows]
     model, *fold_models = _fit_leaving_out(training, design, [None, *folds])
-    return model, judge_model(training, model, dict(zip(folds, fold_models)))
+    return model, evaluate_model(training, model, dict(zip(folds, fold_models)))

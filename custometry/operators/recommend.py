@@ -124,10 +124,11 @@ def product_sequence(wins: DataFrame, families: Sequence[str]) -> DataFrame:
         for a, b in combinations(won, 2)
     ]
     lead = F.col("lead")
+    cohorts = F.when(F.col("joined_late"), F.lit(["all", "after_launch"])).otherwise(F.lit(["all"]))
     return (
         dates.select(joined_late.alias("joined_late"), F.inline(F.array(*comparisons)))
         .filter(lead.isNotNull())
-        .withColumn("cohort", F.explode(F.when(F.col("joined_late"), F.lit(["all", "after_launch"])).otherwise(F.lit(["all"]))))
+        .withColumn("cohort", F.explode(cohorts))
         .groupBy("cohort", "product_a", "product_b")
         .agg(
             F.count("*").alias("n_both"),

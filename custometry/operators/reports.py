@@ -103,7 +103,10 @@ def align_positional_metrics(evidence: DataFrame, mapping: DataFrame, file_lines
     )
     key, header = F.get("metric_keys", "position"), F.col("file_header")
     verdict = (
-        F.when(key.isNull(), "UNMAPPED").when(header.isNull(), "UNVERIFIABLE").when(key != header, "MISMATCH").otherwise("OK")
+        F.when(key.isNull(), "UNMAPPED")
+        .when(header.isNull(), "UNVERIFIABLE")
+        .when(key != header, "MISMATCH")
+        .otherwise("OK")
     )
     return lookup(totals, headers, [*ISSUE, "position"]).join(mapping, "report", "left").select(
         *ISSUE,

@@ -82,13 +82,14 @@ def busiest_customer(events: DataFrame) -> int | None:
 def observed_window(events: DataFrame, stated_start: date, by: Sequence[str]) -> DataFrame:
     """Per group, the true first and last usage, and how much lies before the stated start."""
     is_early = F.col("event_ts") < instant(stated_start)
+    days_early = F.datediff(F.lit(stated_start), day_of(F.min("event_ts")))
     return (
         events.filter(F.col("event_ts").isNotNull())
         .groupBy(*by)
         .agg(
             F.min("event_ts").alias("first_event"),
             F.max("event_ts").alias("last_event"),
-            F.greatest(F.datediff(F.lit(stated_start), day_of(F.min("event_ts"))), F.lit(0)).alias("days_before_stated"),
+            F.greatest(days_early, F.lit(0)).alias("days_before_stated"),
             F.count("*").alias("request_count"),
             _units(),
             F.count_if(is_early).alias("requests_before"),
@@ -181,7 +182,8 @@ def outlier_sessions(events: DataFrame, top_n: int = 100, gap: timedelta = timed
             F.max(units).alias("largest"),
         )
     )
-    heaviest = slots.groupBy("user_id").agg(F.sum("units").alias("units")).orderBy(F.desc("units"), "user_id").limit(top_n)
+    totals = slots.groupBy("user_id").agg(F.sum("units").alias("units"))
+    heaviest = totals.orderBy(F.desc("units"), "user_id").limit(top_n)
     in_time = Window.partitionBy("user_id").orderBy("slot")
     return (
         slots.join(broadcast_if_small(heaviest, top_n), "user_id", "left_semi")

@@ -215,7 +215,7 @@ def renamed_product_model(
 
     sheets = {
         "scores": entities.select("entity_id", "y_train", "y_holdout", model.probability().alias(SCORE)),
-        "auc": propensity.judge_model(training, model),
+        "auc": propensity.evaluate_model(training, model),
         "wins_found": wins_by_search(confirmed, catalogue, product_class),
     }
     folder = output_folder(spark, out_dir, f"renamed_product_model/{product_class}/{freeze_date}")

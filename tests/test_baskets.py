@@ -24,7 +24,7 @@ def five_baskets(extract):
     contracts = [contract(customer, item_id=item) for customer, items in held.items() for item in items]
     over = [contract(4, valid_to="2026-06-01", item_id=3), contract(5, item_id=1, contract_status="cancelled")]
     return extract(
-        catalogue_items=[{"item_id": i, "product_name": name, "product_layer": layer} for i, (name, layer) in ITEMS.items()],
+        catalogue_items=[{"item_id": i, "product_name": a, "product_layer": b} for i, (a, b) in ITEMS.items()],
         crm_contracts=contracts + over,
         register_entities=[entity(i) for i in (1, 2, 3, 4)],
     )
@@ -52,7 +52,8 @@ def test_attach_rates_are_over_all_holders_of_the_left_product(spark, five_baske
 @pytest.mark.parametrize("block_cells", [300, 1_000_000])
 def test_co_occurrences_equal_counting_every_pair(spark, block_cells):
     draw, names = random.Random(2), [f"p{i}" for i in range(60)] + ["", "é", "𝒜", "Ａ"]
-    sets = [(draw.sample(names, draw.choice([0, 1, 2, 3, 9])), draw.randint(1, 10**9)) for _ in range(300)] + [(names, 1)]
+    sets = [(draw.sample(names, draw.choice([0, 1, 2, 3, 9])), draw.randint(1, 10**9)) for _ in range(300)]
+    sets.append((names, 1))
     expected = Counter()
     for members, weight in sets:
         expected.update({(a, b): weight for a, b in product(members, members) if a <= b})
@@ -83,4 +84,5 @@ def test_personas_are_a_fixed_point_of_k_means_and_repeatable(spark, strained, h
     for profile in latest_publication(spark, f"{tmp_path}/personas/2026-06-01").read("profiles").collect():
         members = found.index[found.persona_id == profile.persona_id]
         assert profile.n_customers == len(members)
-        assert profile.product_shares == pytest.approx((held["product"][members].value_counts() / len(members)).to_dict())
+        holders = held["product"][members].value_counts()
+        assert profile.product_shares == pytest.approx((holders / len(members)).to_dict())

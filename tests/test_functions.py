@@ -71,5 +71,5 @@ def test_registration_numbers_lose_padding_and_leading_zeros(spark):
 
 
 def test_only_a_valid_date_at_the_end_dates_a_file(spark):
-    names = ["a_2026-02-28.csv", "a_2026-02-30.csv", "a_2026-02-28.csv.bak", "a_2026-02-28.csv\n", "a_2026-2-8.csv", None]
+    names = [f"a_2026-{end}" for end in ("02-28.csv", "02-30.csv", "02-28.csv.bak", "02-28.csv\n", "2-8.csv")] + [None]
     assert evaluate(spark, text.date_in_name("n"), "n string", names) == [day("2026-02-28"), *[None] * 5]

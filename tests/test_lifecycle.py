@@ -41,7 +41,7 @@ def test_a_contract_in_no_phase_or_in_two_is_noticed(spark, phased, is_whole):
 
 def test_contacts_count_once_per_contract_within_the_clock(spark, extract):
     offsets = [-361, -360, -1, -1, 0, 179, 180]
-    calls = [{"activity_id": offset, "account_id": 1, "activity_ts": f"{END + timedelta(offset)} 23:00"} for offset in offsets]
+    calls = [{"activity_id": n, "account_id": 1, "activity_ts": f"{END + timedelta(n)} 23:00"} for n in offsets]
     data = extract(catalogue_items=CORE, crm_contracts=[contract(1, valid_to=END, item_id=1)] * 2, crm_activities=calls)
     buckets = lifecycle.relative_clock_outcomes(spark, data).select("offset_bucket", "n_pairs", "n_customers")
     assert_rows(buckets, [(-12, 2, 1), (-1, 2, 1), (0, 2, 1), (5, 2, 1)])
@@ -52,6 +52,10 @@ def test_a_successor_within_the_grace_period_is_a_renewal(spark, extract):
         return contract(customer_id, END + timedelta(days), product_key=product_key)
 
     ended = [contract(customer_id, valid_to=END, item_id=1) for customer_id in (1, 2, 3, 4)]
-    later = [after(1, 30), after(1, -30, "Q"), after(1, 30, "R"), after(2, -5), after(2, 31, "Q"), after(3, 31), after(3, 0, "Q")]
+    later = [
+        *(after(1, 30), after(1, -30, "Q"), after(1, 30, "R")),
+        *(after(2, -5), after(2, 31, "Q")),
+        *(after(3, 31), after(3, 0, "Q")),
+    ]
     rates = lifecycle.lifecycle_transition_rates(spark, extract(catalogue_items=CORE, crm_contracts=ended + later))
     assert_rows(rates, [("flagship", 4, 2, 2, 1, 1, 0.5, 0.5, 0.5)])

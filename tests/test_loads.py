@@ -59,7 +59,8 @@ def test_reported_weeks_never_change_and_are_never_added_twice(spark, extract, t
     data, out_dir = extract(usage_events=EVENTS), tmp_path / "out"
     loads.weekly_history_append(spark, data, run_dates=[FIRST_RUN], out_dir=str(out_dir))
     after_first = files_under(out_dir)
-    history = loads.weekly_history_append(spark, data, run_dates=[FIRST_RUN, SECOND_RUN, SECOND_RUN], out_dir=str(out_dir))
+    runs = [FIRST_RUN, SECOND_RUN, SECOND_RUN]
+    history = loads.weekly_history_append(spark, data, run_dates=runs, out_dir=str(out_dir))
     assert_rows(
         history.select("week_start", "billable_units", "appended_on"),
         [

@@ -48,7 +48,8 @@ def test_auc_counts_ties_as_half_and_needs_both_classes(strained):
 
 
 def test_larger_tiles_come_first_and_a_tile_without_buyers_has_no_factor(strained):
-    scored = local_frame(strained, [(i, 0.5, int(i == 0)) for i in range(23)], f"entity_id int, {SCORE} double, won int")
+    rows = [(i, 0.5, int(i == 0)) for i in range(23)]
+    scored = local_frame(strained, rows, f"entity_id int, {SCORE} double, won int")
     later = [(tile, 3 if tile <= 3 else 2, 0.5, 0.0, None) for tile in range(2, 11)]
     assert_rows(calibration_deciles(scored, "won"), [(1, 3, 0.5, 0.3333, 1.5), *later])
 
@@ -68,7 +69,8 @@ def test_coefficients_equal_a_fit_on_single_rows(request, spark, tables, tmp_pat
         "is_large:age": large * age,
     }
     betas, errors = brute_force.logistic_fit(pd.DataFrame(terms).to_numpy(float), rows.bought.to_numpy(float))
-    found = models.propensity_coefficients(spark, data, out_dir=str(tmp_path)).toPandas().set_index("term").loc[[*terms]]
+    coefficients = models.propensity_coefficients(spark, data, out_dir=str(tmp_path))
+    found = coefficients.toPandas().set_index("term").loc[[*terms]]
     assert found.coefficient.to_numpy() == pytest.approx(betas, rel=1e-7)
     assert found.std_error.to_numpy() == pytest.approx(errors, rel=1e-7)
     assert found.ci_low.to_numpy() == pytest.approx(betas - 1.959964 * errors, abs=1e-7)
@@ -183,7 +185,8 @@ def test_validation_holds_up_out_of_time(spark, sample, tmp_path):
 def test_the_small_sample_model_keeps_to_its_budget(spark, sample, tmp_path):
     found = models.small_sample_propensity_model(spark, sample, out_dir=str(tmp_path)).first()
     rows = features_of(sample, "2025-01-01", "municipal")
-    bought = "from order_lines where product_family = 'municipal' and order_status = 'confirmed' and year(order_date) = 2025"
+    bought = """from order_lines
+                where product_family = 'municipal' and order_status = 'confirmed' and year(order_date) = 2025"""
     waiting = rows[rows.is_converted == 0]
     later = waiting.entity_id.isin(run_sql(sample, bought).df().entity_id)
     assert found[:3] == (len(rows), rows.is_converted.sum(), rows.is_converted.sum() // 10)

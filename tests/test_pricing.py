@@ -7,7 +7,7 @@ from tests.rows import at, charges, day
 
 
 def price_list(*periods):
-    entries = [{"valid_from": day(start), "valid_to": end and day(end), "list_price": price} for start, end, price in periods]
+    entries = [{"valid_from": day(a), "valid_to": b and day(b), "list_price": price} for a, b, price in periods]
     return [{"code": "s", "book": "service", "price_periods": entries}]
 
 
@@ -55,7 +55,8 @@ def test_a_price_period_ends_as_its_last_day_begins_unless_told_otherwise(spark,
 
 
 def test_a_shift_in_the_mix_is_no_change_in_price(spark, extract):
-    sales = [("cheap", "03-17", 10, 10), ("dear", "03-17", 10, 30), ("cheap", "03-18", 30, 30), ("dear", "03-18", 10, 30)]
+    sales = [("cheap", "03-17", 10, 10), ("dear", "03-17", 10, 30)]
+    sales += [("cheap", "03-18", 30, 30), ("dear", "03-18", 10, 30)]
     events = [
         {"service_key": service, "event_ts": f"2026-{on}", "metered_units": units, "charged_amount": amount}
         for service, on, units, amount in sales

@@ -54,7 +54,8 @@ def test_a_side_is_broadcast_only_within_the_limit(spark):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set(execution.BROADCAST_ROWS_SETTING, "10")
     for size, is_broadcast in ((10, True), (11, False)):
-        for side in (execution.small_side(session.range(size)), execution.broadcast_if_small(session.range(size), size)):
+        keys = session.range(size)
+        for side in (execution.small_side(keys), execution.broadcast_if_small(keys, size)):
             joined = session.range(100).join(side, "id")
             assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast
             assert joined.count() == size

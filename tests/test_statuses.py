@@ -55,7 +55,9 @@ def test_chi_square_includes_the_empty_cells(spark):
     )
 
 
-@pytest.mark.parametrize(("before", "after", "index"), [("aabb", "xxyy", 1.0), ("aabb", "aabc", 4 / 7), ("ab", "ab", None)])
+@pytest.mark.parametrize(
+    ("before", "after", "index"), [("aabb", "xxyy", 1.0), ("aabb", "aabc", 4 / 7), ("ab", "ab", None)]
+)
 def test_adjusted_rand_index(spark, before, after, index):
     classes = local_frame(spark, zip(before, after), "before string, after string")
     assert_rows(cluster_stability(classes, "before", "after").select("adjusted_rand"), [(index,)])

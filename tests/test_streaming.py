@@ -54,7 +54,8 @@ def test_activities_are_loaded_once(spark, extract, arrivals, tmp_path):
     deliver(arrivals, "crm_activities", [activity(1, 10, "2026-01-01")] * 2 + [activity(2, 11, "2026-01-01")])
     with stopped("after_all_work"):
         run()
-    deliver(arrivals, "crm_activities", [activity(1, 10, "2026-01-01"), activity(3, 10, "2024-01-01"), activity(4, 10, None)])
+    later = [activity(1, 10, "2026-01-01"), activity(3, 10, "2024-01-01"), activity(4, 10, None)]
+    deliver(arrivals, "crm_activities", later)
     assert_rows(run(), [(1, 10, at("2026-01-01"), None), (3, 10, at("2024-01-01"), None)])
     skips = [latest_publication(spark, f"{tmp_path}/activities/skips/batch-{i}").read("skipped") for i in (0, 1)]
     assert [report.collect() for report in skips] == [[(11, 1)], []]

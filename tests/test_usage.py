@@ -25,7 +25,8 @@ def test_the_weekly_report_compares_with_the_week_before(spark, extract, tmp_pat
         *((3, "05-25", 5), (4, "05-20", 5)),
         *((None, "05-20", 1), (None, "05-26", 2)),
     ]
-    data = extract(usage_events=[{"customer_id": c, "product_key": "p", "event_ts": f"2026-{t}", "billable_units": n} for c, t, n in used])
+    events = [{"customer_id": c, "product_key": "p", "event_ts": f"2026-{t}", "billable_units": n} for c, t, n in used]
+    data = extract(usage_events=events)
     out_dir = tmp_path / "out"
     usage.weekly_consumption_report(spark, data, week_start=day("2026-05-18"), out_dir=str(out_dir))
     earlier = files_under(out_dir)

@@ -82,8 +82,8 @@ def test_captured_value_equals_sorting_the_holdout(strained, hostile, tmp_path):
     for family, entity_id, p, realised, *levels in run_sql(hostile, holdout).fetchall():
         sector = {"MUNI": "municipal", "EDU": "education", "STATE": "state"}.get(levels[1], "private")
         attributes = zip([*value.BUYER_ATTRIBUTES, "sector_group"], [*levels, sector])
-        terms = ["intercept", *(f"{name} is null" if level is None else f"{name}={level}" for name, level in attributes)]
-        v = round(sum(effect.get((family, term), 0) for term in terms) * 100) / 100
+        terms = [f"{name} is null" if level is None else f"{name}={level}" for name, level in attributes]
+        v = round(sum(effect.get((family, term), 0) for term in ["intercept", *terms]) * 100) / 100
         families.setdefault(family, []).append(((p, p * v, v), entity_id, realised))
 
     def captured(rows, ranking):

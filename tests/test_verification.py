@@ -39,7 +39,8 @@ def write_files(folder: Path, files: dict[str, str]) -> str:
 )
 def test_drift_of_the_last_week(spark, values, baseline, verdict):
     series = local_frame(spark, [("m", *point) for point in enumerate(values)], "metric string, week int, value bigint")
-    assert metric_drift(series, ["metric"], "week", baseline=baseline).orderBy(F.desc("week")).first().verdict == verdict
+    weeks = metric_drift(series, ["metric"], "week", baseline=baseline)
+    assert weeks.orderBy(F.desc("week")).first().verdict == verdict
 
 
 def test_the_newest_file_is_chosen_by_its_name(spark, extract):

@@ -58,7 +58,10 @@ DAMAGE = {
     },
     "account_statuses": {"status_type_id": [(3, "'S07'")], "valid_to": [(5, "valid_from + 30"), (13, _EDGE_DAY)]},
     "legacy_scores": {
-        "propensity_score": [(3, "0.05"), (13, "'nan'::double"), (17, "1.5"), (19, "'-0'::double"), (23, "0"), (29, "1")]
+        "propensity_score": [
+            *((3, "0.05"), (13, "'nan'::double"), (17, "1.5")),
+            *((19, "'-0'::double"), (23, "0"), (29, "1")),
+        ]
     },
     "usage_events": {
         "customer_id": [(3, "24")],
