@@ -1,7 +1,6 @@
 """Calendar buckets of dates and zone-less timestamps. None depends on the session's time zone."""
 
-from collections.abc import Iterable
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,7 +9,7 @@ from custometry.functions.numeric import as_column
 
 
 def instant(moment: date | datetime) -> Column:
-    """A zone-less timestamp literal that Parquet scans can filter on. A date means its midnight."""
+    """A zone-less timestamp literal. A date means its midnight."""
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
@@ -45,13 +44,3 @@ def in_period(day: Column | str, start: date, end: date) -> Column:
 def valid_on(day: date) -> Column:
     """Whether a row's term covers the day: `valid_to` is the first day not covered, null if open."""
     return (F.col("valid_from") <= day) & (F.col("valid_to").isNull() | (F.col("valid_to") > day))
-
-
-def outside_weeks(moment: str, mondays: Iterable[date]) -> Column:
-    """Whether a timestamp is in none of these weeks, put as ranges that a Parquet scan can skip by."""
-    starts = set(mondays)
-    ends = {monday + timedelta(days=7) for monday in starts}
-    outside = F.lit(True)
-    for start, end in zip(sorted(starts - ends), sorted(ends - starts)):
-        outside &= (F.col(moment) < instant(start)) | (F.col(moment) >= instant(end))
-    return outside

@@ -1,7 +1,7 @@
 """Names and fitted effects for the levels of categorical columns."""
 
 import json
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,10 +12,22 @@ def level_name(factor: str) -> Column:
     return F.coalesce(F.concat(F.lit(f"{factor}="), F.col(factor).cast("string")), F.lit(f"{factor} is null"))
 
 
-def effect_of(factor: str, effects: Mapping[str, float]) -> Column:
-    """The effect listed under the `level_name` of a row's level; 0 for a level that has none."""
-    prefix, level = f"{factor}=", F.col(factor).cast("string")
-    by_level = {name.removeprefix(prefix): effect for name, effect in effects.items() if name.startswith(prefix)}
-    # One literal, which Spark parses once, in place of an expression per level.
-    table = F.from_json(F.lit(json.dumps(by_level)), "map<string,double>")
-    return F.when(level.isNull(), effects.get(f"{factor} is null", 0.0)).otherwise(F.coalesce(table[level], F.lit(0.0)))
+def _constant(value, kind: str) -> Column:
+    """A nested literal, which Spark parses once, in place of an expression per entry."""
+    return F.from_json(F.lit(json.dumps(value)), kind)
+
+
+def sum_of_effects(factors: Iterable[str], models: Sequence[Mapping[str, float]], which: Column | int = 0) -> Column:
+    """A model's 'intercept' plus the effect it lists under the `level_name` of each factor, if any.
+
+    `which` is the position of a row's model. Indexing the tables keeps the generated code as
+    short for many models as for one, and so short enough for the JVM to compile.
+    """
+    total = _constant([model["intercept"] for model in models], "array<double>")[which]
+    for factor in factors:
+        prefix, level = f"{factor}=", F.col(factor).cast("string")
+        of_null = [model.get(f"{factor} is null", 0.0) for model in models]
+        of_level = [{k.removeprefix(prefix): v for k, v in model.items() if k.startswith(prefix)} for model in models]
+        listed = F.coalesce(_constant(of_level, "array<map<string,double>>")[which][level], F.lit(0.0))
+        total += F.when(level.isNull(), _constant(of_null, "array<double>")[which]).otherwise(listed)
+    return total

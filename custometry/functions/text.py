@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DATED_FILE_NAME = r"_([0-9]{4}-[0-9]{2}-[0-9]{2})\.csv\z"
+DATED_FILE_NAME = r"_((?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2})\.csv\z"
 
 
 def name_key(name: Column | str) -> Column:

@@ -8,15 +8,28 @@ from pyspark.sql import functions as F
 from custometry.functions.numeric import flag, or_zero, quotient
 from custometry.sources.schemas import MONEY, MONEY_TOTAL
 
-_WIDE = "decimal(38,0)"
-
 
 def _hundredths(amount: Column) -> Column:
     return (amount * 100).cast("bigint")
 
 
-def _sum_of(values: Column, kind: str = "bigint") -> Column:
-    return F.aggregate(values, F.lit(0).cast(kind), lambda total, value: total + value)
+def _sum_of(values: Column) -> Column:
+    """The sum of an array of longs; null if it overflows."""
+    return F.aggregate(values, F.lit(0).cast("bigint"), F.try_add)
+
+
+def _rounded_down(shares: Column, cents: Column, zero: Column) -> Column:
+    """Each share's `no` and whole `cents`, largest remainder first, computed in the type of `zero`."""
+
+    def in_order_of_claim(weights: Column) -> Column:
+        def divide(share: Column) -> Column:
+            due = (zero + cents) * share["weight"]
+            part = F.struct(share["no"].alias("no"), quotient(due, weights).alias("cents"))
+            return F.struct(-(due % weights), part.alias("part"))
+
+        return F.sort_array(F.transform(shares, divide))["part"]
+
+    return F.aggregate(shares["weight"], zero, lambda total, weight: total + weight, in_order_of_claim)
 
 
 def allocate_amounts(lines: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -26,31 +39,22 @@ def allocate_amounts(lines: DataFrame, keep: Sequence[str]) -> DataFrame:
     `allocated_amount`. A line without such shares stays whole, as share 0. The split happens
     inside the row, without a shuffle, and the job fails if any line's parts do not add up to it.
     """
-    cents, whole = F.col("_cents"), F.col("_weight")
+    cents, usable = F.col("_cents"), F.col("_usable")
 
     def numbered(share: Column, index: Column) -> Column:
         return F.struct((index + 1).alias("no"), _hundredths(share["weight"]).alias("weight"))
 
-    def divided(share: Column, due: Column, weights: Column) -> Column:
-        claim = (-(due % weights)).cast(_WIDE)
-        return F.struct(claim.alias("claim"), share["no"].alias("no"), quotient(due, weights).alias("cents"))
-
-    def rounded_down(share: Column) -> Column:
-        """Decimal division is slow, so it is kept for products that do not fit a long."""
-        due, weights = F.try_multiply(cents, share["weight"]), F.col("_narrow_weight")
-        in_decimals = divided(share, cents.cast(_WIDE) * share["weight"], whole)
-        return F.when(due.isNotNull() & weights.isNotNull(), divided(share, due, weights)).otherwise(in_decimals)
-
     def topped_up(part: Column, place: Column) -> Column:
         return F.struct(part["no"].alias("no"), (part["cents"] + flag(place < F.col("_spare"))).alias("cents"))
 
+    # Decimal division is slow, so it is kept for lines whose products do not fit a long.
+    in_longs, in_decimals = (_rounded_down(usable, cents, F.lit(0).cast(kind)) for kind in ("bigint", "decimal(38,0)"))
+    fits = F.try_multiply(cents, _sum_of(usable["weight"])).isNotNull()
     # Each step is its own column, so that a lambda reads the previous result and does not redo it.
     split = (
         lines.withColumn("_cents", _hundredths(F.abs("net_amount")))
         .withColumn("_usable", F.filter(F.transform("shares", numbered), lambda share: share["weight"] > 0))
-        .withColumn("_weight", _sum_of(F.col("_usable.weight"), _WIDE))
-        .withColumn("_narrow_weight", whole.try_cast("bigint"))
-        .withColumn("_parts", F.sort_array(F.transform("_usable", rounded_down)))
+        .withColumn("_parts", F.when(fits, in_longs).otherwise(in_decimals))
         .withColumn("_spare", cents - _sum_of(F.col("_parts.cents")))
         .withColumn("_parts", F.when(F.col("_spare") < F.size("_parts"), F.transform("_parts", topped_up)))
         .withColumn("_parts", F.coalesce("_parts", F.array(F.struct(F.lit(0).alias("no"), cents.alias("cents")))))

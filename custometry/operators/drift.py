@@ -13,7 +13,7 @@ from custometry.functions.stats import commonest
 SIGMAS = 3.0
 _BASELINE_ENDS = {"all": Window.unboundedFollowing, "to_date": Window.currentRow, "prior": -1}
 # One outlier among ten ratios lies at exactly three deviations; rounding must not tip it over.
-_ROUNDING_MARGIN = 1 + 1e-12
+_ROUNDING_MARGIN = 1 + 1e-9
 
 
 def weekly_metrics(events: DataFrame, metric: str, value: str) -> DataFrame:
@@ -45,6 +45,8 @@ def metric_drift(
     steps = lagged.withColumn("ratio", ratio("value", "prev_value"))
     mean, deviation = F.avg("ratio").over(history), F.stddev_pop("ratio").over(history)
     unusual = (deviation > 0) & (F.abs(F.col("ratio") - mean) > deviation * sigmas * _ROUNDING_MARGIN)
+    if baseline != "prior":
+        unusual &= F.count("ratio").over(history) > sigmas**2 + 1
     return steps.withColumns(
         {
             "n_previous": F.count("prev_value").over(history),

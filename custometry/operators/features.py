@@ -123,20 +123,34 @@ def _purchases_at(order_lines: DataFrame, product_family: str, freeze_dates: Seq
     return wins.groupBy("entity_id").agg(F.array(*summaries).alias("purchases"))
 
 
-def first_wins(order_lines: DataFrame, families: Sequence[str] | None = None) -> DataFrame:
+def confirmed_orders(order_lines: DataFrame) -> DataFrame:
+    """The confirmed lines that have an entity and a date."""
+    known = F.col("entity_id").isNotNull() & F.col("order_date").isNotNull()
+    return order_lines.filter((F.col("order_status") == "confirmed") & known)
+
+
+def first_wins(order_lines: DataFrame) -> DataFrame:
     """Per `entity_id` and `product_family`, `won_on`: the date of the earliest confirmed order."""
-    confirmed = order_lines.filter(F.col("order_status") == "confirmed")
-    if families is not None:
-        confirmed = confirmed.filter(F.col("product_family").isin(*families))
-    known = F.col("entity_id").isNotNull() & F.col("product_family").isNotNull() & F.col("order_date").isNotNull()
-    return confirmed.filter(known).groupBy("entity_id", "product_family").agg(F.min("order_date").alias("won_on"))
+    lines = confirmed_orders(order_lines).filter(F.col("product_family").isNotNull())
+    return lines.groupBy("entity_id", "product_family").agg(F.min("order_date").alias("won_on"))
+
+
+def win_dates(order_lines: DataFrame, families: Sequence[str]) -> DataFrame:
+    """`first_wins` as one row per entity: `won_on` is an array with a date or null for each listed family."""
+    family = F.col("product_family")
+    dates = F.array(*(F.min(F.when(family == name, F.col("order_date"))) for name in families))
+    return confirmed_orders(order_lines).filter(family.isin(*families)).groupBy("entity_id").agg(dates.alias("won_on"))
+
+
+def first_confirmed_order(order_lines: DataFrame, product_family: str | None = None) -> DataFrame:
+    """Per `entity_id`, `converted_on`: its earliest confirmed order, of the family if one is named."""
+    lines = order_lines if product_family is None else order_lines.filter(F.col("product_family") == product_family)
+    return confirmed_orders(lines).groupBy("entity_id").agg(F.min("order_date").alias("converted_on"))
 
 
 def relationship_history(activities: DataFrame, freeze_date: date) -> DataFrame:
     """Per entity contacted before the freeze: first contact, contacts, refusal and salespeople."""
-    return _contacts_at(activities, [freeze_date]).select("entity_id", F.col("contacts")[0].alias("at")).select(
-        "entity_id", "at.*"
-    )
+    return _contacts_at(activities, [freeze_date]).select("entity_id", F.inline("contacts"))
 
 
 def prior_products(order_lines: DataFrame, product_family: str, freeze_date: date) -> DataFrame:
@@ -148,9 +162,9 @@ def prior_products(order_lines: DataFrame, product_family: str, freeze_date: dat
 
 def conversion_label(entities: DataFrame, order_lines: DataFrame, product_family: str, freeze_date: date) -> DataFrame:
     """Add the 0/1 `is_converted`: a confirmed order of the family before the freeze."""
-    wins = first_wins(order_lines.filter(F.col("order_date") < freeze_date), [product_family])
-    buyers = wins.select("entity_id", F.lit(1).alias("is_converted"))
-    return entities.join(buyers, "entity_id", "left").withColumn("is_converted", or_zero("is_converted"))
+    buyers = first_confirmed_order(order_lines.filter(F.col("order_date") < freeze_date), product_family)
+    labelled = entities.join(buyers, "entity_id", "left")
+    return labelled.withColumn("is_converted", flag(F.col("converted_on").isNotNull())).drop("converted_on")
 
 
 def build_features(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from custometry.execution import lookup, materialize, measure
+from custometry.execution import broadcast_if_small, counted, lookup, materialize, measure
 from custometry.functions.numeric import or_zero
 from custometry.functions.text import name_key, non_empty, registration_key
 
@@ -29,17 +29,17 @@ def link_entities(register: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
-def _shorten_links(links: DataFrame) -> DataFrame:
+def _shorten_links(links: DataFrame, n_links: int) -> DataFrame:
     """One large-star and one small-star step over links that point from `node` to a lower `root`."""
     node, root, lowest = F.col("node"), F.col("root"), F.col("lowest")
 
     beyond_root = links.groupBy(node.alias("root")).agg(F.min("root").alias("lowest"))
-    jumped = lookup(links, beyond_root, ["root"]).select(
+    jumped = lookup(links, broadcast_if_small(beyond_root, n_links), ["root"]).select(
         "node", F.coalesce(lowest, root).alias("root"), lowest.isNotNull().alias("moved")
     )
 
     best = jumped.groupBy("node").agg(F.min("root").alias("lowest"))
-    relinked = lookup(jumped, best, ["node"], "inner").select(
+    relinked = lookup(jumped, broadcast_if_small(best, n_links), ["node"], "inner").select(
         F.when(root == lowest, node).otherwise(root).alias("node"),
         lowest.alias("root"),
         (F.col("moved") | (root != lowest)).alias("moved"),
@@ -55,10 +55,13 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     hub costs no more than its links.
     """
     links = edges.filter(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root"))
-    links, progress = measure(links.distinct(), moved=F.count("*"))
-    while progress["moved"]:
-        links, progress = measure(_shorten_links(links.select("node", "root")), moved=F.count_if("moved"))
-    return links.select("node", "root")
+    links, n_links = counted(links.distinct())
+    moved = n_links
+    while moved:
+        shortened = _shorten_links(links.select("node", "root"), n_links)
+        links, progress = measure(shortened, links=F.count("*"), moved=F.count_if("moved"))
+        n_links, moved = progress["links"], progress["moved"]
+    return broadcast_if_small(links.select("node", "root"), n_links)
 
 
 def duplicate_groups(accounts: DataFrame) -> DataFrame:
@@ -80,9 +83,8 @@ def duplicate_groups(accounts: DataFrame) -> DataFrame:
         .groupBy("account_id")
         .agg(F.min("anchor").alias("node"), F.max("anchor").alias("other"))
     )
-    members = lookup(ties, connected_components(ties, "node", "other"), ["node"]).select(
-        "account_id", F.coalesce("root", "node").alias("group_id")
-    )
+    resolved = lookup(ties, connected_components(ties, "node", "other"), ["node"])
+    members = materialize(resolved.select("account_id", F.coalesce("root", "node").alias("group_id")))
     sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
     group = F.coalesce("group_id", "account_id")
     return accounts.join(lookup(members, sizes, ["group_id"]), "account_id", "left").select(

@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from custometry.execution import VerificationError, counted, local_frame, measure
-from custometry.functions.dates import instant, month_of
+from custometry.functions.dates import month_of
 from custometry.functions.numeric import or_zero
+from custometry.operators.periods import during
 from custometry.sources.partitioned import PartitionedTable
 from custometry.sources.publishing import publish_tables
 from custometry.sources.schemas import ddl, require_columns
@@ -49,7 +50,7 @@ class FactTable:
         """The source rows from `load_from` on, checked against and reduced to this table's columns."""
         checked = require_columns(source, self.columns, f"source of {self.path}")
         columns = (F.col(name).cast(kind) for name, kind in self.columns.items())
-        return checked.filter(F.col(self.time) >= instant(load_from)).select(*columns)
+        return during(checked, self.time, (load_from, None)).select(*columns)
 
 
 def loadable_rows(candidates: DataFrame, parents: DataFrame, key: str) -> DataFrame:

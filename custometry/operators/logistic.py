@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custometry.execution import local_frame
-from custometry.functions.levels import effect_of, level_name
+from custometry.functions.levels import level_name, sum_of_effects
 
 log = logging.getLogger(__name__)
 
@@ -69,20 +69,18 @@ class LogisticModel:
     iterations: int = 0
     saw_both_classes: bool = True
 
+    @property
+    def by_term(self) -> dict[str, float]:
+        return dict(zip(["intercept", *self.design.terms], self.coefficients))
+
     def probability(self) -> Column:
         """The score as an expression over the feature columns, so scoring needs no model object."""
-        slopes = dict(zip(self.design.terms, self.coefficients[1:]))
-        log_odds = F.lit(self.coefficients[0])
-        for factor in self.design.levels:
-            log_odds += effect_of(factor, slopes)
-        for name in self.design.numeric:
-            log_odds += F.col(name) * slopes[name]
-        return 1.0 / (1.0 + F.exp(-log_odds))
+        return probability_by([self], 0)
 
     def coefficient_table(self, spark: SparkSession) -> DataFrame:
         """One row per term with its 95% interval, and whether that interval excludes zero."""
         rows = []
-        for term, value, error in zip(["intercept", *self.design.terms], self.coefficients, self.std_errors):
+        for (term, value), error in zip(self.by_term.items(), self.std_errors):
             if error is None:
                 rows.append((term, value, None, None, None, False))
             else:
@@ -90,6 +88,15 @@ class LogisticModel:
         return local_frame(spark, rows, COEFFICIENT_SCHEMA)
 
 
+def probability_by(models: Sequence[LogisticModel], which: Column | int) -> Column:
+    """The score by one of several models of the same design; `which` is the position of a row's model."""
+    design, coefficients = models[0].design, [model.by_term for model in models]
+    log_odds = sum_of_effects(design.levels, coefficients, which)
+    for name in design.numeric:
+        log_odds += F.col(name) * F.lit([terms[name] for terms in coefficients])[which]
+    return 1.0 / (1.0 + F.exp(-log_odds))
+
+
 def _base_rate_model(design: Design, rows: int, events: int) -> LogisticModel:
     """The model left when there is no term to fit, or only one class to learn from."""
     both = 0 < events < rows

@@ -9,7 +9,7 @@ drawn afresh whenever a plan is recomputed.
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from custometry.execution import broadcast_if_small, counted, lookup, materialize, small_side
@@ -23,16 +23,29 @@ _SKETCH_ACCURACY = 200
 _SLICE, _PIECE, _POSITION = "_slice", "_piece", "_position"
 
 
-def _across_slices(by: Sequence[str]):
-    """Frames over a group's slices, of which there is at most one per shuffle partition."""
-    slices = Window.partitionBy(*(F.col(_PIECE)[name] for name in by)).orderBy(F.col(_PIECE)[_SLICE])
-    earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
-    return earlier, slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+def _in_pieces(in_ranges: DataFrame, by: Sequence[str]) -> tuple[DataFrame, bool]:
+    """Checkpoint range-partitioned rows with their piece, and tell whether they fill several slices.
 
+    A piece is the rows of one group that lie in one slice. Adaptive execution merges small
+    slices, so if a single one is left, all the rows are few enough for one task.
+    """
+    piece = F.struct(*by, F.spark_partition_id().alias(_SLICE))
+    rows = materialize(in_ranges.withColumn(_PIECE, piece))
+    return rows, rows.rdd.getNumPartitions() > 1
+
+
+def _carried(pieces: DataFrame, by: Sequence[str], amounts: Sequence[str]) -> DataFrame:
+    """To one row per piece, add each amount's sum over the group's earlier pieces and over all of them."""
+    slices = Window.partitionBy(*by).orderBy(_SLICE)
+    return pieces.select("*", f"{_PIECE}.*").withColumns(_sums_over(slices, amounts)).drop(*by, _SLICE, *amounts)
 
-def _piece(by: Sequence[str]) -> Column:
-    """Names the rows of one group that lie in one range partition."""
-    return F.struct(*by, F.spark_partition_id().alias(_SLICE))
+
+def _sums_over(window: WindowSpec, amounts: Sequence[str]) -> dict[str, Column]:
+    frames = {
+        "before": window.rowsBetween(Window.unboundedPreceding, -1),
+        "total": window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
+    }
+    return {f"{name}_{part}": or_zero(F.sum(name).over(frame)) for name in amounts for part, frame in frames.items()}
 
 
 def ranked(df: DataFrame, by: Sequence[str], order: Order, rank: str, size: str | None = None) -> DataFrame:
@@ -42,16 +55,15 @@ def ranked(df: DataFrame, by: Sequence[str], order: Order, rank: str, size: str
     are shuffled once.
     """
     in_order = df.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
-    rows = materialize(in_order.withColumns({_PIECE: _piece(by), _POSITION: F.monotonically_increasing_id()}))
-    earlier, whole = _across_slices(by)
-    pieces = rows.groupBy(_PIECE).agg(F.count("*").alias("_rows"), F.min(_POSITION).alias("_first"))
-    shifts = pieces.select(
-        _PIECE,
-        (or_zero(F.sum("_rows").over(earlier)) - F.col("_first") + 1).alias("_shift"),
-        *([F.sum("_rows").over(whole).alias(size)] if size else []),
-    )
-    shifted = rows.join(broadcast_if_small(*counted(shifts)), _PIECE)
-    return shifted.withColumn(rank, F.col(_POSITION) + F.col("_shift")).drop(_PIECE, _POSITION, "_shift")
+    rows, is_split = _in_pieces(in_order.withColumn(_POSITION, F.monotonically_increasing_id()), by)
+    if is_split:
+        pieces = rows.groupBy(_PIECE).agg(F.count("*").alias("_rows"), F.min(_POSITION).alias("_first"))
+        rows = rows.join(small_side(_carried(pieces, by, ["_rows"])), _PIECE)
+        first, total = F.col("_first") - F.col("_rows_before"), F.col("_rows_total")
+    else:
+        group = Window.partitionBy(_PIECE)
+        first, total = F.min(_POSITION).over(group), F.count("*").over(group)
+    return rows.select(*df.columns, (F.col(_POSITION) - first + 1).alias(rank), *([total.alias(size)] if size else []))
 
 
 def running_totals(df: DataFrame, by: Sequence[str], order: Order, amounts: Sequence[str]) -> DataFrame:
@@ -59,17 +71,13 @@ def running_totals(df: DataFrame, by: Sequence[str], order: Order, amounts: Sequ
 
     `order` must be unique within a group.
     """
-    rows = materialize(df.repartitionByRange(*by, *order).withColumn(_PIECE, _piece(by)))
-    earlier, whole = _across_slices(by)
+    rows, is_split = _in_pieces(df.repartitionByRange(*by, *order), by)
+    inside = _sums_over(Window.partitionBy(_PIECE).orderBy(*order), amounts)
+    if not is_split:
+        return rows.withColumns(inside).drop(_PIECE)
     pieces = rows.groupBy(_PIECE).agg(*(F.sum(name).alias(name) for name in amounts))
-    carried = pieces.select(
-        _PIECE,
-        *(or_zero(F.sum(name).over(earlier)).alias(f"{name}_before") for name in amounts),
-        *(F.sum(name).over(whole).alias(f"{name}_total") for name in amounts),
-    )
-    inside = Window.partitionBy(_PIECE).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    before = {f"{name}_before": F.col(f"{name}_before") + or_zero(F.sum(name).over(inside)) for name in amounts}
-    return rows.join(carried, _PIECE).withColumns(before).drop(_PIECE)
+    before = {name: F.col(name) + inside[name] for name in (f"{amount}_before" for amount in amounts)}
+    return rows.join(_carried(pieces, by, amounts), _PIECE).withColumns(before).drop(_PIECE)
 
 
 def sequenced(df: DataFrame, by: Sequence[str], order: Order, rank: str, following: Mapping[str, str]) -> DataFrame:
@@ -128,5 +136,7 @@ def top_share(df: DataFrame, by: Sequence[str], score: str, key: str, share: flo
     floor = F.percentile_approx(score, safe_quantile, _SKETCH_ACCURACY).alias("_floor")
     floors = small_side(df.groupBy(*by).agg(F.count("*").alias(size), floor))
     contenders = lookup(df, floors, by, "inner").filter(F.col(score) >= F.col("_floor")).drop("_floor")
-    in_order = ranked(contenders, by, [F.desc(score), key], rank)
-    return in_order.filter(F.col(rank) <= share_rounded_up(size, share))
+    in_order, wanted = ranked(contenders, by, [F.desc(score), key], rank, "_contenders"), share_rounded_up(size, share)
+    too_few = F.raise_error(F.lit("The quantile sketch broke its error bound, so the top share would be incomplete."))
+    last_rank = F.when(F.col("_contenders") >= wanted, wanted).otherwise(too_few)
+    return in_order.filter(F.col(rank) <= last_rank).drop("_contenders")

@@ -4,10 +4,8 @@ A price cut and larger requests can cancel out in total cost, so the two are alw
 separately. Every window here runs over a service's hours, never over its transactions.
 """
 
-import operator
 import sys
 from datetime import date, datetime
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +15,7 @@ from custometry.functions.dates import hour_of, instant
 from custometry.functions.numeric import beyond_tolerance, exact, ratio, rounded_ratio
 from custometry.functions.stats import commonest
 from custometry.operators.audits import contradicts
+from custometry.operators.periods import during
 
 MIN_TRANSACTIONS = 5
 STEP_THRESHOLD = 0.10
@@ -143,10 +142,7 @@ def _largest_steps(steps: DataFrame) -> DataFrame:
 def _around_steps(transactions: DataFrame, steps: DataFrame) -> DataFrame:
     """Skip what lies outside all the steps' hours, if they are few enough to name to the scan."""
     spans = steps.select("start", "end").limit(MAX_NAMED_SPANS + 1).collect()
-    if len(spans) > MAX_NAMED_SPANS:
-        return transactions
-    within = (F.col("event_ts").between(instant(start), instant(end)) for start, end in spans)
-    return transactions.filter(reduce(operator.or_, within, F.lit(False)))
+    return during(transactions, "event_ts", *spans) if len(spans) <= MAX_NAMED_SPANS else transactions
 
 
 def locate_price_change(
@@ -162,13 +158,14 @@ def locate_price_change(
     steps = small_side(_largest_steps(price_volume_steps(levels, min_transactions, threshold)))
     moment = F.col("event_ts")
     during_step = (moment >= F.col("start")) & (moment < F.col("end"))
+    as_charges = {"hour_start": "event_ts", "units_sum": "metered_units", "total_charged": "charged_amount"}
     singles = _around_steps(transactions, steps).join(steps, SERVICE).filter(during_step)
+    singles = materialize(singles.select(*steps.columns, *as_charges.values(), "implied_price"))
 
     way_covered = (F.col("implied_price") - F.col("old_price")) / (F.col("new_price") - F.col("old_price"))
-    changes = singles.filter(way_covered > 0.5 + 1e-12).groupBy(steps.columns).agg(F.min(moment).alias("effective_ts"))
-    changes = small_side(changes)
+    past_halfway = singles.filter(way_covered > 0.5 + 1e-12)
+    changes = past_halfway.groupBy(steps.columns).agg(F.min(moment).alias("effective_ts"))
 
-    as_charges = {"hour_start": "event_ts", "units_sum": "metered_units", "total_charged": "charged_amount"}
     hours = levels.withColumnsRenamed(as_charges).join(steps, SERVICE).filter(~during_step)
     charges = stack(
         rows.select(SERVICE, "tx_count", *as_charges.values())

@@ -11,7 +11,7 @@ from custometry.execution import concurrently, local_frame, materialize, measure
 from custometry.functions.levels import level_name
 from custometry.functions.numeric import or_zero
 from custometry.operators.cooccurrence import co_occurrences
-from custometry.operators.logistic import Design, LogisticModel, fit_logistic
+from custometry.operators.logistic import Design, LogisticModel, fit_logistic, probability_by
 from custometry.operators.validation import SCORE, rank_by_score, roc_auc
 
 CHECKS = ("in_sample", "cross_validated", "out_of_time")
@@ -24,7 +24,11 @@ NEARLY_COLLINEAR = 0.8
 
 @dataclass(frozen=True)
 class TrainingCells:
-    """Entities merged by factor levels and `fold`, with counts `n`, `events` and `later_events`."""
+    """Entities merged by their levels of `factors`, with the totals of each fold.
+
+    A cell counts its entities as `n`, `events` and `later_events`, and per fold in the arrays
+    `fold_n` and `fold_events`.
+    """
 
     cells: DataFrame
     factors: Sequence[str]
@@ -47,20 +51,28 @@ def training_cells(
     """Reduce entities to cells in one pass; all fitting and validation then reads the cells.
 
     `later_label` marks those who converted in the holdout period. It is carried along for
-    `validate_three_ways` and never reaches a fit. Folds follow a hash of the entity id, so a
-    rerun or a retried task assigns the same ones.
+    `evaluate_model` and never reaches a fit. Folds follow a hash of the entity id, so a rerun or
+    a retried task assigns the same ones.
     """
-    fold = F.pmod(F.xxhash64("entity_id"), F.lit(folds)).cast("int").alias("fold")
-    cells = entities.groupBy(*factors, fold).agg(
-        F.count("*").alias("n"),
-        F.sum(label).alias("events"),
-        F.sum(later_label or F.lit(0)).alias("later_events"),
+    in_fold = [F.col("fold") == fold for fold in range(folds)]
+    cells = (
+        entities.withColumn("fold", F.pmod(F.xxhash64("entity_id"), F.lit(folds)))
+        .groupBy(*factors)
+        .agg(
+            F.count("*").alias("n"),
+            F.sum(label).alias("events"),
+            F.sum(later_label or F.lit(0)).alias("later_events"),
+            F.array(*map(F.count_if, in_fold)).alias("fold_n"),
+            F.array(*(F.count_if(member & (F.col(label) == 1)) for member in in_fold)).alias("fold_events"),
+        )
     )
 
-    def per_fold(count: str) -> Column:
-        return F.array(*(or_zero(F.sum(F.when(F.col("fold") == k, F.col(count)))) for k in range(folds)))
+    def per_fold(counts: str) -> Column:
+        return F.array(*(or_zero(F.sum(F.col(counts)[fold])) for fold in range(folds)))
 
-    cells, totals = measure(cells, rows=per_fold("n"), events=per_fold("events"), later=or_zero(F.sum("later_events")))
+    cells, totals = measure(
+        cells, rows=per_fold("fold_n"), events=per_fold("fold_events"), later=or_zero(F.sum("later_events"))
+    )
     return TrainingCells(cells, factors, list(totals["rows"]), list(totals["events"]), totals["later"])
 
 
@@ -151,23 +163,16 @@ def budgeted_design(training: TrainingCells, budget: int) -> Selection:
 
 def _fit_leaving_out(training: TrainingCells, design: Design, folds: Sequence[int | None]) -> list[LogisticModel]:
     """One model per entry, fitted side by side without that fold; None leaves nothing out."""
-    kept = [F.col("fold") != (-1 if fold is None else fold) for fold in folds]
-    merged = training.cells.groupBy(*design.levels).agg(
-        *(
-            F.array(*(F.sum(F.when(keep, F.col(count))) for keep in kept)).alias(f"{count}_per_fit")
-            for count in ("n", "events")
-        )
-    )
-    encoded = materialize(design.encode(merged).drop(*design.levels))
+    encoded = materialize(design.encode(training.cells).drop(*training.factors))
 
-    def fit(i: int) -> LogisticModel:
-        fold = folds[i]
-        rows = training.rows - (0 if fold is None else training.fold_rows[fold])
-        events = training.events - (0 if fold is None else training.fold_events[fold])
-        own = encoded.withColumns({"n": F.col("n_per_fit")[i], "events": F.col("events_per_fit")[i]})
-        return fit_logistic(own.filter(F.col("n") > 0), design, rows, events, RIDGE)
+    def fit(fold: int | None) -> LogisticModel:
+        if fold is None:
+            return fit_logistic(encoded, design, training.rows, training.events, RIDGE)
+        rest = encoded.withColumns({count: F.col(count) - F.col(f"fold_{count}")[fold] for count in ("n", "events")})
+        rows, events = training.rows - training.fold_rows[fold], training.events - training.fold_events[fold]
+        return fit_logistic(rest.filter(F.col("n") > 0), design, rows, events, RIDGE)
 
-    return concurrently(encoded.sparkSession, fit, range(len(folds)))
+    return concurrently(encoded.sparkSession, fit, folds)
 
 
 def fit_propensity(training: TrainingCells, design: Design) -> LogisticModel:
@@ -190,21 +195,24 @@ def evaluate_model(
     the unconverted went on to convert. With `fold_models`, 'cross_validated' scores each entity
     by the model that did not see its fold. An AUC is null if its models saw only one class.
     """
-    events, later = F.col("events"), F.col("later_events")
-    unconverted, score = F.col("n") - events, F.col("full_score")
-    views = {"in_sample": (score, events, unconverted), "out_of_time": (score, later, unconverted - later)}
-    trained = dict.fromkeys(views, model.saw_both_classes)
+    models, views = [model], []
+
+    def add_view(check: str, which: int, rows: Column, won: Column) -> None:
+        parts = {"check_name": F.lit(check), "which": F.lit(which), "won": won, "lost": rows - won}
+        views.append(F.struct(*(part.alias(name) for name, part in parts.items())))
+
+    add_view("in_sample", 0, F.col("n"), F.col("events"))
+    add_view("out_of_time", 0, F.col("n") - F.col("events"), F.col("later_events"))
+    trained = dict.fromkeys(["in_sample", "out_of_time"], model.saw_both_classes)
     if fold_models is not None:
-        held_out = (F.when(F.col("fold") == fold, fitted.probability()) for fold, fitted in fold_models.items())
-        views["cross_validated"] = (F.coalesce(*held_out, score), events, unconverted)
         trained["cross_validated"] = all(fitted.saw_both_classes for fitted in fold_models.values())
+        for fold, fitted in fold_models.items():
+            add_view("cross_validated", len(models), F.col("fold_n")[fold], F.col("fold_events")[fold])
+            models.append(fitted)
 
-    entries = [
-        F.struct(F.lit(name).alias("check_name"), by.alias(SCORE), won.alias("won"), lost.alias("lost"))
-        for name, (by, won, lost) in views.items()
-    ]
-    judged = training.cells.withColumn("full_score", model.probability()).select(F.inline(F.array(*entries)))
-    areas = roc_auc(judged, F.col("won"), F.col("lost"), ["check_name"])
+    won, lost = F.col("won"), F.col("lost")
+    judged = training.cells.select(*training.factors, F.inline(F.array(*views))).filter(won + lost > 0)
+    areas = roc_auc(judged.withColumn(SCORE, probability_by(models, F.col("which"))), won, lost, ["check_name"])
     checks = local_frame(training.cells.sparkSession, trained.items(), "check_name string, trained boolean")
     return checks.join(areas, "check_name", "left").select(
         "check_name",

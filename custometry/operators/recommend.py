@@ -108,20 +108,17 @@ def backtest_rules(customers: DataFrame, rules: Mapping[str, Column]) -> DataFra
 
 
 def product_sequence(wins: DataFrame, families: Sequence[str]) -> DataFrame:
-    """For every two listed families, which one their common buyers bought first.
+    """From `win_dates`: for every two of its families, which one their common buyers bought first.
 
     An older product comes first merely by being older, so the count is repeated for the cohort
     'after_launch', whose first purchase came when all the families were on sale.
     """
-    won = {name: f"won_{i}" for i, name in enumerate(sorted(families))}
-    dates = wins.groupBy("entity_id").agg(
-        *(F.min(F.when(F.col("product_family") == name, F.col("won_on"))).alias(column) for name, column in won.items())
-    )
-    dates, launches = measure(dates, last=F.array_max(F.array(*map(F.min, won.values()))))
-    joined_late = F.array_min(F.array(*won.values())) >= F.lit(launches["last"]).cast("date")
+    won = {name: F.col("won_on")[i] for i, name in enumerate(families)}
+    dates, launches = measure(wins, last=F.array_max(F.array(*map(F.min, won.values()))))
+    joined_late = F.array_min("won_on") >= F.lit(launches["last"]).cast("date")
     comparisons = [
         F.struct(F.lit(a).alias("product_a"), F.lit(b).alias("product_b"), F.datediff(won[b], won[a]).alias("lead"))
-        for a, b in combinations(won, 2)
+        for a, b in combinations(sorted(won), 2)
     ]
     lead = F.col("lead")
     cohorts = F.when(F.col("joined_late"), F.lit(["all", "after_launch"])).otherwise(F.lit(["all"]))

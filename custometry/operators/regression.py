@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from custometry.execution import collect_bounded
-from custometry.functions.levels import effect_of, level_name
+from custometry.functions.levels import level_name, sum_of_effects
 from custometry.functions.stats import bounded_mean
 
 MAX_CELLS = 500_000
@@ -23,19 +23,18 @@ MAX_LEVELS = 4096
 
 @dataclass(frozen=True)
 class EffectsModel:
-    """The fit of one target in one group: its mean plus an effect for each level of each factor."""
+    """The fit of one target in one group: its mean as 'intercept', and an effect for each level."""
 
     group: str
     target: str
     n: int
     r_squared: float | None
-    intercept: float
     effects: dict[str, float]
     factors: Sequence[str]
 
     def prediction(self) -> Column:
         """The fitted value. A level that the fit did not see has no effect."""
-        return sum((effect_of(factor, self.effects) for factor in self.factors), F.lit(self.intercept))
+        return sum_of_effects(self.factors, [self.effects])
 
 
 def _solve(group: str, target: str, factors: Sequence[str], cells: Sequence[Row]) -> EffectsModel:
@@ -57,8 +56,8 @@ def _solve(group: str, target: str, factors: Sequence[str], cells: Sequence[Row]
     total = n @ (within + centred**2)
     residual = n @ (within + (centred - effects[levels].sum(axis=1)) ** 2)
     r_squared = float(1 - residual / total) if total > 0 else None
-    named = dict(zip(position, effects.tolist()))
-    return EffectsModel(group, target, int(n.sum()), r_squared, float(mean), named, factors)
+    named = {"intercept": float(mean), **dict(zip(position, effects.tolist()))}
+    return EffectsModel(group, target, int(n.sum()), r_squared, named, factors)
 
 
 def fit_effects(df: DataFrame, group: str, factors: Sequence[str], targets: Mapping[str, Column]) -> list[EffectsModel]:

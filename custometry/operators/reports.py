@@ -1,14 +1,14 @@
 """Checks on recurring report files and the store that records them.
 
 A file belongs to the week in its name. Its modification time only tells when somebody last
-opened and saved it, and is never read.
+opened and saved it, and is never read. Windows here hold one row per file, not per line.
 """
 
 from collections.abc import Sequence
 from datetime import date
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from custometry.execution import lookup, small_side, stack
@@ -57,9 +57,8 @@ def undated_files(file_lines: DataFrame) -> DataFrame:
 
 def latest_snapshot(file_lines: DataFrame) -> DataFrame:
     """The lines of each report's newest files, with their `week_start`."""
-    files = file_list(file_lines)
-    newest = files.groupBy("report").agg(F.max("week_start").alias("week_start"))
-    chosen = small_side(lookup(files, newest, ISSUE, "left_semi"))
+    files = file_list(file_lines).withColumn("newest", F.max("week_start").over(Window.partitionBy("report")))
+    chosen = small_side(files.filter(F.col("week_start") == F.col("newest")).drop("newest"))
     return lookup(file_lines.drop("week_start"), chosen, ["report", "file_name"], "inner")
 
 
@@ -136,10 +135,16 @@ def compare_cells(
 
 def compare_reports(file_lines: DataFrame, left: str, right: str, tolerance: Decimal = Decimal("0.01")) -> DataFrame:
     """`compare_cells` by week, customer and header, for the headers both reports carry that week."""
-    report, column, compared = F.col("report"), ["report", "file_name", "metric_key"], ["week_start", "metric_key"]
+    report, column = F.col("report"), ["report", "file_name", "metric_key"]
     lines = file_lines.filter(report.isin(left, right) & F.col("customer_id").isNotNull()).drop("week_start")
-    headers = file_list(lines, "headers").withColumn("metric_key", F.explode("headers"))
-    shared = headers.groupBy(*compared).agg((F.min(report) != F.max(report)).alias("in_both")).filter("in_both")
-    wanted = lookup(headers, shared, compared, "left_semi").select(*column, "week_start").distinct()
+    files_of_week = Window.partitionBy("week_start", "metric_key")
+    wanted = (
+        file_list(lines, "headers")
+        .withColumn("metric_key", F.explode("headers"))
+        .withColumn("in_both", F.min(report).over(files_of_week) != F.max(report).over(files_of_week))
+        .filter("in_both")
+        .select(*column, "week_start")
+        .distinct()
+    )
     cells = named_cells(lines).join(small_side(wanted), column)
     return compare_cells(cells, report == left, ["week_start", "customer_id", "metric_key"], "metric_value", tolerance)

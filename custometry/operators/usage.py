@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from custometry.execution import broadcast_if_small, materialize, measure
 from custometry.functions.dates import day_of, instant, week_of
 from custometry.functions.numeric import flag, or_zero, quotient, ratio, rounded_pct, rounded_ratio
+from custometry.operators.periods import during
 
 WEEKLY_KEYS = ["week_start", "customer_id", "product_key"]
 WEEKLY_SCHEMA = "week_start date, customer_id bigint, product_key string, request_count bigint, billable_units bigint"
@@ -40,11 +41,10 @@ def weekly_consumption(events: DataFrame, week_start: date, include_lapsed: bool
     """
     if week_start.weekday():
         raise ValueError(f"Weeks start on Monday, and {week_start} is a {week_start:%A}.")
-    moment, week = F.col("event_ts"), timedelta(days=7)
-    is_current = moment >= instant(week_start)
+    week, is_current = timedelta(days=7), F.col("event_ts") >= instant(week_start)
     identified = F.col("customer_id").isNotNull() & F.col("product_key").isNotNull()
     totals = (
-        events.filter((moment >= instant(week_start - week)) & (moment < instant(week_start + week)))
+        during(events, "event_ts", (week_start - week, week_start + week))
         .groupBy(F.lit(week_start).alias("week_start"), "customer_id", "product_key")
         .agg(
             F.count_if(is_current).alias("request_count"),

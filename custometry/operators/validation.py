@@ -89,17 +89,14 @@ def score_distribution(scored: DataFrame, by: Sequence[str]) -> DataFrame:
 def segment_profile(
     entities: DataFrame, wins: DataFrame, segment: str, families: Sequence[str], recent_from: date
 ) -> DataFrame:
-    """Per family and segment: conversion rate, and share of the family's wins and recent wins."""
-    family, is_recent = F.col("product_family"), F.col("won_on") >= recent_from
-    tallies = {f"wins_{i}": family == name for i, name in enumerate(families)}
-    tallies |= {f"recent_{i}": (family == name) & is_recent for i, name in enumerate(families)}
-    per_entity = wins.groupBy("entity_id").agg(*(F.count_if(test).alias(name) for name, test in tallies.items()))
-    sums = {name: or_zero(F.sum(name)) for name in tallies}
+    """Per family and segment, from `win_dates`: conversion rate, and share of all wins and of recent ones."""
+    tallies = {f"wins_{i}": F.count(F.col("won_on")[i]) for i in range(len(families))}
+    tallies |= {f"recent_{i}": F.count_if(F.col("won_on")[i] >= recent_from) for i in range(len(families))}
     segments, totals = measure(
-        entities.join(per_entity, "entity_id", "left")
+        entities.join(wins, "entity_id", "left")
         .groupBy(segment)
-        .agg(F.count("*").alias("n_entities"), *(total.alias(name) for name, total in sums.items())),
-        **sums,
+        .agg(F.count("*").alias("n_entities"), *(tally.alias(name) for name, tally in tallies.items())),
+        **{name: or_zero(F.sum(name)) for name in tallies},
     )
     profiles = [
         F.struct(

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custometry.execution import local_frame, materialize
+from custometry.functions.levels import sum_of_effects
 from custometry.functions.numeric import or_zero, ratio
 from custometry.operators.ordering import cumulative_histogram, quantile_of, top_share
 from custometry.operators.regression import EffectsModel, fit_effects
@@ -76,7 +77,7 @@ def value_model_sheets(spark: SparkSession, models: Sequence[EffectsModel]) -> d
     """The models as two tables: their `fit` and their `coefficients` by level name."""
     key = f"{FAMILY} string, specification string"
     fits = [(m.group, m.target, m.n, m.r_squared) for m in models]
-    terms = [(m.group, m.target, *term) for m in models for term in {"intercept": m.intercept, **m.effects}.items()]
+    terms = [(m.group, m.target, *term) for m in models for term in m.effects.items()]
     return {
         "fit": local_frame(spark, fits, f"{key}, n bigint, r_squared double"),
         "coefficients": local_frame(spark, terms, f"{key}, term string, coefficient double"),
@@ -85,8 +86,11 @@ def value_model_sheets(spark: SparkSession, models: Sequence[EffectsModel]) -> d
 
 def predicted_value(models: Sequence[EffectsModel]) -> Column:
     """The value, to the cent, by the model of a row's family; a constant for a family without one."""
-    predictions = (F.when(F.col(FAMILY) == model.group, model.prediction()) for model in models)
-    return F.rint(F.coalesce(*predictions, F.lit(1.0)) * 100) / 100
+    if not models:
+        return F.lit(1.0)
+    which = F.array_position(F.lit([model.group for model in models]), F.col(FAMILY)).cast("int")
+    effects = [{"intercept": 1.0}, *(model.effects for model in models)]
+    return F.rint(sum_of_effects(models[0].factors, effects, which) * 100) / 100
 
 
 def compare_rankings(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custometry.operators.audits import field_agreement
+from custometry.operators.features import first_confirmed_order
 from custometry.operators.linking import duplicate_groups, link_entities
 from custometry.plans.defaults import AS_OF
 from custometry.sources.extract import Extract, read_table
@@ -33,13 +34,8 @@ def duplicate_account_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def stale_customer_flag_audit(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """Measure, by segment, how often the CRM's customer flag contradicts the confirmed orders."""
     extract = Extract(spark, data_dir)
-    buyers = (
-        extract["order_lines"]
-        .filter((F.col("order_status") == "confirmed") & (F.col("order_date") <= as_of))
-        .select(F.col("entity_id").alias("account_id"), F.lit(True).alias("has_order"))
-        .distinct()
-    )
-    is_buyer, flagged = F.col("has_order").isNotNull(), F.col("is_customer")
+    buyers = first_confirmed_order(extract["order_lines"]).withColumnRenamed("entity_id", "account_id")
+    is_buyer, flagged = F.coalesce(F.col("converted_on") <= as_of, F.lit(False)), F.col("is_customer")
     kinds = {
         "flagged_not_buyer": flagged & ~is_buyer,
         "buyer_not_flagged": ~flagged & is_buyer,

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custometry.operators import validation
-from custometry.operators.features import first_wins
+from custometry.operators.features import first_wins, win_dates
 from custometry.plans.defaults import AS_OF, FLAGSHIP, FREEZE, MODELLED_FAMILIES, NEW_PRODUCT
 from custometry.sources.extract import Extract
 
@@ -24,7 +24,7 @@ def segment_conversion_profile(
     """Compare the ideal customer across products: conversion rate and share of wins per segment."""
     extract = Extract(spark, data_dir)
     entities = extract["register_entities"].filter(F.col("status_code") == "active")
-    wins = first_wins(extract["order_lines"].filter(F.col("order_date") <= as_of), families)
+    wins = win_dates(extract["order_lines"].filter(F.col("order_date") <= as_of), families)
     return validation.segment_profile(entities, wins, segment, families, recent_from)
 
 
@@ -41,16 +41,10 @@ def customer_base_overlap_test(
 
     If they do not, the newer one needs no model of its own.
     """
-    extract, family = Extract(spark, data_dir), F.col("product_family")
-    buyers = (
-        extract["order_lines"]
-        .filter((F.col("order_status") == "confirmed") & (F.col("order_date") <= as_of))
-        .filter(family.isin(family_a, family_b))
-        .groupBy("entity_id")
-        .agg(F.max(family == family_a).alias("in_a"), F.max(family == family_b).alias("in_b"))
-        .join(extract["register_entities"], "entity_id")
-    )
-    return validation.compare_customer_bases(buyers, F.col("in_a"), F.col("in_b"), segment)
+    extract = Extract(spark, data_dir)
+    wins = win_dates(extract["order_lines"].filter(F.col("order_date") <= as_of), [family_a, family_b])
+    in_a, in_b = (F.col("won_on")[i].isNotNull() for i in (0, 1))
+    return validation.compare_customer_bases(wins.join(extract["register_entities"], "entity_id"), in_a, in_b, segment)
 
 
 def contact_before_win(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from custometry.functions.dates import in_period, month_of
 from custometry.operators import conversion
 from custometry.operators.drift import metric_drift
-from custometry.operators.features import first_wins
+from custometry.operators.features import first_confirmed_order
 from custometry.plans import inputs
 from custometry.plans.defaults import AS_OF, EVAL_END, FLAGSHIP, FREEZE
 from custometry.sources.extract import Extract, read_table
@@ -103,12 +103,12 @@ def holdout_distortion_check(
     A campaign or a bulk deal in the holdout would have a model judged on an event it cannot know.
     """
     monthly_wins = (
-        first_wins(read_table(spark, data_dir, "order_lines"), [product_family])
-        .filter(in_period("won_on", baseline_from, eval_end))
-        .groupBy("product_family", month_of("won_on").alias("period"))
+        first_confirmed_order(read_table(spark, data_dir, "order_lines"), product_family)
+        .filter(in_period("converted_on", baseline_from, eval_end))
+        .groupBy(month_of("converted_on").alias("period"))
         .agg(F.count("*").alias("value"))
     )
-    judged = metric_drift(monthly_wins, ["product_family"], "period")
+    judged = metric_drift(monthly_wins, [], "period")
     return judged.filter(F.col("period") >= freeze_date.replace(day=1)).select(
         "period", F.col("value").alias("wins"), "ratio", "verdict"
     )

@@ -18,6 +18,8 @@ ALL_FAMILIES = (*MODELLED_FAMILIES, "journals", "academy", "forms", "payroll", "
 
 USAGE_START = date(2025, 12, 1)
 REPORT_WEEK = date(2026, 5, 25)
+# The weekly report sees the events received by this hour on Monday.
+REPORT_HOUR = 6
 PILOT_START = date(2026, 3, 1)
 PRICE_BOUNDARY = date(2026, 3, 18)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from custometry.functions.dates import day_of
 from custometry.operators.audits import collapse_rare_levels, field_agreement, leakage_audit
-from custometry.operators.features import FEATURE_SCHEMA, conversion_label, first_wins, industry_group
+from custometry.operators.features import FEATURE_SCHEMA, conversion_label, first_confirmed_order, industry_group
 from custometry.plans import inputs
 from custometry.plans.defaults import FLAGSHIP, FREEZE
 from custometry.sources.extract import Extract
@@ -116,5 +116,4 @@ def feature_leakage_audit(
         ),
         "other_products": other_orders.select("entity_id", F.col("order_date").alias("observed_on")),
     }
-    conversions = first_wins(orders, [product_family]).select("entity_id", F.col("won_on").alias("converted_on"))
-    return leakage_audit(sources, conversions, freeze_date)
+    return leakage_audit(sources, first_confirmed_order(orders, product_family), freeze_date)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from custometry.execution import VerificationError
 from custometry.operators import lifecycle
-from custometry.operators.holdings import contracts_in_force
+from custometry.operators.audits import assignment_coverage
+from custometry.operators.holdings import binding_contracts, contracts_in_force
 from custometry.operators.lifecycle import PhaseWindows
 from custometry.operators.recommend import families_where, rule_recommendation
 from custometry.plans.defaults import AS_OF
@@ -61,6 +62,21 @@ def lifecycle_phase_model(
     return lifecycle.lifecycle_summary(published.read("phases"))
 
 
+def lifecycle_phase_conflicts(
+    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, retention_days: int = 90, quiet_days: int = 180
+) -> DataFrame:
+    """List the customers whose active contracts put them in several phases at once, or in none.
+
+    Phases belong to contracts, but sales talks to customers, so these are the ones for whom the
+    per-contract phases give no single answer.
+    """
+    active = binding_contracts(read_table(spark, data_dir, "crm_contracts")).filter("contract_status = 'active'")
+    phased = lifecycle.lifecycle_phases(active, as_of, PhaseWindows(retention_days, quiet_days))
+    phased = phased.withColumn("phase", F.nullif("lifecycle_phase", F.lit("open_ended")))
+    conflicts = assignment_coverage(active.select("customer_id").distinct(), phased, "customer_id", "phase")
+    return conflicts.withColumnsRenamed({"n_classes": "n_phases", "classes": "phases", "n_rows": "n_contracts"})
+
+
 def crm_account_cards(
     spark: SparkSession,
     data_dir: str,

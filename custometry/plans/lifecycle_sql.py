@@ -14,6 +14,14 @@ from (select valid_to - date '2026-06-01' as days from crm_contracts where contr
 where days is not null group by lifecycle_phase
 """
 
+LIFECYCLE_PHASE_CONFLICTS = f"""
+select customer_id, count(distinct phase)::int as n_phases, string_agg(distinct phase, ',' order by phase) as phases,
+       count(*) as n_contracts, if(n_phases = 0, 'UNASSIGNED', 'MULTIPLE') as issue
+from (select customer_id, valid_to - date '2026-06-01' as days, {_PHASE} as phase
+      from {BINDING} where contract_status = 'active')
+group by customer_id having n_phases != 1
+"""
+
 CRM_ACCOUNT_CARDS = f"""
 select account_id, days::int as days_to_end, coalesce({_PHASE}, 'open_ended') as lifecycle_phase,
        if(days <= 180, 'renewal_only', 'upsell_allowed') as permitted_action, unheld[1] as next_product,

@@ -6,16 +6,16 @@ from datetime import date, datetime, time, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custometry.functions.dates import instant, outside_weeks
+from custometry.functions.dates import instant
 from custometry.operators import loads
+from custometry.operators.periods import during, spans_without
 from custometry.operators.usage import WEEKLY_SCHEMA, weekly_totals
-from custometry.plans.defaults import LOAD_FROM
+from custometry.plans.defaults import LOAD_FROM, REPORT_HOUR
 from custometry.sources.extract import Extract, read_table
 from custometry.sources.partitioned import PartitionedTable
 from custometry.sources.storage import output_folder
 
 MONDAY_RUNS = (date(2026, 5, 11), date(2026, 5, 18), date(2026, 5, 25), date(2026, 6, 1))
-RUN_TIME = time(6)
 FACT_COLUMNS = {"activity_id": "bigint", "account_id": "bigint", "activity_ts": "timestamp_ntz", "payload": "string"}
 
 
@@ -56,10 +56,8 @@ def weekly_history_append(
     history = weekly_history(spark, folder)
     for day in sorted(run_dates):
         this_monday = day - timedelta(days=day.weekday())
-        seen = events.filter(
-            (F.col("received_at") < instant(datetime.combine(day, RUN_TIME)))
-            & (F.col("event_ts") < instant(this_monday))
-            & outside_weeks("event_ts", map(date.fromisoformat, history.partitions))
-        )
+        unreported = spans_without(map(date.fromisoformat, history.partitions), this_monday)
+        received = events.filter(F.col("received_at") < instant(datetime.combine(day, time(REPORT_HOUR))))
+        seen = during(received, "event_ts", *unreported)
         loads.append_periods(weekly_totals(seen).withColumn("appended_on", F.lit(day)), history, f"{folder}/backups")
     return history.read()

@@ -16,7 +16,7 @@ from custometry.functions.stats import banded
 from custometry.operators import propensity
 from custometry.operators.catalogue import lines_of_class, wins_by_search
 from custometry.operators.conversion import out_of_time_labels
-from custometry.operators.features import conversion_label, first_wins, sector_flags
+from custometry.operators.features import confirmed_orders, conversion_label, first_confirmed_order, sector_flags
 from custometry.operators.logistic import Design, LogisticModel, fit_logistic
 from custometry.operators.specification import EVENTS_PER_PARAMETER, inflation_table
 from custometry.operators.validation import SCORE, calibration_deciles
@@ -159,7 +159,7 @@ def small_sample_propensity_model(
     Returns one row with the budget and the three AUCs.
     """
     extract = Extract(spark, data_dir)
-    wins = first_wins(extract["order_lines"], [product_family]).withColumnRenamed("won_on", "converted_on")
+    wins = first_confirmed_order(extract["order_lines"], product_family)
     entities = out_of_time_labels(_features(extract, product_family, freeze_date), wins, freeze_date, eval_end)
     training = propensity.training_cells(entities, REDUCED_FACTORS, "y_train", "y_holdout", folds)
     warn_if_underpowered(training.later_events)
@@ -204,9 +204,7 @@ def renamed_product_model(
     """
     extract = Extract(spark, data_dir)
     catalogue, orders = extract["catalogue_items"], extract["order_lines"]
-    confirmed = orders.filter(F.col("order_status") == "confirmed").dropna(subset=["entity_id", "order_date"])
-    history = lines_of_class(confirmed, catalogue, product_class)
-    wins = history.groupBy("entity_id").agg(F.min("order_date").alias("converted_on"))
+    wins = first_confirmed_order(lines_of_class(orders, catalogue, product_class))
     labelled = out_of_time_labels(_features(extract, product_family, freeze_date), wins, freeze_date, eval_end)
     entities = materialize(labelled.select("entity_id", "y_train", "y_holdout", *FULL_MODEL))
     training = propensity.training_cells(entities, list(FULL_MODEL), "y_train", "y_holdout")
@@ -216,7 +214,7 @@ def renamed_product_model(
     sheets = {
         "scores": entities.select("entity_id", "y_train", "y_holdout", model.probability().alias(SCORE)),
         "auc": propensity.evaluate_model(training, model),
-        "wins_found": wins_by_search(confirmed, catalogue, product_class),
+        "wins_found": wins_by_search(confirmed_orders(orders), catalogue, product_class),
     }
     folder = output_folder(spark, out_dir, f"renamed_product_model/{product_class}/{freeze_date}")
     return _publish_model(spark, folder, model, sheets, caution=RANKING_ONLY).read("scores")

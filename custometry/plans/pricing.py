@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custometry.execution import materialize
-from custometry.functions.dates import instant
 from custometry.operators import pricing
+from custometry.operators.periods import during
 from custometry.operators.pricing import SERVICE
 from custometry.plans.defaults import AS_OF, PRICE_BOUNDARY, USAGE_START
 from custometry.sources.extract import Extract, read_table
@@ -19,7 +19,7 @@ log = logging.getLogger(__name__)
 
 
 def _events_from(extract: Extract, window_start: date) -> DataFrame:
-    return extract["usage_events"].filter(F.col("event_ts") >= instant(window_start))
+    return during(extract["usage_events"], "event_ts", (window_start, None))
 
 
 def _service_transactions(extract: Extract) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from custometry.execution import VerificationError, measure
 from custometry.operators import recommend
-from custometry.operators.features import first_wins
+from custometry.operators.features import win_dates
 from custometry.operators.holdings import holdings_as_of
 from custometry.operators.validation import usable_scores
 from custometry.plans.defaults import EVAL_END, FREEZE, MODELLED_FAMILIES
@@ -61,4 +61,4 @@ def product_ladder_test(
     spark: SparkSession, data_dir: str, *, families: Sequence[str] = MODELLED_FAMILIES
 ) -> DataFrame:
     """Test whether customers buy products in a fixed order, or only in the order they were launched."""
-    return recommend.product_sequence(first_wins(read_table(spark, data_dir, "order_lines"), families), families)
+    return recommend.product_sequence(win_dates(read_table(spark, data_dir, "order_lines"), families), families)

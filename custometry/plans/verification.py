@@ -6,13 +6,15 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custometry.functions.dates import instant
+from custometry.functions.dates import week_of
 from custometry.functions.numeric import flag, rounded_ratio
 from custometry.functions.text import date_in_name
 from custometry.operators import drift, reports
 from custometry.operators.checks import run_checks
-from custometry.plans.defaults import REPORT_WEEK, USAGE_START
-from custometry.sources.extract import Extract
+from custometry.operators.periods import during
+from custometry.operators.usage import WEEKLY_KEYS
+from custometry.plans.defaults import REPORT_HOUR, REPORT_WEEK, USAGE_START
+from custometry.sources.extract import Extract, read_table
 from custometry.sources.report_files import ReportFolder
 from custometry.sources.schemas import MONEY_TOTAL
 
@@ -30,7 +32,7 @@ def _metric_keys(extract: Extract) -> DataFrame:
 
 
 def _weekly_units(extract: Extract, lookback_start: date) -> DataFrame:
-    events = extract["usage_events"].filter(F.col("event_ts") >= instant(lookback_start))
+    events = during(extract["usage_events"], "event_ts", (lookback_start, None))
     return drift.weekly_metrics(events, "product_key", "billable_units")
 
 
@@ -96,6 +98,19 @@ def cross_report_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.select("week_start", "customer_id", "metric_key", *values)
 
 
+def weekly_report_parallel_run(spark: SparkSession, data_dir: str, *, first_week: date = USAGE_START) -> DataFrame:
+    """List the cells in which each week's Monday report differs from the same report rebuilt today.
+
+    Reported weeks are never rewritten, so this is where events that arrived late become visible.
+    """
+    events = during(read_table(spark, data_dir, "usage_events"), "event_ts", (first_week, None))
+    run = F.date_add(week_of("event_ts"), 7).cast("timestamp_ntz") + F.make_dt_interval(hours=F.lit(REPORT_HOUR))
+    in_reports = F.when(F.col("received_at") < run, F.lit([True, False])).otherwise(F.lit([True]))
+    cells = events.withColumn("week_start", week_of("event_ts")).withColumn("is_rebuilt", F.explode(in_reports))
+    differences = reports.compare_cells(cells, F.col("is_rebuilt"), WEEKLY_KEYS, "billable_units")
+    return differences.withColumnsRenamed({"left_value": "rebuilt_units", "right_value": "reported_units"})
+
+
 def latest_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the cells of each report's newest file, chosen by the date in its name.
 

@@ -45,8 +45,9 @@ def publish_tables(
 
     def write(name: str) -> dict:
         written, path = Observation(), f"{run_id}/{name}"
-        sheets[name].observe(written, F.count("*").alias("rows")).write.parquet(f"{folder}/{path}")
-        return {"path": path, "rows": written.get["rows"], "schema": sheets[name].schema.toDDL()}
+        sheet = sheets[name].coalesce(1) if sheets[name].isLocal() else sheets[name]
+        sheet.observe(written, F.count("*").alias("rows")).write.parquet(f"{folder}/{path}")
+        return {"path": path, "rows": written.get["rows"], "schema": sheet.schema.toDDL()}
 
     manifest = {"run_id": run_id, "notes": notes, "sheets": dict(zip(sheets, concurrently(spark, write, sheets)))}
     if verify:

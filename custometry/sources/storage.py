@@ -61,7 +61,8 @@ def last_change(spark: SparkSession, path: str) -> tuple[int, int] | None:
     if not system.exists(location):
         return None
     status = system.getFileStatus(location)
-    return (time, status.getLen()) if (time := status.getModificationTime()) else None
+    version = status.getModificationTime(), status.getLen()
+    return version if any(version) else None
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from custometry.execution import local_frame
 from custometry.functions import dates, numeric, stats, text
+from custometry.operators.periods import during, spans_without
 from tests.rows import at, day
 
 
@@ -59,10 +60,12 @@ def test_buckets_ignore_the_session_time_zone(strained):
     assert buckets == [(at("2026-03-08 02:00"), day("2026-03-02")), (at("1969-12-31 23:00"), day("1969-12-29"))]
 
 
-def test_outside_weeks_leaves_the_gaps_between_them(spark):
-    outside = dates.outside_weeks("t", map(day, ["2026-01-05", "2026-01-12", "2026-01-26"]))
-    moments = map(at, ["2026-01-04 23:59", "2026-01-05", "2026-01-12", "2026-01-19", "2026-02-01 23:59", "2026-02-02"])
-    assert evaluate(spark, outside, "t timestamp_ntz", moments) == [True, False, False, True, False, True]
+def test_the_time_outside_some_weeks_includes_the_gaps_between_them(spark):
+    spans = spans_without(map(day, ["2026-01-05", "2026-01-12", "2026-01-26", "2026-03-02"]), day("2026-02-09"))
+    outside = ["2026-01-04 23:59:59.999999", "2026-01-19", "2026-02-02"]
+    others = ["2026-01-05", "2026-01-12", "2026-02-01 23:59", "2026-02-09"]
+    rows = local_frame(spark, [(None,), *((at(moment),) for moment in outside + others)], "t timestamp_ntz")
+    assert [row.t for row in during(rows, "t", *spans).collect()] == list(map(at, outside))
 
 
 def test_registration_numbers_lose_padding_and_leading_zeros(spark):

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from custometry import execution
 from custometry.cli import find_jobs
 from custometry.plans import revenue, usage
+from custometry.sources.extract import read_table
 from custometry.sources.storage import shared_folder
+from tests.compare import assert_rows
 
 
 def plan_of(df) -> str:
@@ -73,6 +75,17 @@ def test_filters_and_columns_reach_the_scan(spark, tiny):
     assert read in plan_of(usage.observed_usage_window(spark, tiny))
 
 
+def test_a_job_for_one_week_reads_only_its_days_of_a_table_partitioned_by_day(spark, tiny, tmp_path):
+    events = read_table(spark, tiny, "usage_events").filter("event_ts >= '2026-05-11'")
+    table = tmp_path / "usage_events.parquet"
+    events.withColumn("event_date", F.to_date("event_ts")).write.partitionBy("event_date").parquet(str(table))
+    # A deliberately corrupt file, made up for the test, in the first day that is not needed.
+    (table / "event_date=2026-06-01").mkdir()
+    (table / "event_date=2026-06-01" / "unread.parquet").write_text("not Parquet")
+    expected = usage.weekly_consumption_report(spark, tiny).collect()
+    assert_rows(usage.weekly_consumption_report(spark, str(tmp_path)), expected)
+
+
 def session_stand_in(master: str, settings: dict):
     chosen = []
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)

@@ -31,6 +31,7 @@ def write_files(folder: Path, files: dict[str, str]) -> str:
     [
         ([100] * 12 + [200], "all", "INVESTIGATE"),
         ([100] * 10 + [170], "to_date", "OK"),
+        ([10**12] * 10 + [10**12 + 7], "to_date", "OK"),
         ([100, 101, 100, 102, 100, 200], "all", "OK"),
         ([100, 101, 100, 102, 100, 200], "prior", "INVESTIGATE"),
         ([3**week for week in range(15)], "all", "OK"),
