@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from custometry.sources.storage import shared_folder
+from custometry.sources.storage import output_folder, shared_folder
 
 T = TypeVar("T")
 R = TypeVar("R")
@@ -33,10 +33,24 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def measure(df: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Materialize `df` and take the given aggregates over it in the same pass."""
+def write_out(df: DataFrame) -> DataFrame:
+    """`materialize` for loops: go through a Parquet table in the shared folder.
+
+    A checkpoint hands on its plan's size estimate, and joins multiply estimates. After a dozen
+    passes the number has millions of digits and planning stalls. A table has its true size.
+    """
+    spark = df.sparkSession
+    path = output_folder(spark, None, "intermediate")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def measure(
+    df: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize, /, **metrics: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Store `df` and take the given aggregates over it in the same pass."""
     observation = Observation()
-    stored = materialize(df.observe(observation, *(metric.alias(name) for name, metric in metrics.items())))
+    stored = store(df.observe(observation, *(metric.alias(name) for name, metric in metrics.items())))
     return stored, observation.get
 
 

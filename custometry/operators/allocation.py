@@ -1,6 +1,7 @@
 """Spreading invoiced amounts over sellers and periods, to the cent."""
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +33,18 @@ def _rounded_down(shares: Column, cents: Column, zero: Column) -> Column:
     return F.aggregate(shares["weight"], zero, lambda total, weight: total + weight, in_order_of_claim)
 
 
+def _described(part: Column) -> Column:
+    """A part with the seller and period of its share, and the sign of its line."""
+    share = F.get("shares", part["no"] - 1)
+    signed = F.when(F.col("net_amount") < 0, -part["cents"]).otherwise(part["cents"])
+    return F.struct(
+        part["no"].alias("share_no"),
+        share["seller_code"].alias("seller_code"),
+        share["period_start"].alias("period_start"),
+        (signed * Decimal("0.01")).cast(MONEY).alias("allocated_amount"),
+    )
+
+
 def allocate_amounts(lines: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Split each line's `net_amount` over its `shares` of positive weight, by largest remainder.
 
@@ -60,18 +73,10 @@ def allocate_amounts(lines: DataFrame, keep: Sequence[str]) -> DataFrame:
         .withColumn("_parts", F.coalesce("_parts", F.array(F.struct(F.lit(0).alias("no"), cents.alias("cents")))))
     )
     complaint = F.concat(F.lit("An allocation does not add up to its line: "), F.to_json(F.struct(*keep)))
-    conserved = F.when(_sum_of(F.col("_parts.cents")) == cents, F.col("_parts")).otherwise(F.raise_error(complaint))
-
-    part = F.col("_part")
-    share = F.get("shares", part["no"] - 1)
-    signed = F.when(F.col("net_amount") < 0, -part["cents"]).otherwise(part["cents"])
-    return split.withColumn("_part", F.explode_outer(conserved)).select(
-        *keep,
-        part["no"].alias("share_no"),
-        share["seller_code"].alias("seller_code"),
-        share["period_start"].alias("period_start"),
-        (signed.cast("decimal(18,0)") * F.lit("0.01").cast("decimal(2,2)")).cast(MONEY).alias("allocated_amount"),
-    )
+    is_conserved = _sum_of(F.col("_parts.cents")) == cents
+    # Parts are described before they become rows, or each row would carry a copy of all the shares.
+    rows = F.when(is_conserved, F.transform("_parts", _described)).otherwise(F.raise_error(complaint))
+    return split.select(*keep, F.inline_outer(rows))
 
 
 def commission_base(allocations: DataFrame) -> DataFrame:

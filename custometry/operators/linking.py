@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from custometry.execution import broadcast_if_small, counted, lookup, materialize, measure
+from custometry.execution import broadcast_if_small, counted, lookup, materialize, measure, write_out
 from custometry.functions.numeric import or_zero
 from custometry.functions.text import name_key, non_empty, registration_key
 
@@ -59,7 +59,7 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     moved = n_links
     while moved:
         shortened = _shorten_links(links.select("node", "root"), n_links)
-        links, progress = measure(shortened, links=F.count("*"), moved=F.count_if("moved"))
+        links, progress = measure(shortened, write_out, links=F.count("*"), moved=F.count_if("moved"))
         n_links, moved = progress["links"], progress["moved"]
     return broadcast_if_small(links.select("node", "root"), n_links)
 

@@ -112,7 +112,7 @@ def indicator_covariance(training: TrainingCells, terms: Sequence[str]) -> np.nd
     position = {term: i for i, term in enumerate(terms)}
     together = np.zeros((len(terms), len(terms)))
     if terms:
-        held = F.array_intersect(F.array(*map(level_name, training.factors)), F.lit(list(terms)))
+        held = F.filter(F.array(*map(level_name, training.factors)), lambda term: term.isin(*terms))
         for a, b, n in co_occurrences(training.cells.select(held.alias("terms"), "n"), "terms", "n").collect():
             together[position[a], position[b]] = together[position[b], position[a]] = n / training.rows
     return together - np.outer(np.diag(together), np.diag(together))

@@ -20,9 +20,9 @@ ISSUE = ["report", "week_start"]
 
 def named_cells(lines: DataFrame) -> DataFrame:
     """One row per line and header, with `metric_key` and the `metric_value` beneath it."""
-    cells = lines.select("*", F.posexplode("headers").alias("_position", "metric_key"))
-    valued = cells.withColumn("metric_value", F.get("metric_values", "_position"))
-    return valued.drop("_position", "headers", "metric_values")
+    values = F.slice(F.coalesce("metric_values", F.array()), 1, F.array_size("headers"))
+    cells = F.inline(F.arrays_zip("headers", values)).alias("metric_key", "metric_value")
+    return lines.select("*", cells).drop("headers", "metric_values")
 
 
 def metric_totals(lines: DataFrame) -> DataFrame:

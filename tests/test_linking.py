@@ -27,6 +27,11 @@ def test_components_of_a_long_chain_a_hub_and_random_edges(spark):
     assert_rows(found, [(node, root) for node, root in lowest.items() if node != root])
 
 
+def test_a_chain_that_takes_many_passes_is_followed_to_its_end(spark):
+    chain = local_frame(spark, pairwise(random.Random(4).sample(range(30_000), 30_000)), "a bigint, b bigint")
+    assert connected_components(chain, "a", "b").groupBy("root").count().collect() == [(0, 29_999)]
+
+
 def test_chains_of_numbers_and_names_form_groups_and_blanks_do_not(spark, extract):
     rows = [
         account(5, "001", "Alfa"),

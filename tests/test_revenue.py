@@ -3,6 +3,7 @@ from fractions import Fraction
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from custometry.execution import local_frame
 from custometry.operators.allocation import allocate_amounts
@@ -67,6 +68,15 @@ def test_commission_follows_the_allocation_and_credit_notes_take_it_back(spark,
     )
 
 
+def test_a_line_with_very_many_shares_is_split_in_full(spark, extract):
+    line = source(1, "2024-01-09", "750.01", shares=shares(*((f"seller {i}", 1) for i in range(50_000))))
+    allocation = revenue.invoice_amount_allocation(spark, extract(ledger_lines=[line]))
+    assert_rows(
+        allocation.groupBy("allocated_amount").agg(F.count_distinct("seller_code"), F.max("share_no")),
+        [(Decimal("0.02"), 25_001, 25_001), (Decimal("0.01"), 24_999, 50_000)],
+    )
+
+
 def by_largest_remainder(cents: int, weights: list[int]) -> dict[int, int]:
     usable = {number: weight for number, weight in enumerate(weights, 1) if weight > 0} or {0: 1}
     due = {number: Fraction(abs(cents) * weight, sum(usable.values())) for number, weight in usable.items()}
