@@ -47,6 +47,7 @@ def build_parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master URL; by default the one given to spark-submit")
     parser.add_argument("--save", metavar="PATH", help="write the result as Parquet to this new folder")
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print if it is not saved")
+    parser.add_argument("--sort", action="append", metavar="COLUMN", help="sort by COLUMN or COLUMN:desc; repeatable")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in sorted(jobs.items()):
         about = inspect.getdoc(job)
@@ -64,11 +65,14 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and print or save its result."""
     jobs = find_jobs()
     arguments = vars(build_parser(jobs).parse_args(argv))
-    name, master, save, show = (arguments.pop(key) for key in ("job", "master", "save", "show"))
+    name, master, save, show, sort = (arguments.pop(key) for key in ("job", "master", "save", "show", "sort"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("custometry").setLevel(logging.INFO)
 
     result = jobs[name](build_session(master), **arguments)
+    if sort:
+        columns = [column.removesuffix(":desc") for column in sort]
+        result = result.orderBy(columns, ascending=[not column.endswith(":desc") for column in sort])
     if save:
         result.write.parquet(save)
     else:

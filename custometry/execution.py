@@ -19,6 +19,7 @@ R = TypeVar("R")
 
 BROADCAST_ROWS_SETTING = "spark.custometry.maxBroadcastRows"
 DEFAULT_BROADCAST_ROWS = 100_000
+MAX_BROADCAST_BYTES = 32 * 2**20
 _CONCURRENT_JOBS = 6
 _KEY = "_lookup_key"
 
@@ -78,7 +79,9 @@ def small_side(summary: DataFrame) -> DataFrame:
     spark = summary.sparkSession
     limit = _broadcast_limit(spark)
     fetched = summary.limit(limit + 1).toArrow()
-    return F.broadcast(spark.createDataFrame(fetched, summary.schema)) if len(fetched) <= limit else summary
+    if len(fetched) > limit or fetched.nbytes > MAX_BROADCAST_BYTES:
+        return summary
+    return F.broadcast(spark.createDataFrame(fetched, summary.schema))
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:

@@ -69,6 +69,7 @@ def allocate_amounts(lines: DataFrame, keep: Sequence[str]) -> DataFrame:
         .withColumn("_usable", F.filter(F.transform("shares", numbered), lambda share: share["weight"] > 0))
         .withColumn("_parts", F.when(fits, in_longs).otherwise(in_decimals))
         .withColumn("_spare", cents - _sum_of(F.col("_parts.cents")))
+        # Rounding down leaves less than a cent per part, so this fails only where there are no parts.
         .withColumn("_parts", F.when(F.col("_spare") < F.size("_parts"), F.transform("_parts", topped_up)))
         .withColumn("_parts", F.coalesce("_parts", F.array(F.struct(F.lit(0).alias("no"), cents.alias("cents")))))
     )

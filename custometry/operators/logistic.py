@@ -15,7 +15,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custometry.execution import local_frame
+from custometry.execution import collect_bounded, local_frame
 from custometry.functions.levels import level_name, sum_of_effects
 
 log = logging.getLogger(__name__)
@@ -69,6 +69,14 @@ class LogisticModel:
     iterations: int = 0
     saw_both_classes: bool = True
 
+    @classmethod
+    def from_table(cls, coefficients: DataFrame, design: Design, converged: bool) -> "LogisticModel":
+        """The model that a stored `coefficient_table` describes."""
+        terms = ["intercept", *design.terms]
+        stored = {row.term: row for row in collect_bounded(coefficients, len(terms), "coefficients")}
+        rows = [stored[term] for term in terms]
+        return cls(design, [row.coefficient for row in rows], [row.std_error for row in rows], converged)
+
     @property
     def by_term(self) -> dict[str, float]:
         return dict(zip(["intercept", *self.design.terms], self.coefficients))

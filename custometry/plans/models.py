@@ -5,6 +5,7 @@ read from the coefficients why an organisation is on the list.
 """
 
 import logging
+from dataclasses import asdict
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,9 +23,17 @@ from custometry.operators.specification import EVENTS_PER_PARAMETER, inflation_t
 from custometry.operators.validation import SCORE, calibration_deciles
 from custometry.plans import inputs
 from custometry.plans.conversions import warn_if_underpowered
-from custometry.plans.defaults import EVAL_END, FLAGSHIP, FREEZE, NEW_PRODUCT, NEW_PRODUCT_FREEZE, RENAMED_PRODUCT
+from custometry.plans.defaults import (
+    AS_OF,
+    EVAL_END,
+    FLAGSHIP,
+    FREEZE,
+    NEW_PRODUCT,
+    NEW_PRODUCT_FREEZE,
+    RENAMED_PRODUCT,
+)
 from custometry.sources.extract import Extract
-from custometry.sources.publishing import Publication, publish_tables
+from custometry.sources.publishing import Publication, latest_publication, publish_tables
 from custometry.sources.storage import output_folder
 
 log = logging.getLogger(__name__)
@@ -82,7 +91,27 @@ def _publish_model(
     else:
         log.warning("The fit did not converge in %d iterations; do not read its coefficients.", model.iterations)
     sheets = {**sheets, "coefficients": model.coefficient_table(spark)}
-    return publish_tables(sheets, folder, converged=model.converged, iterations=model.iterations, **notes)
+    fit = {"converged": model.converged, "iterations": model.iterations, "design": asdict(model.design)}
+    return publish_tables(sheets, folder, **notes, **fit)
+
+
+def published_model(spark: SparkSession, folder: str) -> LogisticModel:
+    """The model that one of these jobs last published in a folder."""
+    published = latest_publication(spark, folder)
+    notes = published.manifest["notes"]
+    return LogisticModel.from_table(published.read("coefficients"), Design(**notes["design"]), notes["converged"])
+
+
+def _fit_full_model(entities: DataFrame) -> LogisticModel:
+    training = propensity.training_cells(entities, list(FULL_MODEL), "is_converted")
+    return propensity.fit_propensity(training, propensity.full_design(training, FULL_MODEL))
+
+
+def _publish_call_list(spark: SparkSession, folder: str, model: LogisticModel, entities: DataFrame) -> DataFrame:
+    scored = propensity.score_and_rank(model, entities, "is_converted").withMetadata(SCORE, {"comment": RANKING_ONLY})
+    published = _publish_model(spark, folder, model, {"scored_register": scored}, caution=RANKING_ONLY)
+    log.info(RANKING_ONLY)
+    return published.read("scored_register")
 
 
 def propensity_call_list(
@@ -101,14 +130,31 @@ def propensity_call_list(
     """
     features = _features(Extract(spark, data_dir), product_family, freeze_date)
     entities = materialize(features.select("entity_id", "is_converted", *FULL_MODEL))
-    training = propensity.training_cells(entities, list(FULL_MODEL), "is_converted")
-    model = propensity.fit_propensity(training, propensity.full_design(training, FULL_MODEL))
-
-    scored = propensity.score_and_rank(model, entities, "is_converted").withMetadata(SCORE, {"comment": RANKING_ONLY})
     folder = output_folder(spark, out_dir, f"call_list/{product_family}/{freeze_date}")
-    published = _publish_model(spark, folder, model, {"scored_register": scored}, caution=RANKING_ONLY)
-    log.info(RANKING_ONLY)
-    return published.read("scored_register")
+    return _publish_call_list(spark, folder, _fit_full_model(entities), entities)
+
+
+def current_call_list(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_dir: str | None = None,
+    as_of: date = AS_OF,
+    product_family: str = FLAGSHIP,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Score and rank today's market with a frozen model, so that sales calls by the one that was validated.
+
+    `model_dir` is where `propensity_call_list` or a validation job published the model. Without
+    it, the model is first fitted at the usual freeze date.
+    """
+    extract = Extract(spark, data_dir)
+    if model_dir:
+        model = published_model(spark, model_dir)
+    else:
+        model = _fit_full_model(_features(extract, product_family, FREEZE))
+    folder = output_folder(spark, out_dir, f"current_call_list/{product_family}/{as_of}")
+    return _publish_call_list(spark, folder, model, _features(extract, product_family, as_of))
 
 
 def three_way_model_validation(

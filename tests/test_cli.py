@@ -1,3 +1,5 @@
+import re
+
 import pytest
 
 from custometry.cli import build_parser, find_jobs, main
@@ -22,6 +24,12 @@ def test_help_describes_every_job(capsys):
         assert jobs[name].__doc__.split()[0] in capsys.readouterr().out
 
 
+def test_a_result_can_be_sorted(extract, capsys):
+    data = extract(crm_contracts=[contract(customer_id) for customer_id in (42, 41, 43)])
+    main(["--sort", "n_families", "--sort", "customer_id:desc", "ownership_matrix", data])
+    assert re.findall(r"4\d", capsys.readouterr().out) == ["43", "42", "41"]
+
+
 def test_a_result_is_printed_or_saved(spark, extract, tmp_path, capsys):
     job = ["ownership_matrix", extract(crm_contracts=[contract(41, valid_to="2021-01-01")]), "--as-of", "2020-06-01"]
     main(job)

@@ -14,6 +14,7 @@ from custometry.plans import conversions_sql, features_sql, inputs_sql, models,
 from custometry.sources.publishing import latest_publication
 from tests import brute_force
 from tests.compare import assert_rows, run_sql
+from tests.rows import day
 from tests.variants import rewrite
 
 
@@ -156,6 +157,17 @@ def test_the_call_list_ranks_every_prospect_and_beats_the_legal_form(request, sp
     assert published.read("coefficients").filter("term = 'legal_form_code=MUNI'").first().coefficient > 0
 
 
+def test_a_published_model_gives_the_same_scores_again_and_can_score_a_later_market(spark, tiny, tmp_path):
+    frozen = models.propensity_call_list(spark, tiny, out_dir=str(tmp_path)).collect()
+    model_dir = f"{tmp_path}/call_list/flagship/2024-01-01"
+    assert_rows(models.current_call_list(spark, tiny, model_dir=model_dir, as_of=day("2024-01-01")), frozen)
+
+    current = models.current_call_list(spark, tiny, model_dir=model_dir)
+    today = features_of(tiny, "2026-06-01")[["entity_id", "is_converted"]]
+    assert_rows(current.select(*today), list(today.itertuples(index=False)))
+    assert_rows(models.current_call_list(spark, tiny), current.collect())
+
+
 def test_what_happens_after_the_freeze_does_not_move_a_score(spark, tiny, tmp_path):
     unknowable = {
         "crm_activities": "from t where activity_ts < '2024-01-01'",
