@@ -15,7 +15,7 @@ from custometry.execution import VerificationError, counted, local_frame, measur
 from custometry.functions.dates import month_of
 from custometry.functions.numeric import or_zero
 from custometry.operators.periods import during
-from custometry.sources.partitioned import PartitionedTable
+from custometry.sources.partitioned import PartitionedTable, partitioned_writer
 from custometry.sources.publishing import publish_tables
 from custometry.sources.schemas import ddl, require_columns
 from custometry.sources.storage import list_names, new_run_id
@@ -90,8 +90,8 @@ def guarded_load(source: DataFrame, parents: DataFrame, target: FactTable, load_
     if n_fresh:
         if not orphan_report(fresh, parents, key).isEmpty():
             raise VerificationError(f"Rows about to be loaded into {target.path} have no parent.")
-        by_month = fresh.withColumn(_MONTH, month_of(target.time)).hint("rebalance", _MONTH)
-        by_month.write.mode("append").partitionBy(_MONTH).parquet(target.path)
+        by_month = fresh.withColumn(_MONTH, month_of(target.time))
+        partitioned_writer(by_month, _MONTH, len(found["months"])).mode("append").parquet(target.path)
     log.info("Loaded %d rows into %s.", n_fresh, target.path)
     return n_fresh
 
@@ -130,7 +130,7 @@ def append_periods(report: DataFrame, history: PartitionedTable, backup_folder:
     if not seen["periods"]:
         return []
     before = back_up(history.read(), backup_folder)
-    history.replace(fresh)
+    history.replace(fresh, seen["periods"])
     if fingerprint(history.read(stored)) != before:
         raise VerificationError(f"Earlier periods of {history.path} changed; restore them from {backup_folder}.")
     log.info("Appended %d periods to %s, after %d earlier rows.", len(seen["periods"]), history.path, before["rows"])

@@ -1,17 +1,27 @@
 """A Parquet table whose partitions are replaced together, without overwriting any file."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from custometry.execution import local_frame
 from custometry.sources.storage import latest_pointer, list_names, new_run_id, write_pointer
 
+FEW_PARTITIONS = 6
 _PART = "part"
 
 
+def partitioned_writer(rows: DataFrame, column: str, n_partitions: int) -> DataFrameWriter:
+    """A writer for rows that span this many values of `column`.
+
+    Every task writes a file to each partition it has rows for. Beyond a few partitions it pays
+    to regroup the rows first, in a way that still splits a large partition.
+    """
+    return (rows.hint("rebalance", column) if n_partitions > FEW_PARTITIONS else rows).write.partitionBy(column)
+
+
 class PartitionedTable:
     """Rows kept by the value of `partition`, a never-null SQL expression such as a date or bucket.
 
@@ -56,19 +66,14 @@ class PartitionedTable:
             return local_frame(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
-    def replace(
-        self, rows: DataFrame, partitions: Iterable = (), batch_id: int | None = None, regroup: bool = False
-    ) -> None:
-        """Replace every partition that `rows` has rows for, and empty the rest of `partitions`.
+    def replace(self, rows: DataFrame, partitions: Collection = (), batch_id: int | None = None) -> None:
+        """Replace the given `partitions`, emptying those that get no rows, and any other that gets some.
 
         `batch_id` is recorded in the same step, so that a stream can tell a replayed batch.
-        `regroup` spends a shuffle on keeping the files few, which pays where a write spans many
-        partitions.
         """
         run_id = new_run_id()
         named = rows.withColumn(_PART, self.partition)
-        laid_out = named.hint("rebalance", _PART) if regroup else named
-        laid_out.write.partitionBy(_PART).parquet(f"{self.path}/{run_id}")
+        partitioned_writer(named, _PART, len(partitions)).parquet(f"{self.path}/{run_id}")
         written = {
             name.removeprefix(f"{_PART}="): f"{run_id}/{name}"
             for name in list_names(self.spark, f"{self.path}/{run_id}")

@@ -14,9 +14,6 @@ from custometry.execution import measure
 from custometry.sources.partitioned import PartitionedTable
 from custometry.sources.schemas import TABLES, ddl
 
-# Up to this many partitions, every task may write a file to each.
-FEW_PARTITIONS = 8
-
 
 def arriving_files(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream with the declared schema of an input table."""
@@ -48,4 +45,4 @@ def merge_batch(
         return
     changes, found = measure(changes, partitions=F.collect_set(table.partition))
     merged = combine(table.read(found["partitions"]).unionByName(changes))
-    table.replace(merged, batch_id=batch_id, regroup=len(found["partitions"]) > FEW_PARTITIONS)
+    table.replace(merged, found["partitions"], batch_id)

@@ -1,12 +1,14 @@
 """Weekly consumption, kept current as usage events arrive."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custometry.execution import materialize, measure
 from custometry.functions.dates import week_of
 from custometry.operators.usage import WEEKLY_KEYS, WEEKLY_SCHEMA
-from custometry.sources.partitioned import PartitionedTable
+from custometry.sources.partitioned import PartitionedTable, partitioned_writer
 from custometry.sources.storage import list_names
 from custometry.streaming.batches import process_available
 
@@ -16,6 +18,26 @@ def weekly_table(spark: SparkSession, folder: str) -> PartitionedTable:
     return PartitionedTable(spark, f"{folder}/totals", WEEKLY_SCHEMA, "week_start")
 
 
+def _not_counted_yet(batch: DataFrame, counted_ids: str) -> tuple[DataFrame, list[date]]:
+    """The batch's timed events whose ids are not stored yet, each once, and the weeks that the batch touches.
+
+    Only the stored ids of those weeks, and within the batch's own range of ids, are read.
+    """
+    spark = batch.sparkSession
+    timed = batch.filter(F.col("event_ts").isNotNull()).withColumn("week_start", week_of("event_ts"))
+    events, found = measure(
+        timed.select("event_id", *WEEKLY_KEYS, "billable_units").distinct(),
+        weeks=F.collect_set("week_start"),
+        low=F.min("event_id"),
+        high=F.max("event_id"),
+    )
+    if list_names(spark, counted_ids):
+        stored = spark.read.schema("event_id bigint, week_start date").parquet(counted_ids)
+        nearby = F.col("week_start").isin(found["weeks"]) & F.col("event_id").between(found["low"], found["high"])
+        events = materialize(events.join(stored.filter(nearby), "event_id", "left_anti"))
+    return events, found["weeks"]
+
+
 def track_weekly_consumption(arrivals: DataFrame, folder: str) -> DataFrame:
     """Keep the totals per week, customer and product in `folder` current, and return them.
 
@@ -26,22 +48,14 @@ def track_weekly_consumption(arrivals: DataFrame, folder: str) -> DataFrame:
     counted_ids = f"{folder}/counted_ids"
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        timed = batch.filter(F.col("event_ts").isNotNull()).withColumn("week_start", week_of("event_ts"))
-        events = timed.select("event_id", *WEEKLY_KEYS, "billable_units").distinct()
-        fresh, found = measure(events, weeks=F.collect_set("week_start"), low=F.min("event_id"), high=F.max("event_id"))
-        if list_names(spark, counted_ids):
-            known = spark.read.schema("event_id bigint, week_start date").parquet(counted_ids)
-            nearby = F.col("week_start").isin(found["weeks"]) & F.col("event_id").between(found["low"], found["high"])
-            fresh = materialize(fresh.join(known.filter(nearby), "event_id", "left_anti"))
-
-        table = weekly_table(spark, folder)
+        fresh, weeks = _not_counted_yet(batch, counted_ids)
+        table = weekly_table(batch.sparkSession, folder)
         if not table.has_batch(batch_id):
             added = fresh.drop("event_id").withColumn("request_count", F.lit(1))
             sums = (F.sum(name).alias(name) for name in ("request_count", "billable_units"))
-            totals = table.read(found["weeks"]).unionByName(added).groupBy(*WEEKLY_KEYS).agg(*sums)
-            table.replace(totals, batch_id=batch_id)
-        fresh.select("event_id", "week_start").write.mode("append").partitionBy("week_start").parquet(counted_ids)
+            table.replace(table.read(weeks).unionByName(added).groupBy(*WEEKLY_KEYS).agg(*sums), weeks, batch_id)
+        ids = fresh.select("event_id", "week_start")
+        partitioned_writer(ids, "week_start", len(weeks)).mode("append").parquet(counted_ids)
 
     process_available(arrivals, folder, update)
     return weekly_table(arrivals.sparkSession, folder).read()
