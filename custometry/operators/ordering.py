@@ -20,27 +20,21 @@ DEFAULT_GROUP_ROWS = 500_000
 
 Order = Sequence[Column | str]
 _SKETCH_ACCURACY = 200
-_SLICE, _PIECE, _POSITION = "_slice", "_piece", "_position"
+_SLICE, _POSITION = "_slice", "_position"
 
 
-def _in_pieces(in_ranges: DataFrame, by: Sequence[str]) -> tuple[DataFrame, bool]:
-    """Checkpoint range-partitioned rows with their piece, and tell whether they fill several slices.
+def _in_slices(in_ranges: DataFrame) -> tuple[DataFrame, int]:
+    """Checkpoint range-partitioned rows with the number of their slice, and count the slices.
 
-    A piece is the rows of one group that lie in one slice. Adaptive execution merges small
-    slices, so if a single one is left, all the rows are few enough for one task.
+    Adaptive execution merges small slices, so if a single one is left, all the rows are few
+    enough for one task and nothing has to be carried over.
     """
-    piece = F.struct(*by, F.spark_partition_id().alias(_SLICE))
-    rows = materialize(in_ranges.withColumn(_PIECE, piece))
-    return rows, rows.rdd.getNumPartitions() > 1
-
-
-def _carried(pieces: DataFrame, by: Sequence[str], amounts: Sequence[str]) -> DataFrame:
-    """To one row per piece, add each amount's sum over the group's earlier pieces and over all of them."""
-    slices = Window.partitionBy(*by).orderBy(_SLICE)
-    return pieces.select("*", f"{_PIECE}.*").withColumns(_sums_over(slices, amounts)).drop(*by, _SLICE, *amounts)
+    rows = materialize(in_ranges.withColumn(_SLICE, F.spark_partition_id()))
+    return rows, rows.rdd.getNumPartitions()
 
 
 def _sums_over(window: WindowSpec, amounts: Sequence[str]) -> dict[str, Column]:
+    """`<amount>_before` and `<amount>_total` over an ordered window."""
     frames = {
         "before": window.rowsBetween(Window.unboundedPreceding, -1),
         "total": window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
@@ -55,13 +49,15 @@ def ranked(df: DataFrame, by: Sequence[str], order: Order, rank: str, size: str
     are shuffled once.
     """
     in_order = df.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
-    rows, is_split = _in_pieces(in_order.withColumn(_POSITION, F.monotonically_increasing_id()), by)
-    if is_split:
-        pieces = rows.groupBy(_PIECE).agg(F.count("*").alias("_rows"), F.min(_POSITION).alias("_first"))
-        rows = rows.join(small_side(_carried(pieces, by, ["_rows"])), _PIECE)
+    rows, n_slices = _in_slices(in_order.withColumn(_POSITION, F.monotonically_increasing_id()))
+    piece = [_SLICE, *by]
+    if n_slices > 1:
+        pieces = rows.groupBy(*piece).agg(F.count("*").alias("_rows"), F.min(_POSITION).alias("_first"))
+        carried = pieces.withColumns(_sums_over(Window.partitionBy(*by).orderBy(_SLICE), ["_rows"]))
+        rows = lookup(rows, small_side(carried), piece, "inner")
         first, total = F.col("_first") - F.col("_rows_before"), F.col("_rows_total")
     else:
-        group = Window.partitionBy(_PIECE)
+        group = Window.partitionBy(*piece)
         first, total = F.min(_POSITION).over(group), F.count("*").over(group)
     return rows.select(*df.columns, (F.col(_POSITION) - first + 1).alias(rank), *([total.alias(size)] if size else []))
 
@@ -71,13 +67,27 @@ def running_totals(df: DataFrame, by: Sequence[str], order: Order, amounts: Sequ
 
     `order` must be unique within a group.
     """
-    rows, is_split = _in_pieces(df.repartitionByRange(*by, *order), by)
-    inside = _sums_over(Window.partitionBy(_PIECE).orderBy(*order), amounts)
-    if not is_split:
-        return rows.withColumns(inside).drop(_PIECE)
-    pieces = rows.groupBy(_PIECE).agg(*(F.sum(name).alias(name) for name in amounts))
-    before = {name: F.col(name) + inside[name] for name in (f"{amount}_before" for amount in amounts)}
-    return rows.join(_carried(pieces, by, amounts), _PIECE).withColumns(before).drop(_PIECE)
+    rows, n_slices = _in_slices(df.repartitionByRange(*by, *order))
+    piece = [_SLICE, *by]
+    inside = _sums_over(Window.partitionBy(*piece).orderBy(*order), amounts)
+    if n_slices <= 1:
+        return rows.withColumns(inside).drop(_SLICE)
+
+    # Only a group that crosses a boundary has anything to carry, so there are at most two rows per slice.
+    group, outside = Window.partitionBy(*by), [f"_{name}" for name in amounts]
+    carried = (
+        rows.groupBy(*piece)
+        .agg(*(F.sum(name).alias(f"_{name}") for name in amounts))
+        .withColumns({**_sums_over(group.orderBy(_SLICE), outside), "_pieces": F.count("*").over(group)})
+        .filter(F.col("_pieces") > 1)
+    )
+    # Hashing would put several slices in one task and leave others idle.
+    summed = lookup(rows.repartitionById(n_slices, _SLICE).withColumns(inside), small_side(carried), piece)
+    return summed.select(
+        *df.columns,
+        *((F.col(f"{name}_before") + or_zero(f"_{name}_before")).alias(f"{name}_before") for name in amounts),
+        *(F.coalesce(f"_{name}_total", f"{name}_total").alias(f"{name}_total") for name in amounts),
+    )
 
 
 def sequenced(df: DataFrame, by: Sequence[str], order: Order, rank: str, following: Mapping[str, str]) -> DataFrame:
