@@ -23,6 +23,13 @@ def week_of(moment: Column | str) -> Column:
     return F.trunc(day_of(moment), "week")
 
 
+def require_mondays(*days: date) -> None:
+    """Raise unless each day starts a week. Any other day would match no week and pass unnoticed."""
+    for day in days:
+        if day.weekday():
+            raise ValueError(f"Weeks start on Monday, and {day} is a {day:%A}.")
+
+
 def month_of(moment: Column | str) -> Column:
     """The first day of the month."""
     return F.trunc(day_of(moment), "month")

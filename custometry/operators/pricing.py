@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from custometry.execution import materialize, small_side, stack
-from custometry.functions.dates import hour_of, instant
+from custometry.functions.dates import day_of, hour_of, instant
 from custometry.functions.numeric import beyond_tolerance, exact, ratio, rounded_ratio
 from custometry.functions.stats import commonest
 from custometry.operators.audits import contradicts
@@ -181,13 +181,16 @@ def locate_price_change(
     )
 
 
-def unrecorded_changes(changes: DataFrame, price_list: DataFrame, tolerance: float = 0.02) -> DataFrame:
-    """The changes for which the price list has no period at the new price on the day they took effect."""
-    day = F.col("effective_ts").cast("date")
+def unrecorded_changes(changes: DataFrame, price_list: DataFrame, leeway_days: int = 3) -> DataFrame:
+    """The changes for which no price-list period starts, at a price nearer the new one, at about that time.
+
+    The leeway allows for a price that takes effect on a day without charges.
+    """
 
     def records_it(period: Column) -> Column:
-        in_force = day.between(period["valid_from"], F.coalesce(period["valid_to"], day))
-        return in_force & (F.abs(period["list_price"] - F.col("new_price")) <= F.abs("new_price") * tolerance)
+        on_time = F.abs(F.datediff(day_of("effective_ts"), period["valid_from"])) <= leeway_days
+        listed = period["list_price"]
+        return on_time & (F.abs(listed - F.col("new_price")) < F.abs(listed - F.col("old_price")))
 
     recorded = F.coalesce(F.exists("price_periods", records_it), F.lit(False))
     return changes.join(price_list, SERVICE, "left").filter(~recorded).select(changes.columns)
@@ -200,7 +203,7 @@ def uncovered_charges(events: DataFrame, price_list: DataFrame, as_of: date, who
     `whole_end_day` is set. An open period ends on `as_of`. Charges are counted per day before
     they meet the price list.
     """
-    day = F.col("event_ts").cast("date")
+    day = day_of("event_ts")
     per_day = events.groupBy(
         SERVICE, day.alias("day"), (F.col("event_ts") > day.cast("timestamp_ntz")).alias("past_midnight")
     ).agg(F.min("event_ts").alias("first"), F.max("event_ts").alias("last"), F.count("*").alias("n"))

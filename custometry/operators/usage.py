@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from custometry.execution import broadcast_if_small, materialize, measure
-from custometry.functions.dates import day_of, instant, week_of
+from custometry.functions.dates import day_of, instant, require_mondays, week_of
 from custometry.functions.numeric import flag, or_zero, quotient, ratio, rounded_pct, rounded_ratio
 from custometry.operators.periods import during
 
@@ -39,8 +39,7 @@ def weekly_consumption(events: DataFrame, week_start: date, include_lapsed: bool
     earlier week are left out unless `include_lapsed` is set. Rows without a customer or product
     are totalled but not compared, since they need not be the same ones.
     """
-    if week_start.weekday():
-        raise ValueError(f"Weeks start on Monday, and {week_start} is a {week_start:%A}.")
+    require_mondays(week_start)
     week, is_current = timedelta(days=7), F.col("event_ts") >= instant(week_start)
     identified = F.col("customer_id").isNotNull() & F.col("product_key").isNotNull()
     totals = (

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custometry.functions.dates import week_of
+from custometry.functions.dates import require_mondays, week_of
 from custometry.functions.numeric import flag, rounded_ratio
 from custometry.functions.text import date_in_name
 from custometry.operators import drift, reports
@@ -62,6 +62,7 @@ def weekly_metric_drift(
 
     A fixed percentage would always fire for a volatile product and never for a steady one.
     """
+    require_mondays(week_start)
     week = _drift_of_week(Extract(spark, data_dir), week_start, lookback_start, sigmas)
     change = rounded_ratio("value", "prev_value", 3).alias("ratio")
     return week.select("week_start", "metric_key", "prev_value", "value", change, "verdict")
@@ -86,6 +87,7 @@ def report_evidence_gaps(
     spark: SparkSession, data_dir: str, *, first_week: date = USAGE_START, last_week: date = REPORT_WEEK
 ) -> DataFrame:
     """Find the weeks for which a recurring report was never produced, or was produced and not recorded."""
+    require_mondays(first_week, last_week)
     return _gaps(Extract(spark, data_dir), first_week, last_week)
 
 
@@ -187,6 +189,7 @@ def monday_verification(
     It has no way to write: a check that can change what it checks proves nothing. Each check
     opens its own inputs, so a broken table fails the checks that need it and no others.
     """
+    require_mondays(first_week, week_start)
     extract = Extract(spark, data_dir)
     return run_checks(
         spark,

@@ -4,6 +4,7 @@ from custometry.execution import VerificationError
 from custometry.operators import loads as load_operators
 from custometry.plans import loads
 from custometry.sources.extract import read_table
+from custometry.sources.partitioned import PartitionedTable
 from custometry.sources.schemas import SchemaError
 from tests.compare import assert_rows
 from tests.rows import day, files_under
@@ -55,6 +56,14 @@ def test_a_source_that_does_not_fit_the_fact_table_is_refused(spark, extract, tm
         load_operators.guarded_load(source.drop("payload"), source.select("account_id"), facts, day("2024-01-01"))
 
 
+def test_an_orphan_that_slipped_through_stops_the_load_before_it_writes(spark, extract, tmp_path, monkeypatch):
+    monkeypatch.setattr(load_operators, "loadable_rows", lambda candidates, parents, key: candidates)
+    data = extract(crm_activities=ACTIVITIES, crm_accounts=[{"account_id": 10}])
+    with pytest.raises(VerificationError, match="no parent"):
+        loads.guarded_activity_load(spark, data, out_dir=str(tmp_path))
+    assert loads.activity_facts(f"{tmp_path}/activities").read(spark).isEmpty()
+
+
 def test_reported_weeks_never_change_and_are_never_added_twice(spark, extract, tmp_path):
     data, out_dir = extract(usage_events=EVENTS), tmp_path / "out"
     loads.weekly_history_append(spark, data, run_dates=[FIRST_RUN], out_dir=str(out_dir))
@@ -86,3 +95,10 @@ def test_nothing_is_appended_without_a_good_backup(spark, extract, tmp_path, mon
     with pytest.raises(VerificationError, match="backup"):
         loads.weekly_history_append(spark, extract(usage_events=EVENTS), out_dir=str(tmp_path))
     assert loads.weekly_history(spark, str(folder)).partitions == []
+
+
+def test_an_append_that_changes_an_earlier_week_is_noticed(spark, extract, monkeypatch):
+    replace = PartitionedTable.replace
+    monkeypatch.setattr(PartitionedTable, "replace", lambda table, rows, weeks: replace(table, rows, table.partitions))
+    with pytest.raises(VerificationError, match="Earlier periods"):
+        loads.weekly_history_append(spark, extract(usage_events=EVENTS), run_dates=[FIRST_RUN, SECOND_RUN])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from custometry import execution
 from custometry.cli import find_jobs
+from custometry.operators.ordering import ranked
 from custometry.plans import revenue, usage
 from custometry.sources.extract import read_table
 from custometry.sources.storage import shared_folder
@@ -51,6 +52,15 @@ def test_a_lookup_lets_spark_split_a_hot_key(spark):
     assert "skew=true" in plan_of(joined)
 
 
+def test_ranks_survive_the_loss_of_all_shuffle_output(strained):
+    rows = strained.range(0, 5000, 1, 4).withColumn("value", F.col("id") % 3)
+    ranks = ranked(rows, [], ["value", "id"], "rank").groupBy("value").agg(F.sum(F.col("rank") * F.col("id")))
+    before = ranks.collect()
+    environment = strained._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_rows(ranks, before)
+
+
 def test_a_side_is_broadcast_only_within_the_limit(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from custometry.sources.partitioned import PartitionedTable
 from custometry.sources.publishing import latest_publication, publish_tables
 from custometry.sources.schemas import SchemaError
 from tests.compare import assert_rows
-from tests.rows import files_under
+from tests.rows import files_under, write_rows
 
 SCHEMA = "key int, value string"
 
@@ -23,6 +25,14 @@ def test_every_missing_and_mistyped_column_is_named(spark, tmp_path):
         read_table(spark, tmp_path, "catalogue_items")
 
 
+def test_a_table_that_changes_is_checked_again(spark, extract):
+    data = extract()
+    read_table(spark, data, "catalogue_items")
+    write_rows(Path(data, "catalogue_items.parquet"), "crm_accounts", [])
+    with pytest.raises(SchemaError, match="item_id is missing"):
+        read_table(spark, data, "catalogue_items")
+
+
 def test_a_publication_is_in_force_only_once_it_is_whole_and_verified(spark, tmp_path):
     folder, rows = str(tmp_path), local_frame(spark, [(1, "a"), (2, None)], SCHEMA)
     with pytest.raises(FileNotFoundError):

@@ -5,7 +5,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from custometry.execution import local_frame
+from custometry.execution import VerificationError, local_frame
+from custometry.operators import recommend
 from custometry.operators.regression import fit_effects
 from custometry.plans import recommendations, value
 from custometry.plans.inputs_sql import BINDING, TERRITORIES, USABLE_SCORES
@@ -110,3 +111,21 @@ def test_the_next_product_is_never_owned_and_never_a_default(spark, extract):
     )
     advice = recommendations.next_best_product(spark, data).drop("customer_segment")
     assert_rows(advice, [(1, "corporate"), (3, "corporate"), (4, "flagship")])
+
+
+def test_rules_are_scored_on_buyers_only_and_must_not_name_an_owned_product(spark, extract, monkeypatch):
+    segments = {1: "public", 2: None, 3: None}
+    later = [contract(1, "2025-12-31", product_family="municipal")]
+    later += [contract(2, "2024-01-02", product_family="corporate")]
+    data = extract(
+        crm_accounts=[{"account_id": i, "customer_segment": segment} for i, segment in segments.items()],
+        crm_contracts=[*map(contract, segments), *later],
+        legacy_scores=[score(1, 0.9), score(1, 0.4, "corporate"), score(1, 7.0, "municipal")],
+    )
+    assert_rows(
+        recommendations.recommendation_rule_backtest(spark, data),
+        [("ladder", 3, 2, 1, 0.5), ("segment", 3, 2, 2, 1.0), ("score", 1, 1, 0, 0.0)],
+    )
+    monkeypatch.setattr(recommend, "rule_recommendation", lambda order, owned: F.get(order, 0))
+    with pytest.raises(VerificationError, match="already owned"):
+        recommendations.recommendation_rule_backtest(spark, data)

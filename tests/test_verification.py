@@ -80,6 +80,11 @@ def test_a_broken_table_fails_its_own_checks_only_and_nothing_is_written(spark,
     assert files_under(data) == before
 
 
+def test_a_week_that_does_not_start_on_monday_is_refused(spark, tiny):
+    with pytest.raises(ValueError, match="Sunday"):
+        verification.monday_verification(spark, tiny, week_start=day("2026-05-24"))
+
+
 def test_a_check_with_many_subjects_is_returned_whole(spark, monkeypatch):
     monkeypatch.setattr(checks, "MAX_KEPT_SUBJECTS", 2)
     subjects = local_frame(spark, [("a", 0), ("b", 3), ("c", None), ("d", 0)], "subject string, findings int")
