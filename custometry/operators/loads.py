@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from custometry.execution import VerificationError, counted, local_frame, measure
+from custometry.execution import VerificationError, counted, local_frame, lookup, measure
 from custometry.functions.dates import month_of
 from custometry.functions.numeric import or_zero
 from custometry.operators.periods import during
@@ -55,7 +55,8 @@ class FactTable:
 
 def loadable_rows(candidates: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     """The candidates whose parent exists."""
-    return candidates.join(parents, key, "left_semi").select(candidates.columns)
+    known = parents.select(F.col(key).cast(candidates.schema[key].dataType)).dropna()
+    return lookup(candidates, known, [key], "left_semi")
 
 
 def orphan_report(candidates: DataFrame, parents: DataFrame, key: str) -> DataFrame:

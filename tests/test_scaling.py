@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from custometry import execution
 from custometry.cli import find_jobs
+from custometry.operators.loads import loadable_rows
 from custometry.operators.ordering import ranked
 from custometry.plans import revenue, usage
 from custometry.sources.extract import read_table
@@ -40,18 +41,30 @@ def test_no_job_plans_a_cross_join_or_a_row_by_row_udf(spark, empty, monkeypatch
         assert [plan for plan in plans if operator in plan] == []
 
 
-def test_a_lookup_lets_spark_split_a_hot_key(spark):
+@pytest.fixture
+def skewed(spark):
+    """Rows that nearly all have key 0, in a session that takes that much for a hot key."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
-    rows = session.range(0, 60_000, 1, 8).select("id", F.when(F.col("id") % 20 == 0, F.col("id")).alias("key"))
+    return session.range(0, 60_000, 1, 8).withColumn("key", F.when(F.col("id") % 20 == 1, F.col("id")).otherwise(0))
+
+
+def test_a_lookup_lets_spark_split_a_hot_key(skewed):
+    rows = skewed.withColumn("key", F.nullif("key", F.lit(0)))
     joined = execution.lookup(rows, rows.groupBy("key").count(), ["key"]).agg(F.max("id"), F.max("count"), F.count("*"))
     assert joined.collect() == [(59_999, 57_000, 60_000)]
     assert "skew=true" in plan_of(joined)
 
 
+def test_a_hot_parent_is_split_although_its_rows_are_deduplicated_next(skewed):
+    loadable = loadable_rows(skewed, skewed.sparkSession.range(100).toDF("key"), "key").distinct().groupBy().count()
+    assert loadable.collect() == [(57_005,)]
+    assert "skew=true" in plan_of(loadable)
+
+
 def test_ranks_survive_the_loss_of_all_shuffle_output(strained):
     rows = strained.range(0, 5000, 1, 4).withColumn("value", F.col("id") % 3)
     ranks = ranked(rows, [], ["value", "id"], "rank").groupBy("value").agg(F.sum(F.col("rank") * F.col("id")))
