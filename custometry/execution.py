@@ -1,8 +1,10 @@
 """The few ways in which these jobs steer Spark: checkpoints, checked collects and safe lookups."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import reduce
+from itertools import count
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from custometry.sources.storage import output_folder, shared_folder
+from custometry.sources.storage import scratch_folder, shared_folder
 
 T = TypeVar("T")
 R = TypeVar("R")
@@ -34,16 +36,22 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def write_out(df: DataFrame) -> DataFrame:
-    """`materialize` for loops: go through a Parquet table in the shared folder.
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A `materialize` for loops, which goes through Parquet tables that last until the end of the block.
 
     A checkpoint hands on its plan's size estimate, and joins multiply estimates. After a dozen
     passes the number has millions of digits and planning stalls. A table has its true size.
     """
-    spark = df.sparkSession
-    path = output_folder(spark, None, "intermediate")
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    with scratch_folder(spark) as folder:
+        numbers = count()
+
+        def write_out(df: DataFrame) -> DataFrame:
+            path = f"{folder}/{next(numbers)}"
+            df.write.parquet(path)
+            return spark.read.schema(df.schema).parquet(path)
+
+        yield write_out
 
 
 def measure(

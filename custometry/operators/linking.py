@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from custometry.execution import broadcast_if_small, counted, lookup, materialize, measure, write_out
+from custometry.execution import broadcast_if_small, counted, lookup, materialize, measure, scratch_tables
 from custometry.functions.numeric import or_zero
 from custometry.functions.text import name_key, non_empty, registration_key
 
@@ -57,11 +57,12 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     links = edges.filter(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root"))
     links, n_links = counted(links.distinct())
     moved = n_links
-    while moved:
-        shortened = _shorten_links(links.select("node", "root"), n_links)
-        links, progress = measure(shortened, write_out, links=F.count("*"), moved=F.count_if("moved"))
-        n_links, moved = progress["links"], progress["moved"]
-    return broadcast_if_small(links.select("node", "root"), n_links)
+    with scratch_tables(edges.sparkSession) as write_out:
+        while moved:
+            shortened = _shorten_links(links.select("node", "root"), n_links)
+            links, progress = measure(shortened, write_out, links=F.count("*"), moved=F.count_if("moved"))
+            n_links, moved = progress["links"], progress["moved"]
+        return broadcast_if_small(materialize(links.select("node", "root")), n_links)
 
 
 def duplicate_groups(accounts: DataFrame) -> DataFrame:

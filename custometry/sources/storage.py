@@ -1,6 +1,6 @@
 """Folders and pointer files on the file system that all executors share.
 
-Nothing here deletes. A result becomes visible when a numbered pointer file names it, so a run
+No result is ever deleted. A result becomes visible when a numbered pointer file names it, so a run
 that stops halfway leaves the previous result in force.
 """
 
@@ -8,6 +8,8 @@ import json
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
@@ -49,10 +51,28 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """Make a new shared folder, and remove it again at the end of the block."""
+    folder = output_folder(spark, None, "").rstrip("/")
+    system, location = _locate(spark, folder)
+    if system.exists(location) or not system.mkdirs(location):
+        raise RuntimeError(f"Could not make a new folder {folder}.")
+    try:
+        yield folder
+    finally:
+        system.delete(location, True)
+
+
+def full_url(spark: SparkSession, path: str) -> str:
+    """The path with its file system's scheme and authority, so that it means the same on every machine."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString().rstrip("/")
+
+
 def url_depth(spark: SparkSession, folder: str) -> int:
     """How many slash-separated steps the folder takes up in the full URL of a file inside it."""
-    system, location = _locate(spark, folder)
-    return len(re.split("/+", system.makeQualified(location).toString().rstrip("/")))
+    return len(re.split("/+", full_url(spark, folder)))
 
 
 def last_change(spark: SparkSession, path: str) -> tuple[int, int] | None:
