@@ -67,23 +67,24 @@ def _repeated_words(windows: Column) -> Column:
 
 def text_signals(docs: DataFrame) -> DataFrame:
     """Per document, the counts that the rules judge by. Each comes from its own row, without a shuffle."""
-    text, words, lines = F.col("text"), F.col("words"), F.col("lines")
-    placed = F.transform(
-        window_hashes(words, REPEAT_WINDOW), lambda value, start: F.struct(value.alias("hash"), start.alias("start"))
-    )
+    text, words, lines, hashes = map(F.col, ("text", "words", "lines", "hashes"))
+    placed = F.transform(hashes, lambda value, start: F.struct(value.alias("hash"), start.alias("start")))
+    # Most texts repeat no window, and are spared the sorting.
+    windows = F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), F.sort_array(placed)).otherwise(F.array())
     parsed = (
         docs.select("doc_id", text_or_empty().alias("text"))
         .withColumns({"words": words_of(text), "lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))})
-        .withColumns({"windows": F.sort_array(placed), "vocabulary": F.array_distinct(words)})
+        .withColumns({"hashes": window_hashes(words, REPEAT_WINDOW), "vocabulary": F.array_distinct(words)})
+        .withColumns({"windows": windows, "word_chars": F.length(F.array_join(words, ""))})
     )
     counts = {
         "n_words": F.size(words),
-        "word_chars": F.length(F.array_join(words, "")),
+        "word_chars": F.col("word_chars"),
         "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": _repeated_words(F.col("windows")),
         "n_lines": F.size(lines),
-        "n_letters": F.length(F.regexp_replace(text, r"\P{L}+", "")),
+        "n_letters": F.col("word_chars") - F.regexp_count(text, F.lit(r"[^\p{L}\s]")),
         "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
         "n_plain_words": F.regexp_count(text, F.lit(r"""(?<!\S)["(]?[\p{L}\p{M}'’-]++[.,;:!?]?[")]?(?!\S)""")),
         "n_distinct_words": F.size("vocabulary"),
