@@ -99,9 +99,8 @@ def _alignments(texts: DataFrame, windows: DataFrame, widths: Sequence[int]) ->
     The search over all texts carries hashes only. The few texts with a hit are then read again for
     what stands in their slots, each distinct text once.
     """
-    hits, n_hits = counted(
-        _with_windows(with_template(texts).drop("tokens"), widths).drop("template").join(windows, "window").distinct()
-    )
+    hashed = _with_windows(with_template(texts), widths).select("text_hash", "start", "window")
+    hits, n_hits = counted(hashed.join(windows, "window").drop("window").distinct())
     suspects = texts.join(broadcast_if_small(hits.select("text_hash").distinct(), n_hits), "text_hash", "left_semi")
     values = with_template(suspects.distinct()).select(
         "text_hash", F.posexplode_outer(F.arrays_zip("tokens", "template")).alias("position", "token")
