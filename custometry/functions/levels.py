@@ -12,7 +12,7 @@ def level_name(factor: str) -> Column:
     return F.coalesce(F.concat(F.lit(f"{factor}="), F.col(factor).cast("string")), F.lit(f"{factor} is null"))
 
 
-def _constant(value, kind: str) -> Column:
+def constant(value, kind: str) -> Column:
     """A nested literal, which Spark parses once, in place of an expression per entry."""
     return F.from_json(F.lit(json.dumps(value)), kind)
 
@@ -23,11 +23,11 @@ def sum_of_effects(factors: Iterable[str], models: Sequence[Mapping[str, float]]
     `which` is the position of a row's model. Indexing the tables keeps the generated code as
     short for many models as for one, and so short enough for the JVM to compile.
     """
-    total = _constant([model["intercept"] for model in models], "array<double>")[which]
+    total = constant([model["intercept"] for model in models], "array<double>")[which]
     for factor in factors:
         prefix, level = f"{factor}=", F.col(factor).cast("string")
         of_null = [model.get(f"{factor} is null", 0.0) for model in models]
         of_level = [{k.removeprefix(prefix): v for k, v in model.items() if k.startswith(prefix)} for model in models]
-        listed = F.coalesce(_constant(of_level, "array<map<string,double>>")[which][level], F.lit(0.0))
-        total += F.when(level.isNull(), _constant(of_null, "array<double>")[which]).otherwise(listed)
+        listed = F.coalesce(constant(of_level, "array<map<string,double>>")[which][level], F.lit(0.0))
+        total += F.when(level.isNull(), constant(of_null, "array<double>")[which]).otherwise(listed)
     return total

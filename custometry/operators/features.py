@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from custometry.execution import lookup
 from custometry.functions.dates import day_of, instant
 from custometry.functions.numeric import flag, or_zero
 
@@ -148,6 +149,12 @@ def first_confirmed_order(order_lines: DataFrame, product_family: str | None = N
     return confirmed_orders(lines).groupBy("entity_id").agg(F.min("order_date").alias("converted_on"))
 
 
+def before_conversion(history: DataFrame, entity: str, day: Column, conversions: DataFrame) -> DataFrame:
+    """The rows from before the day on which their entity converted, and all rows of those that never did."""
+    dated = lookup(history, conversions.select(F.col("entity_id").alias(entity), "converted_on"), [entity])
+    return dated.filter(F.col("converted_on").isNull() | (day < F.col("converted_on"))).drop("converted_on")
+
+
 def relationship_history(activities: DataFrame, freeze_date: date) -> DataFrame:
     """Per entity contacted before the freeze: first contact, contacts, refusal and salespeople."""
     return _contacts_at(activities, [freeze_date]).select("entity_id", F.inline("contacts"))

@@ -1,63 +1,34 @@
 """Logistic regression on weighted cells, with named terms and plain column expressions as scores.
 
 Entities with the same feature values are merged into one cell before fitting. The likelihood
-stays the same, while each of MLlib's iterations reads the cells instead of the whole register.
+stays the same, while each Newton step reads the cells instead of the whole register.
 """
 
 import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.errors import UnsupportedOperationException
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custometry.execution import collect_bounded, local_frame
-from custometry.functions.levels import level_name, sum_of_effects
+from custometry.functions.levels import sum_of_effects
+from custometry.functions.numeric import ratio
+from custometry.operators.equations import Design, Equations, Fit, sum_equations
 
 log = logging.getLogger(__name__)
 
 Z_95 = 1.959964
 MAX_ITERATIONS = 30
+_LONGEST_STEP = 4.0
 COEFFICIENT_SCHEMA = (
     "term string, coefficient double, std_error double, ci_low double, ci_high double, significant boolean"
 )
 
 
-@dataclass(frozen=True)
-class Design:
-    """A model's terms: chosen levels of categorical columns, then numeric columns as they are.
-
-    Levels that are not listed share their column's baseline, so null and unseen values are
-    scored like any other. An interaction is a column that the caller derives.
-    """
-
-    levels: dict[str, list[str]]
-    numeric: Sequence[str] = ()
-
-    @property
-    def indicators(self) -> list[str]:
-        return [name for names in self.levels.values() for name in names]
-
-    @property
-    def terms(self) -> list[str]:
-        return [*self.indicators, *self.numeric]
-
-    def encode(self, cells: DataFrame) -> DataFrame:
-        """Add `features`, a vector in the order of `terms`."""
-        parts = list(self.numeric)
-        if self.indicators:
-            one_hot = CountVectorizerModel.from_vocabulary(self.indicators, "_levels", "_one_hot")
-            cells = one_hot.transform(cells.withColumn("_levels", F.array(*map(level_name, self.levels))))
-            parts.insert(0, "_one_hot")
-        if not parts:
-            return cells
-        return VectorAssembler(inputCols=parts, outputCol="features").transform(cells).drop("_levels", "_one_hot")
-
-
 @dataclass(frozen=True)
 class LogisticModel:
     """A fitted model. Coefficients and errors start with the intercept; an unknown error is None."""
@@ -97,11 +68,11 @@ class LogisticModel:
 
 
 def probability_by(models: Sequence[LogisticModel], which: Column | int) -> Column:
-    """The score by one of several models of the same design; `which` is the position of a row's model."""
-    design, coefficients = models[0].design, [model.by_term for model in models]
-    log_odds = sum_of_effects(design.levels, coefficients, which)
-    for name in design.numeric:
-        log_odds += F.col(name) * F.lit([terms[name] for terms in coefficients])[which]
+    """The score by one of several models; `which` is the position of a row's model."""
+    coefficients = [model.by_term for model in models]
+    log_odds = sum_of_effects(sorted({name for model in models for name in model.design.levels}), coefficients, which)
+    for name in sorted({name for model in models for name in model.design.numeric}):
+        log_odds += F.col(name) * F.lit([terms.get(name, 0.0) for terms in coefficients])[which]
     return 1.0 / (1.0 + F.exp(-log_odds))
 
 
@@ -115,35 +86,62 @@ def _base_rate_model(design: Design, rows: int, events: int) -> LogisticModel:
     return LogisticModel(design, [intercept] + [0.0] * n_terms, [error] + [None] * n_terms, both, 0, both)
 
 
-def fit_logistic(encoded: DataFrame, design: Design, rows: int, events: int, ridge: float = 0.0) -> LogisticModel:
-    """Fit by reweighted least squares on materialized cells with `features`, `n` and `events`.
+class Sample(NamedTuple):
+    """What one model is fitted on: a design, its totals, and the counts of each cell that add up to them."""
 
-    `rows` and `events` are the totals of the two counts. `ridge` is roughly the precision of a
-    normal prior on each slope; it keeps a level without buyers from running off to infinity.
-    At 0 the fit is plain maximum likelihood.
-    """
-    if not design.terms or not 0 < events < rows:
-        return _base_rate_model(design, rows, events)
-
-    estimator = GeneralizedLinearRegression(
-        family="binomial",
-        labelCol="_rate",
-        weightCol="n",
-        # MLlib weighs the penalty against the mean loss, that is per unit of information.
-        regParam=ridge / (events * (1 - events / rows)),
-        maxIter=MAX_ITERATIONS,
-        tol=1e-4 if ridge else 1e-8,
-    )
-    fitted = estimator.fit(encoded.withColumn("_rate", F.col("events") / F.col("n")))
-    try:
-        *slope_errors, intercept_error = fitted.summary.coefficientStandardErrors
-        errors = [error if math.isfinite(error) else None for error in (intercept_error, *slope_errors)]
-    except UnsupportedOperationException:
-        log.warning("The terms are linearly dependent, so their coefficients have no standard errors.")
-        errors = [None] * (len(design.terms) + 1)
-    iterations = fitted.summary.numIterations
-    coefficients = [fitted.intercept, *fitted.coefficients.toArray().tolist()]
-    if ridge:
+    design: Design
+    rows: int
+    events: int
+    cell_rows: Column
+    cell_events: Column
+
+
+class _NewtonSearch:
+    """The state of one fit, which starts at the base rate."""
+
+    def __init__(self, sample: Sample, ridge: float):
+        self.fit = Fit(sample.design, sample.cell_rows, ratio(sample.cell_events, sample.cell_rows))
+        self.model = _base_rate_model(sample.design, sample.rows, sample.events)
+        self.done = not (sample.design.terms and self.model.saw_both_classes)
+        self.at = np.array(self.model.coefficients)
+        self._ridge, self._penalty = ridge, np.r_[0.0, np.full(len(self.at) - 1, ridge)]
+        self._best, self._best_loss = self.at, math.inf
+
+    def advance(self, equations: Equations, iteration: int) -> None:
+        """Step on from `at`, or go half the way back if the last step made the fit worse."""
+        loss = equations.loss + self._penalty @ self.at**2 / 2
+        if loss > self._best_loss * (1 + 1e-12):
+            self.at = (self.at + self._best) / 2
+            return
+        step, variances = equations.solve(self._penalty, self.at)
+        longest = np.abs(step).max()
+        self._best, self._best_loss, self.at = self.at, loss, self.at + step / max(1.0, longest / _LONGEST_STEP)
+        # The error left after a step is about its square, and a score needs less precision than an interval.
+        arrived = bool(longest < (0.02 if self._ridge else 1e-7))
+        # Long steps that gain nothing mean that a coefficient is running off to infinity.
+        self.done = arrived or (not self._ridge and longest > 0.5 and equations.gradient @ step < 1e-4)
+        errors = [None] * len(step) if variances is None else np.sqrt(variances).tolist()
         # The last digits depend on the order of summation, and would reorder tied prospects from run to run.
-        coefficients = [round(value, 8) for value in coefficients]
-    return LogisticModel(design, coefficients, errors, iterations < MAX_ITERATIONS and None not in errors, iterations)
+        coefficients = (self.at.round(8) if self._ridge else self.at).tolist()
+        self.model = LogisticModel(self.fit.design, coefficients, errors, arrived and None not in errors, iteration)
+
+
+def fit_logistic_models(cells: DataFrame, samples: Sequence[Sample], ridge: float = 0.0) -> list[LogisticModel]:
+    """Fit a model to each sample of the materialized cells, with any number of terms. All share each pass.
+
+    `ridge` is the precision of a normal prior on each slope; it keeps a level without buyers from
+    running off to infinity. At 0 the fit is plain maximum likelihood.
+    """
+    searches = [_NewtonSearch(sample, ridge) for sample in samples]
+    for iteration in range(1, MAX_ITERATIONS + 1):
+        if not (going := [search for search in searches if not search.done]):
+            break
+        summed = sum_equations(cells, [own.fit for own in going], [own.at for own in going], logistic=True)
+        for search, equations in zip(going, summed):
+            search.advance(equations, iteration)
+    return [search.model for search in searches]
+
+
+def fit_logistic(cells: DataFrame, design: Design, rows: int, events: int, ridge: float = 0.0) -> LogisticModel:
+    """Fit one model on cells with `n` and `events`, of which `rows` and `events` are the totals."""
+    return fit_logistic_models(cells, [Sample(design, rows, events, F.col("n"), F.col("events"))], ridge)[0]

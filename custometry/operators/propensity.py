@@ -1,24 +1,24 @@
 """Explainable propensity models: choosing their terms, fitting them and validating them three ways."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from custometry.execution import concurrently, local_frame, materialize, measure
+from custometry.execution import concurrently, local_frame, measure
 from custometry.functions.levels import level_name
-from custometry.functions.numeric import or_zero
+from custometry.functions.numeric import or_zero, ratio
 from custometry.operators.cooccurrence import co_occurrences
-from custometry.operators.logistic import Design, LogisticModel, fit_logistic, probability_by
+from custometry.operators.equations import Design
+from custometry.operators.logistic import Z_95, LogisticModel, Sample, fit_logistic, fit_logistic_models, probability_by
+from custometry.operators.ordering import ranked
 from custometry.operators.validation import SCORE, rank_by_score, roc_auc
 
 CHECKS = ("in_sample", "cross_validated", "out_of_time")
-DECISION_SCHEMA = "signal_rank int, term string, chi_square double, decision string"
 RIDGE = 0.5
-# More terms than this no longer make a model that anyone can read.
-MAX_TERMS = 1000
+CANDIDATES_AT_ONCE = 200
 NEARLY_COLLINEAR = 0.8
 
 
@@ -44,6 +44,16 @@ class TrainingCells:
     def events(self) -> int:
         return sum(self.fold_events)
 
+    def without(self, fold: int) -> "TrainingCells":
+        """The entities of the other folds, as one fold."""
+        cells = self.cells.select(*self.factors, *_counts_without(fold)).filter(F.col("n") > 0)
+        rows, events = self.rows - self.fold_rows[fold], self.events - self.fold_events[fold]
+        return TrainingCells(cells, self.factors, [rows], [events], 0)
+
+
+def _counts_without(fold: int) -> list[Column]:
+    return [(F.col(count) - F.col(f"fold_{count}")[fold]).alias(count) for count in ("n", "events")]
+
 
 def training_cells(
     entities: DataFrame, factors: Sequence[str], label: str, later_label: str | None = None, folds: int = 1
@@ -97,12 +107,13 @@ def full_design(training: TrainingCells, min_events: Mapping[str, int]) -> Desig
     """A term for every level with enough events; the others fold into their factor's baseline.
 
     The baseline is the factor's commonest level. A level so large that it should have had
-    `min_events` events keeps its term without them, since their absence is the finding.
+    `min_events` events keeps its term without them, since their absence is the finding. Nothing
+    else limits the terms, and only the levels that get one leave the executors.
     """
     needed = F.create_map(*(F.lit(part) for name in training.factors for part in (name, min_events.get(name, 1))))
     evidence = F.greatest("events", F.col("n") * (training.events / max(training.rows, 1)))
     supported = _level_counts(training).filter(evidence >= needed[F.col("factor")])
-    largest = supported.orderBy(F.desc("n"), "term").limit(MAX_TERMS).collect()
+    largest = sorted(supported.collect(), key=lambda level: (-level.n, level.term))
     baselines = {level.factor: level.term for level in reversed(largest)}
     return _design_of([level for level in largest if level.term != baselines[level.factor]])
 
@@ -118,72 +129,69 @@ def indicator_covariance(training: TrainingCells, terms: Sequence[str]) -> np.nd
     return together - np.outer(np.diag(together), np.diag(together))
 
 
+def _candidates(training: TrainingCells) -> DataFrame:
+    """Every level that is related to the label at all, with its `chi_square` against it."""
+    rate, n = training.events / max(training.rows, 1), F.col("n").cast("double")
+    variance = n * (1 - n / max(training.rows, 1)) * (rate * (1 - rate))
+    signal = F.try_divide((F.col("events") - n * rate) ** 2, variance)
+    return _level_counts(training).withColumn("chi_square", signal).filter(F.col("chi_square") > 0)
+
+
 @dataclass(frozen=True)
 class Selection:
-    """A reduced design, the covariance of its terms, and a row of `DECISION_SCHEMA` per candidate."""
+    """A reduced design, the covariance of its terms, and the candidates that it was chosen from."""
 
     design: Design
     covariance: np.ndarray
-    decisions: list[tuple[int, str, float, str]]
+    candidates: DataFrame
+    n_considered: int
+
+    def decisions(self) -> DataFrame:
+        """Every candidate's `signal_rank`, `term` and `chi_square`, and the `decision` on it."""
+        decision = (
+            F.when(F.col("term").isin(self.design.terms), "selected")
+            .when(F.col("signal_rank") <= self.n_considered, "collinear")
+            .otherwise("over_budget")
+        )
+        in_order = ranked(self.candidates, [], [F.desc("chi_square"), "term"], "signal_rank")
+        return in_order.select(F.col("signal_rank").cast("int"), "term", "chi_square", decision.alias("decision"))
 
 
 def budgeted_design(training: TrainingCells, budget: int) -> Selection:
     """Take levels in order of chi-square against the label until `budget` parameters are spent.
 
     A level is passed over if the terms already taken explain `NEARLY_COLLINEAR` of its variance:
-    fitted together, such terms cancel out and both look unimportant.
+    fitted together, such terms cancel out and both look unimportant. The candidates are read a page
+    at a time, for as long as there is budget left.
     """
-    rate = training.events / max(training.rows, 1)
-    n = F.col("n").cast("double")
-    variance = n * (1 - n / max(training.rows, 1)) * (rate * (1 - rate))
-    signal = F.try_divide((F.col("events") - n * rate) ** 2, variance)
-    scored = _level_counts(training).withColumn("signal", signal).filter(F.col("signal") > 0)
-    candidates = scored.orderBy(F.desc("signal"), "term").limit(MAX_TERMS).collect()
-    terms = [level.term for level in candidates]
-    covariance = indicator_covariance(training, terms)
-
-    taken: list[int] = []
-    decisions = []
-    for i, level in enumerate(candidates):
-        shared = covariance[taken, i]
-        explained = shared @ np.linalg.solve(covariance[np.ix_(taken, taken)], shared) / covariance[i, i]
-        if len(taken) >= budget:
-            decision = "over_budget"
-        elif explained >= NEARLY_COLLINEAR:
-            decision = "collinear"
-        else:
-            decision = "selected"
-            taken.append(i)
-        decisions.append((i + 1, level.term, level.signal, decision))
-
-    design = _design_of([candidates[i] for i in taken])
-    kept = [terms.index(term) for term in design.terms]
-    return Selection(design, covariance[np.ix_(kept, kept)], decisions)
-
-
-def _fit_leaving_out(training: TrainingCells, design: Design, folds: Sequence[int | None]) -> list[LogisticModel]:
-    """One model per entry, fitted side by side without that fold; None leaves nothing out."""
-    encoded = materialize(design.encode(training.cells).drop(*training.factors))
-
-    def fit(fold: int | None) -> LogisticModel:
-        if fold is None:
-            return fit_logistic(encoded, design, training.rows, training.events, RIDGE)
-        rest = encoded.withColumns({count: F.col(count) - F.col(f"fold_{count}")[fold] for count in ("n", "events")})
-        rows, events = training.rows - training.fold_rows[fold], training.events - training.fold_events[fold]
-        return fit_logistic(rest.filter(F.col("n") > 0), design, rows, events, RIDGE)
-
-    return concurrently(encoded.sparkSession, fit, folds)
+    candidates, taken, covariance, n_considered = _candidates(training), [], np.zeros((0, 0)), 0
+    in_order = candidates.orderBy(F.desc("chi_square"), "term")
+    while len(taken) < budget and (page := in_order.offset(n_considered).limit(CANDIDATES_AT_ONCE).collect()):
+        levels, chosen = [*taken, *page], list(range(len(taken)))
+        covariance = indicator_covariance(training, [level.term for level in levels])
+        for i in range(len(taken), len(levels)):
+            if len(chosen) == budget:
+                break
+            shared, n_considered = covariance[chosen, i], n_considered + 1
+            explained = shared @ np.linalg.solve(covariance[np.ix_(chosen, chosen)], shared)
+            if explained < NEARLY_COLLINEAR * covariance[i, i]:
+                chosen.append(i)
+        taken, covariance = [levels[i] for i in chosen], covariance[np.ix_(chosen, chosen)]
+
+    design, terms = _design_of(taken), [level.term for level in taken]
+    order = [terms.index(term) for term in design.terms]
+    return Selection(design, covariance[np.ix_(order, order)], candidates, n_considered)
 
 
 def fit_propensity(training: TrainingCells, design: Design) -> LogisticModel:
     """Fit the design on all entities."""
-    return _fit_leaving_out(training, design, [None])[0]
+    return fit_logistic(training.cells, design, training.rows, training.events, RIDGE)
 
 
 def score_and_rank(model: LogisticModel, entities: DataFrame, label: str) -> DataFrame:
-    """Score every entity, and give those with `label` 0 a `call_rank`."""
-    scored = entities.select("entity_id", label, model.probability().alias(SCORE))
-    return rank_by_score(scored, [label]).withColumn("call_rank", F.when(F.col(label) == 0, F.col("call_rank")))
+    """Score the materialized entities, and give those with `label` 0 a `call_rank`. Only they are sorted."""
+    scored, is_prospect = entities.select("entity_id", label, model.probability().alias(SCORE)), F.col(label) == 0
+    return rank_by_score(scored.filter(is_prospect)).unionByName(scored.filter(~is_prospect), allowMissingColumns=True)
 
 
 def evaluate_model(
@@ -222,8 +230,51 @@ def evaluate_model(
     )
 
 
-def validate_three_ways(training: TrainingCells, design: Design) -> tuple[LogisticModel, DataFrame]:
-    """Fit the design on all entities and without each fold; return the full model and `evaluate_model`."""
+def validate_three_ways(
+    training: TrainingCells, choose_design: Callable[[TrainingCells], Design]
+) -> tuple[LogisticModel, DataFrame]:
+    """Choose terms and fit on all entities and without each fold; return the full model and `evaluate_model`.
+
+    Choosing terms by the labels is part of fitting. Done once for all folds, it would let each
+    fold's labels shape its own model, and noise would cross-validate as signal.
+    """
     folds = [fold for fold, rows in enumerate(training.fold_rows) if rows]
-    model, *fold_models = _fit_leaving_out(training, design, [None, *folds])
+    parts = [training, *map(training.without, folds)]
+    designs = concurrently(training.cells.sparkSession, choose_design, parts)
+    counts = [(F.col("n"), F.col("events")), *map(_counts_without, folds)]
+    samples = [Sample(design, part.rows, part.events, *own) for design, part, own in zip(designs, parts, counts)]
+    model, *fold_models = fit_logistic_models(training.cells, samples, RIDGE)
     return model, evaluate_model(training, model, dict(zip(folds, fold_models)))
+
+
+def factor_findings(training: TrainingCells, model: LogisticModel) -> DataFrame:
+    """Per `factor` and `level` of a model with one baseline per factor: its effect with and without the others.
+
+    The raw effect, that of a model of its factor alone, follows from the counts. A level that is
+    significant only then merely goes along with something else that predicts.
+    """
+    counts, lost = _level_counts(training), F.col("n") - F.col("events")
+    variance = ratio(1, "events") + ratio(1, lost)
+    odds = counts.withColumns({"log_odds": F.log(ratio("events", lost)), "variance": variance})
+    levels = odds.join(model.coefficient_table(counts.sparkSession), "term", "left")
+    is_baseline = F.col("coefficient").isNull()
+    baselines = levels.filter(is_baseline).select("factor", F.struct("log_odds", "variance").alias("baseline"))
+    raw = F.when(~is_baseline, F.col("log_odds") - F.col("baseline.log_odds"))
+    raw_error = F.when(~is_baseline, F.sqrt(F.col("variance") + F.col("baseline.variance")))
+    finding = (
+        F.when(is_baseline, "baseline")
+        .when(F.col("significant"), "predicts")
+        .when(F.abs(raw) > Z_95 * raw_error, "only_appears_to")
+        .otherwise("no_signal")
+    )
+    return levels.join(F.broadcast(baselines), "factor").select(
+        "factor",
+        F.substr("term", F.length("factor") + 2).alias("level"),
+        F.col("n").alias("n_entities"),
+        F.col("events").alias("positives"),
+        "coefficient",
+        "std_error",
+        raw.alias("raw_coefficient"),
+        raw_error.alias("raw_std_error"),
+        finding.alias("finding"),
+    )

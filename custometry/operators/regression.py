@@ -1,24 +1,21 @@
 """Least squares on categorical attributes, for many groups and targets in one pass.
 
 With one effect per level, a fit depends only on the count, mean and variance within each cell
-of levels. Spark computes those; what is left to solve has the size of the model, not of the
-data. Unlike an iterative solver, the result stays exact when levels are redundant.
+of levels. Spark computes those and sums their normal equations; what is left to solve has the
+size of the model. Unlike an iterative solver, the result stays exact when levels are redundant.
 """
 
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from custometry.execution import collect_bounded
+from custometry.execution import materialize
 from custometry.functions.levels import level_name, sum_of_effects
 from custometry.functions.stats import bounded_mean
-
-MAX_CELLS = 500_000
-MAX_LEVELS = 4096
+from custometry.operators.equations import Design, Equations, Fit, sum_equations
 
 
 @dataclass(frozen=True)
@@ -37,37 +34,38 @@ class EffectsModel:
         return sum_of_effects(self.factors, [self.effects])
 
 
-def _solve(group: str, target: str, factors: Sequence[str], cells: Sequence[Row]) -> EffectsModel:
-    position = {name: i for i, name in enumerate(sorted({name for cell in cells for name in cell.levels}))}
-    if len(position) > MAX_LEVELS:
-        raise ValueError(f"{group} has {len(position):,} levels; at most {MAX_LEVELS:,} can be fitted.")
-    levels = np.array([[position[name] for name in cell.levels] for cell in cells])
-    n, means, within = np.array([(cell.n, *cell[target]) for cell in cells]).T
-    mean = means[0] + np.average(means - means[0], weights=n)
-    centred = means - mean
-
-    gram, moments = np.zeros((len(position), len(position))), np.zeros(len(position))
-    np.add.at(gram, (levels[:, :, None], levels[:, None, :]), n[:, None, None])
-    np.add.at(moments, levels, (n * centred)[:, None])
-    # Scaling to a unit diagonal keeps a level of one row apart from a redundant one.
-    scale = np.sqrt(np.diag(gram))
-    effects = np.linalg.lstsq(gram / np.outer(scale, scale), moments / scale, rcond=1e-13)[0] / scale
-
-    total = n @ (within + centred**2)
-    residual = n @ (within + (centred - effects[levels].sum(axis=1)) ** 2)
-    r_squared = float(1 - residual / total) if total > 0 else None
-    named = {"intercept": float(mean), **dict(zip(position, effects.tolist()))}
-    return EffectsModel(group, target, int(n.sum()), r_squared, named, factors)
+def _effects(design: Design, equations: Equations, origin: float, within: float) -> tuple[float | None, dict]:
+    """R-squared and the effects, from equations at `origin` and the sum of squares within the cells."""
+    effects, counts = equations.solve().step, equations.diagonal
+    by_mean = equations.gradient[0] ** 2 / counts[0]
+    total, explained = within + 2 * equations.loss - by_mean, equations.gradient @ effects - by_mean
+    for places in design.places.values():
+        mean = np.average(effects[places], weights=counts[places])
+        effects[places] -= mean
+        effects[0] += mean
+    effects[0] += origin
+    return float(explained / total) if total > 0 else None, dict(zip(["intercept", *design.terms], effects.tolist()))
 
 
 def fit_effects(df: DataFrame, group: str, factors: Sequence[str], targets: Mapping[str, Column]) -> list[EffectsModel]:
-    """One unpenalised model per value of `group` and named non-null target. Null is a level."""
-    cells = df.groupBy(group, *factors).agg(
-        F.array(*map(level_name, factors)).alias("levels"),
-        F.count("*").alias("n"),
-        *(F.array(bounded_mean(y), F.var_pop(y)).alias(name) for name, y in targets.items()),
+    """One unpenalised model per non-null value of `group` and named non-null target. Null is a level."""
+    moments = (F.array(bounded_mean(y), F.var_pop(y)).alias(name) for name, y in targets.items())
+    cells = materialize(df.groupBy(group, *factors).agg(F.count("*").alias("n"), *moments))
+    means = {name: F.col(name)[0] for name in targets}
+    summaries = cells.groupBy(group).agg(
+        F.sum("n"),
+        F.array(*(F.sort_array(F.collect_set(level_name(factor))) for factor in factors)),
+        F.array(*(F.array(bounded_mean(means[name]), F.sum(F.col("n") * F.col(name)[1])) for name in targets)),
     )
-    per_group = defaultdict(list)
-    for cell in sorted(collect_bounded(cells, MAX_CELLS, "cells of levels to fit"), key=lambda cell: cell.levels):
-        per_group[cell[group]].append(cell)
-    return [_solve(name, target, factors, per_group[name]) for name in sorted(per_group) for target in targets]
+    fits, starts, facts = [], [], []
+    for name, n, levels, spreads in sorted(summaries.collect()):
+        design = Design(dict(zip(factors, levels)))
+        for target, (origin, within) in zip(targets, spreads):
+            fits.append(Fit(design, F.when(F.col(group) == name, F.col("n")), means[target]))
+            starts.append(np.r_[origin, np.zeros(len(design.terms))])
+            facts.append((name, target, n, origin, within))
+    summed = sum_equations(cells, fits, starts, logistic=False) if fits else []
+    return [
+        EffectsModel(name, target, n, *_effects(fit.design, equations, origin, within), factors)
+        for (name, target, n, origin, within), fit, equations in zip(facts, fits, summed)
+    ]

@@ -9,24 +9,17 @@ from pyspark.sql import functions as F
 
 from custometry.functions.dates import day_of
 from custometry.operators.audits import collapse_rare_levels, field_agreement, leakage_audit
-from custometry.operators.features import FEATURE_SCHEMA, conversion_label, first_confirmed_order, industry_group
+from custometry.operators.features import conversion_label, first_confirmed_order, industry_group
 from custometry.plans import inputs
 from custometry.plans.defaults import FLAGSHIP, FREEZE
 from custometry.sources.extract import Extract
 from custometry.sources.partitioned import PartitionedTable
-from custometry.sources.storage import output_folder
 
 log = logging.getLogger(__name__)
 
 YEARLY_FREEZES = tuple(date(year, 1, 1) for year in range(2022, 2027))
 
 
-def feature_table(spark: SparkSession, out_dir: str | None, product_family: str) -> PartitionedTable:
-    """A family's stored feature table, kept by freeze date."""
-    folder = output_folder(spark, out_dir, f"features/{product_family}")
-    return PartitionedTable(spark, folder, FEATURE_SCHEMA, "freeze_date")
-
-
 def _store_snapshots(table: PartitionedTable, extract: Extract, product_family: str, dates: Sequence[date]) -> None:
     table.replace(inputs.feature_snapshots(extract, product_family, dates), dates)
 
@@ -44,7 +37,7 @@ def propensity_feature_table(
     The label comes from confirmed orders, not from the CRM's customer flag, which goes stale. A
     rerun replaces the snapshot of its own date and no other. Returns the stored snapshot.
     """
-    table = feature_table(spark, out_dir, product_family)
+    table = inputs.feature_table(spark, out_dir, product_family)
     _store_snapshots(table, Extract(spark, data_dir), product_family, [freeze_date])
     return table.read([freeze_date])
 
@@ -63,7 +56,7 @@ def feature_snapshot_backfill(
     restart only completes the rest; `propensity_feature_table` rebuilds a single one. Returns
     the history columns and the label of the stored snapshots.
     """
-    table = feature_table(spark, out_dir, product_family)
+    table = inputs.feature_table(spark, out_dir, product_family)
     missing = sorted({day for day in freeze_dates if str(day) not in table.partitions})
     log.info("Snapshots to build: %s", ", ".join(map(str, missing)) or "none")
     if missing:

@@ -3,12 +3,15 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custometry.operators.conversion import earliest_conversion, gather_evidence
-from custometry.operators.features import active_population, build_features, resolve_territory
+from custometry.operators.features import FEATURE_SCHEMA, active_population, build_features, resolve_territory
 from custometry.sources.extract import Extract
+from custometry.sources.partitioned import PartitionedTable
+from custometry.sources.schemas import TABLES, ddl
+from custometry.sources.storage import output_folder
 
 
 def located_entities(extract: Extract, keep_unmapped: bool = True) -> DataFrame:
@@ -30,6 +33,38 @@ def feature_snapshots(extract: Extract, product_family: str, freeze_dates: Seque
     return build_features(market, extract["crm_activities"], extract["order_lines"], product_family, freeze_dates)
 
 
+def feature_table(spark: SparkSession, out_dir: str | None, product_family: str) -> PartitionedTable:
+    """A family's stored feature table, kept by freeze date."""
+    folder = output_folder(spark, out_dir, f"features/{product_family}")
+    return PartitionedTable(spark, folder, FEATURE_SCHEMA, "freeze_date")
+
+
+def features_at(extract: Extract, product_family: str, freeze_date: date, features_dir: str | None) -> DataFrame:
+    """The snapshot that a feature job stored in `features_dir`; without that folder, one built from the history."""
+    if not features_dir:
+        return feature_snapshots(extract, product_family, [freeze_date])
+    table = feature_table(extract.spark, features_dir, product_family)
+    if str(freeze_date) not in table.partitions:
+        raise FileNotFoundError(f"{table.path} has no snapshot of {freeze_date}.")
+    return table.read([freeze_date])
+
+
+def score_table(spark: SparkSession, out_dir: str) -> PartitionedTable:
+    """The stored scores of the current models, with the columns of `legacy_scores`, kept by family and freeze date."""
+    snapshot = "concat(product_family, '_', freeze_date)"
+    return PartitionedTable(spark, output_folder(spark, out_dir, "scores"), ddl(TABLES["legacy_scores"]), snapshot)
+
+
+def scores(extract: Extract, scores_dir: str | None) -> DataFrame:
+    """The scores that a scoring run stored in `scores_dir`; without that folder, those of the retired model."""
+    if not scores_dir:
+        return extract["legacy_scores"]
+    table = score_table(extract.spark, scores_dir)
+    if not table.partitions:
+        raise FileNotFoundError(f"{table.path} holds no scores.")
+    return table.read()
+
+
 def family_conversions(extract: Extract, product_family: str) -> DataFrame:
     """Per entity, the earliest date on which any channel shows it taking the family."""
     lines = extract["order_lines"].filter(F.col("product_family") == product_family)

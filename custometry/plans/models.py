@@ -1,7 +1,8 @@
 """Propensity models, from raw history to a validated call list.
 
 They are logistic regressions on banded features, because a sales director has to be able to
-read from the coefficients why an organisation is on the list.
+read from the coefficients why an organisation is on the list. Given `features_dir`, the `out_dir`
+of a feature job, a job reads the stored snapshot instead of building it from the history.
 """
 
 import logging
@@ -11,14 +12,25 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custometry.execution import local_frame, materialize, measure
+from custometry.execution import concurrently, lookup, materialize, measure, small_side, stack
+from custometry.functions.dates import day_of
 from custometry.functions.numeric import flag, or_zero, ratio
 from custometry.functions.stats import banded
 from custometry.operators import propensity
+from custometry.operators.audits import collapse_rare_levels
 from custometry.operators.catalogue import lines_of_class, wins_by_search
 from custometry.operators.conversion import out_of_time_labels
-from custometry.operators.features import confirmed_orders, conversion_label, first_confirmed_order, sector_flags
-from custometry.operators.logistic import Design, LogisticModel, fit_logistic
+from custometry.operators.equations import Design
+from custometry.operators.features import (
+    before_conversion,
+    build_features,
+    confirmed_orders,
+    conversion_label,
+    first_confirmed_order,
+    industry_group,
+    sector_flags,
+)
+from custometry.operators.logistic import LogisticModel, fit_logistic
 from custometry.operators.specification import EVENTS_PER_PARAMETER, inflation_table
 from custometry.operators.validation import SCORE, calibration_deciles
 from custometry.plans import inputs
@@ -62,6 +74,14 @@ REDUCED_FACTORS = (
     "owns_other_products",
 )
 LARGE_BANDS = ("50-249", "250+")
+HISTORY = ("contact_count", "ever_refused", "distinct_owners", "days_since_first_contact", "other_products_owned")
+# The factors of the ideal-customer model, and the attribute that each is made from.
+PROFILE_FACTORS = {
+    "industry": "industry_code",
+    "legal_form": "legal_form_code",
+    "size_band": "employee_band",
+    "territory": "territory_id",
+}
 
 
 def with_model_factors(features: DataFrame) -> DataFrame:
@@ -78,11 +98,11 @@ def with_model_factors(features: DataFrame) -> DataFrame:
     )
 
 
-def _features(extract: Extract, product_family: str, freeze_date: date) -> DataFrame:
-    return with_model_factors(inputs.feature_snapshots(extract, product_family, [freeze_date]))
+def _features(extract: Extract, product_family: str, freeze_date: date, features_dir: str | None = None) -> DataFrame:
+    return with_model_factors(inputs.features_at(extract, product_family, freeze_date, features_dir))
 
 
-def _publish_model(
+def publish_model(
     spark: SparkSession, folder: str, model: LogisticModel, sheets: dict[str, DataFrame], **notes
 ) -> Publication:
     """Publish a model's coefficients with its other sheets, and record whether the fit converged."""
@@ -102,14 +122,15 @@ def published_model(spark: SparkSession, folder: str) -> LogisticModel:
     return LogisticModel.from_table(published.read("coefficients"), Design(**notes["design"]), notes["converged"])
 
 
-def _fit_full_model(entities: DataFrame) -> LogisticModel:
+def fit_full_model(entities: DataFrame) -> LogisticModel:
+    """Fit `is_converted` on every level of `FULL_MODEL` that has the evidence for a term."""
     training = propensity.training_cells(entities, list(FULL_MODEL), "is_converted")
     return propensity.fit_propensity(training, propensity.full_design(training, FULL_MODEL))
 
 
 def _publish_call_list(spark: SparkSession, folder: str, model: LogisticModel, entities: DataFrame) -> DataFrame:
     scored = propensity.score_and_rank(model, entities, "is_converted").withMetadata(SCORE, {"comment": RANKING_ONLY})
-    published = _publish_model(spark, folder, model, {"scored_register": scored}, caution=RANKING_ONLY)
+    published = publish_model(spark, folder, model, {"scored_register": scored}, caution=RANKING_ONLY)
     log.info(RANKING_ONLY)
     return published.read("scored_register")
 
@@ -120,6 +141,7 @@ def propensity_call_list(
     *,
     freeze_date: date = FREEZE,
     product_family: str = FLAGSHIP,
+    features_dir: str | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Fit the propensity model, score the whole market, and rank the non-customers for calling.
@@ -128,10 +150,10 @@ def propensity_call_list(
     gathers all the years before the freeze, so the scores overstate the chance of a purchase in
     any one year: they rank and do not forecast, as the manifest and the column's comment say.
     """
-    features = _features(Extract(spark, data_dir), product_family, freeze_date)
+    features = _features(Extract(spark, data_dir), product_family, freeze_date, features_dir)
     entities = materialize(features.select("entity_id", "is_converted", *FULL_MODEL))
     folder = output_folder(spark, out_dir, f"call_list/{product_family}/{freeze_date}")
-    return _publish_call_list(spark, folder, _fit_full_model(entities), entities)
+    return _publish_call_list(spark, folder, fit_full_model(entities), entities)
 
 
 def current_call_list(
@@ -152,9 +174,9 @@ def current_call_list(
     if model_dir:
         model = published_model(spark, model_dir)
     else:
-        model = _fit_full_model(_features(extract, product_family, FREEZE))
+        model = fit_full_model(_features(extract, product_family, FREEZE))
     folder = output_folder(spark, out_dir, f"current_call_list/{product_family}/{as_of}")
-    return _publish_call_list(spark, folder, model, _features(extract, product_family, as_of))
+    return _publish_call_list(spark, folder, model, materialize(_features(extract, product_family, as_of)))
 
 
 def three_way_model_validation(
@@ -165,6 +187,7 @@ def three_way_model_validation(
     eval_end: date = EVAL_END,
     product_family: str = FLAGSHIP,
     folds: int = 5,
+    features_dir: str | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Test the model for overfitting: in-sample, cross-validated and out-of-time AUC side by side.
@@ -175,16 +198,17 @@ def three_way_model_validation(
     """
     extract = Extract(spark, data_dir)
     conversions = inputs.family_conversions(extract, product_family)
-    labelled = out_of_time_labels(_features(extract, product_family, freeze_date), conversions, freeze_date, eval_end)
+    features = _features(extract, product_family, freeze_date, features_dir)
+    labelled = out_of_time_labels(features, conversions, freeze_date, eval_end)
     entities = materialize(labelled.select("entity_id", "y_train", "y_holdout", *FULL_MODEL))
     training = propensity.training_cells(entities, list(FULL_MODEL), "y_train", "y_holdout", folds)
     warn_if_underpowered(training.later_events)
-    model, checks = propensity.validate_three_ways(training, propensity.full_design(training, FULL_MODEL))
+    model, checks = propensity.validate_three_ways(training, lambda part: propensity.full_design(part, FULL_MODEL))
 
     holdout = entities.filter(F.col("y_train") == 0).select("entity_id", model.probability().alias(SCORE), "y_holdout")
     sheets = {"auc": checks, "holdout_scores": holdout, "calibration": calibration_deciles(holdout, "y_holdout")}
     folder = output_folder(spark, out_dir, f"validation/{product_family}/{freeze_date}")
-    return _publish_model(spark, folder, model, sheets, holdout_positives=training.later_events).read("auc")
+    return publish_model(spark, folder, model, sheets, holdout_positives=training.later_events).read("auc")
 
 
 def small_sample_propensity_model(
@@ -196,24 +220,29 @@ def small_sample_propensity_model(
     product_family: str = NEW_PRODUCT,
     max_params: int = 22,
     folds: int = 5,
+    features_dir: str | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Model a product that has few buyers within ten events per parameter, and validate it three ways.
 
     The budget is set before anything is fitted. Publishes which candidates were taken and why
     the others were not, their variance inflation, and the coefficients with their intervals.
-    Returns one row with the budget and the three AUCs.
+    Each fold chooses its terms anew. Returns one row with the budget and the three AUCs.
     """
     extract = Extract(spark, data_dir)
     wins = first_confirmed_order(extract["order_lines"], product_family)
-    entities = out_of_time_labels(_features(extract, product_family, freeze_date), wins, freeze_date, eval_end)
+    features = _features(extract, product_family, freeze_date, features_dir)
+    entities = out_of_time_labels(features, wins, freeze_date, eval_end)
     training = propensity.training_cells(entities, REDUCED_FACTORS, "y_train", "y_holdout", folds)
     warn_if_underpowered(training.later_events)
 
     budget = training.events // EVENTS_PER_PARAMETER
     selection = propensity.budgeted_design(training, min(budget, max_params))
-    model, checks = propensity.validate_three_ways(training, selection.design)
 
+    def choose_design(part: propensity.TrainingCells) -> Design:
+        return (selection if part is training else propensity.budgeted_design(part, min(budget, max_params))).design
+
+    model, checks = propensity.validate_three_ways(training, choose_design)
     n_params = len(model.design.terms)
     summary = checks.agg(
         F.lit(training.rows).cast("bigint").alias("total_rows"),
@@ -226,11 +255,11 @@ def small_sample_propensity_model(
     )
     sheets = {
         "summary": summary,
-        "candidates": local_frame(spark, selection.decisions, propensity.DECISION_SCHEMA),
+        "candidates": selection.decisions(),
         "variance_inflation": inflation_table(spark, model.design.terms, selection.covariance),
     }
     folder = output_folder(spark, out_dir, f"small_sample_model/{product_family}/{freeze_date}")
-    return _publish_model(spark, folder, model, sheets).read("summary")
+    return publish_model(spark, folder, model, sheets).read("summary")
 
 
 def renamed_product_model(
@@ -241,6 +270,7 @@ def renamed_product_model(
     eval_end: date = EVAL_END,
     product_family: str = RENAMED_PRODUCT,
     product_class: str = "corporate_core",
+    features_dir: str | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Recover a renamed product's order history through its item ids, then fit and score its model.
@@ -251,7 +281,8 @@ def renamed_product_model(
     extract = Extract(spark, data_dir)
     catalogue, orders = extract["catalogue_items"], extract["order_lines"]
     wins = first_confirmed_order(lines_of_class(orders, catalogue, product_class))
-    labelled = out_of_time_labels(_features(extract, product_family, freeze_date), wins, freeze_date, eval_end)
+    features = _features(extract, product_family, freeze_date, features_dir)
+    labelled = out_of_time_labels(features, wins, freeze_date, eval_end)
     entities = materialize(labelled.select("entity_id", "y_train", "y_holdout", *FULL_MODEL))
     training = propensity.training_cells(entities, list(FULL_MODEL), "y_train", "y_holdout")
     warn_if_underpowered(training.later_events)
@@ -263,7 +294,7 @@ def renamed_product_model(
         "wins_found": wins_by_search(confirmed_orders(orders), catalogue, product_class),
     }
     folder = output_folder(spark, out_dir, f"renamed_product_model/{product_class}/{freeze_date}")
-    return _publish_model(spark, folder, model, sheets, caution=RANKING_ONLY).read("scores")
+    return publish_model(spark, folder, model, sheets, caution=RANKING_ONLY).read("scores")
 
 
 def propensity_coefficients(
@@ -296,7 +327,94 @@ def propensity_coefficients(
         .groupBy(*(value.alias(name) for name, value in terms.items()))
         .agg(F.count("*").alias("n"), F.sum("is_converted").alias("events"))
     )
-    encoded, totals = measure(design.encode(cells), rows=or_zero(F.sum("n")), events=or_zero(F.sum("events")))
-    model = fit_logistic(encoded, design, totals["rows"], totals["events"])
+    cells, totals = measure(cells, rows=or_zero(F.sum("n")), events=or_zero(F.sum("events")))
+    model = fit_logistic(cells, design, totals["rows"], totals["events"])
     folder = output_folder(spark, out_dir, f"coefficients/{product_family}/{freeze_date}")
-    return _publish_model(spark, folder, model, {}).read("coefficients")
+    return publish_model(spark, folder, model, {}).read("coefficients")
+
+
+def leakage_free_model(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    freeze_date: date = FREEZE,
+    eval_end: date = EVAL_END,
+    product_family: str = FLAGSHIP,
+    features_dir: str | None = None,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Refit the model without history that exists only because an entity already bought, and compare the two.
+
+    Customers get more contacts and buy more products, so that history flatters a model in sample and
+    does nothing for it among prospects. Publishes both models' coefficients, and their in-sample and
+    out-of-time AUC side by side. Returns each entity's clean history and both scores.
+    """
+    extract, labels = Extract(spark, data_dir), ["is_converted", "y_holdout"]
+    wins = materialize(first_confirmed_order(extract["order_lines"], product_family))
+    activities = before_conversion(extract["crm_activities"], "account_id", day_of("activity_ts"), wins)
+    orders = before_conversion(extract["order_lines"], "entity_id", F.col("order_date"), wins)
+    clean = build_features(inputs.population(extract, freeze_date), activities, orders, product_family, [freeze_date])
+    original = inputs.features_at(extract, product_family, freeze_date, features_dir)
+    variants = {"original": original, "clean": clean}
+
+    def fit(name: str) -> dict[str, DataFrame]:
+        labelled = out_of_time_labels(with_model_factors(variants[name]), wins, freeze_date, eval_end)
+        entities = materialize(labelled.withColumn("is_converted", F.col("y_train")))
+        training = propensity.training_cells(entities, list(FULL_MODEL), *labels)
+        model = propensity.fit_propensity(training, propensity.full_design(training, FULL_MODEL))
+        about = {"model": F.lit(name), "converged": F.lit(model.converged)}
+        return {
+            "scores": entities.select("entity_id", *labels, *HISTORY, model.probability().alias(f"{name}_score")),
+            "auc": propensity.evaluate_model(training, model).withColumnRenamed("auc", f"{name}_auc"),
+            "coefficients": model.coefficient_table(spark).withColumns(about),
+        }
+
+    before, after = concurrently(spark, fit, variants)
+    scores = after["scores"].join(before["scores"].select("entity_id", "original_score"), "entity_id")
+    sheets = {
+        "scores": scores.select("entity_id", *labels, *HISTORY, "original_score", "clean_score"),
+        "auc": before["auc"].join(after["auc"].select("check_name", "clean_auc"), "check_name"),
+        "coefficients": before["coefficients"].union(after["coefficients"]),
+    }
+    folder = output_folder(spark, out_dir, f"leakage_free_model/{product_family}/{freeze_date}")
+    return publish_tables(sheets, folder, caution=RANKING_ONLY).read("scores")
+
+
+def industry_split_model(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    freeze_date: date = FREEZE,
+    product_family: str = FLAGSHIP,
+    min_events: int = 10,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Fit the ideal-customer model with industry split where volume allows, and tell what really predicts.
+
+    An industry code with too few buyers folds into its group, and any other rare value into 'OTHER'.
+    The fit has no penalty. Publishes each level's finding, the mapping from values to levels and the
+    scored population, and records whether the fit converged. Returns the findings.
+    """
+    extract = Extract(spark, data_dir)
+    market = inputs.population(extract, freeze_date).select("entity_id", *PROFILE_FACTORS.values())
+    market = materialize(conversion_label(market, extract["order_lines"], product_family, freeze_date))
+
+    def levels_of(factor: str) -> DataFrame:
+        attribute, parent = PROFILE_FACTORS[factor], industry_group() if factor == "industry" else None
+        levels = collapse_rare_levels(market, attribute, "is_converted", min_events, parent)
+        return small_side(levels.select(attribute, F.col("model_level").alias(factor)))
+
+    entities, mappings = market, []
+    for factor, levels in zip(PROFILE_FACTORS, concurrently(spark, levels_of, PROFILE_FACTORS)):
+        entities = lookup(entities, levels, [PROFILE_FACTORS[factor]], "inner")
+        mappings.append(levels.toDF("value", "level").withColumn("factor", F.lit(factor)))
+    training = propensity.training_cells(entities, list(PROFILE_FACTORS), "is_converted")
+    design = propensity.full_design(training, dict.fromkeys(PROFILE_FACTORS, 0))
+    model = fit_logistic(training.cells, design, training.rows, training.events)
+    sheets = {
+        "findings": propensity.factor_findings(training, model),
+        "level_mapping": stack(mappings),
+        "scores": entities.select("entity_id", "is_converted", model.probability().alias(SCORE)),
+    }
+    folder = output_folder(spark, out_dir, f"industry_split_model/{product_family}/{freeze_date}")
+    return publish_model(spark, folder, model, sheets, caution=RANKING_ONLY).read("findings")

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custometry.execution import materialize
+from custometry.execution import concurrently, materialize
 from custometry.functions.numeric import ratio
 from custometry.operators import value
 from custometry.operators.features import sector_group
@@ -71,18 +71,19 @@ def expected_value_ranking(
     freeze_date: date = FREEZE,
     eval_end: date = EVAL_END,
     top_share: float = 0.1,
+    scores_dir: str | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Test, per product, whether calling by propensity times predicted value captures more revenue.
 
     The value models see only contracts from before the freeze, and every ranking gets the same
     number of calls. An uplift near zero means that the simpler ranking should stay. Each model's
-    explained variance is logged and published.
+    explained variance is logged and published. `scores_dir` takes the scores of a scoring run.
     """
     extract, factors = Extract(spark, data_dir), [*BUYER_ATTRIBUTES, "sector_group"]
-    entities = inputs.located_entities(extract).withColumn("sector_group", sector_group()).select("entity_id", *factors)
+    located = inputs.located_entities(extract).withColumn("sector_group", sector_group()).select("entity_id", *factors)
     signed = binding_contracts(extract["crm_contracts"]).filter(F.col("contract_date") < eval_end)
-    firsts = materialize(value.first_contract_values(signed))
+    entities, firsts = concurrently(spark, materialize, [located, value.first_contract_values(signed)])
     is_earlier = F.col("contract_date") < freeze_date
 
     models = value.fit_value_models(firsts.filter(is_earlier).join(entities, "entity_id"), factors)
@@ -90,7 +91,7 @@ def expected_value_ranking(
         log.info("Value model for %s: R-squared %s on %d contracts.", model.group, model.r_squared, model.n)
 
     holdout = (
-        usable_scores(extract["legacy_scores"])
+        usable_scores(inputs.scores(extract, scores_dir))
         .filter(F.col("freeze_date") == freeze_date)
         .join(firsts, ["entity_id", FAMILY], "left")
         .filter(F.col("contract_date").isNull() | ~is_earlier)

@@ -4,7 +4,7 @@ from custometry.execution import local_frame
 from custometry.operators.audits import collapse_rare_levels
 from custometry.operators.conversion import TOO_FEW_EVENTS, holdout_power
 from custometry.operators.features import active_population, prior_products, relationship_history
-from custometry.plans import conversions, features
+from custometry.plans import conversions, features, inputs
 from custometry.sources.extract import read_table
 from tests.compare import assert_rows
 from tests.rows import ONE_TERRITORY, day, entity, order
@@ -65,7 +65,7 @@ def test_a_backfill_adds_missing_snapshots_and_a_rerun_replaces_only_its_own(spa
     features.feature_snapshot_backfill(spark, register(1), freeze_dates=[first, second], out_dir=out_dir)
     features.feature_snapshot_backfill(spark, register(2), freeze_dates=[first, second, third], out_dir=out_dir)
     features.propensity_feature_table(spark, register(3), freeze_date=second, out_dir=out_dir)
-    stored = features.feature_table(spark, out_dir, "flagship").read()
+    stored = inputs.feature_table(spark, out_dir, "flagship").read()
     assert_rows(stored.select("freeze_date", "entity_id"), [(first, 1), (second, 3), (third, 2)])
 
 

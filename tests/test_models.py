@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from custometry.execution import local_frame
 from custometry.operators import propensity
-from custometry.operators.logistic import Design, fit_logistic
+from custometry.operators.equations import Design
+from custometry.operators.logistic import fit_logistic
 from custometry.operators.specification import variance_inflation
 from custometry.operators.validation import SCORE, calibration_deciles, roc_auc
 from custometry.plans import conversions_sql, features_sql, inputs_sql, models, specification
@@ -82,8 +83,8 @@ def test_coefficients_equal_a_fit_on_single_rows(request, spark, tables, tmp_pat
 @pytest.mark.parametrize("cells", [[(0, 0, 9, 2), (1, 2, 9, 5)], [(0, 1, 9, 0), (1, 0, 9, 9), (0, 0, 5, 0)]])
 def test_a_fit_without_a_unique_finite_estimate_says_so(spark, cells):
     design = Design({}, ["x", "y"])
-    encoded = design.encode(local_frame(spark, cells, "x int, y int, n int, events int"))
-    model = fit_logistic(encoded, design, sum(cell[2] for cell in cells), sum(cell[3] for cell in cells))
+    counts = local_frame(spark, cells, "x int, y int, n int, events int")
+    model = fit_logistic(counts, design, sum(cell[2] for cell in cells), sum(cell[3] for cell in cells))
     assert not model.converged
     assert model.coefficient_table(spark).count() == 3
 
@@ -107,7 +108,7 @@ def test_constant_and_dependent_features_are_singular(spark):
 def test_the_three_checks_equal_scoring_every_entity(spark):
     entities = made_up_market(spark, signal=1.2)
     training = propensity.training_cells(entities, ["kind"], "early", "late", folds=3)
-    model, checks = propensity.validate_three_ways(training, propensity.full_design(training, {}))
+    model, checks = propensity.validate_three_ways(training, lambda part: propensity.full_design(part, {}))
     scored = entities.withColumn(SCORE, model.probability()).toPandas()
     waiting = scored[scored.early == 0]
     found = {row.check_name: row[1:] for row in checks.collect()}
@@ -121,16 +122,43 @@ def test_the_three_checks_equal_scoring_every_entity(spark):
 
 def test_cross_validation_exposes_a_model_of_noise(spark):
     training = propensity.training_cells(made_up_market(spark, signal=0), ["noise"], "early", "late", folds=5)
-    _, checks = propensity.validate_three_ways(training, propensity.full_design(training, {}))
+    _, checks = propensity.validate_three_ways(training, lambda part: propensity.full_design(part, {}))
     found = dict(checks.select("check_name", "auc").collect())
     assert found["in_sample"] > 0.63
     assert [found["cross_validated"], found["out_of_time"]] == pytest.approx([0.5, 0.5], abs=0.05)
 
 
+def test_terms_chosen_from_noise_do_not_cross_validate(spark):
+    training = propensity.training_cells(made_up_market(spark, signal=0, rows=2100), ["noise"], "early", "late", 5)
+    _, checks = propensity.validate_three_ways(training, lambda part: propensity.budgeted_design(part, 22).design)
+    found = dict(checks.select("check_name", "auc").collect())
+    assert found["in_sample"] > 0.6 and found["cross_validated"] == pytest.approx(0.5, abs=0.05)
+
+
+def test_a_small_predictive_level_keeps_its_term_among_thousands(spark):
+    entity, is_rare = F.col("entity_id"), F.col("entity_id") >= 100_000
+    form, bought = F.when(is_rare, "MUNI").otherwise("LTD"), (is_rare | (entity < 10_000)).cast("int")
+    entities = spark.range(100_015).toDF("entity_id").withColumns({"area": entity % 5_000, "form": form, "won": bought})
+    training = propensity.training_cells(entities, ["area", "form"], "won")
+    model = propensity.fit_propensity(training, propensity.full_design(training, {}))
+    assert model.converged and len(model.design.terms) == 5_000 and model.by_term["form=MUNI"] > 3
+    decisions = propensity.budgeted_design(training, 2).decisions()
+    assert dict(decisions.groupBy("decision").count().collect()) == {"selected": 2, "collinear": 1, "over_budget": 4999}
+
+
+def test_candidates_are_read_on_until_the_budget_is_spent(spark, monkeypatch):
+    training = propensity.training_cells(made_up_market(spark, signal=1.2), ["kind", "twin", "noise"], "early")
+    at_once = propensity.budgeted_design(training, 4)
+    monkeypatch.setattr(propensity, "CANDIDATES_AT_ONCE", 2)
+    paged = propensity.budgeted_design(training, 4)
+    assert (paged.design, paged.n_considered) == (at_once.design, at_once.n_considered)
+    assert paged.covariance == pytest.approx(at_once.covariance)
+
+
 def test_the_budget_goes_to_the_strongest_levels_and_skips_a_near_duplicate(spark):
     training = propensity.training_cells(made_up_market(spark, signal=1.2), ["kind", "twin", "noise"], "early")
     selection = propensity.budgeted_design(training, budget=2)
-    decisions = {term: decision for _, term, _, decision in selection.decisions}
+    decisions = {term: decision for _, term, _, decision in selection.decisions().collect()}
     assert sorted(decisions[term] for term in ("kind is null", "twin=0", "twin=1")) == ["collinear"] * 2 + ["selected"]
     assert decisions["kind=a"] == "selected"
     assert len(selection.design.terms) == 2
