@@ -52,12 +52,14 @@ def tile_of(rank: Column, size: Column, tiles: int) -> Column:
     return (in_large.otherwise(quotient(rank - 1 - n_large, small)) + 1).cast("int")
 
 
-def calibration_deciles(scored: DataFrame, outcome: str, tiles: int = 10) -> DataFrame:
+def calibration_deciles(scored: DataFrame, outcome: str, tiles: int = 10, corrected: str | None = None) -> DataFrame:
     """Mean score against the observed rate of the 0/1 `outcome`, by tile of descending score.
 
-    An `over_prediction_factor` far from 1 means that the scores rank but do not forecast.
+    An `over_prediction_factor` far from 1 means that the scores rank but do not forecast. If a
+    column of `corrected` scores is named, its factor over the same tiles follows as `corrected_factor`.
     """
-    in_order = rank_by_score(scored.select("entity_id", SCORE, outcome), size="n_scored")
+    others = [corrected] if corrected else []
+    in_order = rank_by_score(scored.select("entity_id", SCORE, outcome, *others), size="n_scored")
     # Decimal sums come out the same however the rows are partitioned, also on a rounding tie.
     n, won, predicted = F.count("*"), F.sum(outcome), F.sum(F.col(SCORE).cast("decimal(18,17)"))
     return in_order.groupBy(tile_of(F.col("call_rank"), F.col("n_scored"), tiles).alias("score_decile")).agg(
@@ -65,6 +67,7 @@ def calibration_deciles(scored: DataFrame, outcome: str, tiles: int = 10) -> Dat
         _rounded_mean(predicted, n, 4).alias("mean_predicted"),
         rounded_ratio(won, n, 4).alias("observed_rate"),
         _rounded_mean(predicted, won, 2).alias("over_prediction_factor"),
+        *(F.round(ratio(F.sum(name), won), 2).alias("corrected_factor") for name in others),
     )
 
 

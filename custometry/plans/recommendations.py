@@ -11,6 +11,7 @@ from custometry.operators import recommend
 from custometry.operators.features import win_dates
 from custometry.operators.holdings import holdings_as_of
 from custometry.operators.validation import usable_scores
+from custometry.plans import inputs
 from custometry.plans.defaults import EVAL_END, FREEZE, MODELLED_FAMILIES
 from custometry.sources.extract import Extract, read_table
 
@@ -22,20 +23,30 @@ def _customers(extract: Extract) -> DataFrame:
     return extract["crm_accounts"].select(F.col("account_id").alias("customer_id"), "customer_segment")
 
 
-def _scores(extract: Extract, freeze_date: date) -> DataFrame:
-    snapshot = extract["legacy_scores"].filter(F.col("freeze_date") == freeze_date)
+def _scores(extract: Extract, freeze_date: date, scores_dir: str | None) -> DataFrame:
+    snapshot = inputs.scores(extract, scores_dir).filter(F.col("freeze_date") == freeze_date)
     return snapshot.withColumnRenamed("entity_id", "customer_id")
 
 
-def next_best_product(spark: SparkSession, data_dir: str, *, freeze_date: date = FREEZE) -> DataFrame:
-    """Recommend to each account the highest-scored product family that it does not own yet."""
+def next_best_product(
+    spark: SparkSession, data_dir: str, *, freeze_date: date = FREEZE, scores_dir: str | None = None
+) -> DataFrame:
+    """Recommend to each account the highest-scored product family that it does not own yet.
+
+    The scores are the retired model's, unless `scores_dir` names the `out_dir` of a scoring run.
+    """
     extract = Extract(spark, data_dir)
     holdings = holdings_as_of(extract["crm_contracts"], freeze_date)
-    return recommend.best_unowned_product(_scores(extract, freeze_date), _customers(extract), holdings)
+    return recommend.best_unowned_product(_scores(extract, freeze_date, scores_dir), _customers(extract), holdings)
 
 
 def recommendation_rule_backtest(
-    spark: SparkSession, data_dir: str, *, freeze_date: date = FREEZE, eval_end: date = EVAL_END
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    freeze_date: date = FREEZE,
+    eval_end: date = EVAL_END,
+    scores_dir: str | None = None,
 ) -> DataFrame:
     """Backtest three next-product rules against what customers bought after the freeze.
 
@@ -43,7 +54,7 @@ def recommendation_rule_backtest(
     what was known at the freeze. The job fails if any recommends a product already owned.
     """
     extract, families = Extract(spark, data_dir), SEGMENT_LADDER.families
-    scores = usable_scores(_scores(extract, freeze_date))
+    scores = usable_scores(_scores(extract, freeze_date, scores_dir))
     customers = (
         recommend.owned_and_bought(extract["crm_contracts"], families, freeze_date, eval_end)
         .join(_customers(extract), "customer_id")

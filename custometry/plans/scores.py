@@ -1,18 +1,28 @@
-"""Using and auditing stored propensity scores."""
+"""Using and auditing stored propensity scores.
 
+They are the retired model's, unless `scores_dir` names the `out_dir` of a scoring run.
+"""
+
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from custometry.execution import materialize, measure
 from custometry.functions.numeric import flag
 from custometry.operators import validation
+from custometry.operators.calibration import PROBABILITY, calibrate, calibration_curve
 from custometry.operators.conversion import out_of_time_labels
 from custometry.operators.features import conversion_label, first_wins
 from custometry.operators.validation import SCORE
 from custometry.plans import inputs
 from custometry.plans.defaults import AS_OF, EVAL_END, FLAGSHIP, FREEZE, LATEST_FREEZE
 from custometry.sources.extract import Extract
+from custometry.sources.publishing import publish_tables
+from custometry.sources.storage import output_folder
+
+log = logging.getLogger(__name__)
 
 SNAPSHOT = ["freeze_date", "product_family"]
 
@@ -24,11 +34,18 @@ def _with_wins(scores: DataFrame, extract: Extract) -> DataFrame:
     return with_wins.withColumn("is_converted", flag(F.col("won_on") < F.col("freeze_date")))
 
 
-def _snapshot(extract: Extract, product_family: str, freeze_date: date) -> DataFrame:
-    scores = validation.usable_scores(extract["legacy_scores"])
+def _snapshot(extract: Extract, product_family: str, freeze_date: date, scores_dir: str | None) -> DataFrame:
+    scores = validation.usable_scores(inputs.scores(extract, scores_dir))
     return scores.filter((F.col("product_family") == product_family) & (F.col("freeze_date") == freeze_date))
 
 
+def _holdout(extract: Extract, family: str, freeze_date: date, eval_end: date, scores_dir: str | None) -> DataFrame:
+    """The scored entities that had not converted by the freeze, with `y_holdout`."""
+    scores = _snapshot(extract, family, freeze_date, scores_dir)
+    conversions = inputs.family_conversions(extract, family)
+    return out_of_time_labels(scores, conversions, freeze_date, eval_end).filter(F.col("y_train") == 0)
+
+
 def _still_active(scores: DataFrame, extract: Extract) -> DataFrame:
     return scores.join(extract["register_entities"].filter(F.col("status_code") == "active"), "entity_id", "left_semi")
 
@@ -58,12 +75,44 @@ def calibration_deciles(
     freeze_date: date = FREEZE,
     eval_end: date = EVAL_END,
     product_family: str = FLAGSHIP,
+    scores_dir: str | None = None,
 ) -> DataFrame:
     """Compare predicted and observed conversion by score decile: can the scores serve as forecasts?"""
+    holdout = _holdout(Extract(spark, data_dir), product_family, freeze_date, eval_end, scores_dir)
+    return validation.calibration_deciles(holdout, "y_holdout")
+
+
+def score_recalibration(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    freeze_date: date = FREEZE,
+    eval_end: date = EVAL_END,
+    current_freeze: date = LATEST_FREEZE,
+    product_family: str = FLAGSHIP,
+    scores_dir: str | None = None,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Learn from the holdout what each score is worth, and turn the current prospects' scores into probabilities.
+
+    They are chances of converting within a period as long as the holdout's. Publishes the curve, which
+    `operators.calibration.calibrate` applies to later scores, and the holdout's over-prediction by
+    decile before and after. The expected conversions by both scores go to the log and the manifest.
+    """
     extract = Extract(spark, data_dir)
-    conversions = inputs.family_conversions(extract, product_family)
-    labelled = out_of_time_labels(_snapshot(extract, product_family, freeze_date), conversions, freeze_date, eval_end)
-    return validation.calibration_deciles(labelled.filter(F.col("y_train") == 0), "y_holdout")
+    holdout = _holdout(extract, product_family, freeze_date, eval_end, scores_dir)
+    holdout = materialize(holdout.select("entity_id", SCORE, "y_holdout"))
+    curve = calibration_curve(holdout, "y_holdout")
+
+    customers = inputs.family_conversions(extract, product_family).filter(F.col("converted_on") < current_freeze)
+    current = _snapshot(extract, product_family, current_freeze, scores_dir).join(customers, "entity_id", "left_anti")
+    totals = {"expected_by_score": F.sum(SCORE), "expected_by_curve": F.sum(PROBABILITY)}
+    prospects, expected = measure(calibrate(current.select("entity_id", SCORE), curve), **totals)
+    log.info("Expected conversions: %(expected_by_score)s by raw score, %(expected_by_curve)s calibrated.", expected)
+    deciles = validation.calibration_deciles(calibrate(holdout, curve), "y_holdout", corrected=PROBABILITY)
+    sheets = {"prospects": prospects, "curve": curve, "deciles": deciles}
+    folder = output_folder(spark, out_dir, f"recalibration/{product_family}/{current_freeze}")
+    return publish_tables(sheets, folder, **expected).read("prospects")
 
 
 def score_distribution_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,13 +130,14 @@ def prospect_whitespace(
     product_family: str = FLAGSHIP,
     top_share: float = 0.1,
     dormant_days: int = 730,
+    scores_dir: str | None = None,
 ) -> DataFrame:
     """Split the best prospects into never contacted, contacted once and left dormant, and worked.
 
     This tells whether the opening lies in finding new names or in going back to dropped ones.
     """
     extract = Extract(spark, data_dir)
-    scores = _still_active(_snapshot(extract, product_family, freeze_date), extract)
+    scores = _still_active(_snapshot(extract, product_family, freeze_date, scores_dir), extract)
     labelled = conversion_label(scores, extract["order_lines"], product_family, as_of)
     prospects = labelled.filter(F.col("is_converted") == 0)
     return validation.whitespace(prospects, extract["crm_activities"], as_of, top_share, dormant_days)
