@@ -2,71 +2,113 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from custometry.execution import collect_bounded, lookup, materialize, measure
+from custometry.execution import lookup, materialize, small_side
 from custometry.functions.levels import level_name
-from custometry.functions.numeric import exact, or_zero, ratio, rounded_pct, rounded_ratio
+from custometry.functions.numeric import exact, ratio, rounded_pct, rounded_ratio
 from custometry.functions.stats import commonest
-from custometry.operators.clustering import cluster_points
+from custometry.operators.clustering import cluster_points, sparse_vectors
 from custometry.operators.cooccurrence import co_occurrences
 
-MAX_PERSONA_TRAITS = 100_000
-# Sets a layer apart from the product name that follows it.
-_LAYER_END = "\t"
+LAYER = "product_layer"
+# Stands in every basket, so that its count is that of the customers. Product names are in upper case.
+_EVERYONE = "everyone"
 
 
 def customer_baskets(holdings: DataFrame) -> DataFrame:
-    """Per customer, `basket`: its sorted distinct products. The catalogue bounds its length."""
-    return holdings.groupBy("customer_id").agg(F.sort_array(F.collect_set("product")).alias("basket"))
+    """Per customer and layer, `basket`: its sorted distinct products. The catalogue bounds its length."""
+    return holdings.groupBy("customer_id", LAYER).agg(F.sort_array(F.collect_set("product")).alias("basket"))
 
 
-def _distinct_baskets(holdings: DataFrame) -> DataFrame:
-    """Each basket that occurs, with its `n_customers`."""
-    return customer_baskets(holdings).groupBy("basket").agg(F.count("*").alias("n_customers"))
+def distinct_baskets(baskets: DataFrame) -> DataFrame:
+    """Each of the `customer_baskets` that occurs in a layer, with its `n_customers`."""
+    return baskets.groupBy(LAYER, "basket").agg(F.count("*").alias("n_customers"))
 
 
-def _with_total(baskets: DataFrame) -> tuple[DataFrame, int]:
-    baskets, totals = measure(baskets, customers=or_zero(F.sum("n_customers")))
-    return baskets, totals["customers"]
+def product_pairs(kinds: DataFrame, min_pair_count: int) -> DataFrame:
+    """From `distinct_baskets`, the products `a < b` of one layer that enough customers hold together.
 
+    Counts the holders of both, of each and of anything in the layer as `n`, `n_a`, `n_b` and `n_all`.
+    """
+    marked = kinds.withColumn("basket", F.array_append("basket", _EVERYONE))
+    together, a, b = materialize(co_occurrences(marked, "basket", "n_customers", by=LAYER)), F.col("a"), F.col("b")
+    holders = together.filter(a == b)
+    return (
+        together.filter((a != b) & (a != _EVERYONE) & (b != _EVERYONE) & (F.col("n") >= min_pair_count))
+        .join(holders.select(LAYER, "a", F.col("n").alias("n_a")), [LAYER, "a"])
+        .join(holders.select(LAYER, "b", F.col("n").alias("n_b")), [LAYER, "b"])
+        .join(holders.filter(a == _EVERYONE).select(LAYER, F.col("n").alias("n_all")), LAYER)
+    )
 
-def basket_rules(holdings: DataFrame, min_pair_count: int) -> DataFrame:
-    """Support, both confidences and lift of every two products that enough customers hold together.
+
+def basket_rules(pairs: DataFrame) -> DataFrame:
+    """Support, both confidences and lift of the `product_pairs`.
 
     Support counts everyone who holds both, whatever else they hold; see `exact_baskets`.
     """
-    baskets, customers = _with_total(_distinct_baskets(holdings))
-    together = materialize(co_occurrences(baskets, "basket", "n_customers"))
-    holders = together.filter(F.col("a") == F.col("b"))
-    return (
-        together.filter((F.col("a") != F.col("b")) & (F.col("n") >= min_pair_count))
-        .join(holders.select("a", F.col("n").alias("n_a")), "a")
-        .join(holders.select("b", F.col("n").alias("n_b")), "b")
-        .select(
-            F.lit("SUPPORT").alias("semantics"),
-            F.col("a").alias("product_a"),
-            F.col("b").alias("product_b"),
-            F.col("n").alias("n_both"),
-            rounded_pct("n", customers, 2).alias("support_pct"),
-            rounded_pct("n", "n_a", 2).alias("confidence_a_to_b_pct"),
-            rounded_pct("n", "n_b", 2).alias("confidence_b_to_a_pct"),
-            rounded_ratio(exact("n") * customers, exact("n_a") * F.col("n_b"), 2).alias("lift"),
-        )
+    return pairs.select(
+        LAYER,
+        F.lit("SUPPORT").alias("semantics"),
+        F.col("a").alias("product_a"),
+        F.col("b").alias("product_b"),
+        F.col("n").alias("n_both"),
+        rounded_pct("n", "n_all", 2).alias("support_pct"),
+        rounded_pct("n", "n_a", 2).alias("confidence_a_to_b_pct"),
+        rounded_pct("n", "n_b", 2).alias("confidence_b_to_a_pct"),
+        rounded_ratio(exact("n") * F.col("n_all"), exact("n_a") * F.col("n_b"), 2).alias("lift"),
     )
 
 
-def exact_baskets(holdings: DataFrame) -> DataFrame:
-    """How many customers hold precisely each combination of products, and nothing else."""
-    named = customer_baskets(holdings).groupBy(
+def exact_baskets(baskets: DataFrame) -> DataFrame:
+    """Per layer of the `customer_baskets`, how many customers hold precisely each combination of products."""
+    named = baskets.groupBy(
+        LAYER,
         F.lit("EXACT_BASKET").alias("semantics"),
         F.size("basket").alias("basket_size"),
         F.array_join("basket", " + ").alias("exact_basket"),
     )
-    baskets, customers = _with_total(named.agg(F.count("*").alias("n_customers")))
-    return baskets.withColumn("pct_of_customers", rounded_pct("n_customers", customers, 2))
+    counts = materialize(named.agg(F.count("*").alias("n_customers")))
+    layers = small_side(counts.groupBy(LAYER).agg(F.sum("n_customers").alias("n_all")))
+    share = rounded_pct("n_customers", "n_all", 2)
+    return counts.join(layers, LAYER).withColumn("pct_of_customers", share).drop("n_all")
+
+
+def best_offers(baskets: DataFrame, kinds: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Per customer and layer, the most confident rule with a lift above 1 from a held product to one not held.
+
+    Ties go to more customers behind the rule, then by the offered and the held name. The choice is
+    made once for each of the `distinct_baskets`, and a held product brings its rules as one sorted
+    list, so no row is made per pair.
+    """
+    lifting = pairs.filter(exact("n") * F.col("n_all") > exact("n_a") * F.col("n_b"))
+
+    def rule(held: str, offered: str) -> Column:
+        return F.struct(
+            (-ratio("n", f"n_{held}")).alias("doubt"),
+            (-F.col("n")).alias("rarity"),
+            F.col(offered).alias("offered_product"),
+            F.col(held).alias("held_product"),
+            F.col("n").alias("n_both"),
+            ratio("n", f"n_{held}").alias("confidence"),
+            ratio(exact("n") * F.col("n_all"), exact("n_a") * F.col("n_b")).alias("lift"),
+        )
+
+    rules = (
+        lifting.select(LAYER, F.explode(F.array(rule("a", "b"), rule("b", "a"))).alias("rule"))
+        .groupBy(LAYER, F.col("rule.held_product").alias("held"))
+        .agg(F.sort_array(F.collect_list("rule")).alias("rules"))
+    )
+    applying = F.filter("rules", lambda own: ~F.array_contains("basket", own["offered_product"]))
+    best = (
+        lookup(kinds.withColumn("held", F.explode("basket")), rules, [LAYER, "held"], "inner")
+        .groupBy(LAYER, "basket")
+        .agg(F.min(F.get(applying, 0)).alias("rule"))
+        .filter(F.col("rule").isNotNull())
+    )
+    offers = lookup(baskets, best, [LAYER, "basket"], "inner")
+    return offers.select("customer_id", LAYER, "rule.*").drop("doubt", "rarity")
 
 
 def portfolio_sizes(holdings: DataFrame) -> DataFrame:
@@ -84,41 +126,40 @@ def portfolio_sizes(holdings: DataFrame) -> DataFrame:
 
 
 def cross_layer_attach(holdings: DataFrame, bridges: Sequence[tuple[str, str]]) -> DataFrame:
-    """For each (left, right) pair of layers, the share of a left product's holders who hold a right one."""
-    layered = holdings.withColumn("product", F.concat_ws(_LAYER_END, "product_layer", "product"))
-    together = materialize(co_occurrences(_distinct_baskets(layered), "basket", "n_customers"))
-    holders = together.filter(F.col("a") == F.col("b")).select("a", F.col("n").alias("n_left"))
-    left, right = (F.split(side, _LAYER_END, 2) for side in ("a", "b"))
-    return (
-        together.union(together.select("b", "a", "n"))
-        .filter(F.col("a") != F.col("b"))
-        .filter(F.concat_ws(_LAYER_END, left[0], right[0]).isin(*map(_LAYER_END.join, bridges)))
-        .join(holders, "a")
-        .select(
-            left[0].alias("left_layer"),
-            right[0].alias("right_layer"),
-            left[1].alias("left_product"),
-            right[1].alias("right_product"),
-            "n_left",
-            F.col("n").alias("n_both"),
-            ratio("n", "n_left").alias("attach_rate"),
-        )
-    )
+    """For each (left, right) pair of layers, the share of a left product's holders who hold a right one.
+
+    Only left is multiplied by right, so no pair within a layer is ever counted.
+    """
 
+    def held_in(layer: str) -> Column:
+        return F.sort_array(F.collect_set(F.when(F.col(LAYER) == layer, F.col("product"))))
 
-def _one_hot(kinds: DataFrame) -> DataFrame:
-    """Add `features`: a sparse 0/1 vector of each row's `marks`, with the entries in a fixed order."""
-    kinds = materialize(kinds)
-    found = collect_bounded(kinds.select(F.explode("marks")).distinct(), MAX_PERSONA_TRAITS, "products and traits")
-    if not found:
-        return kinds
-    return CountVectorizerModel.from_vocabulary(sorted(row[0] for row in found), "marks", "features").transform(kinds)
+    sides = F.array(*(F.struct(held_in(left).alias("left"), held_in(right).alias("right")) for left, right in bridges))
+    kinds = materialize(
+        holdings.groupBy("customer_id")
+        .agg(sides.alias("sides"))
+        .select(F.posexplode("sides").alias("bridge", "held"))
+        .groupBy("bridge", "held.left", "held.right")
+        .count()
+    )
+    holders = kinds.withColumn("a", F.explode("left")).groupBy("bridge", "a").agg(F.sum("count").alias("n_left"))
+    left_layer, right_layer = (F.lit(list(layers))[F.col("bridge")] for layers in zip(*bridges))
+    together = co_occurrences(kinds, "left", "count", others="right", by="bridge")
+    return together.join(holders, ["bridge", "a"]).select(
+        left_layer.alias("left_layer"),
+        right_layer.alias("right_layer"),
+        F.col("a").alias("left_product"),
+        F.col("b").alias("right_product"),
+        "n_left",
+        F.col("n").alias("n_both"),
+        ratio("n", "n_left").alias("attach_rate"),
+    )
 
 
 def find_personas(
     holdings: DataFrame, firmographics: DataFrame, traits: Sequence[str], k: int, seed: int
 ) -> tuple[DataFrame, DataFrame]:
-    """Each customer's `persona_id`, and a profile of each persona.
+    """From the holdings of one layer, each customer's `persona_id`, and a profile of each persona.
 
     A customer is a 0/1 vector of its products and of its level of each trait. Customers who are
     alike in all of these are clustered as one weighted point.
@@ -128,8 +169,9 @@ def find_personas(
     customers = materialize(described.select("customer_id", *kind))
     products = F.transform("basket", lambda name: F.concat(F.lit("holds "), name))
     marks = F.concat(products, F.array(*map(level_name, traits)))
-    kinds = _one_hot(customers.groupBy(*kind).agg(F.count("*").alias("weight")).withColumn("marks", marks))
-    personas = cluster_points(kinds, kind, k, seed, cluster="persona_id").select(*kind, "weight", "persona_id")
+    kinds = materialize(customers.groupBy(*kind).agg(F.count("*").alias("weight")))
+    points = sparse_vectors(kinds.withColumns({"name": F.explode(marks), "value": F.lit(1.0)}), [*kind, "weight"])
+    personas = cluster_points(points, kind, k, seed, cluster="persona_id").select(*kind, "weight", "persona_id")
 
     members = lookup(customers, personas.drop("weight"), kind, "inner").select(
         "customer_id", F.size("basket").alias("n_products"), "persona_id"

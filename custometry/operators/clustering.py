@@ -1,19 +1,40 @@
 """Repeatable k-means that returns no empty cluster."""
 
+import logging
 import math
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from custometry.execution import concurrently, counted
+from custometry.execution import broadcast_if_small, concurrently, counted, lookup
+from custometry.operators.ordering import ranked
+
+log = logging.getLogger(__name__)
 
 POINTS_PER_TASK = 50_000
 MAX_ITERATIONS = 300
 _ATTEMPTS = 10
 
 
+def sparse_vectors(entries: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Per `key`, `features`: a vector of its materialized rows' `value` under each `name`.
+
+    The names are numbered in Spark, in their own order, so there may be any number of them.
+    """
+    positions, size = counted(ranked(entries.select("name").distinct(), [], ["name"], "rank"))
+    placed = lookup(entries, broadcast_if_small(positions, size), ["name"], "inner")
+    entry = F.struct((F.col("rank") - 1).alias("index"), "value")
+    listed = placed.groupBy(*key).agg(F.sort_array(F.collect_list(entry)).alias("_entries"))
+    # SQL has no function that makes a sparse vector, but it can read one from its stored form.
+    parts = {"type": 0, "size": size, "indices": F.col("_entries.index"), "values": F.col("_entries.value")}
+    stored = F.to_json(F.array(F.struct(*(F.lit(part).alias(name) for name, part in parts.items()))))
+    return listed.select(*key, F.from_json(stored, ArrayType(VectorUDT()))[0].alias("features"))
+
+
 def cluster_points(
     points: DataFrame, key: Sequence[str], k: int, seed: int, restarts: int = 1, cluster: str = "cluster_id"
 ) -> DataFrame:
@@ -40,5 +61,7 @@ def cluster_points(
         models = [model for model in concurrently(points.sparkSession, fit, range(first, first + restarts)) if model]
         if models:
             best = min(models, key=lambda model: float(f"{model.summary.trainingCost:.9e}"))
+            if best.summary.numIter >= MAX_ITERATIONS:
+                log.warning("k-means did not converge in %d iterations.", MAX_ITERATIONS)
             return best.transform(points).withColumnRenamed("prediction", cluster)
     raise RuntimeError(f"k-means left a cluster empty in each of {_ATTEMPTS * restarts} runs.")

@@ -4,22 +4,20 @@ from collections.abc import Sequence
 from datetime import date
 from fractions import Fraction
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from custometry.execution import collect_bounded, materialize, small_side
+from custometry.execution import lookup, materialize, small_side
 from custometry.functions.levels import level_name
 from custometry.functions.numeric import flag, or_zero, quotient, ratio, rounded_pct
 from custometry.functions.stats import commonest
-from custometry.operators.clustering import cluster_points
+from custometry.operators.clustering import cluster_points, sparse_vectors
 from custometry.operators.ordering import quantile_of, running_totals
 
 TYPE = "status_type_id"
 UNMAPPED = "UNMAPPED"
 SHORT_HOLD_DAYS = 30
 RESERVATION_DAYS = 365
-MAX_BEHAVIOURS = 10_000
 
 
 def status_durations(statuses: DataFrame, as_of: date) -> DataFrame:
@@ -127,7 +125,7 @@ def cluster_codes(
     """Cluster the codebook's used types by their records' shares of each value of the dimensions.
 
     Gives each type's `cluster_id` and `distance` from its cluster's mean, and each cluster's
-    `mean_share` of every `behaviour`. Every type weighs the same, however often it is used.
+    `mean_share` of every `behaviour` it shows. Every type weighs the same, however often it is used.
     """
     counts = (
         records.join(codebook, TYPE, "left_semi")
@@ -138,27 +136,38 @@ def cluster_codes(
         .agg(F.sum("n").alias("n"))
     )
     counts = materialize(counts)
-    found = collect_bounded(counts.select("behaviour").distinct(), MAX_BEHAVIOURS, "values of the dimensions")
-    behaviours = F.lit(sorted(row.behaviour for row in found)).cast("array<string>")
-
-    types = counts.groupBy(TYPE).agg(
-        quotient(F.sum("n"), len(dimensions)).alias("record_count"),
-        F.map_from_entries(F.collect_list(F.struct("behaviour", "n"))).alias("counts"),
+    totals = counts.groupBy(TYPE).agg(quotient(F.sum("n"), len(dimensions)).alias("record_count"))
+    shares = lookup(counts, totals, [TYPE], "inner").withColumn("share", ratio("n", "record_count"))
+    # Equal vectors have equal digests, which stand for them as keys.
+    digest = F.md5(F.to_json(F.sort_array(F.collect_list(F.struct("behaviour", "share"))))).alias("point")
+    types = materialize(shares.groupBy(TYPE, "record_count").agg(digest))
+    points = types.groupBy("point").agg(F.count("*").alias("weight"), F.min(TYPE).alias(TYPE))
+    entries = shares.join(points, TYPE).withColumnsRenamed({"behaviour": "name", "share": "value"})
+    vectors = sparse_vectors(materialize(entries), ["point", "weight"])
+    clusters = cluster_points(vectors, ["point"], k, seed, restarts).select("point", "cluster_id")
+    clustered = materialize(types.join(clusters, "point").drop("point"))
+
+    sizes = clustered.groupBy("cluster_id").agg(F.count("*").alias("n_types"))
+    shares = shares.select(TYPE, "behaviour", "share")
+    profiles = (
+        shares.join(clustered.join(sizes, "cluster_id"), TYPE)
+        .groupBy("cluster_id", "behaviour", "n_types")
+        .agg((F.sum("share") / F.col("n_types")).alias("mean_share"))
     )
-    shares = F.transform(behaviours, lambda name: ratio(or_zero(F.col("counts")[name]), "record_count"))
-    types = types.select(TYPE, "record_count", shares.alias("shares"))
-    points = types.groupBy("shares").agg(F.count("*").alias("weight")).withColumn("features", array_to_vector("shares"))
-    clusters = cluster_points(points, ["shares"], k, seed, restarts).select("shares", "cluster_id")
-    clustered = materialize(types.join(clusters, "shares"))
-
-    entries = clustered.select(TYPE, "record_count", "cluster_id", F.posexplode("shares").alias("position", "share"))
-    mean_share = F.avg("share").over(Window.partitionBy("cluster_id", "position"))
     members = (
-        entries.withColumn("offset", F.col("share") - mean_share)
+        clustered.join(profiles, "cluster_id")
+        .join(shares, [TYPE, "behaviour"], "left")
         .groupBy(TYPE, "record_count", "cluster_id")
-        .agg(F.sqrt(F.sum(F.col("offset") ** 2)).alias("distance"))
-    )
-    profiles = entries.groupBy("cluster_id", behaviours[F.col("position")].alias("behaviour")).agg(
-        F.count("*").alias("n_types"), F.avg("share").alias("mean_share")
+        .agg(F.sqrt(F.sum((or_zero("share") - F.col("mean_share")) ** 2)).alias("distance"))
     )
     return members, profiles
+
+
+def type_usage(records: DataFrame, codebook: DataFrame, dormant_since: date) -> DataFrame:
+    """Each type of the codebook with `last_used`, `n_uses`, and whether it `is_idle`: no record starts from then on.
+
+    A record that starts in the future shows that its type is in use. An undated one counts, but not as recent.
+    """
+    used = records.groupBy(TYPE).agg(F.max("valid_from").alias("last_used"), F.count("*").alias("n_uses"))
+    is_idle = F.coalesce(F.col("last_used") < dormant_since, F.lit(True))
+    return codebook.join(used, TYPE, "left").withColumns({"n_uses": or_zero("n_uses"), "is_idle": is_idle})

@@ -12,10 +12,19 @@ from pyspark.sql import functions as F
 MAX_BLOCK_CELLS = 4_000_000
 
 
-def co_occurrences(sets: DataFrame, members: str, weight: str, max_block_cells: int = MAX_BLOCK_CELLS) -> DataFrame:
+def co_occurrences(
+    sets: DataFrame,
+    members: str,
+    weight: str,
+    others: str | None = None,
+    by: str | None = None,
+    max_block_cells: int = MAX_BLOCK_CELLS,
+) -> DataFrame:
     """Rows of `a`, `b` and `n`: the summed weight of the rows whose array of distinct strings has both.
 
-    Each pair comes once, with `a <= b`; where they are equal, `n` is that member's own count.
+    Each pair comes once, with `a <= b`; where they are equal, `n` is that member's own count. If
+    `others` names a second array, `a` is instead from the first and `b` from the second. Rows that
+    differ in the non-null column `by` are counted apart.
 
     The counts are the matrix product X'WX of the rows' 0/1 indicators. Each task multiplies its
     own rows and emits only the cells of that product, so a wide set never becomes a row per
@@ -23,23 +32,30 @@ def co_occurrences(sets: DataFrame, members: str, weight: str, max_block_cells:
     """
 
     # Nested functions travel to the executors by value, so those need not have this package.
+    def indicators(lists: pa.Array, names: pa.Array) -> np.ndarray:
+        marks = np.zeros((len(lists), len(names)))
+        rows = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy())
+        marks[rows, pc.index_in(lists.flatten(), names).to_numpy()] = 1.0
+        return marks
+
     def multiply(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        entries = batch[members].flatten()
-        names = entries.unique().sort()
-        if len(batch) > 1 and len(names) * max(len(names), len(batch)) > max_block_cells:
+        lefts, rights = (batch[side].flatten().unique().sort() for side in ("left", "right"))
+        widest = max(len(lefts), len(rights))
+        if len(batch) > 1 and widest * max(widest, len(batch)) > max_block_cells:
             yield from multiply(batch.slice(0, len(batch) // 2))
             yield from multiply(batch.slice(len(batch) // 2))
             return
-        indicators = np.zeros((len(batch), len(names)))
-        rows = np.repeat(np.arange(len(batch)), pc.list_value_length(batch[members]).to_numpy())
-        indicators[rows, pc.index_in(entries, names).to_numpy()] = 1.0
-        product = (indicators.T * batch[weight].to_numpy()) @ indicators
-        a, b = np.nonzero(np.triu(product))
-        yield pa.record_batch({"a": names.take(a), "b": names.take(b), "n": product[a, b].astype(np.int64)})
+        product = (indicators(batch["left"], lefts).T * batch["n"].to_numpy()) @ indicators(batch["right"], rights)
+        a, b = np.nonzero(product if others else np.triu(product))
+        pairs = {"a": lefts.take(a), "b": rights.take(b), "n": product[a, b].astype(np.int64)}
+        yield pa.record_batch({"part": pa.repeat(batch["part"][0], len(a)), **pairs})
 
     def multiply_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from multiply(batch)
+            for part in batch["part"].unique():
+                yield from multiply(batch.filter(pc.equal(batch["part"], part)))
 
-    filled = sets.select(members, weight).filter(F.size(members) > 0)
-    return filled.mapInArrow(multiply_all, "a string, b string, n bigint").groupBy("a", "b").agg(F.sum("n").alias("n"))
+    sides = sets.select(by or F.lit(0), members, others or members, weight).toDF("part", "left", "right", "n")
+    filled = sides.filter((F.size("left") > 0) & (F.size("right") > 0))
+    partial = filled.mapInArrow(multiply_all, f"part {sides.dtypes[0][1]}, a string, b string, n bigint")
+    return partial.groupBy(*([F.col("part").alias(by)] if by else []), "a", "b").agg(F.sum("n").alias("n"))

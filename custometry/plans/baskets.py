@@ -8,7 +8,9 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from custometry.execution import materialize
 from custometry.operators import basket
 from custometry.operators.holdings import active_holdings, holdings_as_of, holdings_matrix
 from custometry.plans.defaults import ALL_FAMILIES, AS_OF, CLUSTER_SEED
@@ -24,21 +26,57 @@ def _holdings(extract: Extract, as_of: date, layers: Sequence[str] | None) -> Da
     return active_holdings(extract["crm_contracts"], extract["catalogue_items"], as_of, layers)
 
 
+def _baskets(spark: SparkSession, data_dir: str, as_of: date, layers: Sequence[str] | None) -> DataFrame:
+    return basket.customer_baskets(_holdings(Extract(spark, data_dir), as_of, layers))
+
+
 def basket_association_rules(
-    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, min_pair_count: int = 4, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: date = AS_OF,
+    layer: str = "core",
+    min_pair_count: int = 4,
+    out_dir: str | None = None,
 ) -> DataFrame:
-    """Find and publish the core products held together more often than chance would have it.
+    """Find and publish the products of a layer that are held together more often than chance would have it.
 
     Pairs with fewer than `min_pair_count` customers are left out, as their lift is mostly noise.
     """
-    rules = basket.basket_rules(_holdings(Extract(spark, data_dir), as_of, ["core"]), min_pair_count)
-    folder = output_folder(spark, out_dir, f"basket_rules/{as_of}")
-    return publish_tables({"rules": rules}, folder, basis=COUNTS_HOLDINGS, min_pair_count=min_pair_count).read("rules")
+    kinds = basket.distinct_baskets(_baskets(spark, data_dir, as_of, [layer]))
+    rules = basket.basket_rules(basket.product_pairs(kinds, min_pair_count)).drop(basket.LAYER)
+    notes = {"basis": COUNTS_HOLDINGS, "layer": layer, "min_pair_count": min_pair_count}
+    folder = output_folder(spark, out_dir, f"basket_rules/{layer}/{as_of}")
+    return publish_tables({"rules": rules}, folder, **notes).read("rules")
 
 
-def exact_basket_frequencies(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
-    """Count the customers who hold precisely each combination of core products, as a bundle would sell."""
-    return basket.exact_baskets(_holdings(Extract(spark, data_dir), as_of, ["core"]))
+def exact_basket_frequencies(
+    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, layer: str = "core"
+) -> DataFrame:
+    """Count the customers who hold precisely each combination of a layer's products, as a bundle would sell."""
+    return basket.exact_baskets(_baskets(spark, data_dir, as_of, [layer])).drop(basket.LAYER)
+
+
+def cross_sell_targets(
+    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, min_pair_count: int = 4, out_dir: str | None = None
+) -> DataFrame:
+    """Run the basket analysis in every catalogue layer, and give each customer its best cross-sell offer per layer.
+
+    Publishes every layer's pairs and exact baskets with the offers, and returns the offers. A customer
+    to whom no rule applies gets no row, rather than a default that looks like advice.
+    """
+    baskets = materialize(_baskets(spark, data_dir, as_of, None))
+    kinds = materialize(basket.distinct_baskets(baskets))
+    pairs = basket.product_pairs(kinds, min_pair_count)
+    sheets = {
+        "pairs": basket.basket_rules(pairs),
+        "exact_baskets": basket.exact_baskets(baskets),
+        "offers": basket.best_offers(baskets, kinds, pairs),
+    }
+    marked = {name: sheet.withColumn("basis", F.lit(COUNTS_HOLDINGS)) for name, sheet in sheets.items()}
+    folder = output_folder(spark, out_dir, f"cross_sell/{as_of}")
+    published = publish_tables(marked, folder, basis=COUNTS_HOLDINGS, min_pair_count=min_pair_count)
+    return published.read("offers").drop("basis")
 
 
 def basket_size_distribution(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:

@@ -55,3 +55,22 @@ select customer_id, {", ".join(f"bool_or(product_family = '{name}')::int as owns
        count(distinct product_family)::int as n_families
 from {in_force("2026-06-01")} where product_family is not null group by all
 """
+
+CROSS_SELL_TARGETS = f"""
+with held as (select *, count(distinct customer_id) over (partition by product_layer) as everyone from {_WITH_HOLDERS}),
+rules as (
+    select product_layer, y.product as offered_product, x.product as held_product, count(*) as n_both,
+           n_both / x.holders as confidence, n_both * x.everyone / (x.holders * y.holders) as lift
+    from held x join held y using (customer_id, product_layer)
+    where x.product != y.product
+    group by product_layer, x.product, y.product, x.holders, y.holders, x.everyone
+    having n_both >= 4 and n_both * x.everyone > x.holders * y.holders
+)
+select customer_id, rules.*
+from held mine join rules on rules.product_layer = mine.product_layer and held_product = mine.product
+where not exists (
+    from held where (customer_id, product_layer, product) = (mine.customer_id, mine.product_layer, offered_product))
+qualify row_number() over (
+    partition by customer_id, mine.product_layer order by confidence desc, n_both desc, offered_product, held_product
+) = 1
+"""

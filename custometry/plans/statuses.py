@@ -4,13 +4,12 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from custometry.execution import measure
+from custometry.execution import concurrently, materialize, measure
 from custometry.functions.numeric import or_zero
 from custometry.operators import codebook
-from custometry.operators.catalogue import dead_items
 from custometry.operators.codebook import TYPE
 from custometry.operators.concentration import gini_concentration
 from custometry.operators.contingency import cluster_stability, dimension_independence
@@ -22,6 +21,8 @@ from custometry.sources.storage import output_folder
 log = logging.getLogger(__name__)
 
 BEHAVIOUR = ("applied_by_role", "account_type", "sales_stage", "outcome")
+DORMANT_SINCE = date(2024, 6, 1)
+WINDOW_SPLIT = date(2023, 1, 1)
 
 
 def _types(extract: Extract) -> DataFrame:
@@ -51,22 +52,15 @@ def status_type_profile(
     )
 
 
-def status_usage_concentration(
-    spark: SparkSession, data_dir: str, *, dormant_since: date = date(2024, 6, 1)
-) -> DataFrame:
+def status_usage_concentration(spark: SparkSession, data_dir: str, *, dormant_since: date = DORMANT_SINCE) -> DataFrame:
     """Measure in one row how much of the codebook carries any weight, and how much has fallen out of use."""
     extract = Extract(spark, data_dir)
-    used = (
-        extract["account_statuses"]
-        .groupBy(TYPE)
-        .agg(F.count("*").alias("records"), F.count_if(F.col("valid_from") >= dormant_since).alias("recent"))
-    )
     types, unused = measure(
-        _types(extract).join(used, TYPE, "left").fillna(0),
-        never_used=F.count_if(F.col("records") == 0),
-        dormant_types=F.count_if((F.col("records") > 0) & (F.col("recent") == 0)),
+        codebook.type_usage(extract["account_statuses"], _types(extract), dormant_since),
+        never_used=F.count_if(F.col("n_uses") == 0),
+        dormant_types=F.count_if((F.col("n_uses") > 0) & F.col("is_idle")),
     )
-    return gini_concentration(types, "records", target_share=0.8).select(
+    return gini_concentration(types, "n_uses", target_share=0.8).select(
         F.col("n_holders").alias("n_types"),
         F.col("total").alias("n_records"),
         *(F.lit(unused[name]).cast("bigint").alias(name) for name in ("never_used", "dormant_types")),
@@ -76,11 +70,15 @@ def status_usage_concentration(
 
 
 def dormant_status_types(
-    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, lookback_days: int = 730
+    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, dormant_since: date = DORMANT_SINCE
 ) -> DataFrame:
-    """List the status types that nobody has applied for years, or ever, as candidates for retirement."""
+    """List the status types that nobody has applied for years, or ever, as candidates for retirement.
+
+    They are the types that `status_usage_concentration` counts as never used or dormant.
+    """
     extract = Extract(spark, data_dir)
-    return dead_items(_types(extract), extract["account_statuses"], TYPE, "valid_from", as_of, lookback_days)
+    idle = codebook.type_usage(extract["account_statuses"], _types(extract), dormant_since).filter("is_idle")
+    return idle.drop("is_idle").withColumn("days_idle", F.datediff(F.lit(as_of), "last_used"))
 
 
 def status_duration_tertiles(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
@@ -130,7 +128,7 @@ def codebook_redesign(
 
 
 def status_class_stability(
-    spark: SparkSession, data_dir: str, *, split_at: date = date(2023, 1, 1), as_of: date = AS_OF
+    spark: SparkSession, data_dir: str, *, split_at: date = WINDOW_SPLIT, as_of: date = AS_OF
 ) -> DataFrame:
     """Check that the types fall into the same classes before and after a date.
 
@@ -154,3 +152,31 @@ def status_class_stability(
             "changed": "changed_types",
         }
     )
+
+
+def status_cluster_stability(
+    spark: SparkSession, data_dir: str, *, split_at: date = WINDOW_SPLIT, k: int = 7, seed: int = CLUSTER_SEED
+) -> DataFrame:
+    """Cluster the status types by behaviour before and after a date, and show which types change company.
+
+    Only types with records in both windows are clustered. `cluster_overlap` is the share of a type's
+    companions in either window that it has in both, and `adjusted_rand` compares the two groupings.
+    """
+    extract, is_late = Extract(spark, data_dir), F.col("valid_from") >= split_at
+    records, windows = extract["account_statuses"], {"early": ~is_late, "late": is_late}
+    in_both = records.groupBy(TYPE).agg((F.min(is_late) < F.max(is_late)).alias("in_both")).filter("in_both")
+    types = materialize(_types(extract).join(in_both, TYPE, "left_semi"))
+
+    def cluster(window: str) -> DataFrame:
+        members, _ = codebook.cluster_codes(records.filter(windows[window]), types, BEHAVIOUR, k, seed)
+        return members.select(TYPE, "record_count", "cluster_id").toDF(TYPE, f"{window}_records", f"{window}_cluster")
+
+    def alike_in(*clusters: str) -> Column:
+        return F.count("*").over(Window.partitionBy(*clusters))
+
+    early, late = concurrently(spark, cluster, windows)
+    both, clusters = materialize(early.join(late, TYPE)), ["early_cluster", "late_cluster"]
+    overlap = alike_in(*clusters) / (alike_in(clusters[0]) + alike_in(clusters[1]) - alike_in(*clusters))
+    agreement = cluster_stability(both, *clusters).select("adjusted_rand").scalar()
+    measures = overlap.alias("cluster_overlap"), agreement.alias("adjusted_rand")
+    return both.select(TYPE, "early_records", "late_records", *clusters, *measures)

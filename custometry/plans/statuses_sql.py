@@ -15,8 +15,8 @@ def _behaviour(condition: str) -> str:
                first(applied_by_role order by same_role desc, applied_by_role) as dominant_role,
                first(team order by same_team desc, team) as dominant_team,
                quantile_cont(days, 0.5) as median_days, quantile_cont(days, 0.9) as p90_days,
-               ['short_hold', 'reservation', 'long_term_assignment'][
-                   1 + (median_days > 30)::int + (median_days > 365)::int] as duration_tier
+               case when median_days > 365 then 'long_term_assignment' when median_days > 30 then 'reservation'
+                    when median_days <= 30 then 'short_hold' end as duration_tier
         from (select *, count(applied_by_role) over (partition by status_type_id, applied_by_role) as same_role,
                      count(team) over (partition by status_type_id, team) as same_team
               from {_RECORDS} where {condition})
@@ -55,8 +55,8 @@ from (select *, row_number() over rising as place, sum(n) over rising as up_to_h
 DORMANT_STATUS_TYPES = f"""
 select status_type_id, status_type_name, max(valid_from) as last_used, count(status_id) as n_uses,
        (date '2026-06-01' - last_used)::int as days_idle
-from {_TYPES} left join (select * from account_statuses where valid_from <= '2026-06-01') using (status_type_id)
-group by status_type_id, status_type_name having coalesce(days_idle > 730, true)
+from {_TYPES} left join account_statuses using (status_type_id)
+group by status_type_id, status_type_name having coalesce(last_used < '2024-06-01', true)
 """
 
 STATUS_DURATION_TERTILES = f"""
