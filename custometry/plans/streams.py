@@ -9,7 +9,7 @@ from custometry.sources.extract import read_table
 from custometry.streaming.activity_load import load_activities
 from custometry.streaming.batches import arriving_files
 from custometry.streaming.consumption import track_weekly_consumption
-from custometry.streaming.conversion_dates import BUCKETS, upsert_conversion_dates
+from custometry.streaming.conversion_dates import upsert_conversion_dates
 from custometry.streaming.price_alerts import watch_price_steps
 
 
@@ -49,9 +49,8 @@ def stream_conversion_date_upsert(
     out_dir: str,
     *,
     as_of: date = AS_OF,
-    buckets: int = BUCKETS,
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep conversion dates current as order lines arrive, moving a date back when earlier evidence comes late."""
     arrivals = arriving_files(spark, arrivals_dir, "order_lines", files_per_batch)
-    return upsert_conversion_dates(arrivals, f"{out_dir}/conversion_dates", as_of, buckets)
+    return upsert_conversion_dates(arrivals, f"{out_dir}/conversion_dates", as_of)

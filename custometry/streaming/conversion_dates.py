@@ -5,40 +5,42 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custometry.operators.conversion import credible_evidence, evidence_span, gather_evidence
+from custometry.operators.conversion import ORDER_CHANNELS, credible_evidence, evidence_span, gather_evidence
 from custometry.plans.defaults import AS_OF
-from custometry.sources.partitioned import PartitionedTable
-from custometry.streaming.batches import merge_batch, process_available
+from custometry.sources.layered import LayeredTable
+from custometry.streaming.batches import process_available
 
 KEYS = ["entity_id", "product_family"]
 SCHEMA = "entity_id bigint, product_family string, converted_on date, last_evidence date, channel_names array<string>"
-BUCKETS = 8
 
 
-def conversion_table(spark: SparkSession, folder: str, buckets: int = BUCKETS) -> PartitionedTable:
-    """The stored conversions, kept by a hash of the entity."""
-    return PartitionedTable(spark, f"{folder}/conversions", SCHEMA, f"pmod(xxhash64(entity_id), {buckets})")
+def _widest_span(spans: DataFrame) -> DataFrame:
+    """Merge the rows of each key: the earliest date, the latest, and every channel."""
+    names = sorted(channel.name for channel in ORDER_CHANNELS)
+    seen = (F.when(F.max(F.array_contains("channel_names", name)), name) for name in names)
+    return spans.groupBy(*KEYS).agg(
+        F.min("converted_on").alias("converted_on"),
+        F.max("last_evidence").alias("last_evidence"),
+        F.array_compact(F.array(*seen)).alias("channel_names"),
+    )
 
 
-def _widest_span(spans: DataFrame) -> DataFrame:
-    """Merge a key's stored row with its new one, by treating the ends of each as evidence."""
-    per_channel = spans.withColumn("source_channel", F.explode("channel_names"))
-    ends = per_channel.withColumn("event_date", F.explode(F.array("converted_on", "last_evidence")))
-    return evidence_span(ends, KEYS)
+def conversion_table(spark: SparkSession, folder: str) -> LayeredTable:
+    """The stored conversions."""
+    return LayeredTable(spark, f"{folder}/conversions", SCHEMA, _widest_span)
 
 
-def upsert_conversion_dates(arrivals: DataFrame, folder: str, as_of: date = AS_OF, buckets: int = BUCKETS) -> DataFrame:
+def upsert_conversion_dates(arrivals: DataFrame, folder: str, as_of: date = AS_OF) -> DataFrame:
     """Keep each entity's first and last evidence per family current in `folder`, and return the table.
 
     Lines are entered late, so new evidence may move a known conversion back in time. A batch
-    rewrites only the buckets that hold its entities.
+    writes only the keys that it has evidence for.
     """
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         evidence = credible_evidence(gather_evidence(batch.filter(F.col("product_family").isNotNull())), as_of)
-        table = conversion_table(batch.sparkSession, folder, buckets)
-        merge_batch(table, evidence_span(evidence, KEYS), batch_id, _widest_span)
+        conversion_table(batch.sparkSession, folder).add(evidence_span(evidence, KEYS), batch_id)
 
     process_available(arrivals, folder, upsert)
-    stored = conversion_table(arrivals.sparkSession, folder, buckets).read()
+    stored = conversion_table(arrivals.sparkSession, folder).read()
     return stored.select(*KEYS, "converted_on", "last_evidence", F.array_join("channel_names", ",").alias("channels"))

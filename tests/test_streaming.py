@@ -4,9 +4,11 @@ from contextlib import contextmanager
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from custometry.plans import streams
+from custometry.sources.layered import LayeredTable
 from custometry.sources.partitioned import PartitionedTable
 from custometry.sources.publishing import latest_publication
 from tests.compare import assert_rows
@@ -37,6 +39,7 @@ def stopped(moment: str):
     with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up stop"):
         if moment == "after_first_table":
             patch.setattr(PartitionedTable, "replace", then_fail(PartitionedTable.replace))
+            patch.setattr(LayeredTable, "add", then_fail(LayeredTable.add))
         else:
             patch.setattr(DataStreamWriter, "foreachBatch", lambda writer, step: register(writer, then_fail(step)))
         yield
@@ -113,3 +116,18 @@ def test_earlier_evidence_that_comes_late_moves_a_conversion_back(spark, arrival
             (2, "flagship", day("2021-01-01"), day("2021-01-01"), "partner"),
         ],
     )
+
+
+def test_small_batches_write_only_their_keys_and_are_folded_without_the_large_layer(spark, tmp_path):
+    def table() -> LayeredTable:
+        total = F.sum("n").alias("n")
+        return LayeredTable(spark, str(tmp_path), "id bigint, n bigint", lambda rows: rows.groupBy("id").agg(total))
+
+    sizes = []
+    for batch_id, keys in [(0, 1_000), (1, 2), (1, 2), (2, 0), (3, 3), (4, 1)]:
+        table().add(spark.range(keys).withColumn("n", F.lit(1).cast("bigint")), batch_id, max_layers=3)
+        sizes.append([layer["rows"] for layer in table().layers])
+    assert sizes == [[1_000], [1_000, 2], [1_000, 2], [1_000, 2], [1_000, 2, 3], [1_000, 3]]
+    assert_rows(table().read().filter("id < 4"), [(0, 4), (1, 3), (2, 2), (3, 1)])
+    with pytest.raises(RuntimeError, match="back at 0"):
+        table().add(table().read(), 0)
