@@ -11,8 +11,11 @@ from custometry.execution import concurrently, local_frame, stack
 log = logging.getLogger(__name__)
 
 FINDINGS_SCHEMA = "check_name string, subject string, findings bigint"
-# Up to this many subjects of a check are kept from its trial run; more are computed again.
-MAX_KEPT_SUBJECTS = 10_000
+
+
+def cached(df: DataFrame) -> DataFrame:
+    """Keep `df` on the executors, in place of what an earlier run kept of the same plan over older files."""
+    return df.unpersist().persist()
 
 
 def run_checks(spark: SparkSession, checks: Mapping[str, Callable[[], DataFrame]]) -> DataFrame:
@@ -26,14 +29,14 @@ def run_checks(spark: SparkSession, checks: Mapping[str, Callable[[], DataFrame]
     def run(name: str) -> DataFrame:
         try:
             found = checks[name]().select(F.lit(name).alias("check_name"), "subject", F.col("findings").cast("bigint"))
-            rows = found.orderBy("subject").limit(MAX_KEPT_SUBJECTS + 1).collect()
+            (n_unverified,) = cached(found).agg(F.count_if(F.col("findings").isNull())).first()
         except Exception as error:
             log.exception("Check %s failed.", name)
-            rows = [(name, f"check failed: {type(error).__name__}", None)]
-        for _, subject, findings in rows:
-            if findings is None:
-                log.warning("Could not verify %s: %s", name, subject)
-        return found if len(rows) > MAX_KEPT_SUBJECTS else local_frame(spark, rows, FINDINGS_SCHEMA)
+            found = local_frame(spark, [(name, f"check failed: {type(error).__name__}", None)], FINDINGS_SCHEMA)
+            n_unverified = 1
+        if n_unverified:
+            log.warning("Could not verify %s for %d subjects; the result lists them.", name, n_unverified)
+        return found
 
     count = F.col("findings")
     verdict = F.when(count.isNull(), "UNVERIFIABLE").when(count == 0, "OK").otherwise("INVESTIGATE")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from custometry.functions.dates import week_of
-from custometry.functions.numeric import ratio
+from custometry.functions.numeric import as_column, ratio
 from custometry.functions.stats import commonest
 
 SIGMAS = 3.0
@@ -57,15 +57,16 @@ def metric_drift(
     )
 
 
-def default_changes(events: DataFrame, setting: str, by: str) -> DataFrame:
+def default_changes(events: DataFrame, setting: str, by: str, weight: str | int = 1) -> DataFrame:
     """Per `by` and week, the most used value of `setting`, and whether it `changed`.
 
     Few users override a default, so the most used value reveals it when nobody announced it.
+    `weight` is how many events a row stands for.
     """
     defaults = (
         events.filter(F.col("event_ts").isNotNull() & F.col(by).isNotNull() & F.col(setting).isNotNull())
         .groupBy(by, week_of("event_ts").alias("week_start"), setting)
-        .agg(F.count("*").alias("n"))
+        .agg(F.sum(as_column(weight)).alias("n"))
         .groupBy(by, "week_start")
         .agg(commonest(setting, "n").alias("default_setting"), ratio(F.max("n"), F.sum("n")).alias("default_share"))
         .withColumn("prev_setting", F.lag("default_setting").over(Window.partitionBy(by).orderBy("week_start")))

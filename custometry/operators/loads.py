@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from custometry.execution import VerificationError, counted, local_frame, lookup, measure
+from custometry.execution import VerificationError, broadcast_if_small, local_frame, lookup, measure
 from custometry.functions.dates import month_of
 from custometry.functions.numeric import or_zero
 from custometry.operators.periods import during
@@ -79,19 +79,22 @@ def guarded_load(source: DataFrame, parents: DataFrame, target: FactTable, load_
 
     A row whose parent was deleted is left in the source, and no stand-in parent is made for it.
     The table itself says what is loaded, so a rerun or a restart after a partial write adds
-    exactly what is missing; only the ids of the months concerned are read for that. Parquet
-    enforces no foreign key, so the rows are checked once more just before they are written.
+    exactly what is missing. That is worked out on ids alone, against the months concerned, so only
+    new rows are ever moved whole, and a rerun reads no payload. Parquet enforces no foreign key, so
+    the new rows are checked once more just before they are written.
     """
-    spark, key = source.sparkSession, target.parent_key
-    loadable = loadable_rows(target.candidates(source, load_from), parents, key).distinct()
-    fresh, found = measure(loadable, rows=F.count("*"), months=F.collect_set(month_of(target.time)))
-    n_fresh = found["rows"]
-    if n_fresh and list_names(spark, target.path):
-        fresh, n_fresh = counted(fresh.join(target.read(spark, found["months"]), target.row_id, "left_anti"))
-    if n_fresh:
+    spark, key, month = source.sparkSession, target.parent_key, month_of(target.time).alias(_MONTH)
+    candidates = target.candidates(source, load_from)
+    ids = candidates.select(target.row_id, key, month)
+    if list_names(spark, target.path):
+        (months,) = ids.agg(F.collect_set(_MONTH)).first()
+        ids = ids.distinct().join(target.read(spark, months), target.row_id, "left_anti")
+    fresh, found = measure(loadable_rows(ids, parents, key).distinct(), rows=F.count("*"), months=F.collect_set(_MONTH))
+    if n_fresh := found["rows"]:
         if not orphan_report(fresh, parents, key).isEmpty():
             raise VerificationError(f"Rows about to be loaded into {target.path} have no parent.")
-        by_month = fresh.withColumn(_MONTH, month_of(target.time))
+        rows = lookup(candidates, broadcast_if_small(fresh, n_fresh), [target.row_id], "left_semi")
+        by_month = rows.dropDuplicates([target.row_id]).withColumn(_MONTH, month)
         partitioned_writer(by_month, _MONTH, len(found["months"])).mode("append").parquet(target.path)
     log.info("Loaded %d rows into %s.", n_fresh, target.path)
     return n_fresh
@@ -124,15 +127,19 @@ def back_up(rows: DataFrame, folder: str) -> dict:
 def append_periods(report: DataFrame, history: PartitionedTable, backup_folder: str) -> list[str]:
     """Add the periods of `report` that `history` lacks, and return them. Stored ones never change.
 
-    The history is backed up first, and without a readable backup nothing is appended.
+    The history is backed up first, and without a readable backup nothing is appended. The new
+    version comes into force only after its earlier periods have been found equal to the backup.
     """
     stored = history.partitions
     fresh, seen = measure(report.filter(~history.partition.isin(stored)), periods=F.collect_set(history.partition))
     if not seen["periods"]:
         return []
     before = back_up(history.read(), backup_folder)
-    history.replace(fresh, seen["periods"])
-    if fingerprint(history.read(stored)) != before:
-        raise VerificationError(f"Earlier periods of {history.path} changed; restore them from {backup_folder}.")
+
+    def verify(draft: PartitionedTable) -> None:
+        if fingerprint(draft.read(stored)) != before:
+            raise VerificationError(f"Earlier periods of {history.path} would change, so nothing was appended.")
+
+    history.replace(fresh, seen["periods"], verify=verify)
     log.info("Appended %d periods to %s, after %d earlier rows.", len(seen["periods"]), history.path, before["rows"])
     return sorted(seen["periods"])

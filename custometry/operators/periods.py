@@ -6,7 +6,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from custometry.functions.dates import instant
+from custometry.functions.dates import day_of, instant
 
 Span = tuple[date | datetime | None, date | datetime | None]
 
@@ -23,18 +23,30 @@ def _in_any(value: Column, kind: str, spans: Iterable[Span]) -> Column:
     return found
 
 
+def _day_column(rows: DataFrame, time: str) -> str | None:
+    day = f"{time.removesuffix('_ts')}_date"
+    return day if (day, "date") in rows.dtypes else None
+
+
 def during(rows: DataFrame, time: str, *spans: Span) -> DataFrame:
     """The rows whose `time` lies in any span, from its start up to but excluding its end. None is open.
 
     Spark cannot skip Parquet row groups by a timestamp without a zone. So if the table also has
     the day of `<name>_ts` as `<name>_date`, best as its partition column, that is filtered too.
     """
-    day = f"{time.removesuffix('_ts')}_date"
-    if (day, "date") in rows.dtypes:
+    if day := _day_column(rows, time):
         rows = rows.filter(_in_any(F.col(day), "date", spans))
     return rows.filter(_in_any(F.col(time), "timestamp_ntz", spans))
 
 
+def on_days(rows: DataFrame, time: str, days: Iterable[date]) -> DataFrame:
+    """The rows whose `time` lies on one of the days, however many. A day column is used as by `during`."""
+    days = list(days)
+    if day := _day_column(rows, time):
+        rows = rows.filter(F.col(day).isin(days))
+    return rows.filter(day_of(time).isin(days))
+
+
 def spans_without(mondays: Iterable[date], until: date) -> list[Span]:
     """The time before `until` that lies in none of these weeks."""
     starts = {monday for monday in mondays if monday < until}

@@ -38,21 +38,11 @@ def metric_totals(lines: DataFrame) -> DataFrame:
     )
 
 
-def _files(file_lines: DataFrame, *details: str) -> DataFrame:
-    """One row per file and distinct `details`, with its `week_start` if it has one."""
-    files = file_lines.select("report", "file_name", *details).distinct()
-    # As a generator, the parsing stays behind the aggregation instead of being pushed to every line.
-    return files.withColumn("week_start", F.explode(F.array(date_in_name("file_name"))))
-
-
 def file_list(file_lines: DataFrame, *details: str) -> DataFrame:
     """`report`, `file_name` and `week_start` of the dated files, once for each distinct `details`."""
-    return _files(file_lines, *details).filter(F.col("week_start").isNotNull())
-
-
-def undated_files(file_lines: DataFrame) -> DataFrame:
-    """The `report` and `file_name` of each file whose name holds no valid date."""
-    return _files(file_lines).filter(F.col("week_start").isNull()).drop("week_start")
+    files = file_lines.select("report", "file_name", *details).distinct()
+    # As a generator, the parsing stays behind the aggregation instead of being pushed to every line.
+    return files.withColumn("week_start", F.explode(F.array(date_in_name("file_name")))).dropna(subset="week_start")
 
 
 def latest_snapshot(file_lines: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Scheduled loads that are safe to repeat."""
+"""Scheduled loads that are safe to repeat, and the check on the history that they keep."""
 
 from collections.abc import Sequence
 from datetime import date, datetime, time, timedelta
@@ -6,14 +6,16 @@ from datetime import date, datetime, time, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from custometry.execution import stack
 from custometry.functions.dates import instant
 from custometry.operators import loads
-from custometry.operators.periods import during, spans_without
-from custometry.operators.usage import WEEKLY_SCHEMA, weekly_totals
+from custometry.operators.periods import during, on_days, spans_without
+from custometry.operators.reports import compare_cells
+from custometry.operators.usage import WEEKLY_KEYS, WEEKLY_SCHEMA, weekly_totals
 from custometry.plans.defaults import LOAD_FROM, REPORT_HOUR
 from custometry.sources.extract import Extract, read_table
 from custometry.sources.partitioned import PartitionedTable
-from custometry.sources.storage import output_folder
+from custometry.sources.storage import list_names, output_folder
 
 MONDAY_RUNS = (date(2026, 5, 11), date(2026, 5, 18), date(2026, 5, 25), date(2026, 6, 1))
 FACT_COLUMNS = {"activity_id": "bigint", "account_id": "bigint", "activity_ts": "timestamp_ntz", "payload": "string"}
@@ -61,3 +63,27 @@ def weekly_history_append(
         seen = during(received, "event_ts", *unreported)
         loads.append_periods(weekly_totals(seen).withColumn("appended_on", F.lit(day)), history, f"{folder}/backups")
     return history.read()
+
+
+def weekly_report_parallel_run(spark: SparkSession, data_dir: str, *, history_dir: str | None = None) -> DataFrame:
+    """List the cells in which a reported week differs from the same week rebuilt from today's events.
+
+    Reported weeks are never rewritten, so this is where events that arrived late become visible.
+    `history_dir` is the `out_dir` of `weekly_history_append`, and is only read. Without it, the usual
+    Monday runs are first played onto a new history.
+    """
+    if not history_dir:
+        history_dir = output_folder(spark, None, "parallel_run")
+        weekly_history_append(spark, data_dir, out_dir=history_dir)
+    elif not list_names(spark, output_folder(spark, history_dir, "weekly_history")):
+        raise FileNotFoundError(f"{history_dir} holds no history of the weekly report.")
+    history = weekly_history(spark, output_folder(spark, history_dir, "weekly_history"))
+    days = [date.fromisoformat(week) + timedelta(days=day) for week in history.partitions for day in range(7)]
+    rebuilt = weekly_totals(on_days(read_table(spark, data_dir, "usage_events"), "event_ts", days))
+    both = stack(
+        report.select(*rebuilt.columns, F.lit(report is rebuilt).alias("is_rebuilt"))
+        for report in (rebuilt, history.read())
+    )
+    cells = both.unpivot([*WEEKLY_KEYS, "is_rebuilt"], ["request_count", "billable_units"], "measure", "value")
+    differences = compare_cells(cells, F.col("is_rebuilt"), [*WEEKLY_KEYS, "measure"], "value")
+    return differences.withColumnsRenamed({"left_value": "rebuilt_value", "right_value": "reported_value"})

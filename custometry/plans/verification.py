@@ -2,18 +2,18 @@
 
 import logging
 from datetime import date
+from functools import cache
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custometry.functions.dates import require_mondays, week_of
 from custometry.functions.numeric import flag, rounded_ratio
-from custometry.functions.text import date_in_name
 from custometry.operators import drift, reports
-from custometry.operators.checks import run_checks
+from custometry.operators.checks import cached, run_checks
 from custometry.operators.periods import during
-from custometry.operators.usage import WEEKLY_KEYS
-from custometry.plans.defaults import REPORT_HOUR, REPORT_WEEK, USAGE_START
+from custometry.plans.defaults import REPORT_WEEK, USAGE_START
 from custometry.sources.extract import Extract, read_table
 from custometry.sources.report_files import ReportFolder
 from custometry.sources.schemas import MONEY_TOTAL
@@ -31,13 +31,12 @@ def _metric_keys(extract: Extract) -> DataFrame:
     return extract.book("report", "report", "metric_keys", "metric_keys")
 
 
-def _weekly_units(extract: Extract, lookback_start: date) -> DataFrame:
-    events = during(extract["usage_events"], "event_ts", (lookback_start, None))
-    return drift.weekly_metrics(events, "product_key", "billable_units")
+def _weekly_units(events: DataFrame, lookback_start: date) -> DataFrame:
+    return drift.weekly_metrics(during(events, "event_ts", (lookback_start, None)), "product_key", "billable_units")
 
 
-def _drift_of_week(extract: Extract, week_start: date, lookback_start: date, sigmas: float) -> DataFrame:
-    judged = drift.metric_drift(_weekly_units(extract, lookback_start), ["metric_key"], "week_start", sigmas)
+def _drift_of_week(events: DataFrame, week_start: date, lookback_start: date, sigmas: float) -> DataFrame:
+    judged = drift.metric_drift(_weekly_units(events, lookback_start), ["metric_key"], "week_start", sigmas)
     return judged.filter((F.col("week_start") == week_start) & (F.col("n_previous") > 0))
 
 
@@ -46,10 +45,6 @@ def _gaps(extract: Extract, first_week: date, last_week: date) -> DataFrame:
     return reports.evidence_gaps(_metric_keys(extract), produced, recorded, first_week, last_week)
 
 
-def _defaults(extract: Extract) -> DataFrame:
-    return drift.default_changes(extract["usage_events"], "model_setting", "product_key")
-
-
 def weekly_metric_drift(
     spark: SparkSession,
     data_dir: str,
@@ -63,7 +58,7 @@ def weekly_metric_drift(
     A fixed percentage would always fire for a volatile product and never for a steady one.
     """
     require_mondays(week_start)
-    week = _drift_of_week(Extract(spark, data_dir), week_start, lookback_start, sigmas)
+    week = _drift_of_week(read_table(spark, data_dir, "usage_events"), week_start, lookback_start, sigmas)
     change = rounded_ratio("value", "prev_value", 3).alias("ratio")
     return week.select("week_start", "metric_key", "prev_value", "value", change, "verdict")
 
@@ -72,7 +67,7 @@ def metric_drift_replay(
     spark: SparkSession, data_dir: str, *, lookback_start: date = USAGE_START, sigmas: float = drift.SIGMAS
 ) -> DataFrame:
     """Replay the drift check over every past week, with only the weeks up to then, to see what it catches."""
-    series = _weekly_units(Extract(spark, data_dir), lookback_start)
+    series = _weekly_units(read_table(spark, data_dir, "usage_events"), lookback_start)
     return drift.metric_drift(series, ["metric_key"], "week_start", sigmas, baseline="to_date").select(
         "metric_key", "week_start", "value", "ratio", "n_ratios", "mean_ratio", "verdict"
     )
@@ -80,7 +75,7 @@ def metric_drift_replay(
 
 def silent_default_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect a configuration default that moved unannounced, from each product's most used setting per week."""
-    return _defaults(Extract(spark, data_dir))
+    return drift.default_changes(read_table(spark, data_dir, "usage_events"), "model_setting", "product_key")
 
 
 def report_evidence_gaps(
@@ -100,19 +95,6 @@ def cross_report_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.select("week_start", "customer_id", "metric_key", *values)
 
 
-def weekly_report_parallel_run(spark: SparkSession, data_dir: str, *, first_week: date = USAGE_START) -> DataFrame:
-    """List the cells in which each week's Monday report differs from the same report rebuilt today.
-
-    Reported weeks are never rewritten, so this is where events that arrived late become visible.
-    """
-    events = during(read_table(spark, data_dir, "usage_events"), "event_ts", (first_week, None))
-    run = F.date_add(week_of("event_ts"), 7).cast("timestamp_ntz") + F.make_dt_interval(hours=F.lit(REPORT_HOUR))
-    in_reports = F.when(F.col("received_at") < run, F.lit([True, False])).otherwise(F.lit([True]))
-    cells = events.withColumn("week_start", week_of("event_ts")).withColumn("is_rebuilt", F.explode(in_reports))
-    differences = reports.compare_cells(cells, F.col("is_rebuilt"), WEEKLY_KEYS, "billable_units")
-    return differences.withColumnsRenamed({"left_value": "rebuilt_units", "right_value": "reported_units"})
-
-
 def latest_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the cells of each report's newest file, chosen by the date in its name.
 
@@ -136,9 +118,9 @@ def report_folder_totals(spark: SparkSession, report_dir: str) -> DataFrame:
     is logged so that somebody can rename it.
     """
     folder = ReportFolder(spark, report_dir)
-    for file in reports.undated_files(folder.files).toLocalIterator():
-        log.warning("Left out, as its name has no valid date: %s of report %s", file.file_name, file.report)
-    return reports.metric_totals(folder.lines(week_start=date_in_name("file_name")))
+    for place in folder.undated:
+        log.warning("Left out, as it is no report file with a valid date in its name: %s", place)
+    return reports.metric_totals(folder.lines())
 
 
 def _findings(rows: DataFrame, subject: Column | str, findings: Column) -> DataFrame:
@@ -154,15 +136,23 @@ def _check_evidence(extract: Extract, first_week: date, week_start: date) -> Dat
     return weeks.agg(F.count_if(F.col("verdict") != "OK").alias("findings"))
 
 
-def _check_drift(extract: Extract, first_week: date, week_start: date) -> DataFrame:
+def _usage_by_week(events: DataFrame) -> DataFrame:
+    """The events merged per product, setting and week, each row dated by its Monday and standing for `n`."""
+    monday = week_of("event_ts").cast("timestamp_ntz").alias("event_ts")
+    totals = F.sum("billable_units").alias("billable_units"), F.count("*").alias("n")
+    return events.groupBy("product_key", "model_setting", monday).agg(*totals)
+
+
+def _check_drift(weeks: DataFrame, first_week: date, week_start: date) -> DataFrame:
     verdict = F.col("verdict")
     unusual = F.when(verdict != "NO BASELINE", flag(verdict == "INVESTIGATE"))
-    return _findings(_drift_of_week(extract, week_start, first_week, drift.SIGMAS), "metric_key", unusual)
+    return _findings(_drift_of_week(weeks, week_start, first_week, drift.SIGMAS), "metric_key", unusual)
 
 
-def _check_defaults(extract: Extract, week_start: date) -> DataFrame:
+def _check_defaults(weeks: DataFrame, week_start: date) -> DataFrame:
+    defaults = drift.default_changes(weeks, "model_setting", "product_key", weight="n")
     moved = F.when(F.col("prev_setting").isNotNull(), flag(F.col("changed")))
-    return _findings(_defaults(extract).filter(F.col("week_start") == week_start), "product_key", moved)
+    return _findings(defaults.filter(F.col("week_start") == week_start), "product_key", moved)
 
 
 def _check_agreement(extract: Extract, week_start: date) -> DataFrame:
@@ -187,16 +177,23 @@ def monday_verification(
     """Check a week's reports and their data, and list what to look at and what cannot be verified.
 
     It has no way to write: a check that can change what it checks proves nothing. Each check
-    opens its own inputs, so a broken table fails the checks that need it and no others.
+    opens its own inputs, so a broken table fails the checks that need it and no others. The two
+    checks on usage share one scan of the events.
     """
     require_mondays(first_week, week_start)
-    extract = Extract(spark, data_dir)
+    extract, one_at_a_time = Extract(spark, data_dir), Lock()
+    merged_events = cache(lambda: cached(_usage_by_week(extract["usage_events"])))
+
+    def weeks() -> DataFrame:
+        with one_at_a_time:
+            return merged_events()
+
     return run_checks(
         spark,
         {
             "evidence_present": lambda: _check_evidence(extract, first_week, week_start),
-            "metric_drift": lambda: _check_drift(extract, first_week, week_start),
-            "default_change": lambda: _check_defaults(extract, week_start),
+            "metric_drift": lambda: _check_drift(weeks(), first_week, week_start),
+            "default_change": lambda: _check_defaults(weeks(), week_start),
             "cross_report": lambda: _check_agreement(extract, week_start),
             "key_mapping": lambda: _check_key_mapping(extract, week_start),
         },

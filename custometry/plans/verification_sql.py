@@ -53,7 +53,8 @@ from (select product_key, week_start, first(model_setting order by n desc, model
 """
 
 REPORT_EVIDENCE_GAPS = f"""
-select *, ['NEVER_PRODUCED', 'NOT_RECORDED', 'FILE_MISSING', 'OK'][1 + produced::int + 2 * recorded::int] as verdict
+select *, case when produced and recorded then 'OK' when produced then 'NOT_RECORDED'
+               when recorded then 'FILE_MISSING' else 'NEVER_PRODUCED' end as verdict
 from (select code as report, monday as week_start,
              exists (select 1 from {FILE_LINES} f where f.report = code and f.week_start = monday) as produced,
              exists (select 1 from report_rows e
@@ -74,14 +75,6 @@ group by week_start, customer_id, metric_key
 having coalesce(abs(difference) > 0.01, adoption_value is distinct from commercial_value)
 """
 
-WEEKLY_REPORT_PARALLEL_RUN = """
-select week_start, customer_id, product_key, sum(billable_units)::bigint as rebuilt_units,
-       (sum(billable_units) filter (received_at < week_start + interval 174 hour))::bigint as reported_units,
-       rebuilt_units - reported_units as difference
-from (select *, date_trunc('week', event_ts)::date as week_start from usage_events where event_ts >= '2025-12-01')
-group by week_start, customer_id, product_key having rebuilt_units is distinct from reported_units
-"""
-
 LATEST_REPORT_FILES = f"""
 select report, week_start, file_name, customer_id, metric_key, metric_value from {_FILE_CELLS} cell
 where week_start = (select max(week_start) from {FILE_LINES} f where f.report is not distinct from cell.report)

@@ -1,6 +1,7 @@
 """A Parquet table whose partitions are replaced together, without overwriting any file."""
 
-from collections.abc import Collection, Iterable
+from collections.abc import Callable, Collection, Iterable
+from copy import copy
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -66,10 +67,17 @@ class PartitionedTable:
             return local_frame(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
-    def replace(self, rows: DataFrame, partitions: Collection = (), batch_id: int | None = None) -> None:
+    def replace(
+        self,
+        rows: DataFrame,
+        partitions: Collection = (),
+        batch_id: int | None = None,
+        verify: Callable[["PartitionedTable"], None] | None = None,
+    ) -> None:
         """Replace the given `partitions`, emptying those that get no rows, and any other that gets some.
 
         `batch_id` is recorded in the same step, so that a stream can tell a replayed batch.
+        `verify` is shown the table as it would be, and if it raises, nothing is put in force.
         """
         run_id = new_run_id()
         named = rows.withColumn(_PART, self.partition)
@@ -80,6 +88,10 @@ class PartitionedTable:
             if name.startswith(f"{_PART}=")
         }
         folders = {**self._folders, **dict.fromkeys(map(str, partitions)), **written}
+        if verify:
+            draft = copy(self)
+            draft._folders = folders
+            verify(draft)
         last_batch = self.last_batch if batch_id is None else batch_id
         pointer = {"kept_by": self._partition, "partitions": folders, "last_batch": last_batch}
         write_pointer(self.spark, self.path, self._version + 1, pointer)

@@ -1,13 +1,19 @@
 """A folder of recurring CSV reports whose columns change over time."""
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custometry.execution import small_side
+from custometry.execution import local_frame, small_side
+from custometry.functions.text import date_in_name, non_empty
 from custometry.sources.schemas import MONEY
-from custometry.sources.storage import url_depth
+from custometry.sources.storage import list_names, url_depth
 
 KEY_HEADER = "customer_id"
+_CELL = r',("(?:[^"]|"")*+"(?=,|\z)|[^,]*)'
+_HIDDEN = ("_", ".")
 
 
 def _decoded(text: Column) -> Column:
@@ -15,10 +21,14 @@ def _decoded(text: Column) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
-def _name_in(segment: Column, key: str) -> Column:
-    """The name that one step of a file's URL stands for, be it plain or a Spark `key=name` folder."""
-    name = _decoded(segment)
-    return F.when(name.startswith(f"{key}="), _decoded(F.substr(name, F.lit(len(key) + 2)))).otherwise(name)
+def _name_in(step: str, key: str) -> str:
+    """The name that one step of a path stands for, be it plain or a Spark `key=name` folder."""
+    return unquote(step.removeprefix(f"{key}=")) if step.startswith(f"{key}=") else step
+
+
+def _literal(path: str) -> str:
+    """The path with nothing in it that Spark would take for a wildcard."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
 
 
 def _fail(*complaint: Column | str) -> Column:
@@ -29,63 +39,105 @@ def _parsed(cell: Column, kind: str) -> Column:
     return F.when(cell.isNotNull(), F.coalesce(cell.try_cast(kind), _fail("'", cell, f"' is no {kind}")))
 
 
-def _split_lines(spark: SparkSession, folder: str) -> tuple[DataFrame, list[str]]:
-    """Every line as `path`, `first_cell` and further cells, one more than any header names; and their names."""
-    text, commas = spark.read.text(folder, recursiveFileLookup=True), F.max(F.regexp_count("value", F.lit(",")))
-    open_quote = F.max(F.regexp_count("value", F.lit('"')) % 2)
-    width, spans_lines = text.filter(F.col("value").contains(KEY_HEADER)).agg(commas, open_quote).first()
-    if spans_lines:
-        (width,) = text.agg(commas).first()
-    cells = [f"cell_{i}" for i in range((width or 0) + 1)]
-    lines = spark.read.csv(
-        folder,
-        schema=", ".join(f"{name} string" for name in ["first_cell", *cells]),
-        escape='"',
-        # Only a line break within a header needs this, and it keeps Spark from splitting a file.
-        multiLine=bool(spans_lines),
-        recursiveFileLookup=True,
+def _cells(line: Column) -> Column:
+    """All cells of a CSV line, however many. An empty one is null."""
+
+    def unquoted(cell: Column) -> Column:
+        inner = F.replace(F.substr(cell, F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
+        return non_empty(F.when(cell.like('"%"'), inner).otherwise(cell))
+
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CELL), 1), unquoted)
+
+
+def _filled(cells: Column | str) -> Column:
+    """How many cells follow the first, up to the last that holds something."""
+    return F.array_max(F.transform(cells, lambda cell, i: F.when(cell.isNotNull(), i).otherwise(0)))
+
+
+def _text_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The `path` and `value` of every line that is not blank, and whether it `is_header`."""
+    if not paths:
+        return local_frame(spark, [], "path string, value string, is_header boolean")
+    lines = spark.read.text(list(map(_literal, paths)), recursiveFileLookup=True).filter(F.trim("value") != "")
+    is_header = F.col("value").rlike(f'^"?{KEY_HEADER}"?(,|$)').alias("is_header")
+    return lines.select(F.col("_metadata.file_path").alias("path"), "value", is_header)
+
+
+def _multiline_records(spark: SparkSession, urls: list[str], width: int) -> DataFrame:
+    """The `path` and `cells` of files with line breaks inside quotes, which Spark cannot split between tasks."""
+    names, paths = [f"cell_{i}" for i in range(width)], [_literal(unquote(url)) for url in urls]
+    records = spark.read.csv(paths, ", ".join(f"{name} string" for name in names), escape='"', multiLine=True)
+    return records.select(F.col("_metadata.file_path").alias("path"), F.array(*names).alias("cells"))
+
+
+def _headers_and_body(spark: SparkSession, paths: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The `path` and `cells` of the header lines and of all others.
+
+    One pass finds each file's header. The rare file whose header has a line break goes through
+    Spark's multi-line reader instead, with room for every comma that any of its records can have.
+    """
+    lines, line, is_header = _text_lines(spark, paths), F.col("value"), F.col("is_header")
+    commas, header = F.length(line) - F.length(F.replace(line, F.lit(","))), F.when(is_header, line)
+    files = small_side(
+        lines.groupBy("path").agg(
+            F.when(F.min(header) != F.max(header), _fail("Two headers")).otherwise(F.min(header)).alias("value"),
+            (F.max(commas) + F.sum(F.when(line.rlike(r"^[-+0-9.,]*$"), 0).otherwise(commas)) + 1).alias("width"),
+        )
     )
-    return lines.withColumn("path", F.col("_metadata.file_path")), cells
+    is_open = F.regexp_count(line, F.lit('"')) % 2 == 1
+    widths = dict(files.filter(is_open).select("path", "width").collect())
+    headers = files.filter(~is_open).select("path", _cells(line).alias("cells"))
+    body = lines.filter(~is_header & ~F.col("path").isin(list(widths))).select("path", _cells(line).alias("cells"))
+    if not widths:
+        return headers, body
+    records = _multiline_records(spark, list(widths), max(widths.values()))
+    opens_file = F.col("cells")[0].eqNullSafe(KEY_HEADER)
+    return headers.union(records.filter(opens_file).distinct()), body.union(records.filter(~opens_file))
 
 
 class ReportFolder:
     """The reports in `<folder>/<report>/<file name>`, each a CSV file or a folder of them.
 
+    A file belongs to the week in its name. Files without one are listed as `undated` and never opened.
     A file's header line starts with `customer_id`. Spark's own header option would apply one
     file's columns to all, by position; here every line gets the headers of its own file.
-    `files` has the `path`, `report`, `file_name` and `headers` of each.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        lines, self._cells = _split_lines(spark, folder)
-        is_header, names = F.col("first_cell").eqNullSafe(KEY_HEADER), F.array(*self._cells)
-        steps, depth = F.split("path", "/+"), url_depth(spark, folder)
-        last_named = F.array_max(F.transform(names, lambda name, i: F.when(name.isNotNull(), i + 1).otherwise(0)))
-        files = lines.filter(is_header).select(
-            "path",
-            _name_in(steps[depth], "report").alias("report"),
-            _name_in(F.get(steps, depth + 1), "file_name").alias("file_name"),
-            F.slice(names, 1, last_named).alias("headers"),
-        )
-        self.files = small_side(files.distinct())
-        self._body = lines.filter(~is_header)
-
-    def lines(self, **of_file: Column) -> DataFrame:
-        """Each line's `customer_id` and `metric_values`, with the columns of `files` and any derived from them.
+        reports = list_names(spark, folder, folders_only=True)
+        entries = [
+            (f"{report}/{name}", _name_in(report, "report"), _name_in(name, "file_name"))
+            for report in reports
+            for name in list_names(spark, f"{folder}/{report}")
+        ]
+        listing = local_frame(spark, entries, "place string, report string, file_name string")
+        listing = listing.withColumn("week_start", date_in_name("file_name"))
+        found = listing.collect()
+        strays = sorted(set(list_names(spark, folder)) - set(reports)) + [f.place for f in found if not f.week_start]
+        self.undated: list[str] = [place for place in strays if not place.endswith(("_SUCCESS", ".crc"))]
+        dated = [file.place for file in found if file.week_start]
+        if hidden := [place for place in dated if place.split("/")[1].startswith(_HIDDEN)]:
+            raise ValueError(f"Spark does not read files whose names start with _ or a dot. Rename {hidden}.")
+
+        headers, self._body = _headers_and_body(spark, [f"{folder}/{place}" for place in dated])
+        place = _decoded(F.array_join(F.slice(F.split("path", "/+"), url_depth(spark, folder) + 1, 2), "/"))
+        named = headers.select("path", place.alias("place"), F.slice("cells", 2, _filled("cells")).alias("headers"))
+        self._files = small_side(named.join(listing, "place").drop("place"))
+
+    def lines(self) -> DataFrame:
+        """Each line's `customer_id` and `metric_values`, with its `report`, `file_name`, `week_start` and `headers`.
 
         Ids are read as whole numbers and metrics as money. A cell that is neither, or that has no
         header, stops the job instead of counting as empty.
         """
-        values, width = F.array(*(_parsed(F.col(cell), MONEY) for cell in self._cells)), F.size("headers")
-        filled = F.greatest(F.lit(0), *(F.when(F.col(cell).isNotNull(), i) for i, cell in enumerate(self._cells, 1)))
+        cells, width = F.col("cells"), F.size("headers")
         is_sound = (
             F.when(F.col("headers").isNull(), _fail(f"No header line starting with {KEY_HEADER}"))
-            .when(filled > width, _fail("More cells than headers"))
+            .when(_filled(cells) > width, _fail("More cells than headers"))
             .otherwise(True)
         )
-        files = self.files.withColumns(of_file)
-        return self._body.join(files, "path", "left").select(
-            *(F.when(is_sound, F.col(name)).alias(name) for name in files.columns if name != "path"),
-            _parsed(F.col("first_cell"), "bigint").alias(KEY_HEADER),
-            F.slice(values, 1, width).alias("metric_values"),
+        return self._body.join(self._files, "path", "left").select(
+            *(F.when(is_sound, F.col(name)).alias(name) for name in self._files.columns if name != "path"),
+            _parsed(cells[0], "bigint").alias(KEY_HEADER),
+            F.transform(F.slice(cells, 2, width), lambda cell: _parsed(cell, MONEY)).alias("metric_values"),
         )

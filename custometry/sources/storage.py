@@ -85,12 +85,13 @@ def last_change(spark: SparkSession, path: str) -> tuple[int, int] | None:
     return version if any(version) else None
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
+def list_names(spark: SparkSession, folder: str, folders_only: bool = False) -> list[str]:
     """The names directly inside a folder; none if it does not exist."""
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    entries = system.listStatus(location)
+    return sorted(entry.getPath().getName() for entry in entries if not folders_only or entry.isDirectory())
 
 
 def latest_pointer(spark: SparkSession, folder: str) -> tuple[int, dict]:

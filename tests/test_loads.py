@@ -97,8 +97,55 @@ def test_nothing_is_appended_without_a_good_backup(spark, extract, tmp_path, mon
     assert loads.weekly_history(spark, str(folder)).partitions == []
 
 
-def test_an_append_that_changes_an_earlier_week_is_noticed(spark, extract, monkeypatch):
-    replace = PartitionedTable.replace
-    monkeypatch.setattr(PartitionedTable, "replace", lambda table, rows, weeks: replace(table, rows, table.partitions))
+def test_an_append_that_would_change_an_earlier_week_is_not_put_in_force(spark, extract, tmp_path, monkeypatch):
+    data, replace = extract(usage_events=EVENTS), PartitionedTable.replace
+    before = loads.weekly_history_append(spark, data, run_dates=[FIRST_RUN], out_dir=str(tmp_path)).collect()
+
+    def empty_the_stored_weeks(table, rows, weeks, **options):
+        replace(table, rows, table.partitions, **options)
+
+    monkeypatch.setattr(PartitionedTable, "replace", empty_the_stored_weeks)
     with pytest.raises(VerificationError, match="Earlier periods"):
-        loads.weekly_history_append(spark, extract(usage_events=EVENTS), run_dates=[FIRST_RUN, SECOND_RUN])
+        loads.weekly_history_append(spark, data, run_dates=[SECOND_RUN], out_dir=str(tmp_path))
+    assert before and loads.weekly_history(spark, f"{tmp_path}/weekly_history").read().collect() == before
+
+
+def test_the_parallel_run_compares_both_measures_with_what_was_really_reported(spark, extract, tmp_path):
+    arrivals = [
+        (1, "04-28", "05-11 05:59", 5),
+        (1, "05-05", "05-05", 7),
+        (1, "05-06", "05-11 06:00", 0),
+        (None, "05-06", "05-12", 2),
+        (1, "05-12", "05-30", 9),
+    ]
+    events = [
+        {"customer_id": customer, "event_ts": f"2026-{sent}", "received_at": f"2026-{seen}", "billable_units": units}
+        for customer, sent, seen, units in arrivals
+    ]
+    data, folder, week = extract(usage_events=events), str(tmp_path / "history"), day("2026-05-04")
+    with pytest.raises(FileNotFoundError):
+        loads.weekly_report_parallel_run(spark, data, history_dir=folder)
+    loads.weekly_history_append(spark, data, run_dates=[day("2026-05-11")], out_dir=folder)
+    assert_rows(
+        loads.weekly_report_parallel_run(spark, data, history_dir=folder).drop("product_key"),
+        [
+            (week, 1, "request_count", 2, 1, 1),
+            (week, None, "request_count", 1, None, None),
+            (week, None, "billable_units", 2, None, None),
+        ],
+    )
+
+
+def test_no_payload_is_checkpointed_and_a_rerun_reads_none(spark, tiny, tmp_path, monkeypatch):
+    frame, plans = type(spark.range(0)), []
+    checkpoint = frame.checkpoint
+
+    def recording(df):
+        plans.append(df._jdf.queryExecution().sparkPlan().toString())
+        return checkpoint(df)
+
+    monkeypatch.setattr(frame, "checkpoint", recording)
+    loads.guarded_activity_load(spark, tiny, out_dir=str(tmp_path))
+    monkeypatch.setattr(load_operators, "partitioned_writer", None)
+    loads.guarded_activity_load(spark, tiny, out_dir=str(tmp_path))
+    assert plans and not any("payload#" in plan for plan in plans)

@@ -1,3 +1,4 @@
+import re
 from decimal import Decimal
 from pathlib import Path
 
@@ -10,7 +11,7 @@ from custometry.operators.drift import metric_drift
 from custometry.plans import verification
 from custometry.sources.report_files import ReportFolder
 from tests.compare import assert_rows
-from tests.rows import day, files_under
+from tests.rows import day, files_under, write_rows
 from tests.variants import rewrite
 
 
@@ -85,8 +86,29 @@ def test_a_week_that_does_not_start_on_monday_is_refused(spark, tiny):
         verification.monday_verification(spark, tiny, week_start=day("2026-05-24"))
 
 
-def test_a_check_with_many_subjects_is_returned_whole(spark, monkeypatch):
-    monkeypatch.setattr(checks, "MAX_KEPT_SUBJECTS", 2)
+def test_large_checks_are_counted_in_full_and_fail_alone(spark, caplog):
+    many = spark.range(12_000).select(F.col("id").cast("string").alias("subject"), F.lit(None).alias("findings"))
+    late_failure = many.withColumn("findings", F.when(F.col("subject") == "9999", F.raise_error("stop")).otherwise(0))
+    found = checks.run_checks(spark, {"many": lambda: many, "broken": lambda: late_failure})
+    assert_rows(found.groupBy("check_name").agg(F.count_if(F.isnull("findings"))), [("many", 12_000), ("broken", 1)])
+    assert "Could not verify many for 12000 subjects" in caplog.text
+
+
+def test_the_events_are_scanned_once_and_afresh_on_each_run(spark, extract):
+    def week_with(setting: str) -> list[dict]:
+        weeks = {"2026-05-18": "old", "2026-05-25": setting}
+        return [{"product_key": "p", "event_ts": week, "model_setting": used} for week, used in weeks.items()]
+
+    data = extract()
+    for setting, changes in [("old", 0), ("newer", 1)]:
+        write_rows(Path(data, "usage_events.parquet"), "usage_events", week_with(setting))
+        findings = verification.monday_verification(spark, data)
+        assert findings.filter("check_name = 'default_change'").first().findings == changes
+    plan = findings._jdf.queryExecution().optimizedPlan().toString()
+    assert len(set(re.findall(r"FileScan parquet \[[^]]*event_ts[^]]*]", plan))) == 1
+
+
+def test_a_check_with_many_subjects_is_returned_whole(spark):
     subjects = local_frame(spark, [("a", 0), ("b", 3), ("c", None), ("d", 0)], "subject string, findings int")
     assert_rows(
         checks.run_checks(spark, {"many": lambda: subjects}).select("subject", "verdict"),
@@ -99,6 +121,9 @@ def test_csv_cells_are_matched_by_header_whatever_is_inserted(spark, tmp_path, c
         "a+b 5%/x_2026-01-05.csv": "customer_id,seats,fee\n1,2,0.10\n,,0.20\n",
         "a+b 5%/x_2026-01-12.csv": 'customer_id,"new, ""odd""",fee,Seats,seats\r\n1,7,0.30,8,4\r\n',
         "a+b 5%/final copy.csv": "customer_id,seats\n1,999\n",
+        "a+b 5%/notes.txt": 'Not a report, "at all\n',
+        "stray.txt": "Nor this\n",
+        "[x]/z_2026-01-05.csv": '"customer_id","two\nlines, a,b",fee\n"1",5,"0.5",,\n\n',
         "parts/y_2026-01-05.csv/0.csv": "customer_id,seats,fee\n1,1,\n",
         "parts/y_2026-01-05.csv/1.csv": "customer_id,fee,seats\n2,,2\n",
     }
@@ -112,11 +137,18 @@ def test_csv_cells_are_matched_by_header_whatever_is_inserted(spark, tmp_path, c
             ("a+b 5%", second, "fee", 1, 0, Decimal("0.3")),
             ("a+b 5%", second, "Seats", 1, 0, 8),
             ("a+b 5%", second, "seats", 1, 0, 4),
+            ("[x]", first, "two\nlines, a,b", 1, 0, 5),
+            ("[x]", first, "fee", 1, 0, Decimal("0.5")),
             ("parts", first, "seats", 2, 0, 3),
             ("parts", first, "fee", 2, 2, None),
         ],
     )
-    assert "final copy.csv" in caplog.text
+    assert all(name in caplog.text for name in ("final copy.csv", "notes.txt", "stray.txt"))
+
+
+def test_a_dated_file_that_spark_would_hide_is_not_passed_over(spark, tmp_path):
+    with pytest.raises(ValueError, match="r/_2026-01-12.csv"):
+        verification.report_folder_totals(spark, write_files(tmp_path, {"r/_2026-01-12.csv": "customer_id,a\n1,2\n"}))
 
 
 # Deliberately malformed files, made up for the test.
@@ -125,6 +157,9 @@ def test_csv_cells_are_matched_by_header_whatever_is_inserted(spark, tmp_path, c
     [
         ("customer_id,seats\n1,many\n", "'many' is no decimal"),
         ("customer_id,seats\n1,2,3\n", "More cells than headers"),
+        ("customer_id,seats\n1,2,,,,99\n", "More cells than headers"),
+        ('customer_id,"se\nats"\n1,2,,,,99\n', "More cells than headers"),
+        ("customer_id,seats\n1,2\ncustomer_id,fee\n1,2\n", "Two headers"),
         ("1,2\n", "No header line"),
     ],
 )
