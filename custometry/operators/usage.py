@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from custometry.execution import broadcast_if_small, materialize, measure
 from custometry.functions.dates import day_of, instant, require_mondays, week_of
-from custometry.functions.numeric import flag, or_zero, quotient, ratio, rounded_pct, rounded_ratio
+from custometry.functions.numeric import flag, or_zero, ratio, rounded_pct, rounded_ratio
 from custometry.operators.periods import during
 
 WEEKLY_KEYS = ["week_start", "customer_id", "product_key"]
@@ -32,42 +32,52 @@ def weekly_totals(events: DataFrame) -> DataFrame:
     )
 
 
-def weekly_consumption(events: DataFrame, week_start: date, include_lapsed: bool = False) -> DataFrame:
-    """One week's consumption per customer and product, beside that of the week before.
+def two_weeks(events: DataFrame, week_start: date) -> DataFrame:
+    """One week's totals per customer and product beside the units of the week before, from one scan.
 
-    Both weeks come from a single scan and aggregation. Pairs that were active only in the
-    earlier week are left out unless `include_lapsed` is set. Rows without a customer or product
-    are totalled but not compared, since they need not be the same ones.
+    A pair that was active only in the earlier week has a `request_count` of 0.
     """
     require_mondays(week_start)
     week, is_current = timedelta(days=7), F.col("event_ts") >= instant(week_start)
-    identified = F.col("customer_id").isNotNull() & F.col("product_key").isNotNull()
-    totals = (
+    return (
         during(events, "event_ts", (week_start - week, week_start + week))
         .groupBy(F.lit(week_start).alias("week_start"), "customer_id", "product_key")
         .agg(
             F.count_if(is_current).alias("request_count"),
             F.sum(F.when(is_current, F.col("billable_units"))).alias("billable_units"),
-            F.sum(F.when(~is_current & identified, F.col("billable_units"))).alias("billable_units_prev"),
+            F.sum(F.when(~is_current, F.col("billable_units"))).alias("billable_units_prev"),
         )
     )
-    change = F.col("billable_units") - F.col("billable_units_prev")
-    report = totals.withColumn("pct_change", rounded_pct(change, "billable_units_prev", 1))
-    return report if include_lapsed else report.filter(F.col("request_count") > 0)
 
 
-def weekly_summary(consumption: DataFrame) -> DataFrame:
-    """Totals per product of `weekly_consumption` with its lapsed pairs. The change is that of known customers."""
+def consumption_changes(totals: DataFrame) -> DataFrame:
+    """The pairs of `two_weeks` that are active in the later one, with their `pct_change`.
+
+    Rows without a customer or product are totalled but not compared, since they need not be the same ones.
+    """
+    identified = F.col("customer_id").isNotNull() & F.col("product_key").isNotNull()
+    previous = F.when(identified, F.col("billable_units_prev"))
+    change = rounded_pct(F.col("billable_units") - previous, previous, 1)
+    active = totals.filter(F.col("request_count") > 0)
+    return active.withColumns({"billable_units_prev": previous, "pct_change": change})
+
+
+def weekly_consumption(events: DataFrame, week_start: date) -> DataFrame:
+    """One week's consumption per customer and product, beside that of the week before."""
+    return consumption_changes(two_weeks(events, week_start))
+
+
+def weekly_summary(totals: DataFrame) -> DataFrame:
+    """`two_weeks` per product. Both weeks take in all rows, with or without a customer, and no usage is 0."""
     is_active, is_known = F.col("request_count") > 0, F.col("customer_id").isNotNull()
-    previous = F.sum("billable_units_prev")
-    change = F.sum(F.when(is_known, F.col("billable_units"))) - previous
-    return consumption.groupBy("week_start", "product_key").agg(
+    current, previous = or_zero(F.sum("billable_units")), or_zero(F.sum("billable_units_prev"))
+    return totals.groupBy("week_start", "product_key").agg(
         F.count_if(is_known & is_active).alias("active_customers"),
         F.count_if(is_known & ~is_active).alias("lapsed_customers"),
         F.sum("request_count").alias("request_count"),
-        F.sum("billable_units").alias("billable_units"),
+        current.alias("billable_units"),
         previous.alias("billable_units_prev"),
-        rounded_pct(change, previous, 1).alias("pct_change"),
+        rounded_pct(current - previous, previous, 1).alias("pct_change"),
     )
 
 
@@ -169,10 +179,10 @@ def outlier_sessions(events: DataFrame, top_n: int = 100, gap: timedelta = timed
     before the shuffle. A user's window then holds slots, however many requests a script sent.
     """
     units = or_zero("metered_units")
-    microseconds = F.timestamp_diff("microsecond", instant(date.min), F.col("event_ts"))
+    slot = F.window("event_ts", f"{gap // timedelta(microseconds=1)} microseconds")["start"]
     slots = materialize(
         events.filter(F.col("user_id").isNotNull() & F.col("event_ts").isNotNull())
-        .groupBy("user_id", quotient(microseconds, gap // timedelta(microseconds=1)).alias("slot"))
+        .groupBy("user_id", slot.alias("slot"))
         .agg(
             F.min("event_ts").alias("start"),
             F.max("event_ts").alias("end"),

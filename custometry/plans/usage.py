@@ -37,8 +37,8 @@ def weekly_consumption_report(
     row in the consumption sheet. Every week has its own folder. Returns the consumption sheet.
     """
     events = read_table(spark, data_dir, "usage_events")
-    both_weeks = materialize(usage.weekly_consumption(events, week_start, include_lapsed=True))
-    sheets = {"consumption": both_weeks.filter(F.col("request_count") > 0), "summary": usage.weekly_summary(both_weeks)}
+    both_weeks = materialize(usage.two_weeks(events, week_start))
+    sheets = {"consumption": usage.consumption_changes(both_weeks), "summary": usage.weekly_summary(both_weeks)}
     folder = output_folder(spark, out_dir, f"weekly_report/{week_start}")
     return publish_tables(sheets, folder, week_start=week_start).read("consumption")
 

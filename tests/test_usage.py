@@ -38,7 +38,7 @@ def test_the_weekly_report_compares_with_the_week_before(spark, extract, tmp_pat
     )
     assert_rows(weekly_consumption(read_table(spark, data, "usage_events"), WEEK), report.collect())
     summary = latest_publication(spark, f"{out_dir}/weekly_report/{WEEK}").read("summary")
-    assert_rows(summary, [(WEEK, "p", 3, 1, 4, 162, 105, 52.4)])
+    assert_rows(summary, [(WEEK, "p", 3, 1, 4, 162, 106, 52.8)])
     assert earlier.items() <= files_under(out_dir).items()
     with pytest.raises(ValueError, match="Tuesday"):
         usage.weekly_consumption_report(spark, data, week_start=day("2026-05-26"))
@@ -115,3 +115,27 @@ def test_request_size_quantiles_are_close_in_rank(spark, hostile):
     many = spark.range(1, 300_001).toDF("metered_units").repartition(9)
     row = request_size_quantiles(many.withColumns({"service_key": F.lit("s"), "event_ts": instant(WEEK)})).first()
     assert_ranks_are_close(row, range(1, 300_001))
+
+
+def test_flat_usage_shows_no_change_and_a_lapsed_product_loses_all(spark, extract, tmp_path):
+    used = [(1, "flat", 10), (None, "flat", 90)]
+    events = [
+        {"customer_id": customer, "product_key": product, "event_ts": moment, "billable_units": units}
+        for moment, rows in {"2026-05-24 23:59": [*used, (1, "gone", 7)], "2026-05-25": [*used, (1, "new", 3)]}.items()
+        for customer, product, units in rows
+    ]
+    usage.weekly_consumption_report(spark, extract(usage_events=events), out_dir=str(tmp_path))
+    summary = latest_publication(spark, f"{tmp_path}/weekly_report/{WEEK}").read("summary")
+    assert_rows(
+        summary.select("product_key", "billable_units", "billable_units_prev", "pct_change"),
+        [("flat", 100, 100, 0.0), ("gone", 0, 7, -100.0), ("new", 3, 0, None)],
+    )
+
+
+@pytest.mark.parametrize("zone", ["UTC", "Europe/Prague"])
+def test_sessions_are_the_same_across_an_hour_that_daylight_saving_skips(spark, extract, zone):
+    session = spark.newSession()
+    session.conf.set("spark.sql.session.timeZone", zone)
+    moments = [at("2026-03-29 02:10"), at("2026-03-29 03:15")]
+    sessions = usage.heavy_user_sessions(session, extract(usage_events=[request_of(7, when, 1) for when in moments]))
+    assert_rows(sessions.select("session_start", "session_end"), list(zip(moments, moments)))
