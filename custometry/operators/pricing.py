@@ -11,15 +11,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from custometry.execution import materialize, small_side, stack
-from custometry.functions.dates import day_of, hour_of, instant
-from custometry.functions.numeric import beyond_tolerance, exact, ratio, rounded_ratio
+from custometry.functions.dates import day_of, hour_of, instant, week_of
+from custometry.functions.numeric import beyond_tolerance, exact, or_zero, ratio, rounded_ratio
 from custometry.functions.stats import commonest
 from custometry.operators.audits import contradicts
-from custometry.operators.periods import during
+from custometry.operators.periods import on_days
 
 MIN_TRANSACTIONS = 5
 STEP_THRESHOLD = 0.10
-MAX_NAMED_SPANS = 50
+OFF_LIST_TOLERANCE = 0.02
 SERVICE = "service_key"
 LEVEL_SCHEMA = (
     "service_key string, hour_start timestamp_ntz, tx_count bigint, priced_count bigint, "
@@ -140,9 +140,9 @@ def _largest_steps(steps: DataFrame) -> DataFrame:
 
 
 def _around_steps(transactions: DataFrame, steps: DataFrame) -> DataFrame:
-    """Skip what lies outside all the steps' hours, if they are few enough to name to the scan."""
-    spans = steps.select("start", "end").limit(MAX_NAMED_SPANS + 1).collect()
-    return during(transactions, "event_ts", *spans) if len(spans) <= MAX_NAMED_SPANS else transactions
+    """Skip the days that no step touches. The calendar bounds their number, however many services stepped."""
+    days = steps.select(F.explode(F.sequence(day_of("start"), day_of(F.expr("end - interval 1 hour"))))).distinct()
+    return on_days(transactions, "event_ts", (day for (day,) in days.collect()))
 
 
 def locate_price_change(
@@ -261,3 +261,36 @@ def misstated_services(events: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(wrong, F.col("amount"))), F.lit(0)).cast("decimal(28,6)").alias("misattributed_amount"),
         commonest(F.when(wrong, F.col("stated_service")), "n").alias("most_stated_instead"),
     )
+
+
+def rerate_at_list_price(
+    charges: DataFrame, price_list: DataFrame, as_of: date, tolerance: float = OFF_LIST_TOLERANCE
+) -> DataFrame:
+    """Per service and week, what was charged beside what the price list then in force comes to.
+
+    Periods cover charges as in `uncovered_charges`. Of several, the latest to start wins, and then the
+    lowest price. A service's periods stay one array, so overlapping ones never multiply its charges.
+    """
+    moment, charged, listed = F.col("event_ts"), F.col("charged_amount"), F.col("list_value")
+
+    def offer(period: Column) -> Column:
+        start, end, price = period["valid_from"], F.coalesce(period["valid_to"], F.lit(as_of)), period["list_price"]
+        covers = price.isNotNull() & moment.between(start.cast("timestamp_ntz"), end.cast("timestamp_ntz"))
+        return F.when(covers, F.struct((-F.unix_date(start)).alias("age"), price.alias("price")))
+
+    def total(amount: Column, digits: int) -> Column:
+        return or_zero(F.sum(amount)).cast(f"decimal({digits},6)")
+
+    price = F.array_min(F.transform("price_periods", offer))["price"]
+    rated = charges.join(price_list, SERVICE, "left").withColumn("list_value", F.col("metered_units") * price)
+    is_off = beyond_tolerance(charged, listed, tolerance)
+    return rated.groupBy(SERVICE, week_of(moment).alias("week_start")).agg(
+        F.count("*").alias("tx_count"),
+        total(charged, 28).alias("total_charged"),
+        F.count_if(listed.isNull()).alias("unlisted_count"),
+        total(F.when(listed.isNull(), charged), 28).alias("unlisted_amount"),
+        total(listed, 38).alias("list_amount"),
+        total(charged - listed, 38).alias("difference"),
+        F.count_if(is_off).alias("off_list_count"),
+        F.min(F.when(is_off, moment)).alias("first_off_list"),
+    )

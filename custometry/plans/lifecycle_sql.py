@@ -2,7 +2,10 @@
 
 from custometry.plans.inputs_sql import BINDING, in_force, rounded
 
-_PHASE = "['post_contract', 'retention', 'quiet', 'open'][1 + (days >= 0)::int + (days > 90)::int + (days > 180)::int]"
+_PHASE = """
+    case when days > 180 then 'open' when days > 90 then 'quiet' when days >= 0 then 'retention'
+         when days < 0 then 'post_contract' end
+"""
 
 _IS_CORE = "item_id in (select item_id from catalogue_items where product_layer = 'core')"
 

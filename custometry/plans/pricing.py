@@ -101,3 +101,16 @@ def constant_mix_price_index(spark: SparkSession, data_dir: str, *, boundary: da
 def service_field_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit the service that the log claims: where it is wrong, and how much cost it would misattribute."""
     return pricing.misstated_services(read_table(spark, data_dir, "usage_events"))
+
+
+def list_price_rerating(
+    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, tolerance: float = pricing.OFF_LIST_TOLERANCE
+) -> DataFrame:
+    """Price every charge again at the list price then in force, and show per service and week what was off the list.
+
+    An event that was delivered twice counts once. Charges that no listed price covers are shown apart.
+    """
+    extract = Extract(spark, data_dir)
+    columns = ["event_id", SERVICE, "event_ts", "metered_units", "charged_amount"]
+    charges = pricing.implied_unit_price(extract["usage_events"]).select(columns).distinct()
+    return pricing.rerate_at_list_price(charges, _price_list(extract), as_of, tolerance)

@@ -27,9 +27,8 @@ PRICE_VOLUME_DRIFT_CHECK = f"""
 select hour_start, service_key, tx_count, round(price, 6) as unit_price, round(price_change, 4) as price_ratio,
        {rounded("units", "tx_count", 1)} as units_per_tx,
        {rounded("units * was.n", "was.units * tx_count", 4)} as units_ratio,
-       if(was is null, 'no_baseline',
-          ['stable', 'PRICE_STEP', 'VOLUME_STEP', 'CONFOUNDED_BOTH_MOVED'][
-              1 + (price_moved is true)::int + 2 * units_moved::int]) as verdict
+       case when was is null then 'no_baseline' when price_moved and units_moved then 'CONFOUNDED_BOTH_MOVED'
+            when price_moved then 'PRICE_STEP' when units_moved then 'VOLUME_STEP' else 'stable' end as verdict
 from {hourly_steps(f"({_METERED} and charged_amount is not null)", 5)}
 """
 
@@ -102,3 +101,22 @@ from (select *, stated_service is distinct from service_key as wrong,
       from usage_events)
 group by service_key
 """
+
+LIST_PRICE_RERATING = """
+with periods as (select code, unnest(price_periods, recursive := true) from codebooks where book = 'service'),
+rated as (
+    select service_key, event_ts, charged_amount, metered_units::decimal(20, 0) * list_price as list_value,
+           50 * abs(charged_amount - list_value) > abs(list_value) as is_off
+    from usage_events
+    left join periods on code = service_key and list_price is not null
+     and event_ts between valid_from and coalesce(valid_to, '2026-06-01')
+    where event_ts is not null and metered_units > 0 and charged_amount is not null
+    qualify row_number() over (partition by event_id order by valid_from desc, list_price) = 1
+)
+select service_key, date_trunc('week', event_ts)::date as week_start, count(*) as tx_count,
+       sum(charged_amount) as total_charged, count(*) filter (list_value is null) as unlisted_count,
+       coalesce(sum(charged_amount) filter (list_value is null), 0) as unlisted_amount,
+       coalesce(sum(list_value), 0) as list_amount, total_charged - unlisted_amount - list_amount as difference,
+       count(*) filter (is_off) as off_list_count, min(event_ts) filter (is_off) as first_off_list
+from rated group by service_key, week_start
+"""
