@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from custometry.execution import broadcast_if_small, counted, lookup, materialize, measure, scratch_tables
-from custometry.functions.numeric import or_zero
 from custometry.functions.text import name_key, non_empty, registration_key
 
 
@@ -12,7 +11,8 @@ def link_entities(register: DataFrame, accounts: DataFrame) -> DataFrame:
     """Each register entity with the CRM accounts that carry its registration number.
 
     Accounts alike in number and name, apart from case and padding, merge into the one with the
-    lowest id. An entity without an account keeps one row, with a null `account_id`.
+    lowest id. An entity without an account keeps one row, with a null `account_id`. Those rows are
+    added apart, because Spark cannot split a hot number on the right side of a left join.
     """
     survivors = (
         accounts.withColumn("number", registration_key("registration_no"))
@@ -21,12 +21,12 @@ def link_entities(register: DataFrame, accounts: DataFrame) -> DataFrame:
         .agg(F.min("account_id").alias("account_id"), F.count("*").alias("merged_accounts"))
     )
     entities = register.withColumn("number", registration_key("registration_no"))
-    return entities.join(survivors, "number", "left").select(
-        "entity_id",
-        "account_id",
-        or_zero("merged_accounts").alias("merged_accounts"),
-        (F.col("name") == name_key("entity_name")).alias("name_matches"),
+    linked = entities.join(survivors, "number").select(
+        "entity_id", "account_id", "merged_accounts", (F.col("name") == name_key("entity_name")).alias("name_matches")
     )
+    numbers = accounts.select(registration_key("registration_no").alias("number")).dropna().distinct()
+    alone = lookup(entities, numbers, ["number"], "left_anti").select("entity_id", F.lit(0).alias("merged_accounts"))
+    return linked.unionByName(alone, allowMissingColumns=True)
 
 
 def _shorten_links(links: DataFrame, n_links: int) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from custometry import execution
 from custometry.cli import find_jobs
+from custometry.operators.linking import link_entities
 from custometry.operators.loads import loadable_rows
 from custometry.operators.ordering import ranked
 from custometry.plans import revenue, usage
@@ -65,6 +66,16 @@ def test_a_hot_parent_is_split_although_its_rows_are_deduplicated_next(skewed):
     assert "skew=true" in plan_of(loadable)
 
 
+def test_accounts_that_share_a_placeholder_number_are_split(skewed):
+    number, name = (F.col("key") + 1).cast("string"), F.md5(F.col("id").cast("string"))
+    accounts = skewed.select("id", number, name).toDF("account_id", "registration_no", "account_name")
+    register = skewed.sparkSession.range(1, 4).selectExpr("id", "string(id)", "'name'")
+    links = link_entities(register.toDF("entity_id", "registration_no", "entity_name"), accounts)
+    counts = links.agg(F.count("*"), F.count("account_id"), F.max("name_matches"))
+    assert counts.collect() == [(57_002, 57_001, False)]
+    assert "skew=true" in plan_of(counts)
+
+
 def test_ranks_survive_the_loss_of_all_shuffle_output(strained):
     rows = strained.range(0, 5000, 1, 4).withColumn("value", F.col("id") % 3)
     ranks = ranked(rows, [], ["value", "id"], "rank").groupBy("value").agg(F.sum(F.col("rank") * F.col("id")))
