@@ -2,10 +2,12 @@
 
 from collections.abc import Sequence
 from decimal import Decimal
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from custometry.execution import lookup, small_side
 from custometry.functions.numeric import flag, or_zero, quotient
 from custometry.sources.schemas import MONEY, MONEY_TOTAL
 
@@ -99,3 +101,35 @@ def commission_base(allocations: DataFrame) -> DataFrame:
         F.count("*").alias("n_shares"),
         *(or_zero(F.sum(F.when(test, amount))).cast(MONEY_TOTAL).alias(name) for name, test in totals.items()),
     )
+
+
+def apply_commission_rules(sales: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add to rows of `seller_code`, `product_class`, `net_amount` and `paid_amount` the commission they earn.
+
+    The most specific rule applies: seller and class, then seller, then class, then neither; of equally
+    specific ones, the latest. A null flag is false. Commission is `payable` now or `deferred` until
+    the customer pays. It is null, not zero, where no rule or no rate says what it should be.
+    """
+    terms = F.struct("rule_id", "commission_rate", "is_excluded", "requires_payment")
+    scope = ["seller_code", "product_class"]
+    latest = small_side(rules.groupBy(*scope).agg(F.max(terms).alias("rule")))
+    choices = product(*([F.col(name), F.lit(None).cast("string")] for name in scope))
+    scopes = F.array(*(F.struct(*(value.alias(name) for value, name in zip(own, scope))) for own in choices))
+    options = sales.select(F.struct("*").alias("sale"), F.posexplode(scopes).alias("breadth", "scope"))
+    ruled = (
+        lookup(options.select("sale", "breadth", "scope.*"), latest, scope)
+        .groupBy("sale")
+        .agg(F.min_by("rule", F.when(F.col("rule").isNotNull(), F.col("breadth"))).alias("rule"))
+        .select("sale.*", "rule.*")
+    )
+    rate = F.when(F.col("is_excluded"), 0).otherwise(F.col("commission_rate"))
+    due = F.when(F.col("requires_payment"), F.col("paid_amount")).otherwise(F.col("net_amount"))
+    payable, earned = F.round(due * rate, 2), F.round(F.col("net_amount") * rate, 2)
+    status = (
+        F.when(F.col("rule_id").isNull(), "NO_RULE")
+        .when(F.col("is_excluded"), "EXCLUDED")
+        .when(rate.isNull(), "NO_RATE")
+        .otherwise("OK")
+    )
+    amounts = payable.cast(MONEY_TOTAL).alias("payable"), (earned - payable).cast(MONEY_TOTAL).alias("deferred")
+    return ruled.select(*sales.columns, "rule_id", "commission_rate", *amounts, status.alias("status"))

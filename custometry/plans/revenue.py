@@ -6,12 +6,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from custometry.execution import lookup
 from custometry.functions.dates import month_of
 from custometry.functions.numeric import or_zero
 from custometry.operators import reconcile
-from custometry.operators.allocation import allocate_amounts, commission_base
+from custometry.operators.allocation import allocate_amounts, apply_commission_rules, commission_base
 from custometry.operators.reconcile import TOLERANCE, Ledger, control_totals, each_line_once
-from custometry.plans.defaults import LEDGER_START
+from custometry.plans.defaults import AS_OF, LEDGER_START
 from custometry.sources.extract import Extract
 from custometry.sources.schemas import MONEY_TOTAL
 
@@ -92,6 +93,29 @@ def commissionable_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     return commission_base(_allocations(Extract(spark, data_dir), "item_id", "document_type"))
 
 
+def seller_commissions(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+    """Work out each seller's commission per product class and period from the commission rules.
+
+    The base is the seller's allocated share of net revenue. Where a rule requires payment, only
+    documents settled by `as_of` are payable, and the rest is deferred. Sales that no rule or rate
+    covers are listed as such, so that somebody decides on them.
+    """
+    extract, amount = Extract(spark, data_dir), F.col("allocated_amount")
+    settled = _ledger(extract).staging.filter(F.col("settlement_date") <= as_of)
+    paid = settled.select("document_id", F.lit(True).alias("is_paid")).distinct()
+    shares = _allocations(extract, "item_id").filter(F.col("seller_code").isNotNull())
+    sales = (
+        lookup(shares, paid, ["document_id"])
+        .join(extract["catalogue_items"], "item_id", "left")
+        .groupBy("seller_code", "product_class", "period_start")
+        .agg(
+            F.sum(amount).cast(MONEY_TOTAL).alias("net_amount"),
+            or_zero(F.sum(F.when(F.col("is_paid"), amount))).cast(MONEY_TOTAL).alias("paid_amount"),
+        )
+    )
+    return apply_commission_rules(sales, extract["commission_rules"])
+
+
 def _monthly_per_customer(rows: DataFrame, dated_by: str, measure: str, name: str) -> DataFrame:
     complete = F.col("customer_id").isNotNull() & F.col(dated_by).isNotNull() & F.col(measure).isNotNull()
     per_month = rows.filter(complete).groupBy("customer_id", month_of(dated_by).alias("period"))

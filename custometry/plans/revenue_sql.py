@@ -94,6 +94,29 @@ from ({INVOICE_AMOUNT_ALLOCATION}) a join {_REVENUE_ONCE} using (document_id, li
 group by all
 """
 
+SELLER_COMMISSIONS = f"""
+with sales as (
+    select seller_code, product_class, period_start, sum(allocated_amount)::decimal(28, 2) as net_amount,
+           coalesce(sum(allocated_amount) filter (document_id in (
+               select document_id from ledger_lines where layer = 'staging' and settlement_date <= '2026-06-01')
+           ), 0)::decimal(28, 2) as paid_amount
+    from ({INVOICE_AMOUNT_ALLOCATION}) left join catalogue_items using (item_id)
+    where seller_code is not null group by seller_code, product_class, period_start
+)
+select s.*, rule_id, commission_rate,
+       round(if(requires_payment, paid_amount, net_amount) * if(is_excluded, 0, commission_rate), 2) as payable,
+       round(net_amount * if(is_excluded, 0, commission_rate), 2) - payable as deferred,
+       case when rule_id is null then 'NO_RULE' when is_excluded then 'EXCLUDED'
+            when commission_rate is null then 'NO_RATE' else 'OK' end as status
+from sales s left join commission_rules r
+  on (r.seller_code is null or r.seller_code = s.seller_code)
+ and (r.product_class is null or r.product_class = s.product_class)
+qualify row_number() over (
+    partition by s.seller_code, s.product_class, period_start
+    order by r.seller_code is null, r.product_class is null, rule_id desc
+) = 1
+"""
+
 
 def _against_metering(used: str, used_as: str, billed: str, billed_as: str) -> str:
     return f"""

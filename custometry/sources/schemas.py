@@ -140,6 +140,14 @@ TABLES: dict[str, dict[str, str]] = {
         "headers": "array<string>",
         "metric_values": f"array<{MONEY}>",
     },
+    "commission_rules": {
+        "rule_id": "bigint",
+        "seller_code": "string",
+        "product_class": "string",
+        "commission_rate": "decimal(18,4)",
+        "is_excluded": "boolean",
+        "requires_payment": "boolean",
+    },
 }
 
 _WHOLE_NUMBERS = {"tinyint", "smallint", "int", "bigint"}

@@ -9,6 +9,7 @@ from custometry.sources.schemas import TABLES
 
 # The columns that are never null. Rows that agree in them are copies, and stay so.
 IDENTITY = {
+    "commission_rules": ["rule_id"],
     "codebooks": ["code", "book"],
     "catalogue_items": ["item_id"],
     "register_entities": ["entity_id", "registration_no"],
@@ -92,6 +93,7 @@ DAMAGE = {
         "metric_values": [(19, "metric_values[:2]"), (23, "[]")],
         "report": [(41, "'other/é'")],
     },
+    "commission_rules": {"commission_rate": [(7, "0.005")], "requires_payment": [(3, "true")]},
 }
 
 
