@@ -1,10 +1,5 @@
 """Each operator applied to its whole table with production parameters, as a function of a session and a folder."""
 
-import zlib
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +15,7 @@ from custometry.llm.privacy import REVEALING, sanitise
 from custometry.llm.quality_rules import judge_quality
 from custometry.llm.simhash import near_duplicate_groups
 from custometry.llm.span_dedup import remove_repeated_spans
-from custometry.llm.token_files import read_token_files, write_token_files
+from custometry.llm.token_files import verify_token_files, write_token_files
 from custometry.sources.storage import output_folder
 
 SOURCE_WEIGHTS = (1.0, 2.0, 3.0)
@@ -120,20 +115,11 @@ def chat_round_trip(conversations: DataFrame) -> DataFrame:
     )
 
 
-def _checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        lengths = batch["ids"].value_lengths().to_numpy().astype(np.int64)
-        documents = np.split(batch["ids"].flatten().to_numpy().astype("<u4"), np.cumsum(lengths)[:-1])
-        figures = {"n_tokens": lengths, "ids_crc32": np.fromiter(map(zlib.crc32, documents), np.int64)}
-        yield pa.record_batch({"doc_id": batch["doc_id"], "start": batch["start"], **figures})
-
-
 def token_round_trip(docs: DataFrame, out_dir: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
     """Write `docs` as token files to `<out_dir>/tokens`, and read back each document's place, length and CRC-32."""
     folder = output_folder(docs.sparkSession, out_dir, "tokens")
     write_token_files(docs, folder, vocabulary_file(TOKENIZER, tokenizer_dir), END_ID)
-    stored = read_token_files(docs.sparkSession, folder)
-    return stored.mapInArrow(_checksums, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
+    return verify_token_files(docs.sparkSession, folder)
 
 
 def token_file_index(

@@ -6,7 +6,8 @@ the files of the attempts that succeeded. A lost executor thus leaves nothing th
 """
 
 import uuid
-from collections.abc import Iterable, Iterator
+import zlib
+from collections.abc import Callable, Iterator
 from itertools import groupby
 from operator import itemgetter
 from pathlib import Path
@@ -30,6 +31,8 @@ SHARD_TEXT_BYTES = 32 * 2**20
 _DOCUMENT_OVERHEAD = 64
 _MANIFEST = "shard int, first_id bigint, file string, n_documents bigint, n_tokens bigint"
 
+FrameReader = Callable[[TokenFile, list[int], int], Iterator[pa.RecordBatch]]
+
 
 def _locate(url: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system and path behind a Hadoop URL."""
@@ -104,7 +107,7 @@ def write_token_files(
     )
 
 
-def _documents(file: TokenFile, frames: Iterable[int], tokens_before: int) -> Iterator[pa.RecordBatch]:
+def _documents(file: TokenFile, frames: list[int], tokens_before: int) -> Iterator[pa.RecordBatch]:
     """The given frames of a file, in ascending order, as batches of bounded size."""
     for _, together in groupby(frames, lambda frame: file.starts[frame] * 4 // CHUNK_BYTES):
         numbers = list(together)
@@ -114,6 +117,12 @@ def _documents(file: TokenFile, frames: Iterable[int], tokens_before: int) -> It
         yield pa.record_batch({"doc_id": doc_ids, "start": file.starts[numbers] + tokens_before, "ids": listed})
 
 
+def _digests(file: TokenFile, frames: list[int], tokens_before: int) -> Iterator[pa.RecordBatch]:
+    lengths, checksums = zip(*((len(ids), zlib.crc32(ids.astype("<u4"))) for ids in map(file.tokens, frames)))
+    place = {"doc_id": pa.array(map(file.doc_id, frames), pa.int64()), "start": file.starts[frames] + tokens_before}
+    yield pa.record_batch({**place, "n_tokens": pa.array(lengths), "ids_crc32": pa.array(checksums)})
+
+
 def _with_requests(shards: DataFrame, requested: DataFrame) -> DataFrame:
     """The shards in whose range a requested id falls, each with those ids as `wanted`."""
     bounds = np.sort(shards.select("first_id").dropna().toArrow()["first_id"].to_numpy())
@@ -127,12 +136,8 @@ def _with_requests(shards: DataFrame, requested: DataFrame) -> DataFrame:
     return by_shard.agg(F.sort_array(F.collect_set("doc_id")).alias("wanted")).join(shards, "shard")
 
 
-def read_token_files(spark: SparkSession, folder: str, requested: DataFrame | None = None) -> DataFrame:
-    """Rows of `doc_id`, `ids` and `start`, the number of ids in all documents before; a task per file.
-
-    With `requested`, a table of `doc_id`, only the frames of those documents are read and decompressed,
-    and ids that the files lack give no row. A frame that fails its checksum raises.
-    """
+def _scan(spark: SparkSession, folder: str, requested: DataFrame | None, read: FrameReader, schema: str) -> DataFrame:
+    """What `read` makes of the requested frames, or of all, with a task for each file."""
     manifest, url = spark.read.schema(_MANIFEST).parquet(f"{folder}/manifest"), full_url(spark, folder)
     shards = running_totals(manifest, [], ["shard"], ["n_tokens"])
     n_tasks = max(1, shards.count())
@@ -145,7 +150,20 @@ def read_token_files(spark: SparkSession, folder: str, requested: DataFrame | No
             with system.open_input_file(f"{path}/{shard['file']}") as source:
                 file = TokenFile(source)
                 runs = map(file.frames_of, shard["wanted"]) if "wanted" in shard else [range(len(file))]
-                yield from _documents(file, (frame for run in runs for frame in run), shard["n_tokens_before"])
+                yield from read(file, [frame for run in runs for frame in run], shard["n_tokens_before"])
+
+    return shards.repartitionById(n_tasks, "shard").mapInArrow(from_files, schema)
+
+
+def read_token_files(spark: SparkSession, folder: str, requested: DataFrame | None = None) -> DataFrame:
+    """Rows of `doc_id`, `ids` and `start`, the number of ids in all documents before.
+
+    With `requested`, a table of `doc_id`, only the frames of those documents are read and decompressed,
+    and ids that the files lack give no row. A frame that fails its checksum raises.
+    """
+    return _scan(spark, folder, requested, _documents, "doc_id bigint, start bigint, ids array<int>")
+
 
-    by_file = shards.repartitionById(n_tasks, "shard")
-    return by_file.mapInArrow(from_files, "doc_id bigint, start bigint, ids array<int>")
+def verify_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Decompress and check every document, and give its `start`, `n_tokens` and the CRC-32 of its 32-bit ids."""
+    return _scan(spark, folder, None, _digests, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
