@@ -52,12 +52,14 @@ def with_template(texts: DataFrame) -> DataFrame:
     return tokens.withColumn("template", F.transform("tokens", _slot_or_word))
 
 
-def _with_windows(templates: DataFrame, widths: Sequence[int]) -> DataFrame:
-    """One row for each window of each width, with its `start` and its hash, `window`."""
+def _text_windows(texts: DataFrame, widths: Sequence[int]) -> DataFrame:
+    """One row for each window of each width, with its `start`, its hash as `window`, and the tokens `shown` there."""
     of_width = (window_hashes(F.col("template"), width) for width in widths)
     # Spark guards a plain explode with a filter that would build the template anew for every window.
-    by_width = templates.withColumn("windows", F.explode_outer(F.array(*of_width)))
-    return by_width.select(*templates.columns, F.posexplode_outer("windows").alias("start", "window"))
+    by_width = with_template(texts).withColumn("windows", F.explode_outer(F.array(*of_width)))
+    windows = by_width.select("text_hash", "tokens", F.posexplode_outer("windows").alias("start", "window"))
+    shown = F.slice("tokens", F.col("start") + 1, max(widths)).alias("shown")
+    return windows.select("text_hash", "start", "window", shown)
 
 
 def _item_windows(benchmark: DataFrame, width: int, min_fixed: int) -> DataFrame:
@@ -96,28 +98,24 @@ def _is_consistent(fillings: Column) -> Column:
 def _alignments(texts: DataFrame, windows: DataFrame, widths: Sequence[int]) -> DataFrame:
     """One row for each way in which a text lines up with an item, with the tokens that thereby match.
 
-    The search over all texts carries hashes only. The few texts with a hit are then read again for
-    what stands in their slots, each distinct text once.
+    The texts are read once and never shuffled. Copies of a text merge before the hits are.
     """
-    hashed = _with_windows(with_template(texts), widths).select("text_hash", "start", "window")
-    hits, n_hits = counted(hashed.join(windows, "window").drop("window").distinct())
-    suspects = texts.join(broadcast_if_small(hits.select("text_hash").distinct(), n_hits), "text_hash", "left_semi")
-    values = with_template(suspects.distinct()).select(
-        "text_hash", F.posexplode_outer(F.arrays_zip("tokens", "template")).alias("position", "token")
-    )
-    values = values.filter(F.col("token.template").isin(NUMBER, NAME, UNIT)).select(
-        "text_hash", "position", F.xxhash64(F.upper("token.tokens")).alias("value")
-    )
-    slots = hits.withColumn("slot", F.explode_outer("slots")).withColumn("position", F.col("start") + F.col("slot.at"))
-    filling = F.when(F.col("slot").isNotNull(), F.struct("slot.kind", "slot.original", "value"))
+
+    def filling(slot: Column) -> Column:
+        value = F.xxhash64(F.upper(F.col("shown")[slot["at"]]))
+        return F.struct(slot["kind"].alias("kind"), slot["original"].alias("original"), value.alias("value"))
+
+    is_refilled = F.exists("fillings", lambda own: own["value"] != own["original"])
     shift = (F.col("start") - F.col("item_start")).alias("shift")
     aligned = (
-        slots.join(values, ["text_hash", "position"], "left")
+        _text_windows(texts, widths)
+        .join(windows, "window")
+        .withColumn("fillings", F.transform("slots", filling))
         .groupBy("text_hash", "item_id", "form", "item_tokens", "width", shift)
         .agg(
             F.collect_set("item_start").alias("starts"),
-            F.collect_set(F.when(F.col("value") != F.col("slot.original"), F.col("item_start"))).alias("refilled"),
-            F.collect_set(filling).alias("fillings"),
+            F.collect_set(F.when(is_refilled, F.col("item_start"))).alias("refilled"),
+            F.array_distinct(F.flatten(F.collect_set("fillings"))).alias("fillings"),
         )
     )
     consistent = _is_consistent(F.col("fillings"))
@@ -146,7 +144,7 @@ def leaked_texts(
     only the unchanged windows count. A shorter item is one window. A window with fewer than
     `min_fixed` tokens besides its slots would match any list of figures, and is no evidence.
 
-    The benchmark's windows are counted and broadcast if they are few; otherwise the join shuffles hashes.
+    The benchmark's windows are counted and broadcast if they are few; otherwise the windows are shuffled.
     """
     item_windows = _item_windows(benchmark.select("item_id", "text"), width, min_fixed)
     windows, found = measure(item_windows, rows=F.count("*"), widths=F.collect_set("width"))
