@@ -12,15 +12,17 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from custometry.execution import lookup, materialize
 from custometry.llm.batches import chunks, offsets_of
 from custometry.llm.corpus import document_key, indexes, text_or_empty
 
 SENTENCE_END = re.compile(r"""[.!?…]["')\]»”’]*\s+|[\n。！？]\s*""")
+_SPACED_WORD = re.compile(r"\S+\s*")
 _LAST_ID = 2**63 - 1
 
 
@@ -32,14 +34,30 @@ class Span(NamedTuple):
     end: int
 
 
+def _sentences(text: str, max_words: int) -> Iterator[tuple[list[str], int, int]]:
+    """The words, start and end of each sentence.
+
+    One of over `max_words`, such as a list or unpunctuated text, is cut into clauses: after the word
+    with the lowest hash in every quarter of that length. So a passage is cut alike wherever it stands.
+    """
+    for start, end in pairwise([0, *(found.end() for found in SENTENCE_END.finditer(text)), len(text)]):
+        words = text[start:end].split()
+        if len(words) <= max_words:
+            yield words, start, end
+            continue
+        windows = sliding_window_view(np.fromiter(map(xxh3_64_intdigest, words), np.uint64), max(1, max_words // 4))
+        cuts = np.unique(windows.argmin(axis=1) + np.arange(1, len(windows) + 1)).tolist()
+        places = [start, *(word.end() for word in _SPACED_WORD.finditer(text, start, end))]
+        yield from ((words[a:b], places[a], places[b]) for a, b in pairwise([0, *cuts, len(words)]))
+
+
 def sentence_spans(text: str, min_sentences: int, min_words: int) -> Iterator[Span]:
     """From each sentence on, the shortest run of `min_sentences` sentences and `min_words` words.
 
     The floor on words keeps short stock sentences from matching by chance. A run of twice that
     many words is a span however few sentences it has. The amount of white space does not matter.
     """
-    bounds = pairwise([0, *(end.end() for end in SENTENCE_END.finditer(text)), len(text)])
-    sentences = [(words, start, end) for start, end in bounds if (words := text[start:end].split())]
+    sentences = [(words, start, end) for words, start, end in _sentences(text, 2 * min_words) if words]
     wordings = [" ".join(words) for words, _, _ in sentences]
     words_before = [0, *accumulate(len(words) for words, _, _ in sentences)]
     for first, (_, start, _) in enumerate(sentences):
@@ -50,6 +68,19 @@ def sentence_spans(text: str, min_sentences: int, min_words: int) -> Iterator[Sp
             yield Span(xxh3_128_digest(" ".join(wordings[first:stop])), start, sentences[stop - 1][2])
 
 
+def _firsts_and_echoes(spans: Iterator[Span]) -> tuple[list[Span], list[Span]]:
+    """The first occurrence of each span of one text, and the stretches under all its other occurrences."""
+    firsts, echoes = {}, []
+    for span in spans:
+        if span.digest not in firsts:
+            firsts[span.digest] = span
+        elif echoes and span.start <= echoes[-1].end:
+            echoes[-1] = Span(span.digest, echoes[-1].start, span.end)
+        else:
+            echoes.append(span)
+    return list(firsts.values()), echoes
+
+
 def _hashed_spans(docs: DataFrame, min_sentences: int, min_words: int) -> DataFrame:
     """Per document, its `key` and `spans`. A span is an `echo` if it came earlier in the same text."""
 
@@ -58,10 +89,10 @@ def _hashed_spans(docs: DataFrame, min_sentences: int, min_words: int) -> DataFr
             for rows in (batch[part] for part in chunks(batch["text"])):
                 spans, echoes, counts = [], [], []
                 for text in rows["text"].to_pylist():
-                    own, first_at = list(sentence_spans(text, min_sentences, min_words)), {}
-                    spans += own
-                    echoes += [first_at.setdefault(span.digest, span.start) != span.start for span in own]
-                    counts.append(len(own))
+                    firsts, again = _firsts_and_echoes(sentence_spans(text, min_sentences, min_words))
+                    spans += firsts + again
+                    echoes += [False] * len(firsts) + [True] * len(again)
+                    counts.append(len(firsts) + len(again))
                 halves = np.frombuffer(b"".join(span.digest for span in spans), "<i8").reshape(-1, 2)
                 fields = {
                     "high": pa.array(halves[:, 0]),
@@ -127,7 +158,7 @@ def remove_repeated_spans(docs: DataFrame, min_sentences: int = 2, min_words: in
     earlier document empty. An empty table gives an empty result.
     """
     ranges = repeated_ranges(docs, min_sentences, min_words)
-    texts = docs.select(document_key(), text_or_empty().alias("text")).join(ranges, "key", "left")
+    texts = lookup(docs.select(document_key(), text_or_empty().alias("text")), ranges, ["key"])
     marked = texts.select("key.doc_id", "text", F.coalesce("removed", F.array()).alias("removed"))
     lost = F.aggregate("removed", F.lit(0).cast("bigint"), lambda total, gap: total + gap["end"] - gap["start"])
     cut = marked.mapInArrow(_cut_out, marked.schema)

@@ -1,5 +1,7 @@
 import random
 
+from custometry.llm.corpus import read_corpus
+from custometry.llm.queries import repeated_span_removal
 from custometry.llm.span_dedup import remove_repeated_spans, sentence_spans
 from tests.llm.corpora import ODD_ROWS, by_id, documents, in_any_order, prose
 
@@ -46,6 +48,32 @@ def test_a_passage_in_many_documents_stays_in_the_first_however_it_is_spaced(spa
     assert all(result[i].text == f"{prose(i + 1)} {prose(i + 500)}" for i in range(1, 200))
 
 
+def test_a_passage_is_found_in_text_without_sentence_ends(spark):
+    def run_on(name: str, words: int) -> str:
+        return " ".join(f"{name}w{i}" for i in range(words))
+
+    texts = [f"{run_on(f'a{i}', i)} {run_on('shared', 51)} {run_on(f'z{i}', 3 * i)}" for i in range(30)]
+    result = by_id(remove_repeated_spans(documents(spark, [*texts, "Intro. " + "buy " * 5_000])))
+    assert result[0].text == texts[0]
+    for i in range(1, 30):
+        lost = set(texts[i].split()) - set(result[i].text.split())
+        assert len(lost) >= 31 and all(word.startswith("shared") for word in lost)
+    assert result[30].text.startswith("Intro. buy") and len(result[30].text) < 200
+
+
+def test_the_sample_loses_its_long_repeats_and_nothing_that_is_new(spark, sample):
+    result, seen, repeating = by_id(repeated_span_removal(spark, sample)), set(), {20: set(), 51: set()}
+    for doc in read_corpus(spark, sample).orderBy("doc_id").collect():
+        words = doc.text.split()
+        for width, doc_ids in repeating.items():
+            windows = [hash(tuple(words[i : i + width])) for i in range(len(words) - width + 1)]
+            if len(set(windows) - seen) < len(windows):
+                doc_ids.add(doc.doc_id)
+            seen.update(windows)
+    cut = {doc_id for doc_id, row in result.items() if row.has_repeats}
+    assert cut <= repeating[20] and len(cut & repeating[51]) >= 0.98 * len(repeating[51]) > 0
+
+
 def test_repeated_rows_stay_and_copies_with_a_higher_or_null_id_are_emptied(odd_docs):
     emptied = {(3, prose(1)), (None, prose(2))}
     expected = [(doc_id, "" if (doc_id, text) in emptied else text or "") for doc_id, text, *_ in ODD_ROWS]
