@@ -45,7 +45,7 @@ class Policy:
     context_terms: int = 10
     """A term occurs with an entity if it is among so many before or after a mention."""
     min_texts: int = 2
-    """The different texts in which they must occur together. One meeting, however often copied, is no evidence."""
+    """The different texts in which they must meet, unless the term occurs nowhere but with the entity."""
     generalise: Callable[[str], str | None] = truncate
     """Gives a broader term for a lower-case one, or None. A taxonomy's `get` will do."""
 
@@ -130,7 +130,9 @@ def _document_frequencies(texts: DataFrame, policy: Policy, wanted: TermFilter)
 def revealing_terms(texts: DataFrame, policy: Policy) -> DataFrame:
     """Each hashed `term` that discloses too much of some entity, with its highest `disclosure`.
 
-    An entity that is in every document carries no information, so nothing reveals it.
+    A meeting in one text, however often copied, may be chance. It counts only if the term is never
+    seen apart from the entity, like the name of someone who is mentioned once, and so it changes no
+    other text. An entity that is in every document carries no information, so nothing reveals it.
     """
     contexts = materialize(_contexts(texts, policy))
     entities = contexts.groupBy("entity").agg(F.count("*").alias("n_entity"))
@@ -138,13 +140,13 @@ def revealing_terms(texts: DataFrame, policy: Policy) -> DataFrame:
         contexts.select("text_hash", "entity", F.explode("terms").alias("term"))
         .groupBy("entity", "term")
         .agg(F.count("*").alias("n_both"), F.count_distinct("text_hash").alias("n_texts"))
-        .filter(F.col("n_texts") >= policy.min_texts)
     )
     frequencies = _document_frequencies(texts, policy, TermFilter(pairs))
     counts = lookup(lookup(pairs, entities, ["entity"], "inner"), frequencies, ["term"], "inner")
     information = F.log(F.lit(texts.count()) / F.col("n_entity"))
     disclosure = F.try_divide(information + F.log(F.col("n_both") / F.col("n_term")), information)
-    worst = counts.groupBy("term").agg(F.max(disclosure).alias("disclosure"))
+    is_evidence = (F.col("n_texts") >= policy.min_texts) | (F.col("n_both") == F.col("n_term"))
+    worst = counts.filter(is_evidence).groupBy("term").agg(F.max(disclosure).alias("disclosure"))
     return worst.filter(F.col("disclosure") >= policy.max_disclosure)
 
 

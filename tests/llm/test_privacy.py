@@ -53,7 +53,7 @@ def test_the_sample_has_the_spans_of_the_plain_patterns(spark, sample):
         assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest() and row.spans.startswith(listed)
         assert all(row[f"n_{kind}"] == sum(span[0] == kind for span in found) for kind in PLAIN_PATTERNS)
         touched += bool(row.spans and not found)
-    assert touched <= len(rows) / 100
+    assert touched <= len(rows) / 100 and any("term:" in row.spans for row in rows.values())
 
 
 @pytest.mark.parametrize("session", ["spark", "strained"])
@@ -67,16 +67,23 @@ def test_revealing_terms_are_generalised_or_removed_wherever_they_occur(request,
         "Once the Xanadu host was 10.0.0.1",
         "+4222222222222",
     ]
-    docs = documents(request.getfixturevalue(session), [*texts, *(prose(i) + " at" for i in range(300))])
+    others = [f"{prose(i)} Write at once: the post office host was one who reads news." for i in range(300)]
+    docs = documents(request.getfixturevalue(session), [*texts, *others])
     rows = by_id(sanitise(docs))
     assert rows[0].text == "😀 Write to [REMOVED] of ba* at [EMAIL] for the news."
     assert [span[:3] for span in rows[0].spans] == [(11, 18, "term"), (22, 32, "term"), (36, 49, "email")]
     assert rows[3].text == "The news is for [REMOVED]."
-    assert rows[4].text == rows[5].text == "Once the Xanadu host was [IP]"
+    assert rows[4].text == rows[5].text == "Once the [REMOVED] host was [IP]"
     assert (rows[6].text, [span.kind for span in rows[6].spans]) == ("[PHONE]", ["phone", "card"])
     assert not any(rows[i].spans for i in range(len(texts), len(rows)))
 
 
+def test_one_chance_meeting_does_not_count_against_a_term_that_occurs_elsewhere(spark):
+    texts = ["Xanadu and Quillon 10.0.0.1", "Xanadu and more", *map(prose, range(300))]
+    rows = by_id(sanitise(documents(spark, texts), Policy(max_disclosure=0.5)))
+    assert [rows[0].text, rows[1].text] == ["Xanadu and [REMOVED] [IP]", "Xanadu and more"]
+
+
 def test_the_terms_are_those_of_counting_every_pair(spark):
     draw = random.Random(0)
     corpus = [({*draw.choices(VOCABULARY[:150], k=5)}, draw.choice([*range(12), *[None] * 9])) for _ in range(150)]
@@ -84,7 +91,8 @@ def test_the_terms_are_those_of_counting_every_pair(spark):
     def reveals(term: str, entity: int) -> bool:
         n_term, n_entity = sum(term in terms for terms, _ in corpus), sum(own == entity for _, own in corpus)
         n_both = sum(term in terms and own == entity for terms, own in corpus)
-        return n_both >= 2 and math.log(150 * n_both / n_term / n_entity) >= 0.6 * math.log(150 / n_entity)
+        is_evidence = n_both >= 2 or n_both == n_term == 1
+        return is_evidence and math.log(150 * n_both / n_term / n_entity) >= 0.6 * math.log(150 / n_entity)
 
     revealing = {term for term in VOCABULARY[:150] if any(reveals(term, entity) for entity in range(12))}
     texts = [" ".join(terms) + ("" if entity is None else f" 10.0.0.{entity}") for terms, entity in corpus]
