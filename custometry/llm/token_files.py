@@ -16,6 +16,7 @@ from urllib.parse import quote
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,18 +40,26 @@ def _locate(url: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(quote(url.replace("s3a://", "s3://", 1), safe=":/@"))
 
 
-def _shard_bounds(docs: DataFrame, shard_bytes: int) -> np.ndarray:
-    """The first id of each shard, from exact running totals of text: one number for each file to be written."""
+def _shard_bounds(docs: DataFrame, shard_bytes: int) -> pa.Array:
+    """The first id of each shard, null last: one number for each file to be written.
+
+    A shard begins wherever the running total of text passes a multiple of `shard_bytes`, so an id
+    with very many rows begins several.
+    """
     size = F.sum(F.octet_length("text") + _DOCUMENT_OVERHEAD).alias("bytes")
-    sizes = docs.filter(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(size)
-    shards = running_totals(sizes, [], ["doc_id"], ["bytes"]).groupBy(quotient("bytes_before", shard_bytes))
-    return np.sort(shards.agg(F.min("doc_id").alias("first_id")).toArrow()["first_id"].to_numpy())
+    sizes = docs.groupBy("doc_id").agg(size, F.count("*").alias("rows"))
+    totals, last_byte = running_totals(sizes, [], [F.asc_nulls_last("doc_id")], ["bytes"]), shard_bytes - 1
+    before, through = (quotient(F.col("bytes_before") + own + last_byte, shard_bytes) for own in (0, F.col("bytes")))
+    begun = F.array_repeat("doc_id", F.least(through - before, "rows").cast("int"))
+    return totals.select(F.explode(begun)).toArrow()[0].combine_chunks().sort()
 
 
-def _shards_of(doc_ids: pa.Array, bounds: np.ndarray) -> np.ndarray:
-    """The shard whose range holds each id. Documents without one have a shard after all others."""
-    shards = np.searchsorted(bounds, doc_ids.fill_null(0), "right") - 1
-    return np.where(doc_ids.is_valid(), shards, len(bounds)).astype(np.int32)
+def _shards_of(doc_ids: pa.Array, salts: np.ndarray, bounds: pa.Array) -> np.ndarray:
+    """The shard whose range holds each id. The salt chooses among several that begin with the same id."""
+    known, ids = bounds.drop_null().to_numpy(), doc_ids.fill_null(0).to_numpy()
+    first = np.where(doc_ids.is_valid(), np.searchsorted(known, ids, "left"), len(known))
+    end = np.where(doc_ids.is_valid(), np.searchsorted(known, ids, "right"), len(bounds))
+    return (end - 1 - salts % np.maximum(end - first, 1)).astype(np.int32)
 
 
 def write_token_files(
@@ -64,8 +73,9 @@ def write_token_files(
     """Write each document's ids, and `end_id` after them, to a new `folder`, a file per `shard_bytes` of text.
 
     Ids take two bytes if the vocabulary allows it, else four. A null or empty text is the end id
-    alone. Every row is written: rows with one id follow each other in one file, in a fixed order, and
-    rows without an id come last. An empty table gives a manifest without files.
+    alone. Every row is written: rows with one id follow each other, and rows without an id come last.
+    Where either are too many for one file, they are spread over several, each written by its own task.
+    An empty table gives a manifest without files.
     """
     spark, tokenizer = docs.sparkSession, load_tokenizer(tokenizer_path)
     if "manifest" in list_names(spark, folder):
@@ -81,9 +91,11 @@ def write_token_files(
             for rows in (batch[part] for part in chunks(batch["text"])):
                 encoded = encoder.encode(rows["text"])
                 documents = np.split(encoded.values.to_numpy().astype(dtype), encoded.offsets.to_numpy()[1:-1])
-                frames = zip(*compress((ids.tobytes() + end for ids in documents), level))
-                place = {"shard": _shards_of(rows["doc_id"], bounds), "doc_id": rows["doc_id"]}
-                yield pa.record_batch({**place, **dict(zip(Frame._fields, map(pa.array, frames)))})
+                compressed = compress((ids.tobytes() + end for ids in documents), level)
+                frames = dict(zip(Frame._fields, map(pa.array, zip(*compressed))))
+                salts = frames["checksum"].to_numpy() + TaskContext.get().partitionId()
+                place = {"shard": _shards_of(rows["doc_id"], salts, bounds), "doc_id": rows["doc_id"]}
+                yield pa.record_batch(place | frames)
 
     def to_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
@@ -93,13 +105,12 @@ def write_token_files(
             system.create_dir(path)
             with system.open_output_stream(f"{path}/{name}", compression=None, buffer_size=CHUNK_BYTES) as sink:
                 sizes = write_file(sink, ((doc_id, Frame(*frame)) for _, doc_id, *frame in own), dtype.itemsize)
-            first_id = pa.array([bounds[shard] if shard < len(bounds) else None], pa.int64())
-            entry = [pa.array([shard], pa.int32()), first_id, [name], *([size] for size in sizes)]
+            entry = [pa.array([shard], pa.int32()), bounds.take([shard]), [name], *([size] for size in sizes)]
             yield pa.record_batch(entry, ["shard", "first_id", "file", "n_documents", "n_tokens"])
 
     (
         texts.mapInArrow(to_frames, "shard int, doc_id bigint, data binary, size bigint, checksum bigint")
-        .repartitionById(len(bounds) + 1, "shard")
+        .repartitionById(max(1, len(bounds)), "shard")
         .sortWithinPartitions(F.asc_nulls_last("doc_id"), "checksum", "data")
         .mapInArrow(to_files, _MANIFEST)
         .hint("rebalance", "shard")
@@ -127,13 +138,14 @@ def _with_requests(shards: DataFrame, requested: DataFrame) -> DataFrame:
     """The shards in whose range a requested id falls, each with those ids as `wanted`."""
     bounds = np.sort(shards.select("first_id").dropna().toArrow()["first_id"].to_numpy())
 
-    @F.arrow_udf("int")
-    def shard_of(doc_ids: pa.Array) -> pa.Array:
-        return pa.array(_shards_of(doc_ids, bounds))
+    @F.arrow_udf("bigint")
+    def bound_below(doc_ids: pa.Array) -> pa.Array:
+        places = np.searchsorted(bounds, doc_ids, "right") - 1
+        return pa.array(bounds).take(pa.array(places, mask=places < 0))
 
     doc_ids = requested.select(F.col("doc_id").cast("bigint")).dropna()
-    by_shard = doc_ids.withColumn("shard", shard_of("doc_id")).groupBy("shard")
-    return by_shard.agg(F.sort_array(F.collect_set("doc_id")).alias("wanted")).join(shards, "shard")
+    by_range = doc_ids.withColumn("first_id", bound_below("doc_id")).dropna().groupBy("first_id")
+    return by_range.agg(F.sort_array(F.collect_set("doc_id")).alias("wanted")).join(shards, "first_id")
 
 
 def _scan(spark: SparkSession, folder: str, requested: DataFrame | None, read: FrameReader, schema: str) -> DataFrame:

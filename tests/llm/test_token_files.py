@@ -93,6 +93,17 @@ def test_odd_rows_are_all_written_in_order_of_id_across_files(strained, odd_docs
     assert len(list(folder.glob("*.zst"))) > 3
 
 
+def test_an_id_with_very_many_rows_is_spread_over_files_and_read_back_whole(spark, tmp_path):
+    rows = [(7, prose(7))] * 120 + [(None, prose(i)) for i in range(120)] + [(i, prose(i)) for i in range(10, 130)]
+    docs, folder = local_frame(spark, rows, "doc_id bigint, text string").repartition(8), str(tmp_path)
+    write_token_files(docs, folder, vocabulary_file(TOKENIZER), end_id=2, shard_bytes=15_000)
+    assert max(file.n_documents for file in spark.read.parquet(f"{folder}/manifest").collect()) <= 70
+    written = [row.doc_id for row in read_token_files(spark, folder).orderBy("start").collect()]
+    assert written == [7] * 120 + list(range(10, 130)) + [None] * 120
+    requested = read_token_files(spark, folder, local_frame(spark, [(7,), (10,)], "doc_id bigint"))
+    assert sorted(row.doc_id for row in requested.collect()) == [7] * 120 + [10]
+
+
 def test_only_requested_documents_are_read_and_only_from_files_in_the_manifest(spark, tokenizer, tmp_path):
     docs, folder = documents(spark, map(prose, range(40))), str(tmp_path)
     write_token_files(docs, folder, vocabulary_file(TOKENIZER), end_id=2, shard_bytes=8_000)
