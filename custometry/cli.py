@@ -7,7 +7,7 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date
-from types import NoneType, UnionType
+from types import ModuleType, NoneType, UnionType
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -17,19 +17,26 @@ from custometry.session import build_session
 
 Job = Callable[..., DataFrame]
 
+PROGRAM, PURPOSE = "custometry", "Customer, usage and revenue analytics on Spark."
 
-def find_jobs() -> dict[str, Job]:
-    """The public functions of `custometry.plans` that take a session and return a DataFrame."""
+
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """A module's own public functions that take a session and return a DataFrame."""
     jobs = {}
-    for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-            signature = inspect.signature(function)
-            is_own = function.__module__ == found.name and not name.startswith("_")
-            if is_own and "spark" in signature.parameters and signature.return_annotation is DataFrame:
-                jobs[name] = function
+    for name, function in inspect.getmembers(module, inspect.isfunction):
+        signature = inspect.signature(function)
+        is_own = function.__module__ == module.__name__ and not name.startswith("_")
+        if is_own and "spark" in signature.parameters and signature.return_annotation is DataFrame:
+            jobs[name] = function
     return jobs
 
 
+def find_jobs() -> dict[str, Job]:
+    """The jobs in all modules of `custometry.plans`."""
+    modules = pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")
+    return {name: job for found in modules for name, job in jobs_in(importlib.import_module(found.name)).items()}
+
+
 def _parsing(annotation) -> dict:
     """How argparse is to read a parameter of this type."""
     if get_origin(annotation) is UnionType:
@@ -41,9 +48,9 @@ def _parsing(annotation) -> dict:
     return {"type": date.fromisoformat if annotation is date else annotation}
 
 
-def build_parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
+def build_parser(jobs: dict[str, Job], program: str = PROGRAM, purpose: str = PURPOSE) -> argparse.ArgumentParser:
     """One subcommand per job."""
-    parser = argparse.ArgumentParser(prog="custometry", description="Customer, usage and revenue analytics on Spark.")
+    parser = argparse.ArgumentParser(prog=program, description=purpose)
     parser.add_argument("--master", help="Spark master URL; by default the one given to spark-submit")
     parser.add_argument("--save", metavar="PATH", help="write the result as Parquet to this new folder")
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print if it is not saved")
@@ -61,10 +68,15 @@ def build_parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name, and print or save its result."""
-    jobs = find_jobs()
-    arguments = vars(build_parser(jobs).parse_args(argv))
+def main(
+    argv: Sequence[str] | None = None,
+    jobs: dict[str, Job] | None = None,
+    program: str = PROGRAM,
+    purpose: str = PURPOSE,
+) -> None:
+    """Run the job that the arguments name, by default one of `custometry.plans`, and print or save its result."""
+    jobs = jobs or find_jobs()
+    arguments = vars(build_parser(jobs, program, purpose).parse_args(argv))
     name, master, save, show, sort = (arguments.pop(key) for key in ("job", "master", "save", "show", "sort"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("custometry").setLevel(logging.INFO)
