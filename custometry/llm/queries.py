@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custometry.llm.chat import format_windows, read_windows
+from custometry.llm.chat import Budget, format_windows, read_windows
 from custometry.llm.corpus import read_corpus, vocabulary_file
 from custometry.llm.cotraining import cotrain
 from custometry.llm.decontamination import flag_contamination
@@ -86,6 +86,16 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return span_summary(sanitise(read_corpus(spark, data_dir)))
 
 
+def sanitised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its identifiers masked, and the terms that reveal them generalised or removed."""
+    return sanitise(read_corpus(spark, data_dir))
+
+
+def chat_windows(spark: SparkSession, data_dir: str, tokens: int = Budget.tokens) -> DataFrame:
+    """All conversations as formatted training windows of a token budget, with their loss masks."""
+    return format_windows(read_corpus(spark, data_dir, "conversations"), Budget(tokens))
+
+
 def chat_round_trip(conversations: DataFrame) -> DataFrame:
     """Format conversations, and digest per conversation the turns and loss targets that the windows give back.
 
