@@ -59,6 +59,10 @@ def order(entity_id: int | None, order_date, product_family: str | None = "flags
     return {**known, "order_status": "confirmed", **other}
 
 
+def activity(account_id: int | None, activity_ts, **other) -> dict:
+    return {"account_id": account_id, "activity_ts": activity_ts, **other}
+
+
 def contract(customer_id: int | None, valid_from="2020-01-01", valid_to=None, **other) -> dict:
     known = {"customer_id": customer_id, "valid_from": valid_from, "valid_to": valid_to}
     return {**known, "contract_status": "active", "product_family": "flagship", "product_key": "P", **other}
