@@ -17,6 +17,7 @@ TABLES = {
 }
 
 WORD = r"[^\x20\x09-\x0D]+"
+BATCH_SETTING, BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "3m"
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -24,6 +25,15 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") ->
     return require_columns(spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet"), TABLES[name], name)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session hand texts to Python a few megabytes at a time, unless it has chosen a size itself.
+
+    A task holds several copies of a batch outside the heap, and by default one may take 64 MB.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_SIZE)
+
+
 def vocabulary_file(name: str, tokenizer_dir: str | None = None) -> Path:
     """A file in the folder of tokenizers, which is `$TOKENIZER_DIR` unless given. Executors need not see it."""
     return Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)

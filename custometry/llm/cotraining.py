@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from custometry.execution import materialize, measure
 from custometry.llm.batches import chunks
-from custometry.llm.corpus import packed, text_or_empty, uniform
+from custometry.llm.corpus import packed, text_or_empty, uniform, use_small_batches
 from custometry.llm.views import (
     TAG_BUCKETS,
     VIEWS_SCHEMA,
@@ -203,6 +203,7 @@ def cotrain(
     Repeated rows and copies count once, and not at all where their labels tie. A null in `metadata`
     is a value like any other. Without any label, as for empty tables, every document is kept.
     """
+    use_small_batches(docs.sparkSession)
     views = _over_views(lambda both: both, VIEWS_SCHEMA, metadata).alias("views")
     described = docs.select("doc_id", F.xxhash64(text_or_empty()).alias("text_hash"), views)
     described = materialize(described.withColumn("n_terms", F.size("views.terms")))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from custometry.execution import collect_bounded, local_frame, materialize
 from custometry.llm.batches import chunks, split_words
-from custometry.llm.corpus import text_or_empty, uniform
+from custometry.llm.corpus import text_or_empty, uniform, use_small_batches
 from custometry.llm.lattice import Lattice, Vocabulary
 
 UNDETERMINED = "und"
@@ -134,6 +134,7 @@ def fit_languages(
     expected size. Rows with a null `lang` or without a letter teach nothing, and repeated rows count
     as often as they occur. An empty table gives a model without languages.
     """
+    use_small_batches(docs.sparkSession)
     labelled = docs.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     sizes = sorted(collect_bounded(labelled.select("lang").groupBy("lang").count(), MAX_LANGUAGES, "languages"))
     rates = [(lang, number, documents_per_language / n) for number, (lang, n) in enumerate(sizes)]

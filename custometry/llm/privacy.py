@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_digest
 
 from custometry.execution import broadcast_if_small, counted, lookup, materialize
-from custometry.llm.corpus import text_or_empty
+from custometry.llm.corpus import text_or_empty, use_small_batches
 from custometry.llm.identifiers import Mention, entity_of, find_identifiers
 
 TERM = re.compile(r"\w+")
@@ -199,6 +199,7 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     no text. A null text comes back empty. Rows are judged by their text alone, so null and repeated
     ids do no harm, and repeated rows are copies. An empty table gives an empty result.
     """
+    use_small_batches(docs.sparkSession)
     texts = docs.select("doc_id", text_or_empty().alias("text")).withColumn("text_hash", F.xxhash64("text"))
     revealing, n_revealing = counted(revealing_terms(texts, policy))
     known = broadcast_if_small(revealing, n_revealing)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from custometry.execution import lookup, materialize, measure
-from custometry.llm.corpus import document_key, packed, select_documents, text_or_empty
+from custometry.llm.corpus import document_key, packed, select_documents, text_or_empty, use_small_batches
 from custometry.llm.covering import BITS, MAX_BUCKET, near_links
 from custometry.operators.linking import connected_components
 
@@ -49,6 +49,7 @@ def _with_first_of_group(docs: DataFrame, shingle_words: int, max_distance: int,
 
     Equal fingerprints are merged before the search, so any number of exact copies is one node.
     """
+    use_small_batches(docs.sparkSession)
     rows = materialize(docs.select(document_key(), simhash(text_or_empty(), shingle_words).alias("fingerprint")))
     nodes = materialize(rows.groupBy("fingerprint").agg(F.min("key").alias("first")))
     links = connected_components(near_links(nodes, max_distance, max_bucket), "a", "b")

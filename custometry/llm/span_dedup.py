@@ -19,7 +19,7 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from custometry.execution import lookup, materialize
 from custometry.llm.batches import chunks, offsets_of
-from custometry.llm.corpus import document_key, indexes, text_or_empty
+from custometry.llm.corpus import document_key, indexes, text_or_empty, use_small_batches
 
 SENTENCE_END = re.compile(r"""[.!?…]["')\]»”’]*\s+|[\n。！？]\s*""")
 _SPACED_WORD = re.compile(r"\S+\s*")
@@ -125,6 +125,7 @@ def repeated_ranges(docs: DataFrame, min_sentences: int = 2, min_words: int = 20
     A span that many documents share is reduced to its lowest id within each task before the shuffle,
     and its occurrences meet just that one row in the join, where adaptive execution can split them.
     """
+    use_small_batches(docs.sparkSession)
     hashed = materialize(_hashed_spans(docs, min_sentences, min_words))
     spans = hashed.select("key", F.inline("spans"))
     new_here, rank = spans.filter(~F.col("echo")), F.coalesce("key.doc_id", F.lit(_LAST_ID))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from custometry.functions.numeric import quotient
 from custometry.llm.batches import CHUNK_BYTES, chunks, offsets_of
-from custometry.llm.corpus import text_or_empty
+from custometry.llm.corpus import text_or_empty, use_small_batches
 from custometry.llm.encoding import Encoder, load_tokenizer, token_lengths
 from custometry.llm.seekable import Frame, TokenFile, compress, write_file
 from custometry.operators.ordering import running_totals
@@ -80,6 +80,7 @@ def write_token_files(
     spark, tokenizer = docs.sparkSession, load_tokenizer(tokenizer_path)
     if "manifest" in list_names(spark, folder):
         raise FileExistsError(f"{folder} already holds token files.")
+    use_small_batches(spark)
     dtype = np.dtype("<u2" if max(end_id, *tokenizer.get_vocab().values()) < 2**16 else "<u4")
     shared, lengths, url = spark.sparkContext.broadcast(tokenizer), token_lengths(tokenizer), full_url(spark, folder)
     texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))

@@ -4,7 +4,7 @@ import sys
 import pytest
 
 from custometry.llm import queries
-from custometry.llm.corpus import read_corpus
+from custometry.llm.corpus import BATCH_SETTING, BATCH_SIZE, read_corpus, use_small_batches
 
 
 def test_the_command_line_saves_what_an_operator_gives(spark, tiny, tmp_path, monkeypatch):
@@ -31,3 +31,11 @@ def test_the_built_in_operators_need_no_python_on_executors_and_no_cross_join(sp
     assert len(plans) > 1
     for operator in ("EvalPython", "MapIn", "InPandas", "CartesianProduct", "NestedLoopJoin"):
         assert [plan for plan in plans if operator in plan] == []
+
+
+def test_batches_are_made_small_unless_the_session_has_chosen_their_size(spark):
+    plain, tuned = spark.newSession(), spark.newSession()
+    tuned.conf.set(BATCH_SETTING, "20m")
+    for session, size in ((plain, BATCH_SIZE), (tuned, "20m")):
+        use_small_batches(session)
+        assert session.conf.get(BATCH_SETTING) == size
