@@ -222,6 +222,8 @@ def cotrain(
         base_rate = (training.labels.sum() + 1) / (len(training.labels) + 2)
         return Head.calibrated(classifiers, base_rate, known.where(given & held_out))
 
+    # Arrow keeps the pages in which the sample was fetched and sorted, and NumPy cannot reuse them.
+    pa.default_memory_pool().release_unused()
     heads = {label: fit(label) for label in truth}
     for _ in range(exchanges if heads else 0):
         unlabelled = described.join(F.broadcast(taken.select("text_hash")), "text_hash", "left_anti")
