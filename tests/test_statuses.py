@@ -46,6 +46,38 @@ def test_a_cut_that_falls_on_a_duration_keeps_it_in_the_lower_tier(spark, extrac
     assert_rows(tiers, [(1, 10.0, 2), (2, 20.0, 1), (3, None, 1)])
 
 
+def test_the_dormant_types_are_those_that_the_concentration_counts(spark, extract):
+    starts = [*[("S1", "2024-06-01")] * 7, ("S2", "2024-05-31"), ("S3", "2026-06-15"), ("S4", None), ("unknown", None)]
+    data = extract(
+        codebooks=[*BOOK, {"code": "S5", "book": "status_type"}],
+        account_statuses=[{"status_type_id": type_id, "valid_from": start} for type_id, start in starts],
+    )
+    assert_rows(statuses.status_usage_concentration(spark, data), [(5, 10, 1, 2, 0.56, 2)])
+    assert_rows(
+        statuses.dormant_status_types(spark, data).drop("status_type_name"),
+        [("S2", day("2024-05-31"), 1, 731), ("S4", None, 1, None), ("S5", None, 0, None)],
+    )
+
+
+def test_each_pair_of_dimensions_is_tested_on_the_records_that_have_both(spark, extract):
+    records = [*(status("S1", 1, name, name) for name in "aabb"), status("S1", 1, None, "c")]
+    tests = statuses.status_dimension_independence(spark, extract(account_statuses=records)).collect()
+    found = {row[:2]: row[2:] for row in tests}
+    assert found.pop(("applied_by_role", "team")) == pytest.approx((4, 1, 4.0, 1.0))
+    assert list(found.values()) == [(0, 0, None, None)] * 9
+
+
+def test_a_type_changes_class_when_its_median_passes_thirty_days(spark, extract):
+    roles = {"S1": "a", "S2": "a", "S3": None, "S4": None}
+    early = [status(type_id, 30, role) for type_id, role in roles.items()]
+    late = [
+        record | {"valid_from": "2023-01-01", "valid_to": end}
+        for record, end in zip(early, ["2023-01-31", "2023-01-31", "2023-01-31", "2023-02-01"])
+    ]
+    data = extract(codebooks=BOOK, account_statuses=[*early, *late, {"status_type_id": "S3", "applied_by_role": "a"}])
+    assert_rows(statuses.status_class_stability(spark, data), [(4, 2, 3, 1, 4 / 7)])
+
+
 def test_chi_square_includes_the_empty_cells(spark):
     rows = [(x, x, y, "same") for x in "pq" for y in "rs"] * 5
     tests = dimension_independence(local_frame(spark, rows, "a string, b string, c string, d string"), "abcd")
