@@ -7,7 +7,7 @@ hash, and the sentences under any occurrence but the first are cut out of their
 import re
 from bisect import bisect_left
 from collections.abc import Iterator
-from itertools import accumulate, pairwise
+from itertools import accumulate, chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -24,6 +24,9 @@ from custometry.llm.corpus import document_key, indexes, text_or_empty, use_smal
 SENTENCE_END = re.compile(r"""[.!?…]["')\]»”’]*\s+|[\n。！？]\s*""")
 _SPACED_WORD = re.compile(r"\S+\s*")
 _LAST_ID = 2**63 - 1
+# Spans are joined by 96 bits of their hash. Among a trillion spans, the chance of any false match is below 1e-5.
+_DIGEST = np.dtype({"names": ["high", "low"], "formats": ["<i8", "<i4"], "itemsize": 16})
+_RANGES = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
 
 class Span(NamedTuple):
@@ -68,45 +71,45 @@ def sentence_spans(text: str, min_sentences: int, min_words: int) -> Iterator[Sp
             yield Span(xxh3_128_digest(" ".join(wordings[first:stop])), start, sentences[stop - 1][2])
 
 
-def _firsts_and_echoes(spans: Iterator[Span]) -> tuple[list[Span], list[Span]]:
-    """The first occurrence of each span of one text, and the stretches under all its other occurrences."""
+def _firsts_and_echoes(spans: Iterator[Span]) -> tuple[list[Span], list[tuple[int, int]]]:
+    """The first occurrence of each span of one text, and the ranges under all its other occurrences."""
     firsts, echoes = {}, []
     for span in spans:
         if span.digest not in firsts:
             firsts[span.digest] = span
-        elif echoes and span.start <= echoes[-1].end:
-            echoes[-1] = Span(span.digest, echoes[-1].start, span.end)
+        elif echoes and span.start <= echoes[-1][1]:
+            echoes[-1] = (echoes[-1][0], span.end)
         else:
-            echoes.append(span)
+            echoes.append((span.start, span.end))
     return list(firsts.values()), echoes
 
 
 def _hashed_spans(docs: DataFrame, min_sentences: int, min_words: int) -> DataFrame:
-    """Per document, its `key` and `spans`. A span is an `echo` if it came earlier in the same text."""
+    """Per document, its `key`, its distinct spans, and as `echoes` the ranges in which it repeats itself.
+
+    The spans are an array for each field, which Spark stores in far fewer bytes than an array of structs.
+    """
 
     def hash_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in (batch[part] for part in chunks(batch["text"])):
-                spans, echoes, counts = [], [], []
-                for text in rows["text"].to_pylist():
-                    firsts, again = _firsts_and_echoes(sentence_spans(text, min_sentences, min_words))
-                    spans += firsts + again
-                    echoes += [False] * len(firsts) + [True] * len(again)
-                    counts.append(len(firsts) + len(again))
-                halves = np.frombuffer(b"".join(span.digest for span in spans), "<i8").reshape(-1, 2)
+                by_text = (sentence_spans(text, min_sentences, min_words) for text in rows["text"].to_pylist())
+                firsts, echoes = zip(*map(_firsts_and_echoes, by_text))
+                spans, offsets = list(chain.from_iterable(firsts)), offsets_of(list(map(len, firsts)))
+                digests = np.frombuffer(b"".join(span.digest for span in spans), _DIGEST)
                 fields = {
-                    "high": pa.array(halves[:, 0]),
-                    "low": pa.array(halves[:, 1]),
+                    "high": pa.array(digests["high"]),
+                    "low": pa.array(digests["low"]),
                     "start": pa.array([span.start for span in spans], pa.int32()),
                     "end": pa.array([span.end for span in spans], pa.int32()),
-                    "echo": pa.array(echoes, pa.bool_()),
                 }
-                listed = pa.ListArray.from_arrays(offsets_of(counts), pa.record_batch(fields).to_struct_array())
-                yield pa.record_batch({"key": rows["key"], "spans": listed})
+                lists = {name: pa.ListArray.from_arrays(offsets, values) for name, values in fields.items()}
+                yield pa.record_batch({"key": rows["key"], **lists, "echoes": pa.array(echoes, _RANGES)})
 
     texts = docs.select(document_key(), text_or_empty().alias("text"))
-    spans = "array<struct<high bigint, low bigint, start int, end int, echo boolean>>"
-    return texts.mapInArrow(hash_spans, f"key {texts.schema['key'].dataType.simpleString()}, spans {spans}")
+    key = texts.schema["key"].dataType.simpleString()
+    spans = "high array<bigint>, low array<int>, start array<int>, end array<int>"
+    return texts.mapInArrow(hash_spans, f"key {key}, {spans}, echoes array<struct<start int, end int>>")
 
 
 def _merged(spans: Column) -> Column:
@@ -127,15 +130,15 @@ def repeated_ranges(docs: DataFrame, min_sentences: int = 2, min_words: int = 20
     """
     use_small_batches(docs.sparkSession)
     hashed = materialize(_hashed_spans(docs, min_sentences, min_words))
-    spans = hashed.select("key", F.inline("spans"))
-    new_here, rank = spans.filter(~F.col("echo")), F.coalesce("key.doc_id", F.lit(_LAST_ID))
+    spans = hashed.select("key", F.inline(F.arrays_zip("high", "low", "start", "end")))
+    rank = F.coalesce("key.doc_id", F.lit(_LAST_ID))
     shared = (
-        new_here.groupBy("high", "low")
+        spans.groupBy("high", "low")
         .agg(F.min(rank).alias("first"), F.count("*").alias("occurrences"))
         .filter(F.col("occurrences") > 1)
     )
-    later = lookup(new_here, shared, ["high", "low"], "inner").filter(rank > F.col("first"))
-    repeats = later.select(spans.columns).unionByName(spans.filter("echo"))
+    later = lookup(spans, shared, ["high", "low"], "inner").filter(rank > F.col("first"))
+    repeats = later.select("key", "start", "end").unionByName(hashed.select("key", F.inline("echoes")))
     in_order = F.sort_array(F.collect_set(F.struct("start", "end")))
     return repeats.groupBy("key").agg(in_order.alias("spans")).select("key", _merged(F.col("spans")).alias("removed"))
 
