@@ -20,6 +20,7 @@ BEGIN, ROLE, TEXT, END = "<s>", "[ROLE]", "[/ROLE]", "</s>"
 CONTROL_STRINGS = (BEGIN, END, ROLE, TEXT, "[INST]", "[/INST]")
 SYSTEM, ASSISTANT = "system", "assistant"
 MARKS_PER_TURN = 3
+SECTION_KEY = ("conv_id", "is_split", "section")
 
 _OPENING = "|".join(rf"{re.escape(mark[0])}(?=\\*{re.escape(mark[1:])})" for mark in CONTROL_STRINGS)
 _BLOCK_TURNS = 16
@@ -65,34 +66,40 @@ def _in_sections(turns: DataFrame, budget: Budget) -> DataFrame:
         turns.groupBy("conv_id", "block")
         .count()
         .withColumn("home", quotient(before, budget.section_turns))
-        .select("conv_id", "block", "home", ahead.alias("sections"))
-        .filter(F.array_max("sections") > 0)
+        .withColumns({"sections": ahead, "last": F.max("home").over(Window.partitionBy("conv_id"))})
+        .filter(F.col("last") > 0)
+        .select("conv_id", "block", "home", "sections")
     )
     routed = lookup(turns, broadcast_if_small(routes, n_routes), ["conv_id", "block"])
     routed = routed.withColumn("section", F.explode_outer("sections")).withColumns(
-        {"is_new": F.col("section").eqNullSafe(F.col("home")), "section": or_zero("section")}
+        {
+            "is_split": F.col("home").isNotNull(),
+            "is_new": F.col("section").eqNullSafe(F.col("home")),
+            "section": or_zero("section"),
+        }
     )
 
     first_system = F.min(F.struct(F.col("turn").isNull(), "turn", "role", "text", "block")).alias("first")
     systems = turns.filter(F.col("role") == SYSTEM).groupBy("conv_id").agg(first_system).select("conv_id", "first.*")
     openings = routes.withColumn("section", F.explode("sections")).groupBy("conv_id", "section")
     openings = broadcast_if_small(openings.agg(F.min("block").alias("opening")), n_routes)
-    retained = lookup(openings, systems, ["conv_id"], "inner").withColumn("is_new", F.lit(False))
-    columns = ["conv_id", "section", "turn", "role", "text", "is_new"]
+    flags = {"is_split": F.lit(True), "is_new": F.lit(False)}
+    retained = lookup(openings, systems, ["conv_id"], "inner").withColumns(flags)
+    columns = [*SECTION_KEY, "turn", "role", "text", "is_new"]
     return routed[columns].union(retained.filter((F.col("section") > 0) & (F.col("block") < F.col("opening")))[columns])
 
 
 def _sections(turns: DataFrame, budget: Budget) -> DataFrame:
     """One row per section with its `turns` in order. Each knows the tokens `before` it and `through` it."""
     tokens = (budget.count_tokens(F.col("role")) + budget.count_tokens(F.col("text")) + MARKS_PER_TURN).cast("bigint")
-    in_order = Window.partitionBy("conv_id", "section").orderBy(F.asc_nulls_last("turn"), "role", "text")
+    in_order = Window.partitionBy(*SECTION_KEY).orderBy(F.asc_nulls_last("turn"), "role", "text")
     through = F.sum("tokens").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
     before = (F.col("through") - F.col("tokens")).alias("before")
     return (
         _in_sections(turns, budget)
         .withColumn("tokens", tokens)
         .withColumns({"through": through, "place": F.row_number().over(in_order) - 1})
-        .groupBy("conv_id", "section")
+        .groupBy(*SECTION_KEY)
         .agg(
             F.sort_array(F.collect_list(F.struct(before, "through", "tokens", "role", "text"))).alias("turns"),
             F.min(F.when(F.col("role") == SYSTEM, F.col("place"))).alias("system"),
@@ -159,7 +166,8 @@ def format_windows(conversations: DataFrame, budget: Budget = Budget()) -> DataF
     Windows hold whole turns, and every turn is new in exactly one. A later window first repeats
     `n_repeated` turns: the conversation's first system turn and some history. `loss_spans` covers
     the new assistant texts only, so nothing is a target twice. A turn that does not fit beside the
-    system turn is not cut; it gets a window that is marked `over_budget`.
+    system turn is not cut; it gets a window that is marked `over_budget`. A conversation of several
+    sections `is_split`. The result is partitioned by `SECTION_KEY`, so grouping by that costs no shuffle.
 
     A null role or text is empty, and a null `conv_id` is one conversation. Turns go by number, null
     last, then by role and text. Every row is a turn, repeated ones too, and rows with one turn number
@@ -182,7 +190,7 @@ def format_windows(conversations: DataFrame, budget: Budget = Budget()) -> DataF
     windows = (
         _sections(turns, budget)
         .withColumn("starts", _window_starts(budget))
-        .select("conv_id", "section", F.inline(F.transform(starts, window)))
+        .select(*SECTION_KEY, F.inline(F.transform(starts, window)))
     )
     marked = F.transform(
         "shown", lambda turn: F.concat(F.lit(ROLE), turn["role"], F.lit(TEXT), turn["text"], F.lit(END))

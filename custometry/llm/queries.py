@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custometry.llm.chat import Budget, format_windows, read_windows
+from custometry.llm.chat import SECTION_KEY, Budget, format_windows, read_windows
 from custometry.llm.corpus import read_corpus, vocabulary_file
 from custometry.llm.cotraining import cotrain
 from custometry.llm.decontamination import flag_contamination
@@ -96,21 +96,19 @@ def chat_windows(spark: SparkSession, data_dir: str, tokens: int = Budget.tokens
     return format_windows(read_corpus(spark, data_dir, "conversations"), Budget(tokens))
 
 
-def chat_round_trip(conversations: DataFrame) -> DataFrame:
-    """Format conversations, and digest per conversation the turns and loss targets that the windows give back.
-
-    A digest needs its whole conversation in one row. The windows themselves do not.
-    """
+def _conversation_digests(windows: DataFrame, *keys: str) -> DataFrame:
+    """Read windows back and digest them by `keys`, which must put each conversation in a single group."""
     lines = F.transform("new_turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
     texts = {"turns": F.array_join(lines, ""), "loss": F.array_join("targets", "")}
     part = F.struct("section", "window", *(text.alias(name) for name, text in texts.items()))
     gathered = (
-        read_windows(format_windows(conversations))
-        .groupBy("conv_id")
+        read_windows(windows)
+        .select(*keys, F.size("new_turns").alias("turns"), F.length("text").alias("chars"), part.alias("part"))
+        .groupBy(*keys)
         .agg(
-            F.sum(F.size("new_turns")).alias("n_turns"),
-            F.sum(F.length("text")).alias("formatted_chars"),
-            F.sort_array(F.collect_list(part)).alias("parts"),
+            F.sum("turns").alias("n_turns"),
+            F.sum("chars").alias("formatted_chars"),
+            F.sort_array(F.collect_list("part")).alias("parts"),
         )
     )
     loss = F.array_join("parts.loss", "")
@@ -125,6 +123,17 @@ def chat_round_trip(conversations: DataFrame) -> DataFrame:
     )
 
 
+def chat_round_trip(conversations: DataFrame) -> DataFrame:
+    """Format conversations, and digest per conversation the turns and loss targets that the windows give back.
+
+    A digest needs its whole conversation in one row, which the windows themselves do not. It is taken
+    in the task that formed the windows, and only a conversation of several sections is shuffled again.
+    """
+    windows, is_split = format_windows(conversations), F.col("is_split")
+    in_place = _conversation_digests(windows.filter(~is_split), *SECTION_KEY)
+    return in_place.union(_conversation_digests(windows.filter(is_split), "conv_id"))
+
+
 def token_round_trip(docs: DataFrame, out_dir: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
     """Write `docs` as token files to `<out_dir>/tokens`, and read back each document's place, length and CRC-32."""
     folder = output_folder(docs.sparkSession, out_dir, "tokens")

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from custometry.execution import local_frame
-from custometry.llm.chat import CONTROL_STRINGS, Budget, escape, format_windows, read_windows, unescape
+from custometry.llm.chat import CONTROL_STRINGS, SECTION_KEY, Budget, escape, format_windows, read_windows, unescape
 from custometry.llm.corpus import read_corpus
 from custometry.llm.queries import chat_round_trip
 from custometry.llm.queries_sql import CONVERSATION_DIGESTS
@@ -74,6 +74,21 @@ def test_windows_are_those_of_packing_turn_by_turn_also_across_sections(request,
         assert all(len(row.new_turns) == 1 for row in own if row.over_budget)
 
 
+@pytest.mark.parametrize("history_turns", [0, 2])
+def test_every_window_tells_whether_its_conversation_has_several_sections(spark, history_turns):
+    rows = [(length, i, "user", "hello") for length in (1, 64, 65, 200) for i in range(length)]
+    windows = format_windows(local_frame(spark, rows, TURNS), Budget(history_turns=history_turns, section_turns=64))
+    found = {(row.conv_id, row.is_split) for row in windows.collect()}
+    assert found == {(1, False), (64, False), (65, True), (200, True)}
+
+
+def test_grouping_windows_by_section_adds_no_shuffle(spark, tiny):
+    windows = format_windows(read_corpus(spark, tiny, "conversations")).filter("not is_split")
+    grouped = windows.groupBy(*SECTION_KEY).agg(F.collect_list("text"))
+    before, after = (df._jdf.queryExecution().executedPlan().toString() for df in (windows, grouped))
+    assert before.count("Exchange hashpartitioning") == after.count("Exchange hashpartitioning") == 1
+
+
 def test_the_sample_reads_back_as_it_was(spark, sample):
     conversations = read_corpus(spark, sample, "conversations")
     assert_agrees_with_sql(chat_round_trip(conversations), CONVERSATION_DIGESTS, conversations=conversations)
